@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from freightmart.functions.arithmetic import total
+from freightmart.model.business import CLIENT_DETAILS
 from freightmart.model.dimensional import FACT_SHIPMENTS, MIGRATION_ERRORS
 from freightmart.operators.joins import join_skewed
 from freightmart.sources.store import TableStore
@@ -62,7 +63,7 @@ def start_client_history(change_feed: DataFrame, first_versions: DataFrame, stor
 
     def write_batch(into: TableStore, updates: DataFrame) -> None:
         touched = into.append(_CLIENT_UPDATES, updates).read().select("client_id").distinct()
-        firsts = into[HISTORY].where("scd_version = 1").select(*history.HISTORY_COLUMNS)
+        firsts = into[HISTORY].where("scd_version = 1").select("client_id", "valid_from", *CLIENT_DETAILS)
         replayed = history.replay_history(
             firsts.join(touched, "client_id", "left_semi").distinct(),
             join_skewed(into[_CLIENT_UPDATES], touched, "client_id", "left_semi"),
