@@ -27,7 +27,6 @@ _RESTRICTIONS = [
     if link.on_delete is OnDelete.RESTRICT
 ]
 _BLOCKING_TABLES = list(dict.fromkeys(table.name for table, _ in _RESTRICTIONS))
-_FATES = ("kept", "cleared", "removed")
 _CLEARED_TYPE = "array<struct<column_name string, old_id bigint>>"
 
 
@@ -52,21 +51,31 @@ def blockers(tables: Tables, requests: Requests) -> DataFrame:
 
     Every request is judged alone against the tables as they are.
     """
-    tallies = []
-    for name, ids in requests.items():
-        key = OPERATIONAL_TABLES[name].id_column
-        uses = [(name, key), *((t.name, link.name) for t, link in _RESTRICTIONS if link.parent == name)]
-        # Rows are first cut down to the requested ids, so only those are counted.
-        tallies += [
-            join_skewed(tables[user].selectExpr(f"{column} AS row_id"), ids.toDF("row_id"), "row_id", "left_semi")
-            .selectExpr(f"'{name}' AS table_name", "row_id", f"nullif('{user}', '{name}') AS blocker")
-            for user, column in uses
-        ]
-    counts = [F.expr(f"count_if(blocker = '{name}') AS blocking_{name}") for name in _BLOCKING_TABLES]
-    judged = union_all(tallies).groupBy("table_name", "row_id").agg(
-        *counts, F.expr("count(blocker) = 0 AS allowed"), F.expr("bool_or(blocker IS NULL) AS is_stored")
+
+    def mentions(name: str, user: str, column: str) -> DataFrame:
+        """The rows of `user` that name a requested row of `name`: that row itself, or a blocker."""
+        ids = tables[user].select(F.col(column).alias("row_id"))
+        return join_skewed(ids, requests[name].toDF("row_id"), "row_id", "left_semi").selectExpr(
+            f"'{name}' AS table_name", "row_id", f"nullif('{user}', '{name}') AS blocker"
+        )
+
+    found = [mentions(name, name, OPERATIONAL_TABLES[name].id_column) for name in requests]
+    found += [
+        mentions(link.parent, table.name, link.name)
+        for table, link in _RESTRICTIONS
+        if link.parent in requests
+    ]
+    return (
+        union_all(found)
+        .groupBy("table_name", "row_id")
+        .agg(
+            *(F.expr(f"count_if(blocker = '{t}') AS blocking_{t}") for t in _BLOCKING_TABLES),
+            F.expr("count(blocker) = 0 AS allowed"),
+            F.expr("bool_or(blocker IS NULL) AS is_stored"),
+        )
+        .where("is_stored")
+        .drop("is_stored")
     )
-    return judged.where("is_stored").drop("is_stored")
 
 
 def delete_rows(store: TableStore, requests: Requests, clock: datetime) -> Deletion:
@@ -80,16 +89,25 @@ def delete_rows(store: TableStore, requests: Requests, clock: datetime) -> Delet
     allowed = dict(zip(requests, unblocked))
     rewritten: dict[str, dict[str, Part]] = {}
 
+    def removed_ids(name: str) -> DataFrame | None:
+        removed = rewritten.get(name, {}).get("removed")
+        return removed.read().select(removed.schema.names[0]) if removed and removed.rows else None
+
     def rewrite(table: Table) -> None:
         gone = {
-            link: rewritten[link.parent]["removed"].read().select(OPERATIONAL_TABLES[link.parent].id_column)
+            link: ids
             for link in table.links
-            if link.parent in rewritten and rewritten[link.parent]["removed"].rows
+            if link.on_delete is not OnDelete.RESTRICT
+            and (ids := removed_ids(link.parent)) is not None
         }
         if gone or table.name in allowed:
-            rows = _with_fate(store[table.name], table, allowed.get(table.name), gone, clock)
-            fate = F.expr("CASE WHEN removed THEN 'removed' WHEN size(cleared) > 0 THEN 'cleared' ELSE 'kept' END")
-            rewritten[table.name] = write_parts(rows, store.new_path(table.name), fate, _FATES, table.id_column)
+            rewritten[table.name] = write_parts(
+                _with_fate(store[table.name], table, allowed.get(table.name), gone, clock),
+                store.new_path(table.name),
+                F.expr("IF(removed, 'removed', IF(size(cleared) > 0, 'cleared', 'kept'))"),
+                ("kept", "cleared", "removed"),
+                table.id_column,
+            )
 
     for layer in parents_first(OPERATIONAL_TABLES.values()):
         concurrently(store.spark, rewrite, layer)

@@ -1,20 +1,17 @@
 """Write the operational tables as CSV files that the loader reads back without loss."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from freightmart.concurrency import concurrently
-from freightmart.ingest.records import typed_records
 from freightmart.model.operational import OPERATIONAL_TABLES
 from freightmart.model.table import Table
-from freightmart.sources.csv_files import read_records
+from freightmart.operators.joins import union_all
 from freightmart.sources.exports import Export
 from freightmart.sources.literals import literal_table
 from freightmart.sources.tables import Tables
 
 
 def dump_tables(spark: SparkSession, source: Tables, target: str) -> DataFrame:
-    """Replace the CSV export at `target`, and profile each table as the loader reads it back.
+    """Replace the CSV export at `target`, and profile each table as it is read back.
 
     No rule is checked. The profile counts rows, null values and the code points of all text.
     """
@@ -25,17 +22,20 @@ def dump_tables(spark: SparkSession, source: Tables, target: str) -> DataFrame:
             for name, table in OPERATIONAL_TABLES.items()
         }
     )
-    records = read_records(spark, export.folder, OPERATIONAL_TABLES)
-    profiles = concurrently(spark, lambda table: _profile(records, table), OPERATIONAL_TABLES.values())
-    export.publish({name: rows for name, rows, *_ in profiles})
+    figures = union_all(_figures(export.read(name, t.schema), t) for name, t in OPERATIONAL_TABLES.items())
+    profiles = dict.fromkeys(OPERATIONAL_TABLES, (0, 0, 0))
+    profiles |= {name: sums for name, *sums in figures.groupBy("name").sum().collect()}
+    export.publish({name: rows for name, (rows, _, _) in profiles.items()})
     schema = "table_name string, row_count bigint, null_fields bigint, text_chars bigint"
-    return literal_table(spark, profiles, schema)
+    return literal_table(spark, [(name, *sums) for name, sums in profiles.items()], schema)
 
 
-def _profile(records: DataFrame, table: Table) -> tuple[str, int, int, int]:
-    nulls = " + ".join(f"int({column} IS NULL)" for column in table.columns)
+def _figures(rows: DataFrame, table: Table) -> DataFrame:
+    """What each row adds to its table's profile."""
     texts = [field.name for field in table.fields if field.type == "string"]
-    characters = " + ".join(f"zeroifnull(length({column}))" for column in texts)
-    sums = (F.expr(f"zeroifnull(sum({value}))") for value in (nulls, characters))
-    rows = typed_records(records, table).where("fault IS NULL")
-    return table.name, *rows.agg(F.count("*"), *sums).first()
+    return rows.selectExpr(
+        f"'{table.name}' AS name",
+        "1 AS rows",
+        " + ".join(f"int({column} IS NULL)" for column in table.columns) + " AS nulls",
+        " + ".join(f"zeroifnull(length({column}))" for column in texts) + " AS characters",
+    )

@@ -78,7 +78,7 @@ def insert_absent_invoices(spark: SparkSession, source: str, target: str | None
 
 
 def write_csv_tables(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """Write the ten operational tables as CSV files, and profile what the loader reads back."""
+    """Write the ten operational tables as CSV files, and profile them as read back."""
     return dump_tables(spark, open_tables(spark, source), target_path(spark, target))
 
 

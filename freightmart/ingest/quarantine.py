@@ -32,6 +32,8 @@ def load_good_lines(
     These lines go, with their raw text, to the store's `quarantine`. Rows are written to `path`.
     """
     spark = records.sparkSession
+    if not stores:
+        return literal_table(spark, [], "line_id bigint, folder string, table_name string, outcome string")
     staging = Staging(records, list(stores), stored, scratch_path(spark, "staging"))
     loaded: dict[str, dict[str, Part]] = {}
     set_aside: list[Part] = []

@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from freightmart.sources.scratch import materialize
@@ -55,19 +55,11 @@ def forecast_shipment_volume(
 def _network_forecast(past: DataFrame) -> DataFrame:
     """All departures in each coming `month`: its usual part of a year, times next year's total.
 
-    That total is last year's, changed by as many shipments as last year's was.
+    That total continues the change between the last two years, but falls by half at most.
     """
-    monthly = (
-        past.where(f"years_back < {_SEASON_YEARS}")
-        .groupBy("years_back", F.expr("pmod(month, 12) AS month"))
-        .agg(F.sum("departures").alias("departures"))
-    )
-    # At most twelve rows for each year of the pattern pass through this window.
-    whole = Window.partitionBy(F.lit(0))
-    last, before = (F.sum(F.when(F.col("years_back") == back, F.col("departures"))).over(whole) for back in (0, 1))
-    next_year = F.greatest(F.coalesce(2 * last - before, last), last / 2)
-    return (
-        monthly.withColumn("scaled", F.col("departures") * next_year / F.sum("departures").over(whole))
-        .groupBy("month")
-        .agg(F.sum("scaled").alias("network"))
-    )
+    pattern = past.where(f"years_back < {_SEASON_YEARS}")
+    yearly = dict(pattern.groupBy("years_back").sum("departures").collect())
+    last = yearly.get(0, 0)
+    next_year = max(2 * last - yearly.get(1, last), last / 2)
+    scale = next_year / sum(yearly.values()) if yearly else 0.0
+    return pattern.groupBy(F.expr("pmod(month, 12) AS month")).agg((F.sum("departures") * scale).alias("network"))

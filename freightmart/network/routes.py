@@ -14,11 +14,11 @@ def shortest_routes(routes: DataFrame) -> DataFrame:
         .groupBy(F.col("origin_city").alias("source"), F.col("dest_city").alias("target"))
         .agg(F.min("distance_km").alias("direct_km"))
     )
-    paths = graph.shortest_paths(legs.selectExpr("source", "target", "CAST(direct_km AS decimal(18,2)) AS distance"))
+    paths = graph.shortest_paths(legs.selectExpr("source", "target", "direct_km * 100 AS distance"))
     return paths.join(legs, ["source", "target"], "left").selectExpr(
         "source AS origin_city",
         "target AS dest_city",
-        "CAST(distance AS decimal(20,2)) AS distance_km",
+        "CAST(distance * 0.01 AS decimal(20,2)) AS distance_km",
         "legs",
         "direct_km",
     )

@@ -8,52 +8,51 @@ from freightmart.sources.scratch import materialize
 
 # Most legs added to a path in one pass. More means fewer passes but more candidates in each.
 MAX_STRIDE = 16
+# A path's cost is its distance times this, plus its legs: one number that orders by both.
+_LEG_LIMIT = 2**17
 # PageRank steps that share one checkpoint and one test of convergence.
-STEPS_PER_PASS = 10
+STEPS_PER_PASS = 8
 
 
 def shortest_paths(edges: DataFrame, max_stride: int = MAX_STRIDE) -> DataFrame:
     """The least `distance`, and the fewest `legs` at that distance, between all connected nodes.
 
-    `edges` has `source`, `target` and a positive `distance` in a type that can hold the sums.
+    `edges` has `source`, `target` and a positive whole `distance`.
 
     Every part of a best path is a best path. Once all best paths of up to n legs are known, any
     longer one starts with a known path of exactly n legs, so only those are extended, and the
     search ends when there are none.
     """
-    distance_type = edges.schema["distance"].dataType
-    paths, longest = _best_paths(edges.withColumn("legs", F.lit(1)))
+    legs = (F.col("cost") % _LEG_LIMIT).cast("int")
+
+    def best_of(candidates: DataFrame) -> tuple[DataFrame, int | None]:
+        observation = Observation()
+        best = materialize(
+            candidates.where("source != target")
+            .groupBy("source", "target")
+            .agg(F.min("cost").alias("cost"))
+            .observe(observation, F.max(legs).alias("most_legs"))
+        )
+        return best, observation.get["most_legs"]
+
+    single_legs = edges.selectExpr("source", "target", f"bigint(distance) * {_LEG_LIMIT} + 1 AS cost")
+    paths, most_legs = best_of(single_legs)
     reach = 1
-    while longest == reach:
+    while most_legs == reach:
         stride = min(reach, max_stride)
-        heads = paths.where(F.col("legs") == reach).toDF("source", "via", "head", "head_legs")
-        tails = paths.where(F.col("legs") <= stride).toDF("via", "target", "tail", "tail_legs")
-        extended = heads.join(tails, "via").select(
-            "source",
-            "target",
-            (F.col("head") + F.col("tail")).cast(distance_type).alias("distance"),
-            (F.col("head_legs") + F.col("tail_legs")).alias("legs"),
-        )
-        paths, longest = _best_paths(paths.unionByName(extended))
+        if reach + stride >= _LEG_LIMIT:
+            raise OverflowError(f"Paths of {_LEG_LIMIT} legs or more cannot be represented.")
+        heads = paths.where(legs == reach).toDF("source", "via", "head")
+        tails = paths.where(legs <= stride).toDF("via", "target", "tail")
+        extended = heads.join(tails, "via").selectExpr("source", "target", "head + tail AS cost")
+        paths, most_legs = best_of(paths.union(extended))
         reach += stride
-    return paths
-
-
-def _best_paths(candidates: DataFrame) -> tuple[DataFrame, int | None]:
-    """The best candidate for each pair of nodes, and the most legs that any of them has."""
-    observation = Observation()
-    best = materialize(
-        candidates.where("source != target")
-        .groupBy("source", "target")
-        .agg(F.min(F.struct("distance", "legs")).alias("best"))
-        .select("source", "target", "best.distance", "best.legs")
-        .observe(observation, F.max("legs").alias("longest"))
-    )
-    return best, observation.get["longest"]
+    distance = F.expr(f"cost div {_LEG_LIMIT}")
+    return paths.select("source", "target", distance.alias("distance"), legs.alias("legs"))
 
 
 def page_rank(
-    nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-9
+    nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-11
 ) -> DataFrame:
     """The PageRank `score` of every `node`, given `edges` of `source`, `target` and `weight`.
 
@@ -65,24 +64,20 @@ def page_rank(
     if not node_count:
         return nodes.withColumn("score", F.lit(0.0))
     moves = materialize(_moves(nodes, edges, node_count, damping))
-    shares = nodes.withColumn("share", F.lit(1 / node_count))
+
+    def step(state: DataFrame) -> DataFrame:
+        moved = (F.expr(f"sum({name} * chance) AS {name}") for name in state.columns[1:])
+        return state.join(moves, F.expr("node <=> source")).groupBy(F.expr("target AS node")).agg(*moved)
+
+    # Steps are linear, so the change that the next step will make moves along with the shares.
+    uniform = nodes.withColumn("share", F.lit(1 / node_count))
+    shares = uniform.selectExpr("*", "-share AS change").union(step(uniform).selectExpr("node", "0D", "share"))
     change = float("inf")
     while change > tolerance:
-        stepped = shares
         for _ in range(STEPS_PER_PASS):
-            stepped = (
-                stepped.join(moves, F.expr("node <=> source"))
-                .groupBy(F.expr("target AS node"))
-                .agg(F.expr("sum(share * chance) AS share"))
-            )
-        both = stepped.unionByName(shares.toDF("node", "before"), allowMissingColumns=True)
+            shares = step(shares)
         observation = Observation()
-        shares = materialize(
-            both.groupBy("node")
-            .agg(F.sum("share").alias("share"), F.sum("before").alias("before"))
-            .observe(observation, F.expr("sum(abs(share - zeroifnull(before))) AS change"))
-            .drop("before")
-        )
+        shares = materialize(shares.observe(observation, F.expr("sum(abs(change)) AS change")))
         change = observation.get["change"]
     real = shares.where("node IS NOT NULL")
     whole = real.agg(F.sum("share")).scalar()

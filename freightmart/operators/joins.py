@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 _KEY_HASH = "_key_hash"
-_SALT = "_salt"
 
 
 def join_skewed(
@@ -29,14 +28,13 @@ def join_skewed(
     )
 
 
-def join_salted(rows: DataFrame, other: DataFrame, on: str, spread_by: str, salts: int = 32) -> DataFrame:
-    """An inner join that spreads every key over `salts` tasks, repeating `other` for each.
+def narrowed_to(batch: DataFrame, table: DataFrame, on: str) -> DataFrame:
+    """The rows of `table` whose key occurs in `batch`.
 
-    This is for stateful streams, where adaptive execution is off and cannot split a hot key.
+    Doing this before an outer or anti join lets a small batch be broadcast, so that a large table
+    is scanned for it but not shuffled.
     """
-    salted = rows.withColumn(_SALT, F.pmod(F.hash(spread_by), F.lit(salts)))
-    repeated = other.withColumn(_SALT, F.expr(f"explode(sequence(0, {salts - 1}))"))
-    return salted.join(repeated, [on, _SALT]).drop(_SALT)
+    return join_skewed(table, batch.select(on).distinct(), on, "left_semi")
 
 
 def flag_known(rows: DataFrame, column: str, ids: DataFrame, flag: str) -> DataFrame:

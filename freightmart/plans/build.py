@@ -57,8 +57,7 @@ def load_warehouse(
     if full_reload and not wanted >= set(DERIVED_TABLES):
         raise ValueError("A full reload renumbers all keys, so it cannot be limited to some tables.")
     star = StoredStar(warehouse)
-    lookups = wanted.intersection(LOOKUP_TABLES)
-    if lookups and (empty := lookups - star.lookups.filled_tables()):
+    if empty := wanted.intersection(LOOKUP_TABLES) - star.lookups.filled_tables():
         raise EmptyLookupError(f"Seed the static lookups first; empty: {', '.join(sorted(empty))}")
 
     run_id = run_id or str(uuid4())
@@ -122,7 +121,8 @@ def _candidates(name: str, source: Tables, star: StoredStar, as_of: date) -> Can
         case "dim_route":
             return dimensions.route_rows(source["routes"], star["dim_geography"])
         case "fact_shipments":
-            return facts.shipment_facts(source["shipments"], source["shipment_items"], star)
+            totals = facts.item_totals(source["shipment_items"])
+            return facts.shipment_facts(source["shipments"], totals, star)
         case "fact_invoices":
             return facts.invoice_facts(source["invoices"], star, as_of)
         case "bridge_shipment_employees":

@@ -1,12 +1,8 @@
 """Export the warehouse for reporting tools."""
 
-from pyspark.sql import DataFrame, SparkSession
-
 from freightmart.model.dimensional import WAREHOUSE_TABLES
 from freightmart.operators.counting import row_counts
-from freightmart.sources.csv_files import read_records
 from freightmart.sources.exports import Export
-from freightmart.sources.parquet import read_paths
 from freightmart.sources.store import TableStore
 
 
@@ -18,16 +14,6 @@ def export_tables(warehouse: TableStore, target: str, file_format: str = "parque
     """
     export = Export(warehouse.spark, target, file_format)
     export.write({name: warehouse[name] for name in WAREHOUSE_TABLES})
-    counts = row_counts(_read_back(warehouse.spark, export.folder, file_format))
+    counts = row_counts({name: export.read(name, t.schema) for name, t in WAREHOUSE_TABLES.items()})
     export.publish(counts)
     return counts
-
-
-def _read_back(spark: SparkSession, folder: str, file_format: str) -> dict[str, DataFrame]:
-    if file_format == "csv":
-        records = read_records(spark, folder, WAREHOUSE_TABLES).where("line_no > 1")
-        return {name: records.where(f"table_name = '{name}'") for name in WAREHOUSE_TABLES}
-    return {
-        name: read_paths(spark, [f"{folder}/{name}"], table.schema)
-        for name, table in WAREHOUSE_TABLES.items()
-    }

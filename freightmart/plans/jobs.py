@@ -62,8 +62,8 @@ def build_warehouse(
 def migration_errors(
     spark: SparkSession, source: str, target: str | None = None, as_of: date = DEFAULT_AS_OF
 ) -> DataFrame:
-    """Load the warehouse and list the rows that this run rejected, with what a repair needs."""
-    warehouse = _load(spark, source, target, as_of, *DERIVED_TABLES)
+    """Rebuild the warehouse and list the rows that this run rejected, with what a repair needs."""
+    warehouse = _rebuild(spark, source, target, as_of)
     log = warehouse[MIGRATION_ERRORS.name]
     this_run = log.where(log["run_id"] == warehouse.properties["last_build"]["run_id"])
     return this_run.drop("error_id", "run_id", "migrated_at")
@@ -72,8 +72,8 @@ def migration_errors(
 def reconcile_warehouse(
     spark: SparkSession, source: str, target: str | None = None, as_of: date = DEFAULT_AS_OF
 ) -> DataFrame:
-    """Load the warehouse and prove, by month, that each shipment and invoice is loaded or logged."""
-    warehouse = _load(spark, source, target, as_of, *DERIVED_TABLES)
+    """Rebuild the warehouse and prove that each shipment and invoice is either loaded or logged."""
+    warehouse = _rebuild(spark, source, target, as_of)
     require_intact(warehouse)
     return monthly_balance(open_tables(spark, source), warehouse)
 
@@ -89,7 +89,7 @@ def export_warehouse(
 
     If `source` holds no warehouse, one is first built from its tables in the scratch folder.
     """
-    warehouse = stored_warehouse(spark, source) or _load(spark, source, None, as_of, *DERIVED_TABLES)
+    warehouse = stored_warehouse(spark, source) or _rebuild(spark, source, None, as_of)
     counts = export_tables(warehouse, target_path(spark, target), file_format)
     manifest = [(position, name, counts[name]) for position, name in enumerate(counts, start=1)]
     return literal_table(spark, manifest, "position int, table_name string, row_count bigint")
@@ -217,6 +217,13 @@ def bridge_shipment_employees(
     return join_skewed(warehouse[name], shipments, "shipment_fact_id").select(*columns)
 
 
+def _rebuild(spark: SparkSession, source: str, target: str | None, as_of: date) -> TableStore:
+    """The warehouse at `target` after a full reload."""
+    target = target_path(spark, target)
+    build_warehouse(spark, source, target, as_of)
+    return TableStore(spark, target)
+
+
 def _load(spark: SparkSession, source: str, target: str | None, as_of: date, *tables: str) -> TableStore:
     """The warehouse at `target`, with `tables` and all that they need brought up to date."""
     warehouse = open_target(spark, target)

@@ -137,3 +137,11 @@ def transit_time(spark: SparkSession, source: str, as_of: date = DEFAULT_AS_OF)
 def employee_cargo_share(spark: SparkSession, source: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
     """Credit shipments and their weight to the employees who handled them, none twice."""
     return shipments.employee_cargo_share(open_star(spark, source, as_of))
+
+
+def run_sql(spark: SparkSession, source: str, statement: str) -> DataFrame:
+    """Run a Spark SQL query of your own, with the tables at `source` as views of their names."""
+    tables = open_tables(spark, source)
+    for name in tables.names():
+        tables[name].createOrReplaceTempView(name)
+    return spark.sql(statement)

@@ -10,20 +10,16 @@ from freightmart.sources.filesystem import FileSystem
 from freightmart.sources.manifests import Manifests
 
 # By default Spark trims text, escapes with backslashes and drops microseconds.
-_WRITE_OPTIONS = {
-    "parquet": {},
-    "csv": {
-        "header": True,
-        "encoding": "UTF-8",
-        "lineSep": "\n",
-        "escape": '"',
-        "nullValue": "",
-        "emptyValue": '""',
-        "ignoreLeadingWhiteSpace": False,
-        "ignoreTrailingWhiteSpace": False,
-        "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
-    },
+_CSV_DIALECT = {
+    "header": True,
+    "encoding": "UTF-8",
+    "lineSep": "\n",
+    "escape": '"',
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+    "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
 }
+_WRITE_OPTIONS = {"parquet": {}, "csv": _CSV_DIALECT | {"nullValue": "", "emptyValue": '""'}}
 
 
 class Export:
@@ -49,6 +45,14 @@ class Export:
 
         concurrently(self._spark, write_table, tables)
 
+    def read(self, name: str, schema: str) -> DataFrame:
+        """Read a written table back. Each file is one task's output, so it needs no splitting."""
+        reader = self._spark.read.format(self._file_format).schema(schema)
+        if self._file_format == "csv":
+            # Spark takes `""` for null unless it is told of another, here unused, null marker.
+            reader = reader.options(**_CSV_DIALECT, multiLine=True, nullValue=uuid4().hex, mode="FAILFAST")
+        return reader.load(f"{self.folder}/{name}")
+
     def publish(self, row_counts: Mapping[str, int]) -> None:
         manifest = {"folder": self._name, "format": self._file_format, "tables": dict(row_counts)}
         self._manifests.write(manifest)

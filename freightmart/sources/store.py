@@ -14,7 +14,8 @@ from freightmart.sources.parquet import Part, read_paths, write_part
 @dataclass
 class _Entry:
     schema: str
-    paths: list[str] = field(default_factory=list)
+    # Each folder with the largest id in it, where that was measured.
+    paths: dict[str, int | None] = field(default_factory=dict)
     last_id: int | None = None
     last_id_known: bool = True
 
@@ -51,8 +52,14 @@ class TableStore:
     def paths(self, name: str) -> list[str]:
         if name not in self:
             raise KeyError(f"{self.root} has no table {name}")
-        paths = self._tables[name].paths
-        return [self.root + path[1:] if path.startswith("./") else path for path in paths]
+        return [self._absolute(path) for path in self._tables[name].paths]
+
+    def from_id(self, name: str, lowest: int) -> DataFrame:
+        """The rows whose first column is at least `lowest`. Older folders are not even listed."""
+        entry = self._tables[name]
+        recent = [path for path, last in entry.paths.items() if last is None or last >= lowest]
+        rows = read_paths(self.spark, [self._absolute(path) for path in recent], entry.schema)
+        return rows.where(rows[0] >= lowest)
 
     def last_id(self, name: str) -> int | None:
         """The largest value that the table's first column has held since it was last emptied."""
@@ -85,7 +92,8 @@ class TableStore:
 
     def borrow(self, name: str, schema: str, paths: list[str]) -> None:
         """Start a table from files that lie elsewhere, without copying or ever changing them."""
-        self._tables[name] = _Entry(schema, [self._relative(p) for p in paths], last_id_known=False)
+        unmeasured = dict.fromkeys(map(self._relative, paths))
+        self._tables[name] = _Entry(schema, unmeasured, last_id_known=False)
 
     def new_path(self, name: str) -> str:
         """An unused path for rows that may become part of the table."""
@@ -94,12 +102,12 @@ class TableStore:
     def add_parts(self, name: str, *parts: Part) -> None:
         """Add written rows to a table. Columns that the table does not have stay hidden."""
         entry = self._tables[name]
-        entry.paths += [self._relative(part.path) for part in parts if part.rows]
+        entry.paths.update({self._relative(part.path): part.last_id for part in parts if part.rows})
         entry.last_id = _largest(entry.last_id, *(part.last_id for part in parts))
 
     def set_parts(self, name: str, *parts: Part) -> None:
         """Let written rows take the place of the table's present rows."""
-        self._tables[name].paths = []
+        self._tables[name].paths = {}
         self.add_parts(name, *parts)
 
     def append(self, name: str, rows: DataFrame, id_column: str | None = None) -> Part:
@@ -147,6 +155,9 @@ class TableStore:
     def _relative(self, path: str) -> str:
         return "." + path.removeprefix(self.root) if path.startswith(f"{self.root}/") else path
 
+    def _absolute(self, path: str) -> str:
+        return self.root + path[1:] if path.startswith("./") else path
+
     def _manifest(self) -> dict:
         tables = {name: asdict(entry) for name, entry in self._tables.items()}
         return {"tables": tables, "properties": self.properties}

@@ -5,6 +5,7 @@ from typing import Protocol
 from pyspark.sql import DataFrame, SparkSession
 
 from freightmart.model.operational import OPERATIONAL_TABLES, SOURCE_TABLES
+from freightmart.sources.filesystem import FileSystem
 from freightmart.sources.parquet import read_paths
 from freightmart.sources.scratch import scratch_path
 from freightmart.sources.store import TableStore
@@ -30,9 +31,16 @@ class ParquetFolder:
             self._opened[name] = read_paths(self.spark, self.paths(name), schema)
         return self._opened[name]
 
+    def names(self) -> list[str]:
+        present = FileSystem(self.spark, self.root).names(self.root)
+        return [name for name in SOURCE_TABLES if f"{name}.parquet" in present]
+
     def paths(self, name: str) -> list[str]:
         return [f"{self.root}/{name}.parquet"]
 
+    def is_folder(self, name: str) -> bool:
+        return FileSystem(self.spark, self.root).is_folder(*self.paths(name))
+
 
 def open_tables(spark: SparkSession, source: str) -> ParquetFolder | TableStore:
     """The tables at `source`, be it a folder of Parquet files or the target of an earlier job."""

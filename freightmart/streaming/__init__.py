@@ -1,5 +1,7 @@
 """Tables kept up to date as rows arrive, with Structured Streaming.
 
-Rows can be weeks late and must still count, so no stream sets a watermark. Every result is the
-same for any order of arrival and any split into batches.
+Rows can be weeks late and must still count, so no stream sets a watermark. Spark's own state
+would then grow with every event, and is used only where the groups are few. What the other
+streams must remember lies in Parquet tables that are published together with their results.
+Every result is the same for any order of arrival and any split into batches.
 """

@@ -4,125 +4,131 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from freightmart.functions.dates import SECONDS_PER_DAY, seconds_between, whole_seconds_between
 from freightmart.model.business import EVENT_TYPES
 from freightmart.model.operational import DELIVERY_EVENTS
-from freightmart.operators.joins import flag_known, join_salted, join_skewed
+from freightmart.operators.joins import flag_known, join_skewed, narrowed_to
 from freightmart.sources.parquet import write_parts
-from freightmart.sources.scratch import materialize
 from freightmart.sources.store import TableStore
 from freightmart.sources.tables import Tables
-from freightmart.streaming import sinks
+from freightmart.streaming.sinks import RunningTable, first_arrivals, remember_new, start
 
 EVENT_QUARANTINE = "event_quarantine"
-TRACKING, TRACKING_KEY = "shipment_tracking", ("shipment_id",)
-WORKLOAD, WORKLOAD_KEY = "daily_workload", ("event_date", "role")
-JOURNEYS = "pickup_to_delivery"
-MAX_JOURNEY_DAYS = 14
 
 
 def start_ingest(events: DataFrame, static: Tables, store: TableStore, every: str | None = None) -> StreamingQuery:
     """Append sound events to `delivery_events`, and the others to `event_quarantine`."""
-    store.create(DELIVERY_EVENTS.name, DELIVERY_EVENTS.schema)
-    store.create(EVENT_QUARANTINE, f"{DELIVERY_EVENTS.schema}, outcome string")
-    store.publish()
+    table = DELIVERY_EVENTS
+    store.create(table.name, table.schema)
+    store.create(EVENT_QUARANTINE, f"{table.schema}, outcome string")
 
     def write_batch(into: TableStore, batch: DataFrame) -> None:
+        new = first_arrivals(batch, into, table.name, EVENT_QUARANTINE)
+        for link in table.links:
+            in_use = narrowed_to(batch, static[link.parent].select(link.name), link.name)
+            new = flag_known(new, link.name, in_use, f"{link.name}_known")
+        outcome = (
+            F.when(~F.col("event_type").isin(*EVENT_TYPES), "bad_type")
+            .when(F.isnull("shipment_id_known"), "unknown_shipment")
+            .when(F.isnotnull("employee_id") & F.isnull("employee_id_known"), "unknown_employee")
+        )
         parts = write_parts(
-            judge_events(materialize(batch), static),
-            into.new_path(DELIVERY_EVENTS.name),
-            F.expr("IF(outcome = 'loaded', 'loaded', 'aside')"),
+            new.select(*table.columns, outcome.alias("outcome")),
+            into.new_path(table.name),
+            F.expr("IF(outcome IS NULL, 'loaded', 'aside')"),
             ("loaded", "aside"),
-            DELIVERY_EVENTS.id_column,
+            table.id_column,
         )
-        into.add_parts(DELIVERY_EVENTS.name, parts["loaded"])
+        into.add_parts(table.name, parts["loaded"])
         into.add_parts(EVENT_QUARANTINE, parts["aside"])
 
-    return sinks.start("event_ingest", _once(events), store, write_batch, every=every)
-
-
-def judge_events(events: DataFrame, static: Tables) -> DataFrame:
-    """Add the `outcome`: `bad_type`, `unknown_shipment`, `unknown_employee` or `loaded`."""
-    rows = events
-    for table, column in (("shipments", "shipment_id"), ("employees", "employee_id")):
-        # Cut down to the ids in use first, a large table is scanned but not shuffled per batch.
-        in_use = join_skewed(static[table].select(column), events, column, "left_semi")
-        rows = flag_known(rows, column, in_use, f"{column}_known")
-    outcome = (
-        F.when(~F.col("event_type").isin(*EVENT_TYPES), "bad_type")
-        .when(F.isnull("shipment_id_known"), "unknown_shipment")
-        .when(F.isnotnull("employee_id") & F.isnull("employee_id_known"), "unknown_employee")
-        .otherwise("loaded")
-    )
-    return rows.select(*events.columns, outcome.alias("outcome"))
+    return start("event_ingest", events, store, write_batch, every)
 
 
-def start_tracking(events: DataFrame, store: TableStore, every: str | None = None) -> StreamingQuery:
-    """Keep every shipment's last event, last known location and counts in `shipment_tracking`."""
-    position = "struct(occurred_at, event_id)"
-    states = _once(events.drop("notes", "employee_id")).groupBy(*TRACKING_KEY).agg(
-        F.expr(f"max_by(event_type, {position}) AS last_event_type"),
-        F.expr("max(occurred_at) AS last_event_at"),
-        F.expr(f"max_by(location, IF(location IS NULL, NULL, {position})) AS last_location"),
-        F.expr("min(occurred_at) AS first_event_at"),
-        F.expr("count(*) AS events"),
-        F.expr("count_if(event_type = 'failed_attempt') AS failed_attempts"),
-    )
-    return sinks.start_upserts(TRACKING, states, store, TRACKING_KEY, every)
+def ingested_events(store: TableStore) -> DataFrame:
+    """All events taken in so far, with their `outcome`: `loaded` or why they were set aside."""
+    loaded = store[DELIVERY_EVENTS.name].withColumn("outcome", F.lit("loaded"))
+    return loaded.unionByName(store[EVENT_QUARANTINE])
 
 
-def start_workload(events: DataFrame, employees: DataFrame, store: TableStore, every: str | None = None) -> StreamingQuery:
-    """Keep the events of known employees, counted by day and role, in `daily_workload`."""
-    logged = events.where("employee_id IS NOT NULL").selectExpr(
-        "event_id", "employee_id", "event_type", "date(occurred_at) AS event_date"
-    )
-    counts = (
-        join_salted(_once(logged), employees.select("employee_id", "role"), "employee_id", spread_by="event_id")
-        .groupBy(*WORKLOAD_KEY)
-        .agg(
-            F.expr("count(*) AS total_events"),
-            F.expr("count_if(event_type = 'delivered') AS deliveries_completed"),
-            F.expr("count_if(event_type = 'failed_attempt') AS failed_attempts"),
-        )
+def _merge_states(states: DataFrame) -> DataFrame:
+    return states.groupBy("shipment_id").agg(
+        F.max("last_event").alias("last_event"),
+        F.max("last_sighting").alias("last_sighting"),
+        F.min("first_event_at").alias("first_event_at"),
+        F.sum("events").alias("events"),
+        F.sum("failed_attempts").alias("failed_attempts"),
     )
-    return sinks.start_upserts(WORKLOAD, counts, store, WORKLOAD_KEY, every)
 
 
-def start_journeys(events: DataFrame, store: TableStore, every: str | None = None) -> StreamingQuery:
-    """Append to `pickup_to_delivery` each pickup and delivery of a shipment up to 14 days apart.
+_TRACKING = RunningTable("shipment_tracking", _merge_states)
+
+
+def start_tracking(events: DataFrame, store: TableStore, every: str | None = None) -> StreamingQuery:
+    """Keep the state of every shipment for `shipment_states`.
 
-    Time is cut into periods of that length, and a pickup waits in its own and the next. A delivery
-    meets only the pickups of its period, and a busy shipment's state spreads over many keys.
+    A state remembers when its last event and sighting occurred, so a late older one loses to it.
     """
 
-    def scans(event_type: str, id_name: str, time_name: str) -> DataFrame:
-        wanted = events.where(F.col("event_type") == event_type)
-        return _once(wanted.select("event_id", "shipment_id", "occurred_at")).selectExpr(
+    def states(rows: DataFrame) -> DataFrame:
+        return rows.selectExpr(
             "shipment_id",
-            f"event_id AS {id_name}",
-            f"occurred_at AS {time_name}",
-            f"floor(unix_date(date(occurred_at)) / {MAX_JOURNEY_DAYS}) AS period",
+            "struct(occurred_at, event_id, event_type) AS last_event",
+            "IF(location IS NULL, NULL, struct(occurred_at, event_id, location)) AS last_sighting",
+            "occurred_at AS first_event_at",
+            "1L AS events",
+            "bigint(event_type = 'failed_attempt') AS failed_attempts",
         )
 
-    pickups = scans("picked_up", "pickup_event_id", "picked_up_at")
-    deliveries = scans("delivered", "delivery_event_id", "delivered_at")
-    journeys = (
-        pickups.withColumn("period", F.expr("explode(array(period, period + 1))"))
-        .join(deliveries, ["shipment_id", "period"])
-        .where(seconds_between("picked_up_at", "delivered_at").between(0, MAX_JOURNEY_DAYS * SECONDS_PER_DAY))
-        .select(
-            "shipment_id",
-            "pickup_event_id",
-            "delivery_event_id",
-            "picked_up_at",
-            "delivered_at",
-            whole_seconds_between("picked_up_at", "delivered_at").alias("transit_seconds"),
-        )
+    def write_batch(into: TableStore, batch: DataFrame) -> None:
+        _TRACKING.add(into, _merge_states(states(remember_new(batch, into, "tracked_events"))))
+
+    store.create_like(_TRACKING.name, states(events))
+    return start(_TRACKING.name, events.drop("employee_id", "notes"), store, write_batch, every)
+
+
+def shipment_states(store: TableStore) -> DataFrame:
+    """Every shipment's last event, last known location and counts, as of the last batch."""
+    return _TRACKING.read(store).selectExpr(
+        "shipment_id",
+        "last_event.event_type AS last_event_type",
+        "last_event.occurred_at AS last_event_at",
+        "last_sighting.location AS last_location",
+        "first_event_at",
+        "events",
+        "failed_attempts",
     )
-    store.create_like(JOURNEYS, journeys)
-    store.publish()
-    return sinks.start(JOURNEYS, journeys, store, lambda into, pairs: into.append(JOURNEYS, pairs), every=every)
 
 
-def _once(events: DataFrame) -> DataFrame:
-    return events.dropDuplicates(["event_id"])
+def _add_counts(counts: DataFrame) -> DataFrame:
+    measures = ("total_events", "deliveries_completed", "failed_attempts")
+    return counts.groupBy("event_date", "role").agg(*(F.sum(name).alias(name) for name in measures))
+
+
+# A few rows per day, so each batch rewrites them all.
+_WORKLOAD = RunningTable("daily_workload", _add_counts, max_parts=1)
+
+
+def start_workload(events: DataFrame, employees: DataFrame, store: TableStore, every: str | None = None) -> StreamingQuery:
+    """Keep the counts for `daily_workload`."""
+    roles = employees.select("employee_id", "role")
+
+    def counts(rows: DataFrame) -> DataFrame:
+        return join_skewed(rows, roles, "employee_id", "inner").selectExpr(
+            "date(occurred_at) AS event_date",
+            "role",
+            "1L AS total_events",
+            "bigint(event_type = 'delivered') AS deliveries_completed",
+            "bigint(event_type = 'failed_attempt') AS failed_attempts",
+        )
+
+    def write_batch(into: TableStore, batch: DataFrame) -> None:
+        _WORKLOAD.add(into, _add_counts(counts(remember_new(batch, into, "counted_events"))))
+
+    store.create_like(_WORKLOAD.name, counts(events))
+    logged = events.select("event_id", "employee_id", "event_type", "occurred_at")
+    return start(_WORKLOAD.name, logged.where("employee_id IS NOT NULL"), store, write_batch, every)
+
+
+def daily_workload(store: TableStore) -> DataFrame:
+    """The events of known employees by day and role, as of the last batch."""
+    return _WORKLOAD.read(store)

@@ -5,7 +5,6 @@ from math import ceil
 from pyspark.sql import DataFrame, SparkSession
 
 from freightmart.model.table import Table
-from freightmart.sources.filesystem import FileSystem
 from freightmart.sources.parquet import write_part
 from freightmart.sources.store import TableStore
 from freightmart.sources.tables import ParquetFolder
@@ -28,15 +27,15 @@ def table_feed(source: ParquetFolder | TableStore, table: Table, target: TableSt
     A table that is a plain folder is followed where it lies, and later runs see its new files.
     Any other is replayed: its present rows are cut into files in `target`, once for all runs.
     """
-    spark = source.spark
-    if isinstance(source, ParquetFolder) and FileSystem(spark, source.root).is_folder(*source.paths(table.name)):
-        holder, name = source, table.name
+    spark, name = source.spark, table.name
+    if isinstance(source, ParquetFolder) and source.is_folder(name):
+        holder = source
     else:
         holder, name = target, f"replayed_{table.name}"
         if name not in target:
             rows = source[table.name]
             files = BACKLOG_BATCHES * max(rows.rdd.getNumPartitions(), 1)
-            target.borrow(name, table.schema, [write_part(rows.repartition(files), target.new_path(name)).path])
-            target.publish()
+            replayed = write_part(rows.repartition(files), target.new_path(name))
+            target.borrow(name, table.schema, [replayed.path])
     files_per_batch = ceil(len(holder[name].inputFiles()) / BACKLOG_BATCHES)
     return read_feed(spark, holder.paths(name)[0], table, files_per_batch)

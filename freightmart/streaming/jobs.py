@@ -13,9 +13,8 @@ from freightmart.model.dimensional import FACT_SHIPMENTS, MIGRATION_ERRORS, qual
 from freightmart.model.operational import CHANGE_FEED, DELIVERY_EVENTS, INVOICES, SHIPMENTS
 from freightmart.plans.build import load_warehouse
 from freightmart.sources.tables import open_tables, open_target
-from freightmart.streaming import events, warehouse
+from freightmart.streaming import events, journeys, warehouse
 from freightmart.streaming.feeds import table_feed
-from freightmart.streaming.sinks import current_rows
 from freightmart.warehouse.history import client_versions
 from freightmart.warehouse.lookups import seed_lookups
 from freightmart.warehouse.virtual import VirtualStar
@@ -25,16 +24,14 @@ def stream_event_ingest(spark: SparkSession, source: str, target: str | None = N
     """Take in the event feed, dropping copies and setting aside events that break a rule."""
     tables, store = open_tables(spark, source), open_target(spark, target)
     events.start_ingest(table_feed(tables, DELIVERY_EVENTS, store), tables, store).awaitTermination()
-    store = store.reopen()
-    loaded = store[DELIVERY_EVENTS.name].withColumn("outcome", F.lit("loaded"))
-    return loaded.unionByName(store[events.EVENT_QUARANTINE]).drop("location", "notes")
+    return events.ingested_events(store.reopen()).drop("location", "notes")
 
 
 def stream_shipment_tracking(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Keep the current state and last known location of every shipment as its events arrive."""
     tables, store = open_tables(spark, source), open_target(spark, target)
     events.start_tracking(table_feed(tables, DELIVERY_EVENTS, store), store).awaitTermination()
-    return current_rows(store.reopen(), events.TRACKING, events.TRACKING_KEY)
+    return events.shipment_states(store.reopen())
 
 
 def stream_daily_workload(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
@@ -42,21 +39,21 @@ def stream_daily_workload(spark: SparkSession, source: str, target: str | None =
     tables, store = open_tables(spark, source), open_target(spark, target)
     feed = table_feed(tables, DELIVERY_EVENTS, store)
     events.start_workload(feed, tables["employees"], store).awaitTermination()
-    return current_rows(store.reopen(), events.WORKLOAD, events.WORKLOAD_KEY)
+    return events.daily_workload(store.reopen())
 
 
 def stream_pickup_to_delivery(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Match deliveries with their pickups as events arrive, to measure time on the road."""
     tables, store = open_tables(spark, source), open_target(spark, target)
-    events.start_journeys(table_feed(tables, DELIVERY_EVENTS, store), store).awaitTermination()
-    return store.reopen()[events.JOURNEYS]
+    journeys.start_journeys(table_feed(tables, DELIVERY_EVENTS, store), store).awaitTermination()
+    return store.reopen()[journeys.JOURNEYS]
 
 
 def stream_monthly_revenue(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Keep revenue and overdue amounts per month and currency up to date as invoices arrive."""
     tables, store = open_tables(spark, source), open_target(spark, target)
     warehouse.start_revenue(table_feed(tables, INVOICES, store), store).awaitTermination()
-    return current_rows(store.reopen(), warehouse.REVENUE, warehouse.REVENUE_KEY)
+    return store.reopen()[warehouse.REVENUE]
 
 
 def stream_client_history(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
@@ -65,7 +62,7 @@ def stream_client_history(spark: SparkSession, source: str, target: str | None =
     first_versions = client_versions(VirtualStar(tables, DEFAULT_AS_OF))
     feed = table_feed(tables, CHANGE_FEED, store)
     warehouse.start_client_history(feed, first_versions, store).awaitTermination()
-    return current_rows(store.reopen(), warehouse.HISTORY, warehouse.HISTORY_KEY)
+    return warehouse.live_client_history(store.reopen())
 
 
 def stream_fact_shipments(

@@ -1,38 +1,27 @@
 """Write the batches of a stream to a store exactly once."""
 
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from freightmart.operators.joins import narrowed_to, union_all
 from freightmart.sources.store import TableStore
 
 BatchWriter = Callable[[TableStore, DataFrame], None]
 
-# A table that is updated by key is compacted once it consists of more revisions than this.
-MAX_REVISIONS = 16
-_REVISION = "revision"
-
-# Without a watermark, state grows with the feed. RocksDB keeps it on disk instead of in the heap.
-_STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
-
 
 def start(
     name: str,
     stream: DataFrame,
     store: TableStore,
     write_batch: BatchWriter,
+    every: str | None,
     output_mode: str = "append",
-    every: str | None = None,
 ) -> StreamingQuery:
-    """Start a query whose batches each become one published version of the store.
+    """Publish the store as it is, then start a query whose batches each publish it anew.
 
     The query works off what has arrived and ends, or with `every`, such as "1 minute", keeps
     running. Starting it again resumes from the checkpoint in the store. The number of the last
@@ -50,53 +39,57 @@ def start(
         current.properties[progress] = batch_id
         current.publish()
 
+    store.publish()
     writer = (
         stream.writeStream.foreachBatch(commit)
         .outputMode(output_mode)
         .option("checkpointLocation", f"{store.root}/_checkpoints/{name}")
     )
-    writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    with _defaults(stream.sparkSession, _STATE_SETTINGS):
-        return writer.start()
+    trigger = {"processingTime": every} if every else {"availableNow": True}
+    return writer.trigger(**trigger).start()
 
 
-def upsert(store: TableStore, name: str, rows: DataFrame, keys: Sequence[str]) -> None:
-    """Let `rows` replace all stored rows with the same keys, as `current_rows` reads the table.
+def first_arrivals(batch: DataFrame, store: TableStore, *ledgers: str) -> DataFrame:
+    """The batch's rows, each copy once, whose id (the first column) is in none of the `ledgers`.
 
-    Only the new rows are written, so a batch costs what it changes, not what the table holds.
+    Ids rise in order of arrival, so only what earlier batches stored from this batch's lowest id
+    on is read. A very late copy makes one batch look further back, and is still caught.
     """
-    store.append(name, rows.withColumn(_REVISION, F.lit(store.version)))
-    if len(store.paths(name)) > MAX_REVISIONS:
-        store.replace(name, _newest(store[name], keys))
+    id_column = batch.columns[0]
+    rows = batch.dropDuplicates([id_column])
+    if not any(store.paths(ledger) for ledger in ledgers):
+        return rows
+    lowest = batch.agg(F.min(id_column)).first()[0]
+    if lowest is None:
+        return rows
+    seen = union_all(store.from_id(ledger, lowest).select(id_column) for ledger in ledgers)
+    return rows.join(narrowed_to(batch, seen, id_column), id_column, "left_anti")
 
 
-def current_rows(store: TableStore, name: str, keys: Sequence[str]) -> DataFrame:
-    """The present content of a table that `upsert` maintains."""
-    return _newest(store[name], keys).drop(_REVISION)
+def remember_new(batch: DataFrame, store: TableStore, ledger: str) -> DataFrame:
+    """Add the batch's first arrivals to the table `ledger`, and return them."""
+    store.create_like(ledger, batch)
+    return store.append(ledger, first_arrivals(batch, store, ledger), batch.columns[0]).read()
 
 
-def start_upserts(
-    name: str, aggregate: DataFrame, store: TableStore, keys: Sequence[str], every: str | None
-) -> StreamingQuery:
-    """Keep a streaming aggregate in the table `name`, writing only the groups that changed."""
-    store.create_like(name, aggregate.withColumn(_REVISION, F.lit(0)))
-    store.publish()
-    return start(name, aggregate, store, lambda into, changed: upsert(into, name, changed, keys), "update", every)
+@dataclass(frozen=True)
+class RunningTable:
+    """A table to which each batch adds its own contribution, and `combine` folds them on reading.
 
+    A batch thus costs what it changes, not what the table holds. Once there are `max_parts`
+    contributions they are folded into one, so `combine` must accept its own output.
+    """
 
-def _newest(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    rank = F.rank().over(Window.partitionBy(*keys).orderBy(F.desc(_REVISION)))
-    return rows.withColumn("_rank", rank).where("_rank = 1").drop("_rank")
+    name: str
+    combine: Callable[[DataFrame], DataFrame]
+    max_parts: int = 64
 
+    def add(self, store: TableStore, contribution: DataFrame) -> None:
+        if self.name in store and len(store.paths(self.name)) >= self.max_parts:
+            store.replace(self.name, self.combine(store[self.name].unionByName(contribution)))
+        else:
+            store.append(self.name, contribution)
 
-@contextmanager
-def _defaults(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    """Apply those settings that the session leaves open. A query keeps those it started with."""
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, settings[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)
+    def read(self, store: TableStore) -> DataFrame:
+        rows = store[self.name]
+        return self.combine(rows) if len(store.paths(self.name)) > 1 else rows

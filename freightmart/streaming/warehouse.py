@@ -2,40 +2,46 @@
 
 from uuid import uuid4
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from freightmart.functions.arithmetic import total
 from freightmart.model.business import CLIENT_DETAILS
 from freightmart.model.dimensional import FACT_SHIPMENTS, MIGRATION_ERRORS
-from freightmart.operators.joins import join_skewed
+from freightmart.operators.joins import narrowed_to
 from freightmart.sources.store import TableStore
-from freightmart.streaming import sinks
+from freightmart.streaming.sinks import RunningTable, start
 from freightmart.warehouse import facts, history, writer
+from freightmart.warehouse.lookups import Lookups
 from freightmart.warehouse.star import StoredStar
 
-REVENUE, REVENUE_KEY = "monthly_revenue", ("month_start", "currency")
-HISTORY, HISTORY_KEY = "live_client_history", ("client_id",)
+REVENUE = "monthly_revenue"
 _CLIENT_UPDATES = "client_updates"
 
 
 def start_shipment_facts(shipments: DataFrame, items: DataFrame, warehouse: TableStore, every: str | None = None) -> StreamingQuery:
     """Load arriving shipments into the fact table of a warehouse whose dimensions are loaded.
 
-    The checks and measures are those of a build, and each batch logs its rejects as one run.
+    The checks and measures are those of a build. A shipment that is already a fact is passed
+    over, and each batch logs its rejects as one run.
     """
     for table in (FACT_SHIPMENTS, MIGRATION_ERRORS):
         warehouse.create(table.name, table.schema)
-    warehouse.publish()
-    lookups = StoredStar(warehouse).lookups
+    lookups = Lookups.stored(warehouse)
 
     def write_batch(into: TableStore, batch: DataFrame) -> None:
-        own_items = join_skewed(items, batch, "shipment_id", "left_semi")
-        writer.insert_absent(into, FACT_SHIPMENTS, facts.shipment_facts(batch, own_items, StoredStar(into, lookups)))
+        dimensions = {name: into[name] for name in ("dim_vehicle", "dim_route", "dim_warehouse")}
+        dimensions["dim_client"] = narrowed_to(batch, into["dim_client"], "client_id")
+        totals = narrowed_to(batch, facts.item_totals(items), "shipment_id")
+        candidates = facts.shipment_facts(batch, totals, StoredStar(dimensions, lookups))
+        if into.paths(FACT_SHIPMENTS.name):
+            loaded = into[FACT_SHIPMENTS.name].select("shipment_id")
+            candidates = candidates.without(narrowed_to(batch, loaded, "shipment_id"))
+        writer.insert(into, FACT_SHIPMENTS, candidates)
         writer.log_rejects(into, str(uuid4()))
 
-    return sinks.start(FACT_SHIPMENTS.name, shipments, warehouse, write_batch, every=every)
+    return start(FACT_SHIPMENTS.name, shipments, warehouse, write_batch, every)
 
 
 def start_revenue(invoices: DataFrame, store: TableStore, every: str | None = None) -> StreamingQuery:
@@ -48,26 +54,44 @@ def start_revenue(invoices: DataFrame, store: TableStore, every: str | None = No
         F.count_if(is_overdue).alias("overdue_count"),
         total("amount", where=is_overdue).alias("overdue_amount"),
     )
-    return sinks.start_upserts(REVENUE, totals, store, REVENUE_KEY, every)
+
+    def write_batch(into: TableStore, all_totals: DataFrame) -> None:
+        into.replace(REVENUE, all_totals)
+
+    store.create_like(REVENUE, totals)
+    return start(REVENUE, totals, store, write_batch, every, output_mode="complete")
+
+
+def _newest_revisions(versions: DataFrame) -> DataFrame:
+    newest = F.max("revision").over(Window.partitionBy("client_id"))
+    return versions.withColumn("newest", newest).where("revision = newest").drop("newest")
+
+
+_HISTORY = RunningTable("live_client_history", _newest_revisions)
 
 
 def start_client_history(change_feed: DataFrame, first_versions: DataFrame, store: TableStore, every: str | None = None) -> StreamingQuery:
-    """Keep all versions of the clients in `first_versions` in `live_client_history`.
+    """Keep all versions of the clients in `first_versions` for `live_client_history`.
 
     A late update can split, drop or renumber versions, and can make an update count that changed
-    nothing at first. So all updates are kept, and each batch replays the clients that it touches.
+    nothing at first. So all updates are kept, and each batch replays the clients that it touches
+    and stores their versions as a new revision.
     """
-    if HISTORY not in store:
-        sinks.upsert(store, HISTORY, first_versions, HISTORY_KEY)
-        store.publish()
-
-    def write_batch(into: TableStore, updates: DataFrame) -> None:
-        touched = into.append(_CLIENT_UPDATES, updates).read().select("client_id").distinct()
-        firsts = into[HISTORY].where("scd_version = 1").select("client_id", "valid_from", *CLIENT_DETAILS)
-        replayed = history.replay_history(
-            firsts.join(touched, "client_id", "left_semi").distinct(),
-            join_skewed(into[_CLIENT_UPDATES], touched, "client_id", "left_semi"),
-        )
-        sinks.upsert(into, HISTORY, replayed, HISTORY_KEY)
-
-    return sinks.start(HISTORY, history.client_updates(change_feed), store, write_batch, every=every)
+
+    def revise(into: TableStore, versions: DataFrame) -> None:
+        _HISTORY.add(into, versions.withColumn("revision", F.lit(into.version)))
+
+    def write_batch(into: TableStore, batch: DataFrame) -> None:
+        new = into.append(_CLIENT_UPDATES, batch).read()
+        firsts = into[_HISTORY.name].where("scd_version = 1").select("client_id", "valid_from", *CLIENT_DETAILS)
+        updates = narrowed_to(new, into[_CLIENT_UPDATES], "client_id")
+        revise(into, history.replay_history(narrowed_to(new, firsts, "client_id").distinct(), updates))
+
+    if _HISTORY.name not in store:
+        revise(store, first_versions)
+    return start(_HISTORY.name, history.client_updates(change_feed), store, write_batch, every)
+
+
+def live_client_history(store: TableStore) -> DataFrame:
+    """All versions of every client, as of the last batch."""
+    return _HISTORY.read(store).drop("revision")

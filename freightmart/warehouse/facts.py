@@ -76,21 +76,25 @@ BRIDGE_RULES = RejectRules(
 )
 
 
-def shipment_facts(shipments: DataFrame, items: DataFrame, star: Star) -> Candidates:
-    """One row per shipment, with its dimension keys and measures.
+def item_totals(items: DataFrame) -> DataFrame:
+    """The lines of each shipment and their declared value, which is not per unit."""
+    return items.groupBy("shipment_id").agg(
+        F.count("*").alias("item_lines"), F.sum("declared_value").alias("item_value")
+    )
+
+
+def shipment_facts(shipments: DataFrame, totals: DataFrame, star: Star) -> Candidates:
+    """One row per shipment, with its dimension keys and measures, given its `item_totals`.
 
     A delivery outside the calendar loses its date key but keeps its days in transit.
     """
-    item_totals = items.groupBy("shipment_id").agg(
-        F.expr("count(*) AS item_lines"), F.expr("sum(declared_value) AS item_value")
-    )
     routes = star["dim_route"].selectExpr(
         "route_key AS route_id", "distance_km", "true AS route_id_known"
     )
     sites = star["dim_warehouse"].select("warehouse_key")
     vehicles = star["dim_vehicle"].select("vehicle_key")
 
-    rows = shipments.join(item_totals, "shipment_id", "left")
+    rows = shipments.join(totals, "shipment_id", "left")
     rows = join_skewed(rows, star.current_clients(), "client_id")
     rows = flag_known(rows, "vehicle_id", vehicles, "vehicle_id_known")
     rows = join_skewed(rows, routes, "route_id")

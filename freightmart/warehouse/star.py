@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from freightmart.model.dimensional import WAREHOUSE_TABLES
 from freightmart.operators.joins import join_skewed
 from freightmart.sources.store import TableStore
+from freightmart.sources.tables import Tables
 from freightmart.warehouse.lookups import Lookups
 
 
@@ -35,9 +36,9 @@ class Star(ABC):
 
 
 class StoredStar(Star):
-    """The warehouse in a store. Its `lookups` are read from there unless already known."""
+    """The warehouse in a store. If its `lookups` are given, any tables can stand for the store."""
 
-    def __init__(self, store: TableStore, lookups: Lookups | None = None):
+    def __init__(self, store: TableStore | Tables, lookups: Lookups | None = None):
         self._store = store
         self._lookups = lookups
 

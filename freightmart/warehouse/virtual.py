@@ -67,7 +67,8 @@ class VirtualStar(Star):
                 ends = (_place_key(f"{end}city", f"'{HOME_COUNTRY}'", end) for end in ("origin_", "dest_"))
                 return source["routes"].selectExpr("*", "route_id AS route_key", *ends)
             case "fact_shipments":
-                rows = facts.shipment_facts(source["shipments"], source["shipment_items"], self)
+                totals = facts.item_totals(source["shipment_items"])
+                rows = facts.shipment_facts(source["shipments"], totals, self)
                 return rows.accepted().selectExpr("*", "shipment_id AS shipment_fact_id")
             case "fact_invoices":
                 rows = facts.invoice_facts(source["invoices"], self, self._as_of)
