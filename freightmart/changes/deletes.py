@@ -85,7 +85,9 @@ def delete_rows(store: TableStore, requests: Requests, clock: datetime) -> Delet
     raises the row's version and stamps it with `clock`. Each table is rewritten in one pass,
     after its parents, whose removed rows are by then written down and of known size.
     """
-    unblocked = concurrently(store.spark, lambda name: _unblocked(store, name, requests[name]), requests)
+    unblocked = concurrently(
+        store.spark, lambda name: _unblocked(store, name, requests[name]), requests
+    )
     allowed = dict(zip(requests, unblocked))
     rewritten: dict[str, dict[str, Part]] = {}
 
@@ -146,9 +148,15 @@ def _with_fate(
 
     cascades = [f"{link.name}_gone" for link in gone if link.on_delete is OnDelete.CASCADE]
     nullable = [link.name for link in gone if link.on_delete is OnDelete.SET_NULL]
-    losses = ", ".join(f"IF({name}_gone, struct('{name}' AS column_name, {name} AS old_id), NULL)" for name in nullable)
+    losses = ", ".join(
+        f"IF({name}_gone, struct('{name}' AS column_name, {name} AS old_id), NULL)"
+        for name in nullable
+    )
     rows = rows.selectExpr(
-        *(f"IF({name}_gone, NULL, {name}) AS {name}" if name in nullable else name for name in table.columns),
+        *(
+            f"IF({name}_gone, NULL, {name}) AS {name}" if name in nullable else name
+            for name in table.columns
+        ),
         "requested IS TRUE AS requested",
         f"({' OR '.join(['requested', *cascades])}) IS TRUE AS removed",
         f"CAST(array_compact(array({losses})) AS {_CLEARED_TYPE}) AS cleared",
@@ -161,7 +169,9 @@ def _with_fate(
 
 
 def _removed_rows(table: Table, removed: Part) -> DataFrame:
-    rows = removed.read().selectExpr(f"'{table.name}' AS table_name", f"{table.id_column} AS row_id", "requested")
+    rows = removed.read().selectExpr(
+        f"'{table.name}' AS table_name", f"{table.id_column} AS row_id", "requested"
+    )
     return rows.distinct() if table.has_copies else rows
 
 

@@ -13,7 +13,7 @@ from freightmart.changes import deletes, updates
 from freightmart.changes.feed import changes_of_kind
 from freightmart.changes.inserts import insert_rows
 from freightmart.model.business import CLIENT_DETAILS, DEFAULT_CLOCK
-from freightmart.model.operational import CLIENT_ACCOUNTS, INVOICES, OPERATIONAL_TABLES, SHIPMENTS
+from freightmart.model.operational import CLIENT_ACCOUNTS, INVOICES, SHIPMENTS
 from freightmart.sources.tables import open_tables, working_copy
 
 
@@ -26,7 +26,9 @@ def insert_new_clients(
     return insert_rows(working_copy(tables, target), CLIENT_ACCOUNTS, signups, clock)
 
 
-def apply_shipment_updates(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+def apply_shipment_updates(
+    spark: SparkSession, source: str, target: str | None = None
+) -> DataFrame:
     """Apply the status updates of shipments, raising a row's version with every update."""
     tables = open_tables(spark, source)
     store = working_copy(tables, target)
@@ -36,12 +38,16 @@ def apply_shipment_updates(spark: SparkSession, source: str, target: str | None
     return store[SHIPMENTS.name].select("shipment_id", *columns, "updated_at", "version")
 
 
-def apply_invoice_updates_locked(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+def apply_invoice_updates_locked(
+    spark: SparkSession, source: str, target: str | None = None
+) -> DataFrame:
     """Apply concurrent invoice edits, refusing those that were made on an outdated version."""
     tables = open_tables(spark, source)
     store = working_copy(tables, target)
     columns = ("status", "paid_at")
-    edits = changes_of_kind(tables["change_feed"], "invoice_update", "invoice_id", "base_version", *columns)
+    edits = changes_of_kind(
+        tables["change_feed"], "invoice_update", "invoice_id", "base_version", *columns
+    )
     verdicts = updates.update_rows(store, INVOICES, edits, columns, locked=True)
     invoices = store[INVOICES.name].select("invoice_id", *columns, "updated_at", "version")
     return updates.count_verdicts(invoices, "invoice_id", verdicts)
@@ -68,18 +74,20 @@ def delete_cascade(
     spark: SparkSession, source: str, target: str | None = None, clock: datetime = DEFAULT_CLOCK
 ) -> DataFrame:
     """Delete shipments, items and warehouses with all that depends on them; list what went."""
-    return _delete(spark, source, target, clock, "shipments", "shipment_items", "warehouses").removed
+    requested = ["shipments", "shipment_items", "warehouses"]
+    return _delete(spark, source, target, clock, requested).removed
 
 
 def delete_set_null(
     spark: SparkSession, source: str, target: str | None = None, clock: datetime = DEFAULT_CLOCK
 ) -> DataFrame:
     """Delete employees, vehicles, routes and warehouses; list the references this cleared."""
-    return _delete(spark, source, target, clock, "employees", "vehicles", "routes", "warehouses").cleared
+    requested = ["employees", "vehicles", "routes", "warehouses"]
+    return _delete(spark, source, target, clock, requested).cleared
 
 
 def _delete(
-    spark: SparkSession, source: str, target: str | None, clock: datetime, *table_names: str
+    spark: SparkSession, source: str, target: str | None, clock: datetime, table_names: list[str]
 ) -> deletes.Deletion:
     tables = open_tables(spark, source)
     requests = deletes.delete_requests(tables["change_feed"], table_names)

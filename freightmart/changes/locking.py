@@ -8,7 +8,7 @@ stored version, the first one after it made on the next version, and so on.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from freightmart.changes.feed import CHANGE_ORDER
+from freightmart.model.business import CHANGE_ORDER
 from freightmart.operators.joins import join_skewed
 from freightmart.operators.ordered import OrderedGroups, large_groups
 from freightmart.sources.scratch import materialize, write_scratch
@@ -57,7 +57,9 @@ def _follow_chains(edits: DataFrame, key: str) -> DataFrame:
     while jumps.rows:
         ahead = jumps.read()
         winners = materialize(winners.union(winners.join(ahead, "change_id").select("lands_on")))
-        twice = join_skewed(ahead.toDF("change_id", "via"), ahead.toDF("via", "lands_on"), "via", "inner")
+        twice = join_skewed(
+            ahead.toDF("change_id", "via"), ahead.toDF("via", "lands_on"), "via", "inner"
+        )
         jumps = write_scratch(twice.drop("via"))
     return winners
 
@@ -71,5 +73,9 @@ def _successors(edits: DataFrame, key: str) -> DataFrame:
     roles = "stack(2, bigint(base_version), change_id, base_version + 1L, NULL) AS (version, offer)"
     listed = edits.selectExpr(key, *CHANGE_ORDER, roles)
     backwards = [F.desc(column) for column in CHANGE_ORDER]
-    linked = OrderedGroups.of(listed, [key, "version"], backwards).with_previous("lands_on", F.col("offer"))
-    return linked.rows.where("offer IS NULL AND lands_on IS NOT NULL").select("change_id", "lands_on")
+    return (
+        OrderedGroups.of(listed, [key, "version"], backwards)
+        .with_previous("lands_on", F.col("offer"))
+        .rows.where("offer IS NULL AND lands_on IS NOT NULL")
+        .select("change_id", "lands_on")
+    )

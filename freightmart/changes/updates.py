@@ -6,19 +6,24 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from freightmart.changes.feed import CHANGE_ORDER, Verdicts, record_verdicts
+from freightmart.changes.feed import Verdicts, record_verdicts, with_declared_types
 from freightmart.changes.locking import edits_in_turn
 from freightmart.functions.dates import timestamp_literal
-from freightmart.functions.rules import first_fault, row_rules
+from freightmart.functions.rules import RowRule, first_fault, row_rules
+from freightmart.model.business import CHANGE_ORDER
 from freightmart.model.table import Table
-from freightmart.operators.joins import join_skewed
+from freightmart.operators.joins import flag_known, join_skewed
 from freightmart.operators.selection import latest_per
 from freightmart.sources.scratch import materialize
 from freightmart.sources.store import TableStore
 
 
 def update_rows(
-    store: TableStore, table: Table, updates: DataFrame, columns: Sequence[str], locked: bool = False
+    store: TableStore,
+    table: Table,
+    updates: DataFrame,
+    columns: Sequence[str],
+    locked: bool = False,
 ) -> Verdicts:
     """Apply a batch of updates in order of `changed_at`, then `change_id`, and publish the table.
 
@@ -28,14 +33,19 @@ def update_rows(
     """
     _require_updatable(table, columns)
     rows = store[table.name]
-    verdicts = record_verdicts(store, table.name, judge_updates(updates, rows, table, columns, locked))
+    judged = judge_updates(with_declared_types(updates, table), rows, table, columns, locked)
+    verdicts = record_verdicts(store, table.name, judged)
     store.replace(table.name, with_updates(rows, table, verdicts.accepted, columns))
     store.publish()
     return verdicts
 
 
 def update_where(
-    store: TableStore, table: Table, condition: Column, values: Mapping[str, Column], clock: datetime
+    store: TableStore,
+    table: Table,
+    condition: Column,
+    values: Mapping[str, Column],
+    clock: datetime,
 ) -> DataFrame:
     """Set `values` in the rows that meet `condition`, and publish the table.
 
@@ -45,9 +55,12 @@ def update_where(
     values = {**values, "updated_at": timestamp_literal(clock), "version": F.col("version") + 1}
     rows = store[table.name].withColumn("changed", condition.eqNullSafe(True))
     updated = rows.withColumns(
-        {name: F.when(F.col("changed"), value).otherwise(F.col(name)) for name, value in values.items()}
+        {
+            name: F.when(F.col("changed"), value).otherwise(F.col(name))
+            for name, value in values.items()
+        }
     )
-    written = store.replace(table.name, updated)
+    written = store.replace(table.name, with_declared_types(updated, table))
     store.publish()
     return written.read()
 
@@ -56,26 +69,27 @@ def judge_updates(
     updates: DataFrame, rows: DataFrame, table: Table, columns: Sequence[str], locked: bool
 ) -> DataFrame:
     """Add each update's `refusal`; null if it is to be applied."""
-    rules = [rule for rule in row_rules(table) if rule.column in columns]
-    versions = rows.selectExpr(table.id_column, "version AS stored_version")
-    judged = (
-        join_skewed(updates, versions, table.id_column)
-        .withColumn("fault", F.expr(first_fault(rules)))
-        .withColumn("refusal", F.expr("IF(stored_version IS NULL, 'unknown row', fault.rule || ': ' || fault.column_name)"))
-    )
+    key = table.id_column
+    rules = [RowRule("unknown", key, "stored_version IS NULL")]
+    rules += [rule for rule in row_rules(table) if rule.column in columns]
+    versions = rows.selectExpr(key, "version AS stored_version")
+    judged = join_skewed(updates, versions, key).withColumn("refusal", F.expr(first_fault(rules)))
     if locked:
         judged = materialize(judged)
-        in_turn = edits_in_turn(judged.where("refusal IS NULL"), table.id_column)
-        judged = judged.join(in_turn.withColumn("in_turn", F.lit(True)), "change_id", "left").withColumn(
-            "refusal", F.expr("coalesce(refusal, IF(in_turn, NULL, 'outdated version'))")
-        )
+        winners = edits_in_turn(judged.where("refusal IS NULL"), key)
+        refusal = F.expr("coalesce(refusal, IF(in_turn, NULL, 'outdated: base_version'))")
+        judged = flag_known(judged, "change_id", winners, "in_turn").withColumn("refusal", refusal)
     return judged.select(*updates.columns, "refusal")
 
 
-def with_updates(rows: DataFrame, table: Table, updates: DataFrame, columns: Sequence[str]) -> DataFrame:
+def with_updates(
+    rows: DataFrame, table: Table, updates: DataFrame, columns: Sequence[str]
+) -> DataFrame:
     """The rows after all `updates`. Only their number and the last one matter for each row."""
     key = table.id_column
-    last = latest_per(updates, [key], CHANGE_ORDER, [*columns, "changed_at"], F.count("*").alias("updates"))
+    last = latest_per(
+        updates, [key], CHANGE_ORDER, [*columns, "changed_at"], F.count("*").alias("updates")
+    )
     joined = rows.join(last.select(key, F.struct("*").alias("last")), key, "left")
     sources = {column: column for column in columns} | {"updated_at": "changed_at"}
     values = {name: f"IF(last IS NULL, {name}, last.{source})" for name, source in sources.items()}
@@ -86,7 +100,9 @@ def with_updates(rows: DataFrame, table: Table, updates: DataFrame, columns: Seq
 def count_verdicts(rows: DataFrame, key: str, verdicts: Verdicts) -> DataFrame:
     """Add to each row how many of its changes were `applied` and `refused`."""
     judged = verdicts.accepted.unionByName(verdicts.refused)
-    counts = judged.groupBy(key).agg(F.count("*").alias("tried"), F.count("refusal").alias("failed"))
+    counts = judged.groupBy(key).agg(
+        F.count("*").alias("tried"), F.count("refusal").alias("failed")
+    )
     return rows.join(counts, key, "left").selectExpr(
         *rows.columns, "zeroifnull(tried - failed) AS applied", "zeroifnull(failed) AS refused"
     )

@@ -59,7 +59,9 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(title="jobs", metavar="JOB", required=True)
     for name, job in all_jobs().items():
         description = inspect.getdoc(job)
-        command = commands.add_parser(name, help=description.splitlines()[0], description=description)
+        command = commands.add_parser(
+            name, help=description.splitlines()[0], description=description
+        )
         command.set_defaults(job=job)
         for parameter in list(inspect.signature(job).parameters.values())[1:]:
             _add_parameter(command, parameter)
@@ -75,7 +77,10 @@ def _add_parameter(command: argparse.ArgumentParser, parameter: inspect.Paramete
         return
     settings["default"] = parameter.default
     if parameter.annotation in (date, datetime):
-        settings |= {"type": parameter.annotation.fromisoformat, "default": parameter.annotation.today()}
+        settings |= {
+            "type": parameter.annotation.fromisoformat,
+            "default": parameter.annotation.today(),
+        }
     elif parameter.annotation is bool:
         settings["action"] = argparse.BooleanOptionalAction
     command.add_argument("--" + parameter.name.replace("_", "-"), **settings)

@@ -51,7 +51,8 @@ def convert(raw: str, data_type: str) -> str:
     if data_type == "string":
         return raw
     if data_type == "boolean":
-        return f"CASE WHEN {_has_form(raw, _TRUE)} THEN true WHEN {_has_form(raw, _FALSE)} THEN false END"
+        is_true, is_false = _has_form(raw, _TRUE), _has_form(raw, _FALSE)
+        return f"CASE WHEN {is_true} THEN true WHEN {is_false} THEN false END"
     form = _FORMS[data_type.partition("(")[0]]
     return f"CASE WHEN {_has_form(raw, form)} THEN try_cast({raw} AS {data_type}) END"
 

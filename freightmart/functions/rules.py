@@ -49,10 +49,6 @@ def row_rules(table: Table) -> list[RowRule]:
 
 
 def first_fault(rules: list[RowRule]) -> str:
-    """A struct of `rule` and `column_name` for the first rule broken; null if none is."""
-    cases = " ".join(f"WHEN {rule.broken} THEN {_fault(rule)}" for rule in rules)
-    return f"CASE {cases} END" if rules else "CAST(NULL AS struct<rule string, column_name string>)"
-
-
-def _fault(rule: RowRule) -> str:
-    return f"named_struct('rule', '{rule.rule}', 'column_name', '{rule.column}')"
+    """The first rule broken, as text such as `length: phone`; null if none is."""
+    cases = " ".join(f"WHEN {broken} THEN '{rule}: {column}'" for rule, column, broken in rules)
+    return f"CASE {cases} END"

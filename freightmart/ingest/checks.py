@@ -1,5 +1,7 @@
 """Find what is wrong with CSV records before they are loaded. Each check scans them once."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -35,7 +37,11 @@ def format_faults(records: DataFrame) -> DataFrame:
 
 def missing_values(records: DataFrame) -> DataFrame:
     """A row for each required field that is empty and unquoted. Malformed lines are skipped."""
-    return _declared_fields(records).where("raw IS NULL AND NOT nullable").select(*_LINE, "column_name")
+    return (
+        _declared_fields(records)
+        .where("raw IS NULL AND NOT nullable")
+        .select(*_LINE, "column_name")
+    )
 
 
 def key_clashes(records: DataFrame, stored: Tables | None) -> DataFrame:
@@ -50,7 +56,8 @@ def key_clashes(records: DataFrame, stored: Tables | None) -> DataFrame:
         values = values.withColumn("stored", F.lit(False))
     else:
         taken = join_skewed(_stored_keys(stored), line_keys, key, "left_semi").distinct()
-        values = values.join(taken.withColumn("stored", F.lit(True)), key, "left").fillna(False, "stored")
+        flagged = values.join(taken.withColumn("stored", F.lit(True)), key, "left")
+        values = flagged.fillna(False, "stored")
     clashes = values.where("lines_sharing > 1 OR stored")
     key_names = F.lit([",".join(columns) for _, columns in _KEYS])
     return join_skewed(line_keys, clashes, ["folder", *key], "inner").select(
@@ -59,7 +66,7 @@ def key_clashes(records: DataFrame, stored: Tables | None) -> DataFrame:
 
 
 def _declared_fields(records: DataFrame) -> DataFrame:
-    """Each field's `raw` text beside its declaration; a single row of nulls for a malformed line."""
+    """Each field's `raw` text beside its declaration; one row of nulls for a malformed line."""
     declarations = literal_table(
         records.sparkSession,
         (
@@ -70,17 +77,20 @@ def _declared_fields(records: DataFrame) -> DataFrame:
         "table_name string, position int, column_name string, type string, max_length int, "
         "nullable boolean",
     )
-    fields = split_records(records).select(*_LINE, F.posexplode_outer("fields").alias("position", "raw"))
+    fields = split_records(records).select(
+        *_LINE, F.posexplode_outer("fields").alias("position", "raw")
+    )
     return fields.join(F.broadcast(declarations), ["table_name", "position"], "left")
 
 
 def _line_keys(records: DataFrame) -> DataFrame:
+    def key_of(number: int) -> str:
+        table, columns = _KEYS[number]
+        value = _as_text(field_value(table, column) for column in columns)
+        return f"struct({number} AS key_no, {value} AS value)"
+
     def keys_of(name: str) -> str:
-        return ", ".join(
-            f"struct({number} AS key_no, {_as_text(field_value(table, c) for c in columns)} AS value)"
-            for number, (table, columns) in enumerate(_KEYS)
-            if table.name == name
-        )
+        return ", ".join(key_of(n) for n, (table, _) in enumerate(_KEYS) if table.name == name)
 
     by_table = " ".join(f"WHEN '{name}' THEN array({keys_of(name)})" for name in OPERATIONAL_TABLES)
     keys = split_records(records).selectExpr(*_LINE, f"inline(CASE table_name {by_table} END)")
@@ -94,6 +104,6 @@ def _stored_keys(stored: Tables) -> DataFrame:
     )
 
 
-def _as_text(values) -> str:
+def _as_text(values: Iterable[str]) -> str:
     """SQL that joins the values of a key with commas; null if any of them is."""
     return " || ',' || ".join(f"string({value})" for value in values)

@@ -22,7 +22,9 @@ def dump_tables(spark: SparkSession, source: Tables, target: str) -> DataFrame:
             for name, table in OPERATIONAL_TABLES.items()
         }
     )
-    figures = union_all(_figures(export.read(name, t.schema), t) for name, t in OPERATIONAL_TABLES.items())
+    figures = union_all(
+        _figures(export.read(name, t.schema), t) for name, t in OPERATIONAL_TABLES.items()
+    )
     profiles = dict.fromkeys(OPERATIONAL_TABLES, (0, 0, 0))
     profiles |= {name: sums for name, *sums in figures.groupBy("name").sum().collect()}
     export.publish({name: rows for name, (rows, _, _) in profiles.items()})

@@ -33,11 +33,15 @@ def load_csv_files(
     """Load a folder of CSV files, each table whole or not at all, replacing or appending."""
     store = _operational_store(spark, target)
     records = read_records(spark, source, OPERATIONAL_TABLES)
-    loads = load_whole_tables(records, {source: store}, store.new_path("incoming"), store if append else None)
+    loads = load_whole_tables(
+        records, {source: store}, store.new_path("incoming"), store if append else None
+    )
     return literal_table(spark, loads, TABLE_LOAD_SCHEMA).drop("folder")
 
 
-def load_csv_files_with_quarantine(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+def load_csv_files_with_quarantine(
+    spark: SparkSession, source: str, target: str | None = None
+) -> DataFrame:
     """Append the good lines of a folder of CSV files, and count each table's lines by outcome."""
     store = _operational_store(spark, target)
     records = read_records(spark, source, OPERATIONAL_TABLES)
@@ -68,7 +72,9 @@ def load_with_quarantine(spark: SparkSession, source: str, target: str | None =
     return load_good_lines(tables["csv_lines"], stores, path, stored=tables)
 
 
-def insert_absent_invoices(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+def insert_absent_invoices(
+    spark: SparkSession, source: str, target: str | None = None
+) -> DataFrame:
     """Add the waiting invoices whose id is not stored yet, and return the resulting table."""
     tables = open_tables(spark, source)
     store = working_copy(tables, target)

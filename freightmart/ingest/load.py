@@ -68,11 +68,15 @@ def load_whole_tables(
 
     def validate(table: Table) -> None:
         parts = staging.parts[table.name]
-        failed = {folder: "no file was sent" for folder in stores if (folder, table.name) not in sent}
+        failed = {
+            folder: "no file was sent" for folder in stores if (folder, table.name) not in sent
+        }
         if filled := [folder for folder, part in parts.items() if part.rows]:
             failed |= _explain(staging.problems(table, filled, accepted))
         failures[table.name] = failed
-        accepted[table.name] = {folder: part for folder, part in parts.items() if folder not in failed}
+        accepted[table.name] = {
+            folder: part for folder, part in parts.items() if folder not in failed
+        }
 
     for layer in parents_first(OPERATIONAL_TABLES.values()):
         concurrently(spark, validate, layer)
@@ -97,7 +101,8 @@ def load_whole_tables(
 def _sent_tables(records: DataFrame, folders: list[str]) -> set[tuple[str, str]]:
     """The pairs of folder and table that have any line, if only a header."""
     wanted = F.col("folder").isin(folders) & F.col("table_name").isin(*OPERATIONAL_TABLES)
-    return {tuple(row) for row in records.where(wanted).select("folder", "table_name").distinct().collect()}
+    pairs = records.where(wanted).select("folder", "table_name").distinct()
+    return {tuple(pair) for pair in pairs.collect()}
 
 
 def _sizes(stored: Tables) -> dict[str, tuple[int, int]]:
@@ -107,7 +112,11 @@ def _sizes(stored: Tables) -> dict[str, tuple[int, int]]:
         rows = stored[table.name].selectExpr(f"'{table.name}' AS name", f"{table.id_column} AS id")
         return rows.distinct() if table.has_copies else rows
 
-    sizes = union_all(map(ids, OPERATIONAL_TABLES.values())).groupBy("name").agg(F.count("*"), F.max("id"))
+    sizes = (
+        union_all(map(ids, OPERATIONAL_TABLES.values()))
+        .groupBy("name")
+        .agg(F.count("*"), F.max("id"))
+    )
     return {name: (rows, last_id) for name, rows, last_id in sizes.collect()}
 
 

@@ -6,9 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from freightmart.concurrency import concurrently
+from freightmart.ingest.records import data_lines
 from freightmart.ingest.staging import Staging
 from freightmart.model.operational import OPERATIONAL_TABLES
 from freightmart.model.table import Table, parents_first
+from freightmart.sources.literals import literal_table
 from freightmart.sources.parquet import Part, read_parts, read_paths
 from freightmart.sources.scratch import scratch_path
 from freightmart.sources.store import TableStore
@@ -33,7 +35,9 @@ def load_good_lines(
     """
     spark = records.sparkSession
     if not stores:
-        return literal_table(spark, [], "line_id bigint, folder string, table_name string, outcome string")
+        return literal_table(
+            spark, [], "line_id bigint, folder string, table_name string, outcome string"
+        )
     staging = Staging(records, list(stores), stored, scratch_path(spark, "staging"))
     loaded: dict[str, dict[str, Part]] = {}
     set_aside: list[Part] = []
@@ -46,7 +50,9 @@ def load_good_lines(
             *table.columns, "folder", "line_id", "problem.outcome", "problem.column_name"
         )
         has_problem = F.col("outcome").isNotNull()
-        loaded[table.name], aside = staging.write_by_folder(rows, f"{path}/{table.name}", has_problem)
+        loaded[table.name], aside = staging.write_by_folder(
+            rows, f"{path}/{table.name}", has_problem
+        )
         set_aside.append(aside)
 
     for layer in parents_first(OPERATIONAL_TABLES.values()):
@@ -65,7 +71,7 @@ def load_good_lines(
             store.add_parts(name, parts[folder])
         store.publish()
 
-    lines = staging.records.where(F.col("table_name").isin(*OPERATIONAL_TABLES)).where("line_no != 1")
+    lines = data_lines(staging.records, list(OPERATIONAL_TABLES))
     return lines.join(reasons, "line_id", "left").selectExpr(
         "line_id", "folder", "table_name", "coalesce(outcome, 'loaded') AS outcome"
     )

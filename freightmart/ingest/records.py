@@ -15,17 +15,26 @@ from freightmart.model.operational import OPERATIONAL_TABLES
 from freightmart.model.table import Table
 
 
+def data_lines(records: DataFrame, tables: list[str]) -> DataFrame:
+    """The records meant for the named tables, without the files' headers."""
+    return records.where(F.col("table_name").isin(tables)).where("line_no != 1")
+
+
 def typed_records(records: DataFrame, table: Table, rules: Sequence[RowRule] = ()) -> DataFrame:
     """The table's data lines with their typed values, bound by position, and a `fault`.
 
-    `fault` names the first of these that applies, or is null: the line is `malformed`, a field
-    does not convert to its `type`, or the row breaks one of `rules`.
+    `fault` is null, or the first that applies of these with its column: the line is `malformed`,
+    a field does not convert to its `type`, or the row breaks one of `rules`.
     """
-    values = ", ".join(f"{field_value(table, field.name)} AS {field.name}" for field in table.fields)
+    values = ", ".join(
+        f"{field_value(table, field.name)} AS {field.name}" for field in table.fields
+    )
     format_rules = [
         RowRule("malformed", "*", f"array_size(fields) IS DISTINCT FROM {len(table.fields)}"),
         *(
-            RowRule("type", field.name, f"{field.name} IS NULL AND get(fields, {position}) IS NOT NULL")
+            RowRule(
+                "type", field.name, f"{field.name} IS NULL AND get(fields, {position}) IS NOT NULL"
+            )
             for position, field in enumerate(table.fields)
             if field.type != "string"
         ),
@@ -40,7 +49,9 @@ def typed_records(records: DataFrame, table: Table, rules: Sequence[RowRule] = (
 
 def split_records(records: DataFrame) -> DataFrame:
     """The data lines of all ten tables with their `fields` as text, null for a malformed line."""
-    widths = " ".join(f"WHEN '{name}' THEN {len(t.fields)}" for name, t in OPERATIONAL_TABLES.items())
+    widths = " ".join(
+        f"WHEN '{name}' THEN {len(t.fields)}" for name, t in OPERATIONAL_TABLES.items()
+    )
     whole = F.expr(f"IF(array_size(fields) = CASE table_name {widths} END, fields, NULL)")
     return _with_fields(records, list(OPERATIONAL_TABLES)).withColumn("fields", whole)
 
@@ -54,5 +65,5 @@ def field_value(table: Table, column: str) -> str:
 def _with_fields(records: DataFrame, tables: list[str]) -> DataFrame:
     # Behind a generator, a line is split once. A plain column would be copied into every
     # condition on it that the optimizer pushes down.
-    lines = records.where(F.col("table_name").isin(tables)).where("line_no != 1")
+    lines = data_lines(records, tables)
     return lines.selectExpr("*", f"explode(array({split_fields('line_text')})) AS fields")

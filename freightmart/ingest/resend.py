@@ -17,7 +17,11 @@ def insert_absent_lines(records: DataFrame, store: TableStore, table: Table) ->
     """
     typed = typed_records(records, table, length_rules(table) + required_rules(table))
     row = F.struct(*table.columns[1:], F.col("line_id").alias("source_line_id"))
-    winners = typed.where("fault IS NULL").groupBy(table.id_column).agg(F.min_by(row, "line_id").alias("row"))
+    winners = (
+        typed.where("fault IS NULL")
+        .groupBy(table.id_column)
+        .agg(F.min_by(row, "line_id").alias("row"))
+    )
     absent = winners.join(store[table.name], table.id_column, "left_anti")
     added = store.append(table.name, absent.select(table.id_column, "row.*"), table.id_column)
     store.publish()

@@ -1,4 +1,4 @@
--- Every reference of a line: whether a stored row has that id, and each line of its folder that has.
+-- Every reference of a line: whether that id is stored, and each line of its folder that has it.
 WITH cells AS ${line_cells},
 stored AS (SELECT table_name, value FROM ${stored_cells} WHERE position = 1)
 SELECT c.line_id, c.folder, c.table_name, c.parent, s.value IS NOT NULL AS is_stored,

@@ -1,4 +1,4 @@
-"""The first half of every CSV load: type the records once, then find the lines that break a rule."""
+"""The first half of every CSV load: type the records once, then find the lines at fault."""
 
 from collections.abc import Mapping, Sequence
 from functools import partial
@@ -28,7 +28,9 @@ class Staging:
     staged and checked together so that neither the records nor those tables are read per folder.
     """
 
-    def __init__(self, records: DataFrame, folders: Sequence[str], stored: Tables | None, path: str):
+    def __init__(
+        self, records: DataFrame, folders: Sequence[str], stored: Tables | None, path: str
+    ):
         self._labels = {folder: f"folder{number}" for number, folder in enumerate(folders)}
         self._stored = stored
         self.records = records.where(F.col("folder").isin(*folders))
@@ -63,11 +65,14 @@ class Staging:
         one of the same folder that is `accepted`.
         """
         rows = read_parts([self.parts[table.name][folder] for folder in folders])
-        outcome = "IF(fault.rule IN ('missing', 'domain'), fault.rule, 'format')"
-        found = [_as_problem(rows.where("fault IS NOT NULL"), 1, outcome, "fault.column_name")]
+        rule, column = "split_part(fault, ': ', 1)", "split_part(fault, ': ', 2)"
+        outcome = f"IF({rule} IN ('missing', 'domain'), {rule}, 'format')"
+        found = [_as_problem(rows.where("fault IS NOT NULL"), 1, outcome, column)]
         if self._clashes.rows:
             is_wanted = (F.col("table_name") == table.name) & F.col("folder").isin(*folders)
-            found.append(_as_problem(self._clashes.read().where(is_wanted), 2, "'duplicate'", "key_name"))
+            found.append(
+                _as_problem(self._clashes.read().where(is_wanted), 2, "'duplicate'", "key_name")
+            )
         for link in table.links:
             dangling = self._dangling(rows, link, list(accepted[link.parent].values()))
             found.append(_as_problem(dangling, 3, "'reference'", f"'{link.name}'"))

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from freightmart.operations.cargo import shipment_totals
 from freightmart.operators.joins import join_skewed
 from freightmart.sources.scratch import materialize
 from freightmart.sources.tables import Tables
@@ -18,7 +19,7 @@ _PRIOR_VARIANCE = 0.5
 _COMPARISONS = {
     "client": (("client_id", "currency"), "ln(amount)"),
     "route": (("route_id", "currency"), "ln(amount) - ln(total_weight_kg)"),
-    "cargo": (("currency",), "ln(amount) - ln(declared_value)"),
+    "cargo": (("currency",), "ln(amount) - ln(total_value)"),
 }
 
 
@@ -38,7 +39,8 @@ def unusual_invoices(tables: Tables, threshold: float = REVIEW_THRESHOLD) -> Dat
 
     sizes = {name: f"abs({name}_z)" for name in _COMPARISONS}
     strongest = " ".join(f"WHEN {size} = score THEN '{name}'" for name, size in sizes.items())
-    return scored.withColumn("score", F.expr(f"greatest({', '.join(sizes.values())}, 0D)")).selectExpr(
+    score = F.expr(f"greatest({', '.join(sizes.values())}, 0D)")
+    return scored.withColumn("score", score).selectExpr(
         "invoice_id",
         "shipment_id",
         "client_id",
@@ -54,10 +56,12 @@ def unusual_invoices(tables: Tables, threshold: float = REVIEW_THRESHOLD) -> Dat
 
 
 def _with_measures(tables: Tables) -> DataFrame:
-    values = tables["shipment_items"].groupBy("shipment_id").agg(F.sum("declared_value").alias("declared_value"))
-    cargo = tables["shipments"].select("shipment_id", "route_id", "total_weight_kg").join(values, "shipment_id", "left")
+    shipments = tables["shipments"].select("shipment_id", "route_id", "total_weight_kg")
+    values = shipment_totals(tables["shipment_items"]).select("shipment_id", "total_value")
+    cargo = shipments.join(values, "shipment_id", "left")
+    routes = tables["routes"].select("route_id", "name")
     invoices = join_skewed(tables["invoices"], cargo, "shipment_id")
-    return join_skewed(invoices, tables["routes"].select("route_id", "name"), "route_id").selectExpr(
+    return join_skewed(invoices, routes, "route_id").selectExpr(
         "invoice_id",
         "shipment_id",
         "client_id",
@@ -69,7 +73,9 @@ def _with_measures(tables: Tables) -> DataFrame:
     )
 
 
-def _with_deviation(rows: DataFrame, invoices: DataFrame, measure: str, peers: tuple[str, ...]) -> DataFrame:
+def _with_deviation(
+    rows: DataFrame, invoices: DataFrame, measure: str, peers: tuple[str, ...]
+) -> DataFrame:
     """Add how far `measure` is from that of the peers, the invoice itself not among them."""
     groups = invoices.groupBy(*peers).agg(
         F.expr(f"count({measure}) - 1 AS others"),
@@ -80,4 +86,6 @@ def _with_deviation(rows: DataFrame, invoices: DataFrame, measure: str, peers: t
     scatter = f"squares - {measure} * {measure} - others * {mean} * {mean}"
     variance = f"({scatter} + {_PRIOR_PEERS * _PRIOR_VARIANCE}) / (others - 1 + {_PRIOR_PEERS})"
     joined = join_skewed(rows, groups.where(f"others >= {MIN_PEERS}"), peers)
-    return joined.selectExpr(*rows.columns, f"({measure} - {mean}) / sqrt({variance}) AS {measure}_z")
+    return joined.selectExpr(
+        *rows.columns, f"({measure} - {mean}) / sqrt({variance}) AS {measure}_z"
+    )

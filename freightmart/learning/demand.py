@@ -62,4 +62,6 @@ def _network_forecast(past: DataFrame) -> DataFrame:
     last = yearly.get(0, 0)
     next_year = max(2 * last - yearly.get(1, last), last / 2)
     scale = next_year / sum(yearly.values()) if yearly else 0.0
-    return pattern.groupBy(F.expr("pmod(month, 12) AS month")).agg((F.sum("departures") * scale).alias("network"))
+    return pattern.groupBy(F.expr("pmod(month, 12) AS month")).agg(
+        (F.sum("departures") * scale).alias("network")
+    )

@@ -17,22 +17,32 @@ HELD_OUT_MONTHS = 11
 FORECAST_MONTHS = 6
 
 
-def predict_transit_days(spark: SparkSession, source: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+def predict_transit_days(
+    spark: SparkSession, source: str, as_of: date = DEFAULT_AS_OF
+) -> DataFrame:
     """Learn from past deliveries how many days a shipment takes, and predict it for later ones."""
-    return transit.predict_transit_days(open_tables(spark, source), _months_before(as_of, HELD_OUT_MONTHS))
+    return transit.predict_transit_days(
+        open_tables(spark, source), _months_before(as_of, HELD_OUT_MONTHS)
+    )
 
 
-def predict_late_payment(spark: SparkSession, source: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+def predict_late_payment(
+    spark: SparkSession, source: str, as_of: date = DEFAULT_AS_OF
+) -> DataFrame:
     """Score recent invoices by the risk that they are not paid by their due date."""
     invoices = open_tables(spark, source)["invoices"]
     return payment.predict_late_payment(invoices, _months_before(as_of, HELD_OUT_MONTHS), as_of)
 
 
-def forecast_shipment_volume(spark: SparkSession, source: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+def forecast_shipment_volume(
+    spark: SparkSession, source: str, as_of: date = DEFAULT_AS_OF
+) -> DataFrame:
     """Forecast each warehouse's outgoing shipments for six months, beside what happened."""
     tables = open_tables(spark, source)
     first_month = _months_before(as_of, FORECAST_MONTHS)
-    return demand.forecast_shipment_volume(tables["shipments"], tables["warehouses"], first_month, FORECAST_MONTHS)
+    return demand.forecast_shipment_volume(
+        tables["shipments"], tables["warehouses"], first_month, FORECAST_MONTHS
+    )
 
 
 def client_segments(spark: SparkSession, source: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:

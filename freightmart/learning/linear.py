@@ -14,13 +14,15 @@ _PENALTY = 1e-3
 
 def fit_linear(training: DataFrame, features: Sequence[str], label: str) -> Column:
     """The least-squares estimate of `label` from SQL expressions, trained in a single pass."""
-    model = LinearRegression(solver="normal", regParam=_PENALTY).fit(_examples(training, features, label))
+    examples = _examples(training, features, label)
+    model = LinearRegression(solver="normal", regParam=_PENALTY).fit(examples)
     return _weighted_sum(features, model.coefficients, model.intercept)
 
 
 def fit_logistic(training: DataFrame, features: Sequence[str], label: str) -> Column:
     """The probability that `label` is true. Both outcomes must occur in `training`."""
-    model = LogisticRegression(regParam=_PENALTY, tol=1e-4).fit(_examples(training, features, label))
+    examples = _examples(training, features, label)
+    model = LogisticRegression(regParam=_PENALTY, tol=1e-4).fit(examples)
     return 1 / (1 + F.exp(-_weighted_sum(features, model.coefficients, model.intercept)))
 
 
@@ -30,7 +32,9 @@ def _examples(rows: DataFrame, features: Sequence[str], label: str) -> DataFrame
 
 
 def _weighted_sum(features: Sequence[str], weights: Sequence[float], intercept: float) -> Column:
-    terms = [f"{float(weight)!r}D * {_number(feature)}" for feature, weight in zip(features, weights)]
+    terms = [
+        f"{float(weight)!r}D * {_number(feature)}" for feature, weight in zip(features, weights)
+    ]
     return F.expr(" + ".join([f"{intercept!r}D", *terms]))
 
 

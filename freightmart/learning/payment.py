@@ -30,12 +30,22 @@ def predict_late_payment(invoices: DataFrame, cutoff: date, as_of: date) -> Data
     """
     has_outcome = "status IN ('unpaid', 'overdue') OR (status = 'paid' AND paid_at IS NOT NULL)"
     usable = invoices.where(f"due_at < DATE'{as_of}' AND ({has_outcome})").selectExpr(
-        "invoice_id", "client_id", "amount", "currency", "issued_at", "due_at", "paid_at IS NULL OR paid_at > due_at AS paid_late"
+        "invoice_id",
+        "client_id",
+        "amount",
+        "currency",
+        "issued_at",
+        "due_at",
+        "paid_at IS NULL OR paid_at > due_at AS paid_late",
     )
     past = usable.where(f"issued_at < DATE'{cutoff}' AND due_at < DATE'{cutoff}'")
     later = usable.where(f"issued_at >= DATE'{cutoff}'")
 
-    records = materialize(past.groupBy("client_id").agg(F.count("*").alias("seen"), F.count_if("paid_late").alias("late")))
+    records = materialize(
+        past.groupBy("client_id").agg(
+            F.count("*").alias("seen"), F.count_if("paid_late").alias("late")
+        )
+    )
     seen, late = records.agg(F.zeroifnull(F.sum("seen")), F.zeroifnull(F.sum("late"))).first()
     general_rate = (late + 1) / (seen + 2)
     if late in (0, seen):
@@ -43,7 +53,9 @@ def predict_late_payment(invoices: DataFrame, cutoff: date, as_of: date) -> Data
 
     # In training, an invoice is taken out of its client's record, or it would predict itself.
     others = _log_odds(F.expr("late - int(paid_late)"), F.expr("seen - 1"), general_rate)
-    training = materialize(join_skewed(past, records, "client_id").withColumn("client_odds", others))
+    training = materialize(
+        join_skewed(past, records, "client_id").withColumn("client_odds", others)
+    )
     risk = fit_logistic(training, _FEATURES, "paid_late")
 
     record = _log_odds(F.zeroifnull("late"), F.zeroifnull("seen"), general_rate)

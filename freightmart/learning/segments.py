@@ -26,7 +26,11 @@ def client_segments(tables: Tables, as_of: date, segments: int = 5, restarts: in
     if activity.rows < 2:
         return activity.read().withColumn("segment", F.lit(0))
     logs = activity.read().withColumn("logs", array_to_vector(F.array(*map(F.log1p, _MEASURES))))
-    points = StandardScaler(withMean=True, inputCol="logs", outputCol="features").fit(logs).transform(logs)
+    points = (
+        StandardScaler(withMean=True, inputCol="logs", outputCol="features")
+        .fit(logs)
+        .transform(logs)
+    )
 
     def cluster(seed: int) -> KMeansModel:
         return KMeans(k=segments, seed=seed, maxIter=100, tol=0.01).fit(points)
@@ -35,7 +39,9 @@ def client_segments(tables: Tables, as_of: date, segments: int = 5, restarts: in
     best = min(models, key=lambda model: model.summary.trainingCost)
     billing = [tuple(reversed(centre)) for centre in best.clusterCenters()]
     numbers = F.lit([sorted(billing).index(level) for level in billing])
-    return best.transform(points).select("client_id", *_MEASURES, F.get(numbers, "prediction").alias("segment"))
+    return best.transform(points).select(
+        "client_id", *_MEASURES, F.get(numbers, "prediction").alias("segment")
+    )
 
 
 def client_activity(tables: Tables, as_of: date) -> DataFrame:

@@ -49,7 +49,9 @@ def predict_transit_days(tables: Tables, cutoff: date) -> DataFrame:
     delay = F.percentile_approx(F.col("actual_days") - expected, 0.5)
     general_delay = past.agg(delay).first()[0]
     trust = F.count("*") / (F.count("*") + _PRIOR_DELIVERIES)
-    own_delays = past.groupBy("dest_warehouse").agg((trust * (delay - general_delay)).alias("own_delay"))
+    own_delays = past.groupBy("dest_warehouse").agg(
+        (trust * (delay - general_delay)).alias("own_delay")
+    )
 
     predicted = F.round(expected + general_delay + F.zeroifnull("own_delay"))
     return join_skewed(later, own_delays, "dest_warehouse").select(
@@ -60,7 +62,14 @@ def predict_transit_days(tables: Tables, cutoff: date) -> DataFrame:
 def _with_features(tables: Tables) -> DataFrame:
     shipments = (
         tables["shipments"]
-        .select("shipment_id", "route_id", "vehicle_id", "dest_warehouse", "scheduled_date", "delivered_at")
+        .select(
+            "shipment_id",
+            "route_id",
+            "vehicle_id",
+            "dest_warehouse",
+            "scheduled_date",
+            "delivered_at",
+        )
         .withColumn("actual_days", F.expr("datediff(date(delivered_at), scheduled_date)"))
         .where(f"actual_days BETWEEN 0 AND {MAX_PLAUSIBLE_DAYS}")
     )
@@ -72,4 +81,6 @@ def _with_features(tables: Tables) -> DataFrame:
     )
     rows = shipments.join(special_cargo, "shipment_id", "left")
     rows = join_skewed(rows, tables["vehicles"].select("vehicle_id", "type"), "vehicle_id")
-    return join_skewed(rows, tables["routes"].select("route_id", "distance_km", "estimated_hours"), "route_id")
+    return join_skewed(
+        rows, tables["routes"].select("route_id", "distance_km", "estimated_hours"), "route_id"
+    )

@@ -55,3 +55,6 @@ MILESTONES = {
 
 # The details of a client whose history is kept.
 CLIENT_DETAILS = ("company_name", "contact_name", "email", "phone", "city", "country")
+
+# The order in which changes take effect.
+CHANGE_ORDER = ("changed_at", "change_id")

@@ -30,7 +30,9 @@ DIM_DATE = Table(
     ),
 )
 
-DIM_STATUS = Table("dim_status", (Field("status_key", "bigint"), text("domain"), text("status_name")))
+DIM_STATUS = Table(
+    "dim_status", (Field("status_key", "bigint"), text("domain"), text("status_name"))
+)
 
 DIM_VEHICLE_TYPE = Table(
     "dim_vehicle_type", (Field("vehicle_type_key", "bigint"), text("type_name"))

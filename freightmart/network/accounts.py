@@ -31,10 +31,13 @@ def duplicate_client_groups(clients: DataFrame) -> DataFrame:
         .where("accounts > 1")
     )
     links = join_skewed(contacts, shared, ["kind", "contact"], "inner").where("client_id != root")
-    members = connected_components(links.selectExpr("client_id AS node", "root")).toDF("client_id", "root")
+    components = connected_components(links.selectExpr("client_id AS node", "root"))
+    members = components.withColumnRenamed("node", "client_id")
 
     sizes = members.groupBy(F.col("root").alias("group_id")).agg(F.expr("count(*) AS others"))
-    grouped = clients.join(members, "client_id", "left").selectExpr("client_id", "coalesce(root, client_id) AS group_id")
+    grouped = clients.join(members, "client_id", "left").selectExpr(
+        "client_id", "coalesce(root, client_id) AS group_id"
+    )
     return join_skewed(grouped, sizes, "group_id").selectExpr(
         "client_id", "group_id", "zeroifnull(others) + 1 AS group_size"
     )

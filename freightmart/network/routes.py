@@ -37,11 +37,16 @@ def hub_rank(shipments: DataFrame, warehouses: DataFrame) -> DataFrame:
         .join(nodes.toDF("source"), "source")
         .join(nodes.toDF("target"), "target")
     )
+    both_ends = "stack(2, source, weight, 0L, target, 0L, weight) AS (node, sent, received)"
     links = (
-        flows.selectExpr("stack(2, source, weight, 0L, target, 0L, weight) AS (node, sent, received)")
+        flows.selectExpr(both_ends)
         .groupBy("node")
         .agg(F.sum("sent").alias("sent"), F.sum("received").alias("received"))
     )
-    return graph.page_rank(nodes, flows).join(links, "node", "left").selectExpr(
-        "node AS warehouse_id", "zeroifnull(sent) AS outbound", "zeroifnull(received) AS inbound", "score"
+    ranked = graph.page_rank(nodes, flows).join(links, "node", "left")
+    return ranked.selectExpr(
+        "node AS warehouse_id",
+        "zeroifnull(sent) AS outbound",
+        "zeroifnull(received) AS inbound",
+        "score",
     )

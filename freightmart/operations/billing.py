@@ -22,9 +22,14 @@ def derive_invoices(
     term_days: int = PAYMENT_TERM_DAYS,
 ) -> DataFrame:
     """One invoice for each shipment with a declared value, cancelled ones too, at `rate` of it."""
-    values = items.where("declared_value IS NOT NULL").groupBy("shipment_id").agg(F.sum("declared_value").alias("value"))
+    values = (
+        items.where("declared_value IS NOT NULL")
+        .groupBy("shipment_id")
+        .agg(F.sum("declared_value").alias("value"))
+    )
     is_delivered = F.col("status") == "delivered"
     due_at = F.date_add("scheduled_date", term_days)
+    status = F.when(is_delivered, "paid").when(due_at < as_of, "overdue").otherwise("unpaid")
     return shipments.join(values, "shipment_id").select(
         "shipment_id",
         "client_id",
@@ -33,7 +38,7 @@ def derive_invoices(
         F.col("scheduled_date").alias("issued_at"),
         due_at.alias("due_at"),
         F.when(is_delivered, F.to_date("delivered_at")).alias("paid_at"),
-        F.when(is_delivered, "paid").when(due_at < as_of, "overdue").otherwise("unpaid").alias("status"),
+        status.alias("status"),
     )
 
 
@@ -47,7 +52,9 @@ def billing_audit(shipments: DataFrame, invoices: DataFrame) -> DataFrame:
     per_shipment = (
         join_skewed(live, owners, "shipment_id", "inner")
         .groupBy("shipment_id", "amount", "currency", "issued_at")
-        .agg(F.expr("count(*) - 1 AS surplus"), F.expr("count_if(client_id != owner) AS misdirected"))
+        .agg(
+            F.expr("count(*) - 1 AS surplus"), F.expr("count_if(client_id != owner) AS misdirected")
+        )
         .groupBy("shipment_id")
         .agg(
             F.sum("surplus").alias("surplus"),

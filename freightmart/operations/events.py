@@ -63,7 +63,9 @@ def event_chain_audit(shipments: DataFrame, events: DataFrame) -> DataFrame:
 
 def stage_durations(events: DataFrame) -> DataFrame:
     """How long shipments take from one type of event to the next."""
-    trails = OrderedGroups.of(_trail_events(events), ["shipment_id"], ["occurred_at", "event_id"], sized_by=events)
+    trails = OrderedGroups.of(
+        _trail_events(events), ["shipment_id"], ["occurred_at", "event_id"], sized_by=events
+    )
     transitions = (
         trails.with_previous("previous", F.struct("event_type", "occurred_at"))
         .rows.where("previous IS NOT NULL")
@@ -73,7 +75,9 @@ def stage_durations(events: DataFrame) -> DataFrame:
             whole_seconds_between("previous.occurred_at", "occurred_at").alias("seconds"),
         )
     )
-    stages = distribution(transitions, ["from_type", "to_type"], "seconds", bucket_width=SECONDS_PER_HOUR)
+    stages = distribution(
+        transitions, ["from_type", "to_type"], "seconds", bucket_width=SECONDS_PER_HOUR
+    )
     return stages.select(
         "from_type",
         "to_type",
@@ -91,6 +95,7 @@ def _trail_events(events: DataFrame) -> DataFrame:
 def _milestones() -> Column:
     """The milestones of `status`, in order; null for a status that is not on the list."""
     chains = " ".join(
-        f"WHEN '{status}' THEN array({', '.join(map(repr, chain))})" for status, chain in MILESTONES.items()
+        f"WHEN '{status}' THEN array({', '.join(map(repr, chain))})"
+        for status, chain in MILESTONES.items()
     )
     return F.expr(f"CASE status {chains} END")

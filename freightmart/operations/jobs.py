@@ -60,4 +60,6 @@ def inventory_audit(spark: SparkSession, source: str) -> DataFrame:
 
 def warehouse_occupancy(spark: SparkSession, source: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
     """Show how full every warehouse was at the end of each day before `as_of`."""
-    return stock.warehouse_occupancy(open_tables(spark, source), CALENDAR[0], as_of - timedelta(days=1))
+    return stock.warehouse_occupancy(
+        open_tables(spark, source), CALENDAR[0], as_of - timedelta(days=1)
+    )

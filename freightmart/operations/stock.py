@@ -32,7 +32,9 @@ def inventory_audit(tables: Tables) -> DataFrame:
         .groupBy(*pair)
         .agg(F.min("stored_at").alias("stored_at"))
     )
-    differences = expected.join(booked, pair, "full").where("is_expected IS NULL OR stored_at IS NULL")
+    differences = expected.join(booked, pair, "full").where(
+        "is_expected IS NULL OR stored_at IS NULL"
+    )
     items = tables["shipment_items"].select("item_id", "shipment_id")
     return join_skewed(differences, items, "item_id").selectExpr(
         *pair,
@@ -60,14 +62,23 @@ def warehouse_occupancy(tables: Tables, first: date, last: date) -> DataFrame:
     )
     movements = (
         join_skewed(stays.where("day_out IS NULL OR day_out > day_in"), volumes, "item_id")
-        .selectExpr("warehouse_id", "stack(2, day_in, 1, volume, day_out, -1, -volume) AS (stock_date, lines, volume)")
+        .selectExpr(
+            "warehouse_id",
+            "stack(2, day_in, 1, volume, day_out, -1, -volume) AS (stock_date, lines, volume)",
+        )
         .groupBy("warehouse_id", "stock_date")
         .agg(F.sum("lines").alias("lines"), F.sum("volume").alias("volume"))
     )
     days = tables["warehouses"].selectExpr(
-        "warehouse_id", "capacity_m3", f"explode(sequence(DATE'{first}', DATE'{last}')) AS stock_date"
+        "warehouse_id",
+        "capacity_m3",
+        f"explode(sequence(DATE'{first}', DATE'{last}')) AS stock_date",
+    )
+    so_far = (
+        Window.partitionBy("warehouse_id")
+        .orderBy("stock_date")
+        .rowsBetween(Window.unboundedPreceding, 0)
     )
-    so_far = Window.partitionBy("warehouse_id").orderBy("stock_date").rowsBetween(Window.unboundedPreceding, 0)
     levels = days.join(movements, ["warehouse_id", "stock_date"], "left").select(
         "warehouse_id",
         "stock_date",

@@ -35,7 +35,9 @@ def shortest_paths(edges: DataFrame, max_stride: int = MAX_STRIDE) -> DataFrame:
         )
         return best, observation.get["most_legs"]
 
-    single_legs = edges.selectExpr("source", "target", f"bigint(distance) * {_LEG_LIMIT} + 1 AS cost")
+    single_legs = edges.selectExpr(
+        "source", "target", f"bigint(distance) * {_LEG_LIMIT} + 1 AS cost"
+    )
     paths, most_legs = best_of(single_legs)
     reach = 1
     while most_legs == reach:
@@ -67,11 +69,16 @@ def page_rank(
 
     def step(state: DataFrame) -> DataFrame:
         moved = (F.expr(f"sum({name} * chance) AS {name}") for name in state.columns[1:])
-        return state.join(moves, F.expr("node <=> source")).groupBy(F.expr("target AS node")).agg(*moved)
+        return (
+            state.join(moves, F.expr("node <=> source"))
+            .groupBy(F.expr("target AS node"))
+            .agg(*moved)
+        )
 
     # Steps are linear, so the change that the next step will make moves along with the shares.
     uniform = nodes.withColumn("share", F.lit(1 / node_count))
-    shares = uniform.selectExpr("*", "-share AS change").union(step(uniform).selectExpr("node", "0D", "share"))
+    gained = step(uniform).selectExpr("node", "0D AS share", "share AS change")
+    shares = uniform.withColumn("change", -F.col("share")).unionByName(gained)
     change = float("inf")
     while change > tolerance:
         for _ in range(STEPS_PER_PASS):
@@ -98,7 +105,9 @@ def _moves(nodes: DataFrame, edges: DataFrame, node_count: int, damping: float)
     landing = nodes.selectExpr(
         "NULL AS source", "node AS target", f"(1 - {linger}D) / {node_count} AS chance"
     )
-    lingering = nodes.sparkSession.sql(f"SELECT NULL AS source, NULL AS target, {linger}D AS chance")
+    lingering = nodes.sparkSession.sql(
+        f"SELECT NULL AS source, NULL AS target, {linger}D AS chance"
+    )
     return union_all([along_edges, leaving, landing, lingering])
 
 

@@ -13,7 +13,9 @@ from freightmart.sources.store import TableStore
 from freightmart.warehouse.lookups import seed_lookups
 
 
-def bootstrap_from_records(records: DataFrame, folder: str, store: TableStore, as_of: date) -> DataFrame:
+def bootstrap_from_records(
+    records: DataFrame, folder: str, store: TableStore, as_of: date
+) -> DataFrame:
     """Fill `store` with the operational tables, the lookups and the warehouse of one folder.
 
     A table that fails to load stays empty and the job goes on. Whatever the store held before is

@@ -55,7 +55,9 @@ def load_warehouse(
     """
     wanted = with_prerequisites(*tables)
     if full_reload and not wanted >= set(DERIVED_TABLES):
-        raise ValueError("A full reload renumbers all keys, so it cannot be limited to some tables.")
+        raise ValueError(
+            "A full reload renumbers all keys, so it cannot be limited to some tables."
+        )
     star = StoredStar(warehouse)
     if empty := wanted.intersection(LOOKUP_TABLES) - star.lookups.filled_tables():
         raise EmptyLookupError(f"Seed the static lookups first; empty: {', '.join(sorted(empty))}")
@@ -98,7 +100,9 @@ def merge_client_snapshot(warehouse: TableStore, snapshot: DataFrame, effective:
     return counts
 
 
-def _load_table(name: str, source: Tables, warehouse: TableStore, star: StoredStar, as_of: date) -> Counts:
+def _load_table(
+    name: str, source: Tables, warehouse: TableStore, star: StoredStar, as_of: date
+) -> Counts:
     candidates = _candidates(name, source, star, as_of)
     if name == "dim_client":
         return writer.merge_clients(warehouse, candidates, as_of)

@@ -6,7 +6,9 @@ from freightmart.sources.exports import Export
 from freightmart.sources.store import TableStore
 
 
-def export_tables(warehouse: TableStore, target: str, file_format: str = "parquet") -> dict[str, int]:
+def export_tables(
+    warehouse: TableStore, target: str, file_format: str = "parquet"
+) -> dict[str, int]:
     """Write each of the thirteen tables, not the reject log, as a Parquet or CSV data set.
 
     Returns the rows read back from each. They go into the manifest that makes this the current

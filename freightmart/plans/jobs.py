@@ -142,9 +142,10 @@ def dim_geography(
 
 
 def uppercase_cities(spark: SparkSession, source: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
-    """Present the places of the warehouse at `source`, or of a trial one, with cities in capitals."""
-    warehouse = stored_warehouse(spark, source) or _load(spark, source, None, as_of, "dim_geography")
-    return dimensions.with_capital_cities(warehouse["dim_geography"])
+    """Show the places of the warehouse at `source`, or of a trial one, with cities in capitals."""
+    name = "dim_geography"
+    warehouse = stored_warehouse(spark, source) or _load(spark, source, None, as_of, name)
+    return dimensions.with_capital_cities(warehouse[name])
 
 
 def dim_client(
@@ -184,7 +185,9 @@ def dim_route(
 ) -> DataFrame:
     """Load the route dimension, linking both ends of each route to their places."""
     star = StoredStar(_load(spark, source, target, as_of, "dim_route"))
-    columns = _columns_with("dim_route", after="dest_geography_key", extra=["origin_city", "dest_city"])
+    columns = _columns_with(
+        "dim_route", after="dest_geography_key", extra=["origin_city", "dest_city"]
+    )
     return star.with_place(star.with_place(star["dim_route"], "origin_"), "dest_").select(*columns)
 
 
@@ -224,7 +227,9 @@ def _rebuild(spark: SparkSession, source: str, target: str | None, as_of: date)
     return TableStore(spark, target)
 
 
-def _load(spark: SparkSession, source: str, target: str | None, as_of: date, *tables: str) -> TableStore:
+def _load(
+    spark: SparkSession, source: str, target: str | None, as_of: date, *tables: str
+) -> TableStore:
     """The warehouse at `target`, with `tables` and all that they need brought up to date."""
     warehouse = open_target(spark, target)
     lookups.seed_lookups(warehouse, with_prerequisites(*tables).intersection(LOOKUP_TABLES))

@@ -28,8 +28,22 @@ class _Ledger(NamedTuple):
 
 
 _LEDGERS = (
-    _Ledger("shipments", "fact_shipments", "shipment_id", "scheduled_date", "scheduled_date_key", "total_weight_kg"),
-    _Ledger("invoices", "fact_invoices", "invoice_id", "issued_at", "issued_date_key", "amount"),
+    _Ledger(
+        source_table="shipments",
+        fact_table="fact_shipments",
+        id_column="shipment_id",
+        day="scheduled_date",
+        day_key="scheduled_date_key",
+        measure="total_weight_kg",
+    ),
+    _Ledger(
+        source_table="invoices",
+        fact_table="fact_invoices",
+        id_column="invoice_id",
+        day="issued_at",
+        day_key="issued_date_key",
+        measure="amount",
+    ),
 )
 _SIDES = ("source", "loaded", "rejected")
 

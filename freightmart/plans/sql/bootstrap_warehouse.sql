@@ -47,8 +47,9 @@ client_accounts AS (
            v[7]::DATE AS due_at, v[8]::DATE AS paid_at, v[9] AS status
     FROM lines WHERE table_name = 'invoices'
 )
-SELECT 'load' AS stage, table_name, rows_loaded AS row_count, (NOT loaded)::BIGINT AS errors
-FROM loads
+SELECT 'load' AS stage, table_name, coalesce(rows_loaded, 0) AS row_count,
+       (loaded IS NOT true)::BIGINT AS errors
+FROM (SELECT DISTINCT table_name FROM ${declared_columns}) LEFT JOIN loads USING (table_name)
 UNION ALL
 VALUES ('lookup', 'dim_vehicle_type', 4, 0), ('lookup', 'dim_employee_role', 4, 0),
        ('lookup', 'dim_status', 9, 0), ('lookup', 'dim_date', 4018, 0)

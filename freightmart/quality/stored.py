@@ -42,7 +42,9 @@ def dangling_references(tables: Tables, declarations: Declarations) -> DataFrame
         ids = tables[link.parent].selectExpr(f"{declarations[link.parent].id_column} AS parent_id")
         return _once(uses.join(ids, F.expr("missing_id = parent_id"), "left_anti"), table)
 
-    return union_all(dangling(table, link) for table in declarations.values() for link in table.links)
+    return union_all(
+        dangling(table, link) for table in declarations.values() for link in table.links
+    )
 
 
 def repeated_keys(tables: Tables, declarations: Declarations) -> DataFrame:
@@ -50,7 +52,11 @@ def repeated_keys(tables: Tables, declarations: Declarations) -> DataFrame:
 
     def sharers(table: Table, key: tuple[str, ...]) -> DataFrame:
         rows = tables[table.name].selectExpr(*_row(table), *key)
-        shared = rows.groupBy(*key).agg(F.count("*").alias("rows_sharing")).where("rows_sharing > 1")
+        shared = (
+            rows.groupBy(*key)
+            .agg(F.count("*").alias("rows_sharing"))
+            .where("rows_sharing > 1")
+        )
         return join_skewed(rows, shared, key, "inner").selectExpr(
             "table_name", "row_id", f"'{','.join(key)}' AS key_name", "rows_sharing"
         )

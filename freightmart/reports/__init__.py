@@ -1 +1 @@
-"""Reports on clients, revenue, shipments and staff. Amounts are never converted between currencies."""
+"""Reports on clients, revenue, shipments and staff. Currencies are never converted."""

@@ -20,7 +20,7 @@ def client_value(star: Star, limit: int = 20, corrected: bool = False) -> DataFr
     also counts facts that belong to a client's earlier versions.
     """
     is_paid, is_overdue = (star.lookups.has_status(INVOICE_STATUS, s) for s in ("paid", "overdue"))
-    shipped = _per_version(star["fact_shipments"], shipments=F.count("*"), cargo=F.sum("declared_value_total"))
+    shipped = _shipped(star)
     billed = _per_version(
         star["fact_invoices"],
         invoices=F.count("*"),
@@ -35,7 +35,8 @@ def client_value(star: Star, limit: int = 20, corrected: bool = False) -> DataFr
         per_invoice = per_shipment = F.lit(1)
     else:
         key = "client_key"
-        per_invoice, per_shipment = F.expr("greatest(invoices, 1)"), F.expr("greatest(shipments, 1)")
+        per_invoice = F.expr("greatest(invoices, 1)")
+        per_shipment = F.expr("greatest(shipments, 1)")
 
     ranking = (F.desc_nulls_last("total_invoiced_kzt"), "client_id")
     leaders = (
@@ -65,14 +66,18 @@ def client_value(star: Star, limit: int = 20, corrected: bool = False) -> DataFr
 
 def top_clients_by_cargo(star: Star, limit: int = 10) -> DataFrame:
     """Two lists: the clients with most shipments, and those with the highest declared value."""
-    shipped = _per_version(star["fact_shipments"], shipments=F.count("*"), cargo=F.sum("declared_value_total"))
+    shipped = _shipped(star)
     clients = materialize(
         _current(star)
         .join(_per_client(star, shipped), "client_id")
-        .select("client_id", "company_name", "shipments", money(F.col("cargo")).alias("declared_value"))
+        .select(
+            "client_id", "company_name", "shipments", money(F.col("cargo")).alias("declared_value")
+        )
     )
     return union_all(
-        top(clients, limit, F.desc_nulls_last(measure), "client_id").select(F.lit(measure).alias("ranked_by"), "*")
+        top(clients, limit, F.desc_nulls_last(measure), "client_id").select(
+            F.lit(measure).alias("ranked_by"), "*"
+        )
         for measure in ("shipments", "declared_value")
     )
 
@@ -81,7 +86,11 @@ def overdue_clients(star: Star, limit: int = 10) -> DataFrame:
     """The clients with most invoices in the stored status overdue."""
     overdue = star["fact_invoices"].where(star.lookups.has_status(INVOICE_STATUS, "overdue"))
     owed = _per_version(overdue, overdue_invoices=F.count("*"), overdue_amount=total("amount"))
-    clients = _current(star).select("client_id", "company_name").join(_per_client(star, owed), "client_id")
+    clients = (
+        _current(star)
+        .select("client_id", "company_name")
+        .join(_per_client(star, owed), "client_id")
+    )
     return top(clients, limit, F.desc("overdue_invoices"), "client_id")
 
 
@@ -90,7 +99,7 @@ def geography_rollup(star: Star) -> DataFrame:
 
     A fact counts where its client was when it was loaded; a client counts where it is now.
     """
-    shipped = _per_version(star["fact_shipments"], shipments=F.count("*"))
+    shipped = _shipped(star)
     billed = _per_version(star["fact_invoices"], invoices=F.count("*"), revenue=F.sum("amount"))
     per_place = (
         star["dim_client"]
@@ -102,6 +111,7 @@ def geography_rollup(star: Star) -> DataFrame:
             *(F.sum(measure).alias(measure) for measure in ("shipments", "invoices", "revenue")),
         )
     )
+    counts = ("clients", "shipments", "invoices")
     # A row without a place gives the total even when there is no client at all.
     nowhere = per_place.sparkSession.sql("SELECT 0L AS clients")
     return (
@@ -110,11 +120,11 @@ def geography_rollup(star: Star) -> DataFrame:
         .rollup("country", "city")
         .agg(
             F.expr("decode(grouping_id(), 0, 'city', 1, 'country', 'total') AS level"),
-            *(F.zeroifnull(F.sum(count)).alias(count) for count in ("clients", "shipments", "invoices")),
+            *(F.zeroifnull(F.sum(count)).alias(count) for count in counts),
             total("revenue").alias("revenue"),
         )
         .where("level = 'total' OR country IS NOT NULL")
-        .select("level", "country", "city", "clients", "shipments", "invoices", "revenue")
+        .select("level", "country", "city", *counts, "revenue")
     )
 
 
@@ -122,6 +132,11 @@ def _current(star: Star) -> DataFrame:
     return star["dim_client"].where("is_current")
 
 
+def _shipped(star: Star) -> DataFrame:
+    facts = star["fact_shipments"]
+    return _per_version(facts, shipments=F.count("*"), cargo=F.sum("declared_value_total"))
+
+
 def _per_version(facts: DataFrame, **measures: Column) -> DataFrame:
     return facts.groupBy("client_key").agg(*(value.alias(name) for name, value in measures.items()))
 

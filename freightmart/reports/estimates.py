@@ -31,7 +31,9 @@ def active_clients(shipments: DataFrame) -> DataFrame:
     )
 
 
-def transit_percentiles(shipments: DataFrame, percents: tuple[int, ...] = (50, 90, 99)) -> DataFrame:
+def transit_percentiles(
+    shipments: DataFrame, percents: tuple[int, ...] = (50, 90, 99)
+) -> DataFrame:
     """Per route, estimated percentiles of the seconds from scheduled midnight to delivery."""
     seconds = whole_seconds_between("scheduled_date", "delivered_at")
     estimates = F.percentile_approx(seconds, [p / 100 for p in percents], QUANTILE_ACCURACY)

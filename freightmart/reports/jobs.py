@@ -49,12 +49,16 @@ def client_value(spark: SparkSession, source: str, as_of: date = DEFAULT_AS_OF)
     return clients.client_value(open_star(spark, source, as_of))
 
 
-def client_value_corrected(spark: SparkSession, source: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+def client_value_corrected(
+    spark: SparkSession, source: str, as_of: date = DEFAULT_AS_OF
+) -> DataFrame:
     """List the twenty most valuable clients, counting each shipment and invoice once."""
     return clients.client_value(open_star(spark, source, as_of), corrected=True)
 
 
-def top_clients_by_cargo(spark: SparkSession, source: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+def top_clients_by_cargo(
+    spark: SparkSession, source: str, as_of: date = DEFAULT_AS_OF
+) -> DataFrame:
     """List the ten top clients by shipments and the ten top by declared cargo value."""
     return clients.top_clients_by_cargo(open_star(spark, source, as_of))
 
@@ -104,7 +108,9 @@ def overdue_category(spark: SparkSession, source: str, as_of: date = DEFAULT_AS_
     return payments.overdue_category(open_star(spark, source, as_of))
 
 
-def receivables_month_end(spark: SparkSession, source: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+def receivables_month_end(
+    spark: SparkSession, source: str, as_of: date = DEFAULT_AS_OF
+) -> DataFrame:
     """Rebuild what each client owed, and how much was past due, at every month end."""
     return payments.receivables_month_end(open_star(spark, source, as_of), as_of)
 
@@ -134,7 +140,9 @@ def transit_time(spark: SparkSession, source: str, as_of: date = DEFAULT_AS_OF)
     return shipments.transit_time(open_star(spark, source, as_of))
 
 
-def employee_cargo_share(spark: SparkSession, source: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+def employee_cargo_share(
+    spark: SparkSession, source: str, as_of: date = DEFAULT_AS_OF
+) -> DataFrame:
     """Credit shipments and their weight to the employees who handled them, none twice."""
     return shipments.employee_cargo_share(open_star(spark, source, as_of))
 

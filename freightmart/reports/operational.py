@@ -89,5 +89,11 @@ def employee_workload(tables: Tables, limit: int = 20) -> DataFrame:
         F.min("day").alias("first_event_date"),
         F.max("day").alias("last_event_date"),
     )
-    staff = tables["employees"].selectExpr("employee_id", "concat(first_name, ' ', last_name) AS full_name", "role")
-    return staff.join(per_employee, "employee_id").orderBy(F.desc("total_events"), "employee_id").limit(limit)
+    staff = tables["employees"].selectExpr(
+        "employee_id", "concat(first_name, ' ', last_name) AS full_name", "role"
+    )
+    return (
+        staff.join(per_employee, "employee_id")
+        .orderBy(F.desc("total_events"), "employee_id")
+        .limit(limit)
+    )

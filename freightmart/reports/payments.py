@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from freightmart.functions.arithmetic import ratio, total
 from freightmart.functions.dates import key_date
-from freightmart.operators.selection import top
 from freightmart.model.business import OPEN_INVOICE_STATUSES
+from freightmart.operators.selection import top
 from freightmart.warehouse.lookups import INVOICE_STATUS, SHIPMENT_STATUS
 from freightmart.warehouse.star import Star
 
@@ -45,7 +45,11 @@ def overdue_outstanding(star: Star, as_of: date) -> DataFrame:
         star["fact_invoices"]
         .where(is_open & F.expr(f"due_date_key < {as_of:%Y%m%d}"))
         .groupBy("client_key")
-        .agg(F.count("*").alias("invoices"), F.sum("amount").alias("amount"), F.min("due_date_key").alias("due"))
+        .agg(
+            F.count("*").alias("invoices"),
+            F.sum("amount").alias("amount"),
+            F.min("due_date_key").alias("due"),
+        )
     )
     return star.with_client_id(per_version).agg(
         F.zeroifnull(F.sum("invoices")).alias("invoices"),
@@ -96,14 +100,17 @@ def receivables_month_end(star: Star, as_of: date) -> DataFrame:
 
     Cancelled invoices are left out, and so are paid ones whose day of payment is unknown.
     """
-    is_paid, is_cancelled = (star.lookups.has_status(INVOICE_STATUS, s) for s in ("paid", "cancelled"))
+    is_paid, is_cancelled = (
+        star.lookups.has_status(INVOICE_STATUS, s) for s in ("paid", "cancelled")
+    )
     # A payment outside the calendar has no date key, but `days_to_pay` still dates it.
     closed = f"least(date_add(issued_at, days_to_pay), DATE'{as_of}')"
+    months = f"int(months_between(trunc({closed}, 'MM'), trunc(issued_at, 'MM')))"
     open_months = (
         star.with_client_id(star["fact_invoices"])
         .where(~is_cancelled & ~(is_paid & F.isnull("days_to_pay")))
         .withColumns({"issued_at": key_date("issued_date_key"), "due_at": key_date("due_date_key")})
-        .withColumn("months", F.expr(f"int(months_between(trunc({closed}, 'MM'), trunc(issued_at, 'MM')))"))
+        .withColumn("months", F.expr(months))
         .where("months > 0")
         .withColumn("month", F.expr("explode(sequence(0, months - 1))"))
         .withColumn("month_end", F.expr("last_day(add_months(issued_at, month))"))

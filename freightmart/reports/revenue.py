@@ -15,8 +15,7 @@ def monthly_revenue(star: Star, as_of: date) -> DataFrame:
     """Revenue and payment health by month of issue, from the start of the year before last."""
     is_paid, is_overdue = (star.lookups.has_status(INVOICE_STATUS, s) for s in ("paid", "overdue"))
     months = (
-        star["fact_invoices"]
-        .where(f"issued_date_key >= {as_of.year - 2}0101")
+        star.invoices_since(date(as_of.year - 2, 1, 1))
         .groupBy(F.trunc(key_date("issued_date_key"), "month").alias("month"))
         .agg(
             F.count("*").alias("invoices_issued"),
@@ -43,14 +42,18 @@ def revenue_by_period(star: Star) -> DataFrame:
         .groupBy("grain", "period_start")
         .agg(F.sum("invoices").alias("invoices"), total("revenue").alias("revenue"))
     )
-    year_before = Window.partitionBy("grain", F.month("period_start")).orderBy(F.year("period_start")).rangeBetween(-1, -1)
+    year_before = (
+        Window.partitionBy("grain", F.month("period_start"))
+        .orderBy(F.year("period_start"))
+        .rangeBetween(-1, -1)
+    )
     return periods.withColumn("revenue_year_before", F.max("revenue").over(year_before))
 
 
 def calendar_rollup(star: Star) -> DataFrame:
     """Revenue by day, month, quarter and year of issue, and in total."""
     hierarchy = {"year": F.year, "quarter": F.quarter, "month_num": F.month, "day_of_month": F.day}
-    level = "decode(bit_count(grouping_id()), 0, 'day', 1, 'month', 2, 'quarter', 3, 'year', 'total')"
+    level = "elt(bit_count(grouping_id()) + 1, 'day', 'month', 'quarter', 'year', 'total')"
     return (
         _daily_revenue(star)
         .withColumns({name: part("day").cast("smallint") for name, part in hierarchy.items()})

@@ -1,6 +1,6 @@
 """Warehouse reports on how shipments, routes and staff perform."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from freightmart.functions.arithmetic import mean, percentage, ratio, total
@@ -42,20 +42,21 @@ def route_efficiency(star: Star) -> DataFrame:
 
 def route_failure_rates(star: Star) -> DataFrame:
     """The routes in use, ranked by the share of shipments that were cancelled or returned."""
-    rates = {
-        "cancel_rate_pct": ("cancelled",),
-        "return_rate_pct": ("returned",),
-        "failure_rate_pct": ("cancelled", "returned"),
-    }
+
+    def rate(*statuses: str) -> Column:
+        failed = F.count_if(star.lookups.has_status(SHIPMENT_STATUS, *statuses))
+        return percentage(failed, F.count("*"))
+
     per_route = star["fact_shipments"].groupBy("route_key").agg(
         F.count("*").alias("shipments"),
-        *(
-            percentage(F.count_if(star.lookups.has_status(SHIPMENT_STATUS, *statuses)), F.count("*")).alias(name)
-            for name, statuses in rates.items()
-        ),
+        rate("cancelled").alias("cancel_rate_pct"),
+        rate("returned").alias("return_rate_pct"),
+        rate("cancelled", "returned").alias("failure_rate_pct"),
     )
-    named = star["dim_route"].selectExpr("route_key", "name AS route_name").join(per_route, "route_key")
-    ranked = number_rows(named, "position", F.desc("failure_rate_pct"), F.desc("shipments"), "route_key")
+    routes = star["dim_route"].selectExpr("route_key", "name AS route_name")
+    named = routes.join(per_route, "route_key")
+    ranking = (F.desc("failure_rate_pct"), F.desc("shipments"), "route_key")
+    ranked = number_rows(named, "position", *ranking)
     return ranked.select(F.col("position").cast("int"), *named.columns).orderBy("position")
 
 
@@ -65,7 +66,9 @@ def on_time_delivery(star: Star, grace_days: int = 0) -> DataFrame:
     No date is promised to clients, so a shipment is allowed its route's estimated hours, rounded
     up to whole days, plus `grace_days`. Without an estimate it counts as unknown.
     """
-    allowances = star["dim_route"].selectExpr("route_key", f"int(ceil(estimated_hours / 24)) + {grace_days} AS allowed")
+    allowances = star["dim_route"].selectExpr(
+        "route_key", f"int(ceil(estimated_hours / 24)) + {grace_days} AS allowed"
+    )
     verdicts = {
         "on_time": "days_in_transit <= allowed",
         "late": "days_in_transit > allowed",
@@ -111,18 +114,28 @@ def transit_time(star: Star) -> DataFrame:
             F.sum("measured").alias("measured"),
             ratio(F.sum("days"), F.sum("measured"), places=1).alias("avg_days_in_transit"),
         )
-        .select("grouped_by", "route_key", "vehicle_type", "shipments", "measured", "avg_days_in_transit")
+        .select(
+            "grouped_by",
+            "route_key",
+            "vehicle_type",
+            "shipments",
+            "measured",
+            "avg_days_in_transit",
+        )
     )
 
 
 def employee_cargo_share(star: Star) -> DataFrame:
     """Shipments and their weight, shared among employees by the events that each logged."""
     bridge = materialize(star["bridge_shipment_employees"])
-    weights = star["fact_shipments"].selectExpr("shipment_fact_id", "double(total_weight_kg) AS weight")
-    shipments = bridge.groupBy("shipment_fact_id").agg(F.sum("event_count").alias("events"))
+    weights = star["fact_shipments"].selectExpr(
+        "shipment_fact_id", "double(total_weight_kg) AS weight"
+    )
+    events = bridge.groupBy("shipment_fact_id").agg(F.sum("event_count").alias("events"))
+    shipments = events.join(weights, "shipment_fact_id")
     share = F.col("event_count") / F.col("events")
     return (
-        join_skewed(bridge, shipments.join(weights, "shipment_fact_id"), "shipment_fact_id", "inner")
+        join_skewed(bridge, shipments, "shipment_fact_id", "inner")
         .groupBy("employee_key", "role_key")
         .agg(
             F.count("*").alias("shipments"),

@@ -9,7 +9,8 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # A build compiles several hundred classes, more than the default cache holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 

@@ -44,8 +44,10 @@ def read_records(spark: SparkSession, folder: str, tables: Iterable[str]) -> Dat
     line_key = ["file_id", "line_no"]
     single = lines.join(spans, line_key, "left_anti")
     records = single.unionByName(materialize(_rejoin(lines.join(spans, line_key))))
-    without_return = "IF(endswith(line_text, '\r'), left(line_text, length(line_text) - 1), line_text)"
-    completed = records.withColumns({"folder": F.lit(folder), "line_text": F.expr(without_return)})
+    # Lines were cut at the line feed, so a record that ended in CR LF still has its CR.
+    text = F.col("line_text")
+    trimmed = F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
+    completed = records.withColumns({"folder": F.lit(folder), "line_text": trimmed})
     return completed.select(*_COLUMNS)
 
 

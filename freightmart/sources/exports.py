@@ -50,7 +50,9 @@ class Export:
         reader = self._spark.read.format(self._file_format).schema(schema)
         if self._file_format == "csv":
             # Spark takes `""` for null unless it is told of another, here unused, null marker.
-            reader = reader.options(**_CSV_DIALECT, multiLine=True, nullValue=uuid4().hex, mode="FAILFAST")
+            reader = reader.options(
+                **_CSV_DIALECT, multiLine=True, nullValue=uuid4().hex, mode="FAILFAST"
+            )
         return reader.load(f"{self.folder}/{name}")
 
     def publish(self, row_counts: Mapping[str, int]) -> None:

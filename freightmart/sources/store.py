@@ -5,6 +5,7 @@ from urllib.parse import quote
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from freightmart.sources.filesystem import FileSystem
 from freightmart.sources.manifests import Manifests
@@ -102,6 +103,9 @@ class TableStore:
     def add_parts(self, name: str, *parts: Part) -> None:
         """Add written rows to a table. Columns that the table does not have stay hidden."""
         entry = self._tables[name]
+        for part in parts:
+            if lacking := _columns(StructType.fromDDL(entry.schema)) - _columns(part.schema):
+                raise TypeError(f"Rows for {name} lack the columns {', '.join(sorted(lacking))}")
         entry.paths.update({self._relative(part.path): part.last_id for part in parts if part.rows})
         entry.last_id = _largest(entry.last_id, *(part.last_id for part in parts))
 
@@ -163,5 +167,9 @@ class TableStore:
         return {"tables": tables, "properties": self.properties}
 
 
+def _columns(schema: StructType) -> set[str]:
+    return {column.simpleString() for column in schema}
+
+
 def _largest(*ids: int | None) -> int | None:
     return max((value for value in ids if value is not None), default=None)

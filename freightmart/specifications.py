@@ -20,6 +20,8 @@ def load_specifications(*other_folders: Path) -> dict[str, str]:
 
     def expand(name: str) -> str:
         template = templates[name]
-        return template.substitute({used: f"({expand(used)})" for used in template.get_identifiers()})
+        return template.substitute(
+            {used: f"({expand(used)})" for used in template.get_identifiers()}
+        )
 
     return {name: expand(name) for name in sorted(templates)}

@@ -15,7 +15,9 @@ from freightmart.streaming.sinks import RunningTable, first_arrivals, remember_n
 EVENT_QUARANTINE = "event_quarantine"
 
 
-def start_ingest(events: DataFrame, static: Tables, store: TableStore, every: str | None = None) -> StreamingQuery:
+def start_ingest(
+    events: DataFrame, static: Tables, store: TableStore, every: str | None = None
+) -> StreamingQuery:
     """Append sound events to `delivery_events`, and the others to `event_quarantine`."""
     table = DELIVERY_EVENTS
     store.create(table.name, table.schema)
@@ -63,7 +65,9 @@ def _merge_states(states: DataFrame) -> DataFrame:
 _TRACKING = RunningTable("shipment_tracking", _merge_states)
 
 
-def start_tracking(events: DataFrame, store: TableStore, every: str | None = None) -> StreamingQuery:
+def start_tracking(
+    events: DataFrame, store: TableStore, every: str | None = None
+) -> StreamingQuery:
     """Keep the state of every shipment for `shipment_states`.
 
     A state remembers when its last event and sighting occurred, so a late older one loses to it.
@@ -108,7 +112,9 @@ def _add_counts(counts: DataFrame) -> DataFrame:
 _WORKLOAD = RunningTable("daily_workload", _add_counts, max_parts=1)
 
 
-def start_workload(events: DataFrame, employees: DataFrame, store: TableStore, every: str | None = None) -> StreamingQuery:
+def start_workload(
+    events: DataFrame, employees: DataFrame, store: TableStore, every: str | None = None
+) -> StreamingQuery:
     """Keep the counts for `daily_workload`."""
     roles = employees.select("employee_id", "role")
 

@@ -13,7 +13,9 @@ from freightmart.sources.tables import ParquetFolder
 BACKLOG_BATCHES = 3
 
 
-def read_feed(spark: SparkSession, folder: str, table: Table, files_per_batch: int | None = None) -> DataFrame:
+def read_feed(
+    spark: SparkSession, folder: str, table: Table, files_per_batch: int | None = None
+) -> DataFrame:
     """The Parquet files that arrive in `folder`, as a stream with the table's declared schema."""
     reader = spark.readStream.schema(table.schema)
     if files_per_batch:

@@ -23,11 +23,15 @@ from freightmart.warehouse.virtual import VirtualStar
 def stream_event_ingest(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Take in the event feed, dropping copies and setting aside events that break a rule."""
     tables, store = open_tables(spark, source), open_target(spark, target)
-    events.start_ingest(table_feed(tables, DELIVERY_EVENTS, store), tables, store).awaitTermination()
+    events.start_ingest(
+        table_feed(tables, DELIVERY_EVENTS, store), tables, store
+    ).awaitTermination()
     return events.ingested_events(store.reopen()).drop("location", "notes")
 
 
-def stream_shipment_tracking(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+def stream_shipment_tracking(
+    spark: SparkSession, source: str, target: str | None = None
+) -> DataFrame:
     """Keep the current state and last known location of every shipment as its events arrive."""
     tables, store = open_tables(spark, source), open_target(spark, target)
     events.start_tracking(table_feed(tables, DELIVERY_EVENTS, store), store).awaitTermination()
@@ -42,14 +46,18 @@ def stream_daily_workload(spark: SparkSession, source: str, target: str | None =
     return events.daily_workload(store.reopen())
 
 
-def stream_pickup_to_delivery(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+def stream_pickup_to_delivery(
+    spark: SparkSession, source: str, target: str | None = None
+) -> DataFrame:
     """Match deliveries with their pickups as events arrive, to measure time on the road."""
     tables, store = open_tables(spark, source), open_target(spark, target)
     journeys.start_journeys(table_feed(tables, DELIVERY_EVENTS, store), store).awaitTermination()
     return store.reopen()[journeys.JOURNEYS]
 
 
-def stream_monthly_revenue(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+def stream_monthly_revenue(
+    spark: SparkSession, source: str, target: str | None = None
+) -> DataFrame:
     """Keep revenue and overdue amounts per month and currency up to date as invoices arrive."""
     tables, store = open_tables(spark, source), open_target(spark, target)
     warehouse.start_revenue(table_feed(tables, INVOICES, store), store).awaitTermination()

@@ -14,7 +14,9 @@ MAX_JOURNEY_DAYS = 14
 _SCANS = "pickups_and_deliveries"
 
 
-def start_journeys(events: DataFrame, store: TableStore, every: str | None = None) -> StreamingQuery:
+def start_journeys(
+    events: DataFrame, store: TableStore, every: str | None = None
+) -> StreamingQuery:
     """Append to `pickup_to_delivery` each delivery with every pickup in the 14 days before it.
 
     A pair is written by the batch that brings the later of its two events, and so exactly once.
@@ -58,7 +60,9 @@ def _journeys(with_pickups: DataFrame, with_deliveries: DataFrame) -> DataFrame:
     ends = ("picked_up_at", "delivered_at")
     return (
         pickups.join(deliveries, ["shipment_id", "period"])
-        .where(f"delivered_at BETWEEN picked_up_at AND picked_up_at + INTERVAL {MAX_JOURNEY_DAYS} DAYS")
+        .where(
+            f"delivered_at BETWEEN picked_up_at AND picked_up_at + INTERVAL {MAX_JOURNEY_DAYS} DAYS"
+        )
         .select(
             "shipment_id",
             "pickup_event_id",

@@ -20,7 +20,9 @@ REVENUE = "monthly_revenue"
 _CLIENT_UPDATES = "client_updates"
 
 
-def start_shipment_facts(shipments: DataFrame, items: DataFrame, warehouse: TableStore, every: str | None = None) -> StreamingQuery:
+def start_shipment_facts(
+    shipments: DataFrame, items: DataFrame, warehouse: TableStore, every: str | None = None
+) -> StreamingQuery:
     """Load arriving shipments into the fact table of a warehouse whose dimensions are loaded.
 
     The checks and measures are those of a build. A shipment that is already a fact is passed
@@ -44,7 +46,9 @@ def start_shipment_facts(shipments: DataFrame, items: DataFrame, warehouse: Tabl
     return start(FACT_SHIPMENTS.name, shipments, warehouse, write_batch, every)
 
 
-def start_revenue(invoices: DataFrame, store: TableStore, every: str | None = None) -> StreamingQuery:
+def start_revenue(
+    invoices: DataFrame, store: TableStore, every: str | None = None
+) -> StreamingQuery:
     """Keep invoiced and overdue amounts by month of issue and currency in `monthly_revenue`."""
     is_overdue = F.col("status") == "overdue"
     totals = invoices.groupBy(F.trunc("issued_at", "month").alias("month_start"), "currency").agg(
@@ -70,7 +74,9 @@ def _newest_revisions(versions: DataFrame) -> DataFrame:
 _HISTORY = RunningTable("live_client_history", _newest_revisions)
 
 
-def start_client_history(change_feed: DataFrame, first_versions: DataFrame, store: TableStore, every: str | None = None) -> StreamingQuery:
+def start_client_history(
+    change_feed: DataFrame, first_versions: DataFrame, store: TableStore, every: str | None = None
+) -> StreamingQuery:
     """Keep all versions of the clients in `first_versions` for `live_client_history`.
 
     A late update can split, drop or renumber versions, and can make an update count that changed
@@ -83,9 +89,10 @@ def start_client_history(change_feed: DataFrame, first_versions: DataFrame, stor
 
     def write_batch(into: TableStore, batch: DataFrame) -> None:
         new = into.append(_CLIENT_UPDATES, batch).read()
-        firsts = into[_HISTORY.name].where("scd_version = 1").select("client_id", "valid_from", *CLIENT_DETAILS)
+        touched = narrowed_to(new, into[_HISTORY.name].where("scd_version = 1"), "client_id")
+        firsts = touched.select("client_id", "valid_from", *CLIENT_DETAILS).distinct()
         updates = narrowed_to(new, into[_CLIENT_UPDATES], "client_id")
-        revise(into, history.replay_history(narrowed_to(new, firsts, "client_id").distinct(), updates))
+        revise(into, history.replay_history(firsts, updates))
 
     if _HISTORY.name not in store:
         revise(store, first_versions)

@@ -82,7 +82,7 @@ def named_places(*tables: DataFrame) -> DataFrame:
 
 
 def with_capital_cities(geography: DataFrame) -> DataFrame:
-    """The places with their cities in capitals, for display. Places that become equal stay apart."""
+    """The places with cities in capitals, for display. Places that become equal stay apart."""
     # Under the UNICODE collation, the result does not depend on the locale of the executor's JVM.
     capitals = "collate(upper(collate(city, 'UNICODE')), 'UTF8_BINARY') AS city"
     return geography.selectExpr("geography_key", "city AS source_city", capitals, "country")
@@ -105,13 +105,16 @@ def as_first_version(clients: DataFrame, since: Column) -> DataFrame:
     )
 
 
-def changed_client_versions(first: Candidates, dim_client: DataFrame, effective: date) -> Candidates:
+def changed_client_versions(
+    first: Candidates, dim_client: DataFrame, effective: date
+) -> Candidates:
     """What `first` adds to a stored dimension: new clients, and changed ones as a next version."""
     details = F.struct("company_name", "contact_name", "email", "phone", "geography_key")
     current = dim_client.where("is_current").select(
         "client_id", details.alias("stored"), F.col("scd_version").alias("stored_version")
     )
-    changed = first.rows.join(current, "client_id", "left").where(~details.eqNullSafe(F.col("stored")))
+    differs = ~details.eqNullSafe(F.col("stored"))
+    changed = first.rows.join(current, "client_id", "left").where(differs)
     versions = changed.withColumns(
         {
             "valid_from": F.expr(f"IF(stored IS NULL, valid_from, DATE'{effective}')"),
@@ -165,7 +168,9 @@ def employee_rows(employees: DataFrame, lookups: Lookups) -> Candidates:
     return Candidates(rows, EMPLOYEE_RULES)
 
 
-def _locate(rows: DataFrame, geography: DataFrame, city: Column, country: Column, key: str) -> DataFrame:
+def _locate(
+    rows: DataFrame, geography: DataFrame, city: Column, country: Column, key: str
+) -> DataFrame:
     """Add the place's key as `key`; null if the place is unknown."""
     known = geography.selectExpr(f"geography_key AS {key}", "city AS _city", "country AS _country")
     placed = rows.withColumns({"_city": city, "_country": country})

@@ -23,7 +23,9 @@ from freightmart.warehouse.star import Star
 
 _CLIENT_AND_STATUS_CHECKS = (
     Check("client_key IS NULL", NO_MATCH, "Client {client_id} is not in dim_client"),
-    Check("current_versions > 1", SEVERAL_MATCHES, "Client {client_id} has several current versions"),
+    Check(
+        "current_versions > 1", SEVERAL_MATCHES, "Client {client_id} has several current versions"
+    ),
     Check("status_key IS NULL", NO_MATCH, 'Status "{status}" is not in dim_status'),
 )
 
@@ -71,7 +73,11 @@ BRIDGE_RULES = RejectRules(
             RULE_FAILED,
             "fact_shipments row missing for shipment_id {shipment_id}; it likely failed migration",
         ),
-        Check("employee_known IS NULL", PARENT_MISSING, "Employee {employee_id} is not in dim_employee"),
+        Check(
+            "employee_known IS NULL",
+            PARENT_MISSING,
+            "Employee {employee_id} is not in dim_employee",
+        ),
     ),
 )
 
@@ -139,13 +145,16 @@ def invoice_facts(invoices: DataFrame, star: Star, as_of: date) -> Candidates:
 
 def bridge_rows(events: DataFrame, employees: DataFrame, star: Star) -> Candidates:
     """One row per shipment and known employee who logged events for it, in their present role."""
+    logged = events.where("employee_id IS NOT NULL")
     pairs = (
-        without_copies(events.where("employee_id IS NOT NULL"), "event_id", "shipment_id", "employee_id")
+        without_copies(logged, "event_id", "shipment_id", "employee_id")
         .groupBy("shipment_id", "employee_id")
         .agg(F.expr("int(count(*)) AS event_count"))
     )
-    staff = employees.select("employee_id", "role", star.lookups.key_of(EMPLOYEE_ROLE).alias("role_key"))
-    staff = flag_known(staff, "employee_id", star["dim_employee"].select("employee_key"), "employee_known")
+    role_key = star.lookups.key_of(EMPLOYEE_ROLE).alias("role_key")
+    roles = employees.select("employee_id", "role", role_key)
+    in_dimension = star["dim_employee"].select("employee_key")
+    staff = flag_known(roles, "employee_id", in_dimension, "employee_known")
     loaded = star["fact_shipments"].select("shipment_id", "shipment_fact_id")
 
     rows = join_skewed(join_skewed(pairs, staff, "employee_id", "inner"), loaded, "shipment_id")

@@ -7,14 +7,20 @@ holds at most a row or two per calendar day, however busy the client is.
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from freightmart.model.business import CLIENT_DETAILS
+from freightmart.model.business import CHANGE_ORDER, CLIENT_DETAILS
 from freightmart.operators.joins import join_skewed
 from freightmart.operators.selection import latest_per
 from freightmart.warehouse.dimensions import client_city
 from freightmart.warehouse.star import Star
 
-HISTORY_COLUMNS = ("client_id", "scd_version", *CLIENT_DETAILS, "valid_from", "valid_to", "is_current")
-_CHANGE_ORDER = ("changed_at", "change_id")
+HISTORY_COLUMNS = (
+    "client_id",
+    "scd_version",
+    *CLIENT_DETAILS,
+    "valid_from",
+    "valid_to",
+    "is_current",
+)
 
 
 def client_versions(star: Star) -> DataFrame:
@@ -26,14 +32,14 @@ def client_updates(change_feed: DataFrame) -> DataFrame:
     """The feed's client updates that name a client and fill all its required details."""
     return (
         change_feed.where("change_kind = 'client_update'")
-        .select("client_id", *_CHANGE_ORDER, *CLIENT_DETAILS)
+        .select("client_id", *CHANGE_ORDER, *CLIENT_DETAILS)
         .dropna(subset=["client_id", "company_name", "email", "country"])
     )
 
 
 def latest_snapshot(updates: DataFrame) -> DataFrame:
     """The details of each client after its last update."""
-    return latest_per(updates, ["client_id"], _CHANGE_ORDER, CLIENT_DETAILS)
+    return latest_per(updates, ["client_id"], CHANGE_ORDER, CLIENT_DETAILS)
 
 
 def replay_history(first_versions: DataFrame, updates: DataFrame) -> DataFrame:
@@ -44,8 +50,10 @@ def replay_history(first_versions: DataFrame, updates: DataFrame) -> DataFrame:
     """
     details = F.struct(*CLIENT_DETAILS).alias("details")
     dated = updates.withColumns({"valid_from": F.to_date("changed_at"), "city": client_city()})
-    daily = latest_per(dated, ["client_id", "valid_from"], _CHANGE_ORDER, CLIENT_DETAILS)
-    states = first_versions.select("client_id", "valid_from", details, F.lit(True).alias("is_first"))
+    daily = latest_per(dated, ["client_id", "valid_from"], CHANGE_ORDER, CLIENT_DETAILS)
+    states = first_versions.select(
+        "client_id", "valid_from", details, F.lit(True).alias("is_first")
+    )
     states = states.union(daily.select("client_id", "valid_from", details, F.lit(False)))
 
     # An update on the first version's own day sorts before it, and is dropped with earlier ones.
@@ -82,11 +90,15 @@ def shipping_frequency(shipments: DataFrame, history: DataFrame) -> DataFrame:
     quarterly = (
         _versions_on(daily, history, "scheduled_date")
         .where("scd_version IS NOT NULL")
-        .groupBy("client_id", "scd_version", F.trunc("scheduled_date", "quarter").alias("quarter_start"))
+        .groupBy(
+            "client_id", "scd_version", F.trunc("scheduled_date", "quarter").alias("quarter_start")
+        )
         .agg(F.sum("count").alias("shipments"))
     )
     timeline = Window.partitionBy("client_id").orderBy("quarter_start", "scd_version")
-    return quarterly.withColumn("shipments_change", F.col("shipments") - F.lag("shipments").over(timeline))
+    return quarterly.withColumn(
+        "shipments_change", F.col("shipments") - F.lag("shipments").over(timeline)
+    )
 
 
 def _versions_on(days: DataFrame, history: DataFrame, day: str, *columns: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """The static lookups: vehicle types, employee roles, statuses and the calendar."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from datetime import date
 from typing import NamedTuple
@@ -45,6 +45,9 @@ class Entry(NamedTuple):
     domain: str | None
     label: str
 
+    def as_row(self) -> tuple:
+        return (self.key, self.domain, self.label) if self.domain else (self.key, self.label)
+
 
 @dataclass(frozen=True)
 class Lookups:
@@ -67,7 +70,7 @@ class Lookups:
         """What the store's lookup tables hold."""
         filled = [name for name in LOOKUP_TABLES if name in store and store.paths(name)]
 
-        def read(name: str) -> list:
+        def read(name: str) -> Sequence:
             if name == DIM_DATE.name:
                 return tuple(store[name].agg(F.min("full_date"), F.max("full_date")).first())
             return [Entry(*row) for row in _entries(store, name).collect()]
@@ -158,7 +161,7 @@ def seed_lookups(
             if stored.calendar:
                 rows = rows.where(stored.date_key("full_date").isNull())
         else:
-            values = [[v for v in entry[1:] if v is not None] for entry in absent if entry.table == name]
+            values = [entry.as_row() for entry in absent if entry.table == name]
             rows = literal_table(store.spark, values, table.schema)
         store.append(name, rows, table.id_column)
 

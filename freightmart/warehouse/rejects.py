@@ -44,7 +44,9 @@ class RejectRules:
     def rejection(self, target_table: str) -> Column:
         """The log entry for the first check that a row fails; null if it passes all."""
         codes = " ".join(f"WHEN {check.failed} THEN '{check.code}'" for check in self.checks)
-        messages = " ".join(f"WHEN {check.failed} THEN {_fill(check.message)}" for check in self.checks)
+        messages = " ".join(
+            f"WHEN {check.failed} THEN {_fill(check.message)}" for check in self.checks
+        )
         detail = f"to_json(struct({', '.join(self.detail)}), map('ignoreNullFields', 'false'))"
         return F.expr(f"""
             IF({self.passes()}, NULL, struct(

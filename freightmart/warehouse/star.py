@@ -1,6 +1,7 @@
 """What loads and reports need from a warehouse, and the stored form of it."""
 
 from abc import ABC, abstractmethod
+from datetime import date
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,6 +23,10 @@ class Star(ABC):
     def __getitem__(self, name: str) -> DataFrame:
         """One of the nine tables that are loaded from the operational ones."""
 
+    @abstractmethod
+    def invoices_since(self, day: date) -> DataFrame:
+        """The invoice facts issued from `day` on, filtered so that the scan can skip the rest."""
+
     @abstractmethod
     def current_clients(self) -> DataFrame:
         """One row per `client_id`: its current `client_key` and number of `current_versions`."""
@@ -49,10 +54,15 @@ class StoredStar(Star):
     def __getitem__(self, name: str) -> DataFrame:
         return self._store[name]
 
+    def invoices_since(self, day: date) -> DataFrame:
+        return self["fact_invoices"].where(f"issued_date_key >= {day:%Y%m%d}")
+
     def current_clients(self) -> DataFrame:
         # One row per client, so that a damaged dimension rejects facts instead of doubling them.
         current = self["dim_client"].where("is_current").groupBy("client_id")
-        return current.agg(F.expr("min(client_key) AS client_key"), F.expr("count(*) AS current_versions"))
+        return current.agg(
+            F.expr("min(client_key) AS client_key"), F.expr("count(*) AS current_versions")
+        )
 
     def with_client_id(self, rows: DataFrame) -> DataFrame:
         return join_skewed(rows, self["dim_client"].select("client_key", "client_id"), "client_key")

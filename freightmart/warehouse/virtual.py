@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from freightmart.model.business import FALLBACK_CITY, HOME_COUNTRY
-from freightmart.model.dimensional import DERIVED_TABLES
+from freightmart.model.dimensional import DERIVED_TABLES, FACT_INVOICES
 from freightmart.operators.joins import join_skewed
 from freightmart.sources.tables import Tables, open_tables
 from freightmart.warehouse import dimensions, facts
@@ -39,6 +39,9 @@ class VirtualStar(Star):
             self._plans[name] = self._plan(name).selectExpr(*DERIVED_TABLES[name].columns)
         return self._plans[name]
 
+    def invoices_since(self, day: date) -> DataFrame:
+        return self._invoice_facts(self._source["invoices"].where(F.col("issued_at") >= day))
+
     def current_clients(self) -> DataFrame:
         return self["dim_client"].selectExpr("client_id", "client_key", "1 AS current_versions")
 
@@ -64,23 +67,34 @@ class VirtualStar(Star):
             case "dim_employee":
                 return dimensions.employee_rows(source["employees"], self.lookups).accepted()
             case "dim_route":
-                ends = (_place_key(f"{end}city", f"'{HOME_COUNTRY}'", end) for end in ("origin_", "dest_"))
+                ends = (
+                    _place_key(f"{end}city", f"'{HOME_COUNTRY}'", end)
+                    for end in ("origin_", "dest_")
+                )
                 return source["routes"].selectExpr("*", "route_id AS route_key", *ends)
             case "fact_shipments":
                 totals = facts.item_totals(source["shipment_items"])
                 rows = facts.shipment_facts(source["shipments"], totals, self)
                 return rows.accepted().selectExpr("*", "shipment_id AS shipment_fact_id")
             case "fact_invoices":
-                rows = facts.invoice_facts(source["invoices"], self, self._as_of)
-                return rows.accepted().selectExpr("*", "invoice_id AS invoice_fact_id")
+                return self._invoice_facts(source["invoices"])
             case "bridge_shipment_employees":
-                return facts.bridge_rows(source["delivery_events"], source["employees"], self).accepted()
+                rows = facts.bridge_rows(source["delivery_events"], source["employees"], self)
+                return rows.accepted()
         raise KeyError(name)
 
+    def _invoice_facts(self, invoices: DataFrame) -> DataFrame:
+        rows = facts.invoice_facts(invoices, self, self._as_of).accepted()
+        return rows.selectExpr("invoice_id AS invoice_fact_id", *FACT_INVOICES.columns[1:])
+
     def _clients(self) -> DataFrame:
         """A client with a city names its own place, so only those without one are looked up."""
         clients = self._source["client_accounts"]
-        fallbacks = dimensions.places(self._source).where(f"city = '{FALLBACK_CITY}'").select("country")
+        fallbacks = (
+            dimensions.places(self._source)
+            .where(f"city = '{FALLBACK_CITY}'")
+            .select("country")
+        )
         placed = clients.where("city IS NOT NULL").unionByName(
             join_skewed(clients.where("city IS NULL"), fallbacks, "country", "left_semi")
         )
