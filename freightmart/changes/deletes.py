@@ -20,6 +20,17 @@ from freightmart.sources.tables import Tables
 # The distinct ids to delete, as a single column, by table name.
 Requests = Mapping[str, DataFrame]
 
+# The tables whose rows the change feed can ask to delete. Invoices are kept for the books.
+DELETABLE_TABLES = (
+    "client_accounts",
+    "warehouses",
+    "employees",
+    "vehicles",
+    "routes",
+    "shipments",
+    "shipment_items",
+)
+
 _RESTRICTIONS = [
     (table, link)
     for table in OPERATIONAL_TABLES.values()
@@ -78,13 +89,18 @@ def blockers(tables: Tables, requests: Requests) -> DataFrame:
     )
 
 
-def delete_rows(store: TableStore, requests: Requests, clock: datetime) -> Deletion:
+def delete_rows(
+    store: TableStore, requests: Requests, clock: datetime, cascade: bool = True
+) -> Deletion:
     """Delete the requested rows that nothing blocks, and publish all changed tables at once.
 
     Unknown ids do nothing, even if orphans refer to them. Clearing a reference is an update: it
     raises the row's version and stamps it with `clock`. Each table is rewritten in one pass,
     after its parents, whose removed rows are by then written down and of known size.
+
+    Without `cascade`, the rows that would go with a deleted row stay behind as orphans.
     """
+    followed = {OnDelete.SET_NULL, OnDelete.CASCADE} if cascade else {OnDelete.SET_NULL}
     unblocked = concurrently(
         store.spark, lambda name: _unblocked(store, name, requests[name]), requests
     )
@@ -99,8 +115,7 @@ def delete_rows(store: TableStore, requests: Requests, clock: datetime) -> Delet
         gone = {
             link: ids
             for link in table.links
-            if link.on_delete is not OnDelete.RESTRICT
-            and (ids := removed_ids(link.parent)) is not None
+            if link.on_delete in followed and (ids := removed_ids(link.parent)) is not None
         }
         if gone or table.name in allowed:
             rewritten[table.name] = write_parts(

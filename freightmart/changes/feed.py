@@ -5,7 +5,6 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from freightmart.model.table import Table
 from freightmart.operators.selection import without_copies
 from freightmart.sources.parquet import write_parts
 from freightmart.sources.store import TableStore
@@ -27,13 +26,6 @@ def changes_of_kind(change_feed: DataFrame, kind: str, *columns: str) -> DataFra
     return without_copies(changes, "change_id", "changed_at", *columns)
 
 
-def with_declared_types(rows: DataFrame, table: Table) -> DataFrame:
-    """Cast those of the table's columns that `rows` has in another type."""
-    given = dict(rows.dtypes)
-    differing = [field for field in table.fields if given.get(field.name, field.type) != field.type]
-    return rows.withColumns({field.name: F.col(field.name).cast(field.type) for field in differing})
-
-
 def record_verdicts(store: TableStore, table_name: str, judged: DataFrame) -> Verdicts:
     """Split changes by whether they have a `refusal`, and add those to `refused_changes`."""
     parts = write_parts(

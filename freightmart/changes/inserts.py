@@ -5,15 +5,12 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from freightmart.changes.feed import record_verdicts, with_declared_types
+from freightmart.changes.feed import record_verdicts
+from freightmart.changes.validation import refuse_invalid, with_declared_types
 from freightmart.functions.dates import timestamp_literal
-from freightmart.functions.rules import first_fault, row_rules
-from freightmart.model.operational import OPERATIONAL_TABLES
 from freightmart.model.table import Computed, Field, Table
-from freightmart.operators.joins import flag_known, join_skewed
 from freightmart.operators.keys import number_rows
 from freightmart.sources.store import TableStore
-from freightmart.sources.tables import Tables
 
 
 def insert_rows(
@@ -25,7 +22,7 @@ def insert_rows(
     without gaps from the largest ever stored, in order of `change_id`. Returns the rows added.
     """
     complete = with_declared_types(with_defaults(candidates, table, clock), table)
-    judged = judge_inserts(complete, table, store)
+    judged = refuse_invalid(complete, table, table.columns[1:], store)
     accepted = record_verdicts(store, table.name, judged).accepted
     last_id = store.last_id(table.name) or 0
     numbered = number_rows(accepted, table.id_column, "change_id", after=last_id)
@@ -43,30 +40,3 @@ def with_defaults(rows: DataFrame, table: Table, clock: datetime) -> DataFrame:
 
     omitted = [field for field in table.fields[1:] if field.name not in rows.columns]
     return rows.withColumns({field.name: default(field) for field in omitted})
-
-
-def judge_inserts(candidates: DataFrame, table: Table, stored: Tables) -> DataFrame:
-    """Add each candidate's `refusal`, if any. Of sound ones with one key, the earliest wins."""
-    rules = [rule for rule in row_rules(table) if rule.column != table.id_column]
-    rows = candidates.withColumn("refusal", F.expr(first_fault(rules)))
-
-    for link in table.links:
-        parent_ids = stored[link.parent].select(OPERATIONAL_TABLES[link.parent].id_column)
-        rows = flag_known(rows, link.name, parent_ids, "known")
-        dangles = f"{link.name} IS NOT NULL AND known IS NULL"
-        rows = _refuse(rows, dangles, f"reference: {link.name}").drop("known")
-
-    for key in table.unique:
-        claims = rows.where("refusal IS NULL").selectExpr(*key, "change_id", "false AS is_stored")
-        claims = claims.union(stored[table.name].selectExpr(*key, "NULL", "true"))
-        owners = claims.groupBy(*key).agg(
-            F.expr("IF(bool_or(is_stored), NULL, min(change_id)) AS owner")
-        )
-        rows = join_skewed(rows, owners.where("owner IS NOT NULL"), key)
-        rows = _refuse(rows, "owner IS DISTINCT FROM change_id", f"duplicate: {','.join(key)}")
-        rows = rows.drop("owner")
-    return rows
-
-
-def _refuse(rows: DataFrame, condition: str, reason: str) -> DataFrame:
-    return rows.withColumn("refusal", F.coalesce("refusal", F.when(F.expr(condition), reason)))

@@ -81,14 +81,29 @@ def delete_cascade(
 def delete_set_null(
     spark: SparkSession, source: str, target: str | None = None, clock: datetime = DEFAULT_CLOCK
 ) -> DataFrame:
-    """Delete employees, vehicles, routes and warehouses; list the references this cleared."""
+    """Delete employees, vehicles, routes and warehouses; list the references this cleared.
+
+    No other row is removed, not even a deleted warehouse's stock. `apply_deletes` does that too.
+    """
     requested = ["employees", "vehicles", "routes", "warehouses"]
-    return _delete(spark, source, target, clock, requested).cleared
+    return _delete(spark, source, target, clock, requested, cascade=False).cleared
+
+
+def apply_deletes(
+    spark: SparkSession, source: str, target: str | None = None, clock: datetime = DEFAULT_CLOCK
+) -> DataFrame:
+    """Carry out all requested deletions at once under every declared rule; list what went."""
+    return _delete(spark, source, target, clock, list(deletes.DELETABLE_TABLES)).removed
 
 
 def _delete(
-    spark: SparkSession, source: str, target: str | None, clock: datetime, table_names: list[str]
+    spark: SparkSession,
+    source: str,
+    target: str | None,
+    clock: datetime,
+    table_names: list[str],
+    cascade: bool = True,
 ) -> deletes.Deletion:
     tables = open_tables(spark, source)
     requests = deletes.delete_requests(tables["change_feed"], table_names)
-    return deletes.delete_rows(working_copy(tables, target), requests, clock)
+    return deletes.delete_rows(working_copy(tables, target), requests, clock, cascade)

@@ -6,8 +6,9 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from freightmart.changes.feed import Verdicts, record_verdicts, with_declared_types
+from freightmart.changes.feed import Verdicts, record_verdicts
 from freightmart.changes.locking import edits_in_turn
+from freightmart.changes.validation import refuse, refuse_invalid, with_declared_types
 from freightmart.functions.dates import timestamp_literal
 from freightmart.functions.rules import RowRule, first_fault, row_rules
 from freightmart.model.business import CHANGE_ORDER
@@ -31,10 +32,15 @@ def update_rows(
     the row is unknown or a value breaks a rule. If `locked`, it is also refused unless its
     `base_version` is the row's version when its turn comes.
     """
-    _require_updatable(table, columns)
-    rows = store[table.name]
-    judged = judge_updates(with_declared_types(updates, table), rows, table, columns, locked)
-    verdicts = record_verdicts(store, table.name, judged)
+    _require_updatable(table, columns, fixed={table.id_column})
+    rows, key = store[table.name], table.id_column
+    versions = rows.selectExpr(key, "version AS stored_version")
+    judged = join_skewed(with_declared_types(updates, table), versions, key)
+    judged = refuse(judged, RowRule("unknown", key, "stored_version IS NULL"))
+    judged = refuse_invalid(judged, table, columns, store)
+    if locked:
+        judged = _refuse_outdated(materialize(judged), key)
+    verdicts = record_verdicts(store, table.name, judged.select(*updates.columns, "refusal"))
     store.replace(table.name, with_updates(rows, table, verdicts.accepted, columns))
     store.publish()
     return verdicts
@@ -49,9 +55,12 @@ def update_where(
 ) -> DataFrame:
     """Set `values` in the rows that meet `condition`, and publish the table.
 
-    Returns all its rows, with `changed` telling which were updated.
+    If a new value breaks a rule, the job fails and nothing changes. Keys and references can only
+    be set by `update_rows`. Returns all rows, with `changed` telling which were updated.
     """
-    _require_updatable(table, list(values))
+    keys = {column for key in table.unique_keys for column in key}
+    _require_updatable(table, list(values), fixed=keys | {link.name for link in table.links})
+    fault = first_fault([rule for rule in row_rules(table) if rule.column in values])
     values = {**values, "updated_at": timestamp_literal(clock), "version": F.col("version") + 1}
     rows = store[table.name].withColumn("changed", condition.eqNullSafe(True))
     updated = rows.withColumns(
@@ -60,28 +69,12 @@ def update_where(
             for name, value in values.items()
         }
     )
-    written = store.replace(table.name, with_declared_types(updated, table))
+    checked = updated.where(f"assert_true(NOT changed OR {fault} IS NULL, {fault}) IS NULL")
+    written = store.replace(table.name, with_declared_types(checked, table))
     store.publish()
     return written.read()
 
 
-def judge_updates(
-    updates: DataFrame, rows: DataFrame, table: Table, columns: Sequence[str], locked: bool
-) -> DataFrame:
-    """Add each update's `refusal`; null if it is to be applied."""
-    key = table.id_column
-    rules = [RowRule("unknown", key, "stored_version IS NULL")]
-    rules += [rule for rule in row_rules(table) if rule.column in columns]
-    versions = rows.selectExpr(key, "version AS stored_version")
-    judged = join_skewed(updates, versions, key).withColumn("refusal", F.expr(first_fault(rules)))
-    if locked:
-        judged = materialize(judged)
-        winners = edits_in_turn(judged.where("refusal IS NULL"), key)
-        refusal = F.expr("coalesce(refusal, IF(in_turn, NULL, 'outdated: base_version'))")
-        judged = flag_known(judged, "change_id", winners, "in_turn").withColumn("refusal", refusal)
-    return judged.select(*updates.columns, "refusal")
-
-
 def with_updates(
     rows: DataFrame, table: Table, updates: DataFrame, columns: Sequence[str]
 ) -> DataFrame:
@@ -108,10 +101,14 @@ def count_verdicts(rows: DataFrame, key: str, verdicts: Verdicts) -> DataFrame:
     )
 
 
-def _require_updatable(table: Table, columns: Sequence[str]) -> None:
+def _refuse_outdated(updates: DataFrame, key: str) -> DataFrame:
+    winners = edits_in_turn(updates.where("refusal IS NULL"), key)
+    outdated = RowRule("outdated", "base_version", "in_turn IS NULL")
+    return refuse(flag_known(updates, "change_id", winners, "in_turn"), outdated)
+
+
+def _require_updatable(table: Table, columns: Sequence[str], fixed: set[str]) -> None:
     if not table.is_versioned:
         raise ValueError(f"Rows of {table.name} are never updated.")
-    keys = {column for key in table.unique_keys for column in key}
-    fixed = keys | {link.name for link in table.links} | {"updated_at", "version"}
-    if refused := fixed.intersection(columns):
-        raise ValueError(f"Keys, references and audit columns cannot be set: {sorted(refused)}")
+    if refused := (fixed | {"updated_at", "version"}).intersection(columns):
+        raise ValueError(f"This update cannot set {', '.join(sorted(refused))}.")

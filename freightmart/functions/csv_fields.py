@@ -13,8 +13,9 @@ _QUOTED_TEXT = r'(?:[^"]++|"")*+'
 _FIELD = rf'(?:"{_QUOTED_TEXT}"|[^,"]*+)'
 _RECORD = rf"\A(?:{_FIELD},)*+{_FIELD}\z"
 
-# A physical line that ends inside a quoted field, and one that starts inside and ends the record.
+# The first, a middle and the last physical line of a record that spans several.
 OPENS_RECORD = rf'\A(?:{_FIELD},)*+"{_QUOTED_TEXT}\z'
+CONTINUES_RECORD = rf'\A{_QUOTED_TEXT}(?:",(?:{_FIELD},)*+"{_QUOTED_TEXT})?\z'
 CLOSES_RECORD = rf'\A{_QUOTED_TEXT}"(?:,{_FIELD})*+\r?\z'
 
 _INTEGER = r"[+-]?[0-9]+"

@@ -1,5 +1,6 @@
 """The declared rules of a single row, as SQL conditions that hold when the rule is broken."""
 
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from freightmart.model.table import Table
@@ -48,7 +49,7 @@ def row_rules(table: Table) -> list[RowRule]:
     return length_rules(table) + required_rules(table) + domain_rules(table)
 
 
-def first_fault(rules: list[RowRule]) -> str:
+def first_fault(rules: Sequence[RowRule]) -> str:
     """The first rule broken, as text such as `length: phone`; null if none is."""
     cases = " ".join(f"WHEN {broken} THEN '{rule}: {column}'" for rule, column, broken in rules)
-    return f"CASE {cases} END"
+    return f"CASE {cases} END" if rules else "string(NULL)"

@@ -28,7 +28,8 @@ def event_chain_audit(shipments: DataFrame, events: DataFrame) -> DataFrame:
         f"min(event_id) FILTER (WHERE event_type = '{kind}') AS event_id, '{kind}' AS kind)"
         for kind in EVENT_TYPES
     )
-    trails = _trail_events(events).groupBy("shipment_id").agg(
+    recorded = without_copies(events, "event_id", "shipment_id", "event_type", "occurred_at")
+    trails = recorded.groupBy("shipment_id").agg(
         F.count("*").alias("events"), F.expr(f"array({firsts}) AS firsts")
     )
     seen = "sort_array(filter(firsts, first -> first.event_id IS NOT NULL)).kind"
@@ -63,8 +64,9 @@ def event_chain_audit(shipments: DataFrame, events: DataFrame) -> DataFrame:
 
 def stage_durations(events: DataFrame) -> DataFrame:
     """How long shipments take from one type of event to the next."""
+    order = ["occurred_at", "event_id"]
     trails = OrderedGroups.of(
-        _trail_events(events), ["shipment_id"], ["occurred_at", "event_id"], sized_by=events
+        events.select("shipment_id", *order, "event_type"), ["shipment_id"], order
     )
     transitions = (
         trails.with_previous("previous", F.struct("event_type", "occurred_at"))
@@ -88,10 +90,6 @@ def stage_durations(events: DataFrame) -> DataFrame:
     )
 
 
-def _trail_events(events: DataFrame) -> DataFrame:
-    return without_copies(events, "event_id", "shipment_id", "event_type", "occurred_at")
-
-
 def _milestones() -> Column:
     """The milestones of `status`, in order; null for a status that is not on the list."""
     chains = " ".join(

@@ -39,12 +39,18 @@ def shortest_paths(edges: DataFrame, max_stride: int = MAX_STRIDE) -> DataFrame:
         "source", "target", f"bigint(distance) * {_LEG_LIMIT} + 1 AS cost"
     )
     paths, most_legs = best_of(single_legs)
+    tasks = int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     reach = 1
     while most_legs == reach:
         stride = min(reach, max_stride)
         if reach + stride >= _LEG_LIMIT:
             raise OverflowError(f"Paths of {_LEG_LIMIT} legs or more cannot be represented.")
-        heads = paths.where(legs == reach).toDF("source", "via", "head")
+        # Each head fans out into many rows, so their size says nothing about the tasks needed.
+        heads = (
+            paths.where(legs == reach)
+            .toDF("source", "via", "head")
+            .repartition(tasks, "source")
+        )
         tails = paths.where(legs <= stride).toDF("via", "target", "tail")
         extended = heads.join(tails, "via").selectExpr("source", "target", "head + tail AS cost")
         paths, most_legs = best_of(paths.union(extended))

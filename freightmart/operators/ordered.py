@@ -35,27 +35,26 @@ class OrderedGroups:
 
     @classmethod
     def of(
-        cls,
-        rows: DataFrame,
-        keys: Sequence[str],
-        order: Sequence[Column | str],
-        sized_by: DataFrame | None = None,
+        cls, rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]
     ) -> "OrderedGroups":
-        """Group `rows` by non-null `keys`. `order` must not tie within a group.
+        """Group `rows` by non-null `keys`. Only copies may tie in `order`, and they count once."""
 
-        If `rows` are costly, `sized_by` can name cheaper ones whose groups are at least as large.
-        """
-        large = large_groups(rows if sized_by is None else sized_by, keys, MAX_GROUP_ROWS)
+        def whole(groups: DataFrame) -> DataFrame:
+            # Copies share their key, so dropping them takes no shuffle beyond the window's own.
+            return groups.repartition(*keys).distinct()
+
+        large = large_groups(rows, keys, MAX_GROUP_ROWS)
         if large is None:
-            return cls(rows, keys, order)
+            return cls(whole(rows), keys, order)
         # Range bounds are sampled anew on every evaluation, so the blocks are written down.
         blocks = materialize(
             join_skewed(rows, large, keys, "left_semi")
+            .distinct()
             .repartitionByRange(*keys, *order)
             .withColumn(_BLOCK, F.spark_partition_id() + 1)
         )
-        whole = join_skewed(rows, large, keys, "left_anti").withColumn(_BLOCK, F.lit(0))
-        return cls(whole.unionByName(blocks), keys, order)
+        small = whole(join_skewed(rows, large, keys, "left_anti")).withColumn(_BLOCK, F.lit(0))
+        return cls(small.unionByName(blocks), keys, order)
 
     @property
     def rows(self) -> DataFrame:

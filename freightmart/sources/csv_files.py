@@ -10,7 +10,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from freightmart.functions.csv_fields import CLOSES_RECORD, OPENS_RECORD
+from freightmart.functions.csv_fields import CLOSES_RECORD, CONTINUES_RECORD, OPENS_RECORD
 from freightmart.operators.joins import union_all
 from freightmart.operators.keys import block_offsets
 from freightmart.operators.ordered import OrderedGroups
@@ -24,6 +24,8 @@ _SCHEMA = (
     "line_id bigint, folder string, table_name string, file_id string, line_no bigint, "
     "line_text string"
 )
+_LINE_KEY = ["file_id", "line_no"]
+_RECORD_KEY = ["file_id", "first_line"]
 
 # Other names under which a table's files may be sent.
 _ALIASES = {"client_accounts": ("clients",)}
@@ -40,10 +42,9 @@ def read_records(spark: SparkSession, folder: str, tables: Iterable[str]) -> Dat
     if not paths:
         return literal_table(spark, [], _SCHEMA)
     lines = _numbered_lines(spark, paths)
-    spans = materialize(_spans(lines))
-    line_key = ["file_id", "line_no"]
-    single = lines.join(spans, line_key, "left_anti")
-    records = single.unionByName(materialize(_rejoin(lines.join(spans, line_key))))
+    fragments = _fragments(lines)
+    single = lines.join(fragments, _LINE_KEY, "left_anti")
+    records = single.unionByName(materialize(_rejoin(fragments)))
     # Lines were cut at the line feed, so a record that ended in CR LF still has its CR.
     text = F.col("line_text")
     trimmed = F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
@@ -81,8 +82,19 @@ def _numbered_lines(spark: SparkSession, paths: dict[str, list[str]]) -> DataFra
     return numbered.withColumn("line_no", F.expr("line_id + _offset")).drop("split", "_offset")
 
 
+def _fragments(lines: DataFrame) -> DataFrame:
+    """The lines of records that span several, each with its record's `first_line`.
+
+    Two stray quotes can look like the ends of one record. A line between them that cannot lie
+    inside a record shows that they are not.
+    """
+    enclosed = materialize(lines.join(materialize(_spans(lines)), _LINE_KEY))
+    misfits = enclosed.where(F.col("is_inner") & ~F.col("line_text").rlike(CONTINUES_RECORD))
+    return enclosed.join(misfits.select(*_RECORD_KEY).distinct(), _RECORD_KEY, "left_anti")
+
+
 def _spans(lines: DataFrame) -> DataFrame:
-    """Every line of a record that spans several, with the record's `first_line`.
+    """The numbers of the lines that seem to form a record together.
 
     Such a record starts and ends on lines with an odd number of quotes. Two of these in a row
     enclose one if the first can open a record and the second can close it. A quote that nothing
@@ -104,17 +116,19 @@ def _spans(lines: DataFrame) -> DataFrame:
         .with_previous("run_start", F.when(starts_run, F.col("edge_no")))
         .rows.where(~starts_run & F.expr("(edge_no - run_start) % 2 = 1"))
     )
-    return paired.selectExpr(
+    spanned = paired.selectExpr(
         "file_id",
         "previous.line_no AS first_line",
+        "line_no AS last_line",
         "explode(sequence(previous.line_no, line_no)) AS line_no",
     )
+    return spanned.withColumn("is_inner", F.expr("line_no NOT IN (first_line, last_line)"))
 
 
 def _rejoin(lines: DataFrame) -> DataFrame:
     """One row for each record that spans several lines."""
     in_order = F.sort_array(F.collect_list(F.struct("line_no", "line_text")))
-    records = lines.groupBy("table_name", "file_id", "first_line").agg(
+    records = lines.groupBy("table_name", *_RECORD_KEY).agg(
         F.min("line_id").alias("line_id"),
         F.array_join(in_order["line_text"], "\n").alias("line_text"),
     )

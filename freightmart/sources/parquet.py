@@ -42,7 +42,12 @@ def write_part(rows: DataFrame, path: str, id_column: str | None = None) -> Part
 
 
 def write_parts(
-    rows: DataFrame, path: str, label: Column, labels: Iterable[str], id_column: str | None = None
+    rows: DataFrame,
+    path: str,
+    label: Column,
+    labels: Iterable[str],
+    id_column: str | None = None,
+    sorted_by: str | None = None,
 ) -> dict[str, Part]:
     """Split `rows` by `label` into one subfolder of `path` for each of `labels`, in one pass.
 
@@ -52,6 +57,9 @@ def write_parts(
     measures = [m for name in labels for m in _measures(name, f"{_LABEL} = '{name}'", id_column)]
     observation = Observation()
     labelled = rows.withColumn(_LABEL, label).observe(observation, *measures)
+    if sorted_by:
+        # The writer sorts each task's rows by label anyway, so this adds no second sort.
+        labelled = labelled.sortWithinPartitions(_LABEL, sorted_by)
     labelled.write.partitionBy(_LABEL).parquet(path)
     measured = observation.get
     return {name: _part(rows, f"{path}/{_LABEL}={name}", measured, name) for name in labels}

@@ -5,7 +5,6 @@ from math import ceil
 from pyspark.sql import DataFrame, SparkSession
 
 from freightmart.model.table import Table
-from freightmart.sources.parquet import write_part
 from freightmart.sources.store import TableStore
 from freightmart.sources.tables import ParquetFolder
 
@@ -35,9 +34,10 @@ def table_feed(source: ParquetFolder | TableStore, table: Table, target: TableSt
     else:
         holder, name = target, f"replayed_{table.name}"
         if name not in target:
-            rows = source[table.name]
-            files = BACKLOG_BATCHES * max(rows.rdd.getNumPartitions(), 1)
-            replayed = write_part(rows.repartition(files), target.new_path(name))
-            target.borrow(name, table.schema, [replayed.path])
+            rows, path = source[table.name], target.new_path(name)
+            rows.write.option(
+                "maxRecordsPerFile", ceil(rows.count() / BACKLOG_BATCHES)
+            ).parquet(path)
+            target.borrow(name, table.schema, [path])
     files_per_batch = ceil(len(holder[name].inputFiles()) / BACKLOG_BATCHES)
     return read_feed(spark, holder.paths(name)[0], table, files_per_batch)

@@ -97,15 +97,17 @@ def shipment_facts(shipments: DataFrame, totals: DataFrame, star: Star) -> Candi
     routes = star["dim_route"].selectExpr(
         "route_key AS route_id", "distance_km", "true AS route_id_known"
     )
-    sites = star["dim_warehouse"].select("warehouse_key")
     vehicles = star["dim_vehicle"].select("vehicle_key")
 
     rows = shipments.join(totals, "shipment_id", "left")
     rows = join_skewed(rows, star.current_clients(), "client_id")
     rows = flag_known(rows, "vehicle_id", vehicles, "vehicle_id_known")
-    rows = join_skewed(rows, routes, "route_id")
-    rows = flag_known(rows, "origin_warehouse", sites, "origin_warehouse_known")
-    rows = flag_known(rows, "dest_warehouse", sites, "dest_warehouse_known")
+    # Routes and warehouses do not grow with the business, so they come last and are broadcast
+    # for as long as Spark finds them small.
+    rows = rows.join(routes, "route_id", "left")
+    for end in ("origin_warehouse", "dest_warehouse"):
+        sites = star["dim_warehouse"].selectExpr(f"warehouse_key AS {end}", f"true AS {end}_known")
+        rows = rows.join(sites, end, "left")
     keyed = rows.withColumns(
         {
             "status_key": star.lookups.key_of(SHIPMENT_STATUS),

@@ -81,6 +81,7 @@ def _write(store: TableStore, table: Table, candidates: Candidates) -> tuple[Par
         F.expr("IF(rejection IS NULL, 'loaded', 'rejected')"),
         ("loaded", "rejected"),
         table.id_column,
+        table.sorted_by,
     )
     if parts["rejected"].rows:
         store.create(_PENDING, REJECTION_SCHEMA)

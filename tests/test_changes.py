@@ -4,12 +4,14 @@ from datetime import datetime
 from random import Random
 
 import pytest
+from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from freightmart.changes import jobs, locking
 from freightmart.changes.deletes import delete_rows
 from freightmart.changes.inserts import insert_rows
-from freightmart.changes.updates import update_where
+from freightmart.changes.updates import update_rows, update_where
+from freightmart.functions.dates import timestamp_literal
 from freightmart.model.operational import OPERATIONAL_TABLES, SHIPMENT_ITEMS, SHIPMENTS, VEHICLES
 from freightmart.operators import ordered
 from freightmart.quality.stored import dangling_references
@@ -96,6 +98,36 @@ def test_ids_and_unversioned_tables_cannot_be_updated(store, table, column):
         update_where(store, table, F.lit(True), {column: F.lit(1)}, NOON)
 
 
+def test_a_bulk_update_to_a_forbidden_value_changes_nothing(spark, tmp_path):
+    store = working_copy(write_source(spark, tmp_path, shipments=[{}, {}]), None)
+    with pytest.raises(SparkRuntimeException, match="domain: status"):
+        update_where(store, SHIPMENTS, F.expr("shipment_id = 2"), {"status": F.lit("lost")}, NOON)
+    assert store.reopen().version == 0
+
+
+def test_updates_of_keys_and_references_are_checked_against_other_rows(spark, tmp_path):
+    vehicles = records("plate_number", ("A",), ("B",), ("C",))
+    store = working_copy(write_source(spark, tmp_path, employees=[{}], vehicles=vehicles), None)
+    updates = literal_table(
+        spark,
+        [(1, 1, "A", 1), (2, 2, "A", None), (3, 2, "NEW", 9), (4, 3, "NEW", 1), (5, 2, "NEW", 1)],
+        "change_id bigint, vehicle_id bigint, plate_number string, assigned_driver int",
+    ).withColumn("changed_at", timestamp_literal(NOON))
+    update_rows(store, VEHICLES, updates, ["plate_number", "assigned_driver"])
+
+    stored = store.reopen()
+    assert rows_of(stored["vehicles"], "plate_number", "assigned_driver", "version") == [
+        ("A", 1, 2),
+        ("B", None, 1),
+        ("NEW", 1, 2),
+    ]
+    assert dict(rows_of(stored["refused_changes"], "change_id", "refusal")) == {
+        2: "duplicate: plate_number",
+        3: "reference: assigned_driver",
+        5: "duplicate: plate_number",
+    }
+
+
 def test_inserts_get_defaults_only_for_omitted_columns(spark, tmp_path):
     source = write_source(
         spark, tmp_path, employees=[{}], vehicles=[{"vehicle_id": 40, "plate_number": "OLD"}]

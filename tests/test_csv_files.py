@@ -78,6 +78,12 @@ def test_a_quote_that_is_never_closed_spoils_only_its_line(spark, tmp_path, stor
     assert rows_of(stored["quarantine"], "line_no", "line_text") == [(3, lines[1]), (7, lines[4])]
 
 
+def test_two_stray_quotes_do_not_swallow_the_quoted_lines_between_them(spark, tmp_path):
+    lines = ['1,"North,A,B,,,,1', '2,"South",A,B,,,,1', '3,East",A,B,,,,1']
+    records = read_records(spark, write_files(tmp_path / "in", routes=lines), ["routes"])
+    assert rows_of(records, "line_no", "line_text") == list(enumerate(["header", *lines], start=1))
+
+
 def test_a_table_may_come_as_a_folder_of_files_and_must_be_utf8(spark, tmp_path):
     folder = write_files(tmp_path / "in")
     (tmp_path / "in/routes").mkdir()

@@ -33,6 +33,7 @@ def test_looking_back_gives_the_same_whether_or_not_groups_are_split(
         count[key] += 1
         last[key] = last.get(key) if value is None else value
 
+    rows += random.choices(rows, k=100)
     random.shuffle(rows)
     with settings(spark, MANY_PARTITIONS):
         frame = literal_table(spark, rows, "key int, position int, value int")
