@@ -20,9 +20,18 @@ class Verdicts(NamedTuple):
     refused: DataFrame
 
 
-def changes_of_kind(change_feed: DataFrame, kind: str, *columns: str) -> DataFrame:
-    """`change_id`, `changed_at` and `columns` of the changes of one kind, each copy once."""
+def take_changes(store: TableStore, change_feed: DataFrame, kind: str, *columns: str) -> DataFrame:
+    """`change_id`, `changed_at` and `columns` of the changes of a kind that are new to the store.
+
+    Ids rise in order of arrival. The last one taken is published with whatever the caller makes
+    of the changes, so a rerun never applies one twice and a failed run loses none.
+    """
+    bookmark = f"last_{kind}"
     changes = change_feed.where(F.col("change_kind") == kind)
+    if bookmark in store.properties:
+        changes = changes.where(F.col("change_id") > store.properties[bookmark])
+    if (last_id := changes.agg(F.max("change_id")).first()[0]) is not None:
+        store.properties[bookmark] = last_id
     return without_copies(changes, "change_id", "changed_at", *columns)
 
 

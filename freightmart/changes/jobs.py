@@ -1,7 +1,7 @@
 """Jobs that apply the change feed at `source` to a copy of its tables in the store `target`.
 
-Tables that `target` already holds are changed in place of a fresh copy. Refused inserts and
-updates are added, with a reason, to its table `refused_changes`.
+A later run on the same target carries on from its tables and takes only the changes that are new.
+Refused inserts and updates are added, with a reason, to its table `refused_changes`.
 """
 
 from datetime import datetime
@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from freightmart.changes import deletes, updates
-from freightmart.changes.feed import changes_of_kind
+from freightmart.changes.feed import take_changes
 from freightmart.changes.inserts import insert_rows
 from freightmart.model.business import CLIENT_DETAILS, DEFAULT_CLOCK
 from freightmart.model.operational import CLIENT_ACCOUNTS, INVOICES, SHIPMENTS
@@ -22,8 +22,9 @@ def insert_new_clients(
 ) -> DataFrame:
     """Insert the signed-up clients, each with the next free id and the declared defaults."""
     tables = open_tables(spark, source)
-    signups = changes_of_kind(tables["change_feed"], "client_signup", *CLIENT_DETAILS)
-    return insert_rows(working_copy(tables, target), CLIENT_ACCOUNTS, signups, clock)
+    store = working_copy(tables, target)
+    signups = take_changes(store, tables["change_feed"], "client_signup", *CLIENT_DETAILS)
+    return insert_rows(store, CLIENT_ACCOUNTS, signups, clock)
 
 
 def apply_shipment_updates(
@@ -33,7 +34,7 @@ def apply_shipment_updates(
     tables = open_tables(spark, source)
     store = working_copy(tables, target)
     columns = ("status", "delivered_at")
-    changes = changes_of_kind(tables["change_feed"], "shipment_update", "shipment_id", *columns)
+    changes = take_changes(store, tables["change_feed"], "shipment_update", "shipment_id", *columns)
     updates.update_rows(store, SHIPMENTS, changes, columns)
     return store[SHIPMENTS.name].select("shipment_id", *columns, "updated_at", "version")
 
@@ -45,8 +46,8 @@ def apply_invoice_updates_locked(
     tables = open_tables(spark, source)
     store = working_copy(tables, target)
     columns = ("status", "paid_at")
-    edits = changes_of_kind(
-        tables["change_feed"], "invoice_update", "invoice_id", "base_version", *columns
+    edits = take_changes(
+        store, tables["change_feed"], "invoice_update", "invoice_id", "base_version", *columns
     )
     verdicts = updates.update_rows(store, INVOICES, edits, columns, locked=True)
     invoices = store[INVOICES.name].select("invoice_id", *columns, "updated_at", "version")

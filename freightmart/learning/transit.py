@@ -9,7 +9,7 @@ from freightmart.learning.linear import fit_linear
 from freightmart.model.business import VEHICLE_TYPES
 from freightmart.operators.joins import join_skewed
 from freightmart.sources.parquet import write_parts
-from freightmart.sources.scratch import scratch_path
+from freightmart.sources.scratch import materialize, scratch_path
 from freightmart.sources.tables import Tables
 
 # Longer and negative transit times are taken for mistyped dates.
@@ -45,8 +45,16 @@ def predict_transit_days(tables: Tables, cutoff: date) -> DataFrame:
         guess = "greatest(double(estimated_hours) / 24, 0D) AS predicted_days"
         return later.selectExpr("shipment_id", "actual_days", guess)
 
-    expected = fit_linear(past, _FEATURES, "actual_days")
-    delay = F.percentile_approx(F.col("actual_days") - expected, 0.5)
+    # The first fit takes slow destinations for noise. The second is made with their delays gone.
+    rough = fit_linear(past, _FEATURES, "actual_days")
+    mean_delays = past.groupBy("dest_warehouse").agg(
+        F.avg(F.col("actual_days") - rough).alias("delay")
+    )
+    adjusted = join_skewed(past, materialize(mean_delays), "dest_warehouse")
+    expected = fit_linear(adjusted, _FEATURES, "actual_days - zeroifnull(delay)")
+
+    # Tenths of a day keep the sketched median from shifting with the order of the rows.
+    delay = F.percentile_approx(F.round(F.col("actual_days") - expected, 1), 0.5)
     general_delay = past.agg(delay).first()[0]
     trust = F.count("*") / (F.count("*") + _PRIOR_DELIVERIES)
     own_delays = past.groupBy("dest_warehouse").agg(

@@ -39,7 +39,7 @@ def shortest_paths(edges: DataFrame, max_stride: int = MAX_STRIDE) -> DataFrame:
         "source", "target", f"bigint(distance) * {_LEG_LIMIT} + 1 AS cost"
     )
     paths, most_legs = best_of(single_legs)
-    tasks = int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = edges.sparkSession.sparkContext.defaultParallelism
     reach = 1
     while most_legs == reach:
         stride = min(reach, max_stride)

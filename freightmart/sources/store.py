@@ -51,6 +51,7 @@ class TableStore:
         return list(self._tables)
 
     def paths(self, name: str) -> list[str]:
+        """The folders that hold the table's rows; none if it is empty."""
         if name not in self:
             raise KeyError(f"{self.root} has no table {name}")
         return [self._absolute(path) for path in self._tables[name].paths]
@@ -108,6 +109,7 @@ class TableStore:
                 raise TypeError(f"Rows for {name} lack the columns {', '.join(sorted(lacking))}")
         entry.paths.update({self._relative(part.path): part.last_id for part in parts if part.rows})
         entry.last_id = _largest(entry.last_id, *(part.last_id for part in parts))
+        entry.last_id_known &= all(part.last_id is not None for part in parts if part.rows)
 
     def set_parts(self, name: str, *parts: Part) -> None:
         """Let written rows take the place of the table's present rows."""
@@ -115,14 +117,17 @@ class TableStore:
         self.add_parts(name, *parts)
 
     def append(self, name: str, rows: DataFrame, id_column: str | None = None) -> Part:
-        """Write `rows` and add them to the table, which is created if need be."""
+        """Write `rows` and add them to the table, which is created if need be.
+
+        Naming its first column as `id_column` saves `last_id` a scan and lets `from_id` skip it.
+        """
         part = self._write(name, rows, id_column)
         self.add_parts(name, part)
         return part
 
-    def replace(self, name: str, rows: DataFrame) -> Part:
+    def replace(self, name: str, rows: DataFrame, id_column: str | None = None) -> Part:
         """Write `rows`, which may be computed from the table itself, as its new content."""
-        part = self._write(name, rows, None)
+        part = self._write(name, rows, id_column)
         self.set_parts(name, part)
         return part
 

@@ -10,6 +10,7 @@ from freightmart.functions.arithmetic import total
 from freightmart.model.business import CLIENT_DETAILS
 from freightmart.model.dimensional import FACT_SHIPMENTS, MIGRATION_ERRORS
 from freightmart.operators.joins import narrowed_to
+from freightmart.session import overridden
 from freightmart.sources.store import TableStore
 from freightmart.streaming.sinks import RunningTable, start
 from freightmart.warehouse import facts, history, writer
@@ -17,6 +18,7 @@ from freightmart.warehouse.lookups import Lookups
 from freightmart.warehouse.star import StoredStar
 
 REVENUE = "monthly_revenue"
+_REVENUE_STATE_STORES = 4
 _CLIENT_UPDATES = "client_updates"
 
 
@@ -63,7 +65,10 @@ def start_revenue(
         into.replace(REVENUE, all_totals)
 
     store.create_like(REVENUE, totals)
-    return start(REVENUE, totals, store, write_batch, every, output_mode="complete")
+    # A query keeps the settings that it starts with. Its state is a row per month and currency,
+    # which is not worth a state store for each of the cluster's shuffle partitions.
+    with overridden(store.spark, {"spark.sql.shuffle.partitions": str(_REVENUE_STATE_STORES)}):
+        return start(REVENUE, totals, store, write_batch, every, output_mode="complete")
 
 
 def _newest_revisions(versions: DataFrame) -> DataFrame:

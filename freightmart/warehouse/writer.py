@@ -45,7 +45,8 @@ def merge_clients(store: TableStore, first_versions: Candidates, effective: date
     changes = dimensions.changed_client_versions(first_versions, store[name], effective)
     added, rejected = _write(store, DIM_CLIENT, changes)
     if added.rows:
-        store.replace(name, dimensions.close_client_versions(store[name], added.read()))
+        closed = dimensions.close_client_versions(store[name], added.read())
+        store.replace(name, closed, DIM_CLIENT.id_column)
         store.add_parts(name, added)
     return Counts(added.rows, rejected)
 

@@ -1,7 +1,5 @@
 """Build small tables, and compare results. All names, addresses and numbers are made up."""
 
-from collections.abc import Iterator
-from contextlib import contextmanager
 from datetime import date, datetime
 from decimal import Decimal
 from pathlib import Path
@@ -109,19 +107,6 @@ def assert_same_rows(
     assert [pair for pair in zip(rows_of(actual), wanted) if pair[0] != pair[1]][:3] == []
 
 
-@contextmanager
-def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
-    """Change session settings for the duration of a block."""
-    before = {key: spark.conf.get(key, None) for key in values}
-    for key, value in values.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
-
-
 def executed_plan(result: DataFrame) -> str:
     """The physical plan that running `result` ends up with."""
     result.collect()

@@ -15,9 +15,10 @@ from freightmart.functions.dates import timestamp_literal
 from freightmart.model.operational import OPERATIONAL_TABLES, SHIPMENT_ITEMS, SHIPMENTS, VEHICLES
 from freightmart.operators import ordered
 from freightmart.quality.stored import dangling_references
+from freightmart.session import overridden
 from freightmart.sources.literals import literal_table
 from freightmart.sources.tables import working_copy
-from tests.support import records, rows_of, settings, shown, write_source
+from tests.support import records, rows_of, shown, write_source
 
 NOON = datetime(2026, 6, 1, 12)
 
@@ -43,7 +44,7 @@ def test_locking_picks_the_edits_that_trying_them_in_turn_would(spark, monkeypat
     assert versions[0] > 12
 
     schema = "row_id int, changed_at int, change_id bigint, base_version int, stored_version int"
-    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+    with overridden(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         winners = locking.edits_in_turn(literal_table(spark, edits, schema), "row_id")
         assert rows_of(winners) == sorted(expected)
 
@@ -74,6 +75,16 @@ def test_updates_touch_only_their_columns_and_refusals_are_recorded(spark, tmp_p
     ]
 
 
+def test_a_rerun_applies_only_the_updates_that_have_arrived_since(spark, tmp_path, store):
+    update = {"change_kind": "shipment_update", "shipment_id": 1, "status": "in_transit"}
+    for run, updates in enumerate((2, 2, 3)):
+        source = write_source(
+            spark, tmp_path / str(run), shipments=[{}], change_feed=[update] * updates
+        )
+        shipments = jobs.apply_shipment_updates(spark, source.root, store.root)
+        assert rows_of(shipments, "version") == [(1 + updates,)]
+
+
 def test_marking_overdue_invoices_again_changes_nothing(spark, tmp_path, store):
     invoices = records(
         "due_at status", ("2026-05-31", "unpaid"), ("2026-06-01", "unpaid"), ("2020-01-01", "paid")

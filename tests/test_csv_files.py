@@ -11,10 +11,11 @@ from freightmart.ingest.records import typed_records
 from freightmart.model.operational import OPERATIONAL_TABLES, ROUTES
 from freightmart.operators import ordered
 from freightmart.plans.jobs import bootstrap_from_files
+from freightmart.session import overridden
 from freightmart.sources.csv_files import read_records
 from freightmart.sources.store import TableStore
 from tests.awkward import awkward_tables
-from tests.support import csv_lines, rows_of, settings, shown, write_source
+from tests.support import csv_lines, rows_of, shown, write_source
 
 CLIENT = "{0},Firm {0},,desk{0}@firm.example,,,Almaty,Kazakhstan,2024-01-01 10:00:00,,1"
 SHIPMENT = "{},{},,,,,pending,,,2024-02-01,,,2024-01-31 09:00:00,,1"
@@ -50,7 +51,7 @@ def test_records_with_line_breaks_survive_being_cut_into_splits(
     with open(tmp_path / "routes.csv", "w", newline="", encoding="utf-8") as file:
         csv.writer(file).writerows([ROUTES.columns, *((*row, "", "", "", 1) for row in rows)])
 
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": "2000"}):
+    with overridden(spark, {"spark.sql.files.maxPartitionBytes": "2000"}):
         records = read_records(spark, str(tmp_path), ["routes"])
     typed = typed_records(records, ROUTES)
     assert rows_of(typed, *ROUTES.columns[:4], "fault") == [(*row, None) for row in rows]

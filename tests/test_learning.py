@@ -1,6 +1,8 @@
 """The models' accuracy on held-out months, and that those months never leak into training."""
 
-from datetime import date
+from datetime import date, timedelta
+from math import log
+from operator import itemgetter
 from random import Random
 
 import numpy as np
@@ -8,11 +10,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from freightmart.learning import demand, jobs, payment, transit
+from freightmart.learning.anomalies import MIN_PEERS
 from freightmart.model.business import DEFAULT_AS_OF
 from freightmart.sources.tables import open_tables
 from tests import worked_example
 from tests.awkward import awkward_tables
-from tests.support import rows_of, run_sql, write_source
+from tests.support import records, rows_of, run_sql, write_source
 
 CUTOFF = date(2025, 7, 1)
 
@@ -93,6 +96,78 @@ def test_segments_are_tight_clusters(spark, source):
     assert distances[np.arange(len(points)), segment].sum() <= 0.35 * (points**2).sum()
 
 
+def test_planted_transit_effects_are_recovered(spark, tmp_path):
+    random, shipments = Random(10), []
+    for number in range(1, 601):
+        route, destination = random.randint(1, 4), random.randint(1, 3)
+        day = date(2024, 1, 1) + timedelta(random.randrange(700))
+        days = route + 3 * (destination == 2) + (number % 5 == 0)
+        shipments.append((route, destination, day, str(day + timedelta(days))))
+    shipments += [(None, None, CUTOFF, "2025-07-04"), (99, 99, CUTOFF, "2025-07-04")]
+    shipments += [(1, 1, CUTOFF, delivered) for delivered in (None, "2025-06-30", "2035-07-01")]
+    tables = write_source(
+        spark,
+        tmp_path,
+        routes=[{"distance_km": 800 * n} for n in range(1, 5)],
+        shipments=records("route_id dest_warehouse scheduled_date delivered_at", *shipments),
+        shipment_items=[{"shipment_id": n, "is_hazardous": True} for n in range(5, 601, 5)],
+    )
+    *known, without_route, unknown_route = rows_of(jobs.predict_transit_days(spark, tables.root))
+    assert np.mean([abs(actual - predicted) for _, actual, predicted in known]) < 0.2
+    assert (without_route[0], unknown_route[0]) == (601, 602) and unknown_route[2] >= 0
+
+
+def test_a_client_who_always_paid_late_is_the_riskier_one(spark, tmp_path):
+    past = [
+        (client, "2025-01-01", "2025-02-01", "2025-02-02" if client % 2 else "2025-02-01")
+        for client in range(20)
+    ]
+    later = [(client, CUTOFF, "2025-08-01", "2025-08-01") for client in (2, 999, 1)]
+    invoices = records("client_id issued_at due_at paid_at", *past * 10, *later)
+    risks = rows_of(
+        jobs.predict_late_payment(spark, write_source(spark, tmp_path, invoices=invoices).root)
+    )
+    punctual, stranger, tardy = (risk for *_, risk in risks)
+    assert punctual < 0.2 < stranger < 0.8 < tardy
+
+
+def test_a_steady_trend_with_a_fixed_season_is_forecast_exactly(spark, tmp_path):
+    shipments = [
+        {"origin_warehouse": site, "scheduled_date": date(2022 + year - (month == 12), month, 28)}
+        for year in range(1, 5)
+        for month in range(1, 13)
+        for site in (1, 1, 2, None)
+        for _ in range(year * (1 + month % 3))
+    ]
+    tables = write_source(spark, tmp_path, warehouses=[{}] * 3, shipments=shipments)
+    actual, forecast = zip(
+        *(row[2:] for row in rows_of(jobs.forecast_shipment_volume(spark, tables.root)))
+    )
+    assert forecast == pytest.approx(actual) and actual[0] == 8 and actual[-1] == 0
+
+
+def test_invoice_deviations_match_a_direct_computation(spark, tmp_path):
+    tables = awkward_tables(seed=6)
+    for invoice in tables["invoices"][:200]:
+        invoice["client_id"] %= 4
+    scored = jobs.unusual_invoices(spark, write_source(spark, tmp_path, **tables).root)
+    positive = [invoice for invoice in tables["invoices"] if invoice["amount"] > 0]
+    peer_group = itemgetter("client_id", "currency")
+    expected = {}
+    for invoice in positive:
+        peers = [
+            log(other["amount"])
+            for other in positive
+            if other is not invoice and peer_group(other) == peer_group(invoice)
+        ]
+        if len(peers) >= MIN_PEERS:
+            variance = (np.var(peers) * len(peers) + 1) / (len(peers) + 1)
+            difference = log(invoice["amount"]) - np.mean(peers)
+            expected[invoice["invoice_id"]] = difference / variance**0.5
+    actual = dict(rows_of(scored.where("client_z IS NOT NULL"), "invoice_id", "client_z"))
+    assert expected and actual == pytest.approx(expected)
+
+
 def test_clients_that_are_alike_share_a_segment(spark, tmp_path):
     shipments = [{"client_id": n} for n in range(1, 8)]
     tables = write_source(

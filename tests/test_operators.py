@@ -12,8 +12,9 @@ from freightmart.operators.counting import distribution
 from freightmart.operators.joins import join_skewed
 from freightmart.operators.keys import number_rows, with_surrogate_key
 from freightmart.operators.selection import latest_per, top
+from freightmart.session import overridden
 from freightmart.sources.literals import literal_table
-from tests.support import executed_plan, rows_of, settings
+from tests.support import executed_plan, rows_of
 
 MANY_PARTITIONS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
@@ -35,7 +36,7 @@ def test_looking_back_gives_the_same_whether_or_not_groups_are_split(
 
     rows += random.choices(rows, k=100)
     random.shuffle(rows)
-    with settings(spark, MANY_PARTITIONS):
+    with overridden(spark, MANY_PARTITIONS):
         frame = literal_table(spark, rows, "key int, position int, value int")
         groups = ordered.OrderedGroups.of(frame, ["key"], ["position"])
         result = groups.with_previous("previous", F.col("value")).with_count_before("before")
@@ -45,7 +46,7 @@ def test_looking_back_gives_the_same_whether_or_not_groups_are_split(
 def test_a_hot_group_is_spread_even_if_all_its_rows_have_one_time(spark, monkeypatch):
     monkeypatch.setattr(ordered, "MAX_GROUP_ROWS", 100)
     rows = spark.range(8_000).selectExpr("0 AS key", "0 AS time", "id")
-    with settings(spark, MANY_PARTITIONS):
+    with overridden(spark, MANY_PARTITIONS):
         groups = ordered.OrderedGroups.of(rows, ["key"], ["time", "id"])
     assert max(size for _, size in rows_of(groups.frame.groupBy("_block").count())) < 2_000
 
@@ -53,7 +54,7 @@ def test_a_hot_group_is_spread_even_if_all_its_rows_have_one_time(spark, monkeyp
 def test_numbers_are_consecutive_across_partitions(spark):
     values = Random(2).sample(range(-10_000, 10_000), 3_000)
     rows = literal_table(spark, [(value,) for value in values], "value int").repartition(5)
-    with settings(spark, MANY_PARTITIONS):
+    with overridden(spark, MANY_PARTITIONS):
         numbered = number_rows(rows, "number", F.desc("value"), after=40)
     assert rows_of(numbered, "number", "value") == list(enumerate(sorted(values, reverse=True), 41))
 
@@ -104,7 +105,7 @@ def test_a_hot_join_key_is_split_where_a_plain_join_leaves_it_whole(spark):
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
     }
-    with settings(spark, small_limits):
+    with overridden(spark, small_limits):
         plain, split = (
             joined.groupBy("key").sum("id", "count")
             for joined in (rows.join(lookup, "key", "left"), join_skewed(rows, lookup, "key"))

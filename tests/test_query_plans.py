@@ -7,7 +7,7 @@ import pytest
 
 from freightmart.cli import all_jobs
 from freightmart.reports import jobs as reports
-from tests.support import settings
+from freightmart.session import overridden
 
 READ_ONLY_JOBS = [
     job
@@ -28,7 +28,7 @@ def source(spark, sample_data):
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.maxMetadataStringLength": "2000",
     }
-    with settings(spark, large):
+    with overridden(spark, large):
         yield str(sample_data / "sf0.001")
 
 

@@ -73,6 +73,18 @@ def test_reading_from_an_id_skips_older_folders(spark, store):
     assert store.last_id("a") == 29
 
 
+def test_ids_that_were_not_measured_on_writing_are_looked_up(spark, store):
+    store.append("a", spark.range(3), "id")
+    store.append("a", spark.range(8))
+    assert store.last_id("a") == 7
+
+
+def test_rows_of_other_types_cannot_join_a_table(spark, store):
+    store.create("a", "id string")
+    with pytest.raises(TypeError, match="id:string"):
+        store.append("a", spark.range(1))
+
+
 def test_a_working_copy_leaves_its_source_as_it_is(spark, tmp_path):
     source = write_source(spark, tmp_path / "source", routes=[{}, {"route_id": 7}])
     before = {path: path.read_bytes() for path in Path(source.root).iterdir()}
