@@ -23,9 +23,9 @@ class FileSystem:
         return self._client.isDirectory(self._path(path))
 
     def names(self, folder: str) -> list[str]:
-        """The sorted names of a folder's entries; none if it does not exist."""
+        """The sorted names of a folder's entries."""
         if not self.exists(folder):
-            return []
+            raise FileNotFoundError(folder)
         entries = self._client.listStatus(self._path(folder))
         return sorted(entry.getPath().getName() for entry in entries)
 

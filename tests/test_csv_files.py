@@ -100,6 +100,12 @@ def test_a_table_may_come_as_a_folder_of_files_and_must_be_utf8(spark, tmp_path)
     assert "malformed" in loads["warehouses"].status
 
 
+def test_a_mistyped_folder_does_not_empty_the_tables(spark, tmp_path, store):
+    with pytest.raises(FileNotFoundError):
+        jobs.load_csv_files(spark, str(tmp_path / "nowhere"), store.root)
+    assert store.reopen().version == 0
+
+
 def test_written_files_give_the_loader_back_every_value(spark, tmp_path):
     target = str(tmp_path / "csv")
     jobs.write_csv_tables(
