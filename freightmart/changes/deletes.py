@@ -128,10 +128,10 @@ def delete_rows(
 
     for layer in parents_first(OPERATIONAL_TABLES.values()):
         concurrently(store.spark, rewrite, layer)
-    for name, parts in rewritten.items():
-        store.set_parts(name, parts["kept"], parts["cleared"])
-        store.record_last_id(name, parts["removed"].last_id)
-    store.publish()
+    with store.publishing():
+        for name, parts in rewritten.items():
+            store.set_parts(name, parts["kept"], parts["cleared"])
+            store.record_last_id(name, parts["removed"].last_id)
 
     tables = [(OPERATIONAL_TABLES[name], parts) for name, parts in rewritten.items()]
     return Deletion(

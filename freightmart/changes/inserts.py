@@ -23,11 +23,12 @@ def insert_rows(
     """
     complete = with_declared_types(with_defaults(candidates, table, clock), table)
     judged = refuse_invalid(complete, table, table.columns[1:], store)
-    accepted = record_verdicts(store, table.name, judged).accepted
-    last_id = store.last_id(table.name) or 0
-    numbered = number_rows(accepted, table.id_column, "change_id", after=last_id)
-    added = store.append(table.name, numbered.select("change_id", *table.columns), table.id_column)
-    store.publish()
+    with store.publishing():
+        accepted = record_verdicts(store, table.name, judged).accepted
+        last_id = store.last_id(table.name) or 0
+        numbered = number_rows(accepted, table.id_column, "change_id", after=last_id)
+        rows = numbered.select("change_id", *table.columns)
+        added = store.append(table.name, rows, table.id_column)
     return added.read()
 
 

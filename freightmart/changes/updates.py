@@ -38,11 +38,11 @@ def update_rows(
     judged = join_skewed(with_declared_types(updates, table), versions, key)
     judged = refuse(judged, RowRule("unknown", key, "stored_version IS NULL"))
     judged = refuse_invalid(judged, table, columns, store)
-    if locked:
-        judged = _refuse_outdated(materialize(judged), key)
-    verdicts = record_verdicts(store, table.name, judged.select(*updates.columns, "refusal"))
-    store.replace(table.name, with_updates(rows, table, verdicts.accepted, columns))
-    store.publish()
+    with store.publishing():
+        if locked:
+            judged = _refuse_outdated(materialize(judged), key)
+        verdicts = record_verdicts(store, table.name, judged.select(*updates.columns, "refusal"))
+        store.replace(table.name, with_updates(rows, table, verdicts.accepted, columns))
     return verdicts
 
 
@@ -70,8 +70,8 @@ def update_where(
         }
     )
     checked = updated.where(f"assert_true(NOT changed OR {fault} IS NULL, {fault}) IS NULL")
-    written = store.replace(table.name, with_declared_types(checked, table))
-    store.publish()
+    with store.publishing():
+        written = store.replace(table.name, with_declared_types(checked, table))
     return written.read()
 
 

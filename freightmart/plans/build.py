@@ -1,5 +1,6 @@
 """Load the warehouse from the operational tables."""
 
+import logging
 from collections.abc import Callable, Iterable
 from datetime import date
 from uuid import uuid4
@@ -12,6 +13,7 @@ from freightmart.model.dimensional import (
     DERIVED_TABLES,
     DIM_GEOGRAPHY,
     LOOKUP_TABLES,
+    MIGRATION_ERRORS,
     with_prerequisites,
 )
 from freightmart.sources.store import TableStore
@@ -28,12 +30,17 @@ _WAVES = (
     ("fact_shipments",),
     ("fact_invoices", "bridge_shipment_employees"),
 )
+_LAST_BUILD = "last_build"
 
 
 class EmptyLookupError(RuntimeError):
     """The warehouse cannot be loaded before its static lookups are seeded."""
 
 
+def log_progress(name: str, counts: Counts) -> None:
+    logging.getLogger(__name__).info("%s: %d rows inserted, %d rejected", name, *counts)
+
+
 def load_warehouse(
     source: Tables,
     warehouse: TableStore,
@@ -42,7 +49,7 @@ def load_warehouse(
     full_reload: bool = True,
     tables: Iterable[str] = tuple(DERIVED_TABLES),
     run_id: str | None = None,
-    on_written: Callable[[str, Counts], None] | None = None,
+    on_written: Callable[[str, Counts], None] = log_progress,
 ) -> dict[str, Counts]:
     """Load the derived tables, log the rejected rows, and publish all of it at once.
 
@@ -51,7 +58,8 @@ def load_warehouse(
     a refresh can be limited to some `tables` and those that they refer to.
 
     Progress is saved after every wave. Calling again with the `run_id` of a run that stopped,
-    and the same input, finishes it without redoing written tables. `on_written` hears of each.
+    and the same input, finishes it without redoing written tables; `on_written` hears of each.
+    Repeating the last finished run changes nothing.
     """
     wanted = with_prerequisites(*tables)
     if full_reload and not wanted >= set(DERIVED_TABLES):
@@ -63,40 +71,46 @@ def load_warehouse(
         raise EmptyLookupError(f"Seed the static lookups first; empty: {', '.join(sorted(empty))}")
 
     run_id = run_id or str(uuid4())
-    if not warehouse.resume_draft(run_id):
+    warehouse.resume_draft(run_id)
+    if warehouse.properties.get(_LAST_BUILD, {}).get("run_id") != run_id:
         prepare = warehouse.reset if full_reload else warehouse.create
         for name in wanted.intersection(DERIVED_TABLES):
             prepare(name, DERIVED_TABLES[name].schema)
-        warehouse.properties["last_build"] = {"run_id": run_id, "as_of": str(as_of), "counts": {}}
-    counts = warehouse.properties["last_build"]["counts"]
+        warehouse.properties[_LAST_BUILD] = {"run_id": run_id, "as_of": str(as_of), "counts": {}}
+    counts = warehouse.properties[_LAST_BUILD]["counts"]
 
     def load(name: str) -> None:
         counts[name] = _load_table(name, source, warehouse, star, as_of)
 
-    for wave in _WAVES:
-        due = [name for name in wave if name in wanted and name not in counts]
-        if due:
-            concurrently(warehouse.spark, load, due)
-            warehouse.save_draft(run_id)
-        for name in due if on_written else ():
-            on_written(name, counts[name])
-
-    writer.log_rejects(warehouse, run_id)
-    warehouse.publish()
+    with warehouse.publishing():
+        for wave in _WAVES:
+            if due := [name for name in wave if name in wanted and name not in counts]:
+                concurrently(warehouse.spark, load, due)
+                warehouse.save_draft(run_id)
+            for name in due:
+                on_written(name, counts[name])
+        writer.log_rejects(warehouse, run_id)
     return {name: Counts(*counts[name]) for name in DERIVED_TABLES if name in counts}
 
 
+def last_rejects(warehouse: TableStore) -> DataFrame:
+    """The entries that the last build or refresh added to the reject log."""
+    run_id = warehouse.properties[_LAST_BUILD]["run_id"]
+    return warehouse[MIGRATION_ERRORS.name].where(F.col("run_id") == run_id)
+
+
 def merge_client_snapshot(warehouse: TableStore, snapshot: DataFrame, effective: date) -> Counts:
     """Merge one row of details per client into the stored dimension, keeping old versions.
 
     The snapshot's places become known first. Clients that it leaves out stay as they are.
     """
-    writer.insert_absent(warehouse, DIM_GEOGRAPHY, Candidates(dimensions.named_places(snapshot)))
-    geography = warehouse[DIM_GEOGRAPHY.name]
-    versions = dimensions.first_client_versions(snapshot, geography, since=F.lit(effective))
-    counts = writer.merge_clients(warehouse, versions, effective)
-    writer.log_rejects(warehouse, str(uuid4()))
-    warehouse.publish()
+    with warehouse.publishing():
+        places = Candidates(dimensions.named_places(snapshot))
+        writer.insert_absent(warehouse, DIM_GEOGRAPHY, places)
+        geography = warehouse[DIM_GEOGRAPHY.name]
+        versions = dimensions.first_client_versions(snapshot, geography, since=F.lit(effective))
+        counts = writer.merge_clients(warehouse, versions, effective)
+        writer.log_rejects(warehouse, str(uuid4()))
     return counts
 
 

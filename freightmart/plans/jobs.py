@@ -12,14 +12,13 @@ from freightmart.model.business import DEFAULT_AS_OF
 from freightmart.model.dimensional import (
     DERIVED_TABLES,
     LOOKUP_TABLES,
-    MIGRATION_ERRORS,
     qualified,
     with_prerequisites,
 )
 from freightmart.model.operational import OPERATIONAL_TABLES
 from freightmart.operators.joins import join_skewed
 from freightmart.plans.bootstrap import bootstrap_from_records
-from freightmart.plans.build import load_warehouse, merge_client_snapshot
+from freightmart.plans.build import last_rejects, load_warehouse, merge_client_snapshot
 from freightmart.plans.export import export_tables
 from freightmart.plans.reconcile import monthly_balance, require_intact
 from freightmart.sources.csv_files import read_records
@@ -64,9 +63,7 @@ def migration_errors(
 ) -> DataFrame:
     """Rebuild the warehouse and list the rows that this run rejected, with what a repair needs."""
     warehouse = _rebuild(spark, source, target, as_of)
-    log = warehouse[MIGRATION_ERRORS.name]
-    this_run = log.where(log["run_id"] == warehouse.properties["last_build"]["run_id"])
-    return this_run.drop("error_id", "run_id", "migrated_at")
+    return last_rejects(warehouse).drop("error_id", "run_id", "migrated_at")
 
 
 def reconcile_warehouse(

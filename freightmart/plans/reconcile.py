@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from freightmart.functions.arithmetic import total
 from freightmart.functions.dates import key_date
-from freightmart.model.dimensional import MIGRATION_ERRORS, WAREHOUSE_TABLES, qualified
+from freightmart.model.dimensional import WAREHOUSE_TABLES, qualified
 from freightmart.operators.joins import union_all
+from freightmart.plans.build import last_rejects
 from freightmart.quality.stored import dangling_references
 from freightmart.sources.store import TableStore
 from freightmart.sources.tables import Tables
@@ -59,8 +60,7 @@ def require_intact(warehouse: TableStore) -> None:
 
 def monthly_balance(source: Tables, warehouse: TableStore) -> DataFrame:
     """Rows and totals per month in the source, in the stored facts and in the last build's log."""
-    run_id = warehouse.properties["last_build"]["run_id"]
-    log = warehouse[MIGRATION_ERRORS.name].where(F.col("run_id") == run_id)
+    log = last_rejects(warehouse)
     entries = union_all(_entries(ledger, source, warehouse, log) for ledger in _LEDGERS)
     on_side = {side: F.col("side") == side for side in _SIDES}
     return entries.groupBy("source_table", "month_start").agg(

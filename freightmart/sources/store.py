@@ -1,5 +1,7 @@
 """A set of Parquet tables that change together."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
 from urllib.parse import quote
 from uuid import uuid4
@@ -34,7 +36,7 @@ class TableStore:
         self._files = FileSystem(spark, root)
         self.root = self._files.qualify(root)
         self._published = Manifests(self._files, f"{self.root}/_manifests")
-        self._restore(self._published.read() or {"tables": {}, "properties": {}})
+        self._restore(self._published.read())
 
     @property
     def version(self) -> int:
@@ -146,6 +148,16 @@ class TableStore:
         """Show all changes to new readers. Fails if another job has published meanwhile."""
         self._published.write(self._manifest())
 
+    @contextmanager
+    def publishing(self) -> Iterator[None]:
+        """Publish at the end of a block. If the block fails, forget all unpublished changes."""
+        try:
+            yield
+            self.publish()
+        except BaseException:
+            self._restore(self._published.read())
+            raise
+
     def reopen(self) -> "TableStore":
         """The store as a new reader finds it."""
         return TableStore(self.spark, self.root)
@@ -153,7 +165,8 @@ class TableStore:
     def _drafts(self, name: str) -> Manifests:
         return Manifests(self._files, f"{self.root}/_drafts/{self.version}-{quote(name, safe='')}")
 
-    def _restore(self, manifest: dict) -> None:
+    def _restore(self, manifest: dict | None) -> None:
+        manifest = manifest or {"tables": {}, "properties": {}}
         self._tables = {name: _Entry(**entry) for name, entry in manifest["tables"].items()}
         self.properties: dict = manifest["properties"]
 

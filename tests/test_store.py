@@ -39,6 +39,15 @@ def test_the_second_of_two_writers_is_refused(spark, store):
     assert store.reopen()["a"].count() == 1
 
 
+def test_a_failed_block_leaves_nothing_for_the_next_publication(spark, store):
+    with pytest.raises(OSError), store.publishing():
+        store.append("a", spark.range(1))
+        raise OSError("disk full")
+    with store.publishing():
+        store.append("b", spark.range(1))
+    assert store.reopen().names() == ["b"]
+
+
 def test_the_newest_version_is_found_however_many_there_are(store):
     for version in range(1, 20):
         store.publish()

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from freightmart.model.business import DEFAULT_AS_OF
 from freightmart.model.dimensional import DERIVED_TABLES, DIM_VEHICLE_TYPE, WAREHOUSE_TABLES
 from freightmart.plans import jobs
-from freightmart.plans.build import EmptyLookupError, load_warehouse
+from freightmart.plans.build import EmptyLookupError, last_rejects, load_warehouse
 from freightmart.plans.reconcile import BrokenWarehouseError, require_intact
 from freightmart.quality.stored import repeated_keys
 from freightmart.reports.clients import client_value
@@ -112,6 +112,13 @@ def test_a_reload_replaces_the_tables_and_adds_to_the_log(example, warehouse):
     assert len({(UUID(row.run_id), row.migrated_at) for row in log}) == 2
 
 
+def test_repeating_a_finished_run_logs_nothing_twice(example, warehouse):
+    run_id = last_rejects(warehouse).first().run_id
+    counts = load_warehouse(example, warehouse, DEFAULT_AS_OF, run_id=run_id)
+    assert counts["fact_shipments"] == (3, 2)
+    assert warehouse.reopen()["migration_errors"].count() == 5
+
+
 def test_an_empty_lookup_stops_a_build_before_it_changes_anything(example, warehouse):
     warehouse.reset(DIM_VEHICLE_TYPE.name, DIM_VEHICLE_TYPE.schema)
     version = warehouse.version
