@@ -9,12 +9,13 @@ from freightmart.concurrency import concurrently
 from freightmart.sources.filesystem import FileSystem
 from freightmart.sources.manifests import Manifests
 
-# By default Spark trims text, escapes with backslashes and drops microseconds.
+# By default Spark trims text, escapes with backslashes, and drops microseconds and quoted NULs.
 _CSV_DIALECT = {
     "header": True,
     "encoding": "UTF-8",
     "lineSep": "\n",
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",

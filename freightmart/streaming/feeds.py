@@ -35,9 +35,8 @@ def table_feed(source: ParquetFolder | TableStore, table: Table, target: TableSt
         holder, name = target, f"replayed_{table.name}"
         if name not in target:
             rows, path = source[table.name], target.new_path(name)
-            rows.write.option(
-                "maxRecordsPerFile", ceil(rows.count() / BACKLOG_BATCHES)
-            ).parquet(path)
+            batch_rows = ceil(rows.count() / BACKLOG_BATCHES)
+            rows.write.option("maxRecordsPerFile", batch_rows).parquet(path)
             target.borrow(name, table.schema, [path])
     files_per_batch = ceil(len(holder[name].inputFiles()) / BACKLOG_BATCHES)
     return read_feed(spark, holder.paths(name)[0], table, files_per_batch)

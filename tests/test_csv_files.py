@@ -2,13 +2,14 @@
 
 import csv
 import gzip
+from itertools import product
 from random import Random
 
 import pytest
 
 from freightmart.ingest import jobs
 from freightmart.ingest.records import typed_records
-from freightmart.model.operational import OPERATIONAL_TABLES, ROUTES
+from freightmart.model.operational import DELIVERY_EVENTS, OPERATIONAL_TABLES, ROUTES
 from freightmart.operators import ordered
 from freightmart.plans.jobs import bootstrap_from_files
 from freightmart.session import overridden
@@ -125,6 +126,19 @@ def test_written_files_give_the_loader_back_every_value(spark, tmp_path):
         )
 
 
+def test_every_short_text_of_troublesome_characters_survives(spark, tmp_path):
+    alphabet = '",\n\r\0\\ #\t\ufeff\u2028🚚'
+    texts = ["".join(letters) for size in range(4) for letters in product(alphabet, repeat=size)]
+    events = [{"event_type": "", "notes": text} for text in texts]
+    source = write_source(spark, tmp_path / "source", delivery_events=events)
+    target = tmp_path / "csv"
+
+    profile = by_table(jobs.write_csv_tables(spark, source.root, str(target)))["delivery_events"]
+    assert tuple(profile)[1:] == (len(texts), 2 * len(texts), sum(map(len, texts)))
+    loaded = typed_records(read_records(spark, str(target), ["delivery_events"]), DELIVERY_EVENTS)
+    assert rows_of(loaded, "event_id", "notes") == list(enumerate(texts, start=1))
+
+
 def test_a_failed_table_is_left_empty_by_a_load_and_untouched_by_an_append(spark, tmp_path, store):
     sound = write_files(
         tmp_path / "sound",
