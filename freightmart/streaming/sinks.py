@@ -91,5 +91,4 @@ class RunningTable:
             store.append(self.name, contribution)
 
     def read(self, store: TableStore) -> DataFrame:
-        rows = store[self.name]
-        return self.combine(rows) if len(store.paths(self.name)) > 1 else rows
+        return self.combine(store[self.name])

@@ -41,7 +41,7 @@ _TEXTS = [
     "ж🚚",
 ]
 _POOLS = {
-    "city": ["Almaty", "almaty", "Astana", "", "Öskemen", "Öskemen", "Aktau", "Taraz"],
+    "city": ["Almaty", "almaty", "Astana", "", "Öskemen", "O\u0308skemen", "Aktau", "Taraz"],
     "country": ["Kazakhstan", "Kazakhstan", "Kazakhstan", "Olmerra", "Tarvenia", ""],
     "email": [
         f"{pad}{box}{n}@firm.example" for pad in ("", " ") for box in "aA" for n in range(20)
@@ -53,11 +53,9 @@ _POOLS = {
     ],
     "currency": ["KZT", "KZT", "USD", "kzt"],
     "change_kind": [
-        "client_signup",
-        "client_update",
-        "shipment_update",
-        "invoice_update",
-    ] * 3 + ["delete"],
+        *("client_signup", "client_update", "shipment_update", "invoice_update") * 3,
+        "delete",
+    ],
     "status": [*business.SHIPMENT_STATUSES, *business.INVOICE_STATUSES * 3, "Paid"],
 }
 _DAYS = [
@@ -72,34 +70,14 @@ _TIMES = [
     timedelta(0),
     timedelta(hours=2.5),
     timedelta(hours=2.5, microseconds=1),
-    timedelta(1, 0, -1),
+    timedelta(days=1, microseconds=-1),
 ]
 _DAMAGED_FIELDS = [
-    *(
-        "",
-        '""',
-        " ",
-        "x",
-        'a"b',
-        '"a"b',
-        '"open',
-        "1,2",
-        " 7 ",
-        "+007",
-        "1.0",
-        "1.",
-        ".5",
-        "1e3",
-        "٣",
-    ),
-    *("9" * 19, "-0.005", "99999999.995", "YES", " off ", "2023-02-30", "2024", "2024-1-1", "7\t"),
-    *(
-        "2024-01-01 24:00:00",
-        "2024-01-01T10:00:00",
-        "2024-01-01 10:00:00.1234567",
-        "ж" * 300,
-        "7\n",
-    ),
+    *("", '""', " ", "x", 'a"b', '"a"b', '"open', "1,2"),
+    *(" 7 ", "+007", "1.0", "1.", ".5", "1e3", "٣", "9" * 19, "-0.005", "99999999.995"),
+    *("YES", " off ", "2023-02-30", "2024", "2024-1-1", "7\t"),
+    *("2024-01-01 24:00:00", "2024-01-01T10:00:00", "2024-01-01 10:00:00.1234567"),
+    *("ж" * 300, "7\n"),
 ]
 
 

@@ -91,9 +91,8 @@ def test_marking_overdue_invoices_again_changes_nothing(spark, tmp_path, store):
     )
     source = write_source(spark, tmp_path / "source", invoices=invoices)
     for changed in (1, 0):
-        assert jobs.mark_overdue_invoices(
-            spark, source.root, store.root
-        ).where("changed").count() == changed
+        marked = jobs.mark_overdue_invoices(spark, source.root, store.root)
+        assert marked.where("changed").count() == changed
         assert rows_of(store.reopen()["invoices"], "invoice_id", "status", "version") == [
             (1, "overdue", 2),
             (2, "unpaid", 1),

@@ -1,4 +1,4 @@
-"""Exact rounding, calendar arithmetic and the CSV field format."""
+"""Exact rounding, calendar arithmetic and the CSV field format. Damaged fields are made up."""
 
 from datetime import date, datetime
 from decimal import ROUND_HALF_UP, Decimal, localcontext

@@ -171,9 +171,8 @@ def test_a_refresh_versions_clients_and_leaves_stored_rows_alone(spark, warehous
         (3, "Astana", "2024-01-01", None, True),
     ]
     for corrected, shipments in ((False, 1), (True, 3)):
-        assert rows_of(
-            client_value(star, corrected=corrected), "client_id", "total_shipments"
-        )[0] == (1, shipments)
+        report = client_value(star, corrected=corrected)
+        assert rows_of(report, "client_id", "total_shipments")[0] == (1, shipments)
     assert repeated_keys(warehouse, DERIVED_TABLES).isEmpty()
 
     load_warehouse(source, warehouse, DEFAULT_AS_OF, full_reload=False)
@@ -218,6 +217,7 @@ def test_two_current_versions_reject_a_fact_instead_of_doubling_it(example, ware
 
 
 def test_merging_a_snapshot_again_changes_nothing(spark, warehouse, tmp_path):
+    # The firms and the address are made up for the test.
     updates = records(
         "change_kind client_id company_name email city country",
         ("client_update", 1, "Renamed", "desk@firm.example", "Semey", "Kazakhstan"),
