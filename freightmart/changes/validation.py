@@ -38,9 +38,8 @@ def refuse_invalid(
         if link.name in columns:
             parent_ids = stored[link.parent].select(OPERATIONAL_TABLES[link.parent].id_column)
             dangles = RowRule("reference", link.name, f"{link.name} IS NOT NULL AND known IS NULL")
-            changes = refuse(
-                flag_known(changes, link.name, parent_ids, "known"), dangles
-            ).drop("known")
+            flagged = flag_known(changes, link.name, parent_ids, "known")
+            changes = refuse(flagged, dangles).drop("known")
     for key in table.unique:
         if any(column in columns for column in key):
             changes = _refuse_taken(changes, table, key, stored[table.name])
@@ -52,10 +51,12 @@ def _refuse_taken(
 ) -> DataFrame:
     # A row that is still to be inserted has no id, and goes by that of its change.
     is_update = table.id_column in changes.columns
-    claimant, holder = (table.id_column,) * 2 if is_update else ("change_id", "NULL")
+    claimant = table.id_column if is_update else "change_id"
+    holder = table.id_column if is_update else "NULL"
     requests = changes.where("refusal IS NULL").selectExpr(
         *key, f"{claimant} AS owner", "change_id"
     )
+    # A stored row's claim has no change id, and so sorts before every request.
     claims = requests.union(rows.selectExpr(*key, holder, "NULL"))
     owners = claims.groupBy(*key).agg(F.min(F.struct("change_id", "owner"))["owner"].alias("owner"))
     taken = RowRule("duplicate", ",".join(key), f"owner IS DISTINCT FROM {claimant}")

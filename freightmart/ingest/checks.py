@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from freightmart.functions.csv_fields import convert
 from freightmart.ingest.records import field_value, split_records
 from freightmart.model.operational import OPERATIONAL_TABLES
-from freightmart.operators.joins import join_skewed, union_all
+from freightmart.operators.joins import join_skewed, narrowed_to, union_all
 from freightmart.sources.literals import literal_table
 from freightmart.sources.scratch import materialize
 from freightmart.sources.tables import Tables
@@ -55,7 +55,7 @@ def key_clashes(records: DataFrame, stored: Tables | None) -> DataFrame:
     if stored is None:
         values = values.withColumn("stored", F.lit(False))
     else:
-        taken = join_skewed(_stored_keys(stored), line_keys, key, "left_semi").distinct()
+        taken = narrowed_to(line_keys, _stored_keys(stored), *key).distinct()
         flagged = values.join(taken.withColumn("stored", F.lit(True)), key, "left")
         values = flagged.fillna(False, "stored")
     clashes = values.where("lines_sharing > 1 OR stored")

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from freightmart.concurrency import concurrently
 from freightmart.operations.cargo import shipment_totals
 from freightmart.operators.joins import join_skewed
 from freightmart.sources.scratch import materialize
@@ -33,9 +34,13 @@ def unusual_invoices(tables: Tables, threshold: float = REVIEW_THRESHOLD) -> Dat
     largest in size. An amount that is not positive has no logarithm and always needs review.
     """
     invoices = materialize(_with_measures(tables))
+    # Written down first, the small peer tables are known to be small and cost no shuffle.
+    peer_sums = concurrently(
+        invoices.sparkSession, lambda name: materialize(_peer_sums(invoices, name)), _COMPARISONS
+    )
     scored = invoices
-    for name, (peers, _) in _COMPARISONS.items():
-        scored = _with_deviation(scored, invoices, name, peers)
+    for name, sums in zip(_COMPARISONS, peer_sums):
+        scored = _with_deviation(scored, sums, name)
 
     sizes = {name: f"abs({name}_z)" for name in _COMPARISONS}
     strongest = " ".join(f"WHEN {size} = score THEN '{name}'" for name, size in sizes.items())
@@ -73,19 +78,24 @@ def _with_measures(tables: Tables) -> DataFrame:
     )
 
 
-def _with_deviation(
-    rows: DataFrame, invoices: DataFrame, measure: str, peers: tuple[str, ...]
-) -> DataFrame:
-    """Add how far `measure` is from that of the peers, the invoice itself not among them."""
+def _peer_sums(invoices: DataFrame, measure: str) -> DataFrame:
+    """The moments of `measure` in every group of peers that is large enough."""
+    peers, _ = _COMPARISONS[measure]
     groups = invoices.groupBy(*peers).agg(
         F.expr(f"count({measure}) - 1 AS others"),
         F.expr(f"sum({measure}) AS sum"),
         F.expr(f"sum({measure} * {measure}) AS squares"),
     )
+    return groups.where(f"others >= {MIN_PEERS}")
+
+
+def _with_deviation(rows: DataFrame, peer_sums: DataFrame, measure: str) -> DataFrame:
+    """Add how far `measure` is from that of the peers, the invoice itself not among them."""
+    peers, _ = _COMPARISONS[measure]
     mean = f"((sum - {measure}) / others)"
     scatter = f"squares - {measure} * {measure} - others * {mean} * {mean}"
     variance = f"({scatter} + {_PRIOR_PEERS * _PRIOR_VARIANCE}) / (others - 1 + {_PRIOR_PEERS})"
-    joined = join_skewed(rows, groups.where(f"others >= {MIN_PEERS}"), peers)
+    joined = join_skewed(rows, peer_sums, peers)
     return joined.selectExpr(
         *rows.columns, f"({measure} - {mean}) / sqrt({variance}) AS {measure}_z"
     )

@@ -28,13 +28,13 @@ def join_skewed(
     )
 
 
-def narrowed_to(batch: DataFrame, table: DataFrame, on: str) -> DataFrame:
+def narrowed_to(batch: DataFrame, table: DataFrame, *on: str) -> DataFrame:
     """The rows of `table` whose key occurs in `batch`.
 
     Doing this before an outer or anti join lets a small batch be broadcast, so that a large table
     is scanned for it but not shuffled.
     """
-    return join_skewed(table, batch.select(on).distinct(), on, "left_semi")
+    return join_skewed(table, batch.select(*on).distinct(), on, "left_semi")
 
 
 def flag_known(rows: DataFrame, column: str, ids: DataFrame, flag: str) -> DataFrame:

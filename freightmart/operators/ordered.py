@@ -3,7 +3,7 @@
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from freightmart.operators.joins import join_skewed
@@ -95,7 +95,7 @@ class OrderedGroups:
         return replace(self, frame=whole)
 
 
-def _earlier(keys: Sequence[str], order: Sequence[Column | str]):
+def _earlier(keys: Sequence[str], order: Sequence[Column | str]) -> WindowSpec:
     return Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
 
 

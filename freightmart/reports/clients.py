@@ -4,7 +4,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from freightmart.functions.arithmetic import money, percentage, ratio, total
-from freightmart.operators.joins import union_all
 from freightmart.operators.selection import top
 from freightmart.sources.scratch import materialize
 from freightmart.warehouse.lookups import INVOICE_STATUS
@@ -66,21 +65,19 @@ def client_value(star: Star, limit: int = 20, corrected: bool = False) -> DataFr
 
 def top_clients_by_cargo(star: Star, limit: int = 10) -> DataFrame:
     """Two lists: the clients with most shipments, and those with the highest declared value."""
-    shipped = _shipped(star)
+    declared_value = money(F.col("cargo")).alias("declared_value")
     clients = materialize(
         _current(star)
-        .join(_per_client(star, shipped), "client_id")
-        .select(
-            "client_id", "company_name", "shipments", money(F.col("cargo")).alias("declared_value")
-        )
-    )
-    return union_all(
-        top(clients, limit, F.desc_nulls_last(measure), "client_id").select(
-            F.lit(measure).alias("ranked_by"), "*"
-        )
-        for measure in ("shipments", "declared_value")
+        .join(_per_client(star, _shipped(star)), "client_id")
+        .select("client_id", "company_name", "shipments", declared_value)
     )
 
+    def ranked_by(measure: str) -> DataFrame:
+        leaders = top(clients, limit, F.desc_nulls_last(measure), "client_id")
+        return leaders.select(F.lit(measure).alias("ranked_by"), "*")
+
+    return ranked_by("shipments").union(ranked_by("declared_value"))
+
 
 def overdue_clients(star: Star, limit: int = 10) -> DataFrame:
     """The clients with most invoices in the stored status overdue."""
