@@ -39,8 +39,8 @@ def dangling_references(tables: Tables, declarations: Declarations) -> DataFrame
         uses = tables[table.name].where(f"{link.name} IS NOT NULL").selectExpr(
             *_row(table), f"'{link.name}' AS column_name", f"{link.name} AS missing_id"
         )
-        ids = tables[link.parent].selectExpr(f"{declarations[link.parent].id_column} AS parent_id")
-        return _once(uses.join(ids, F.expr("missing_id = parent_id"), "left_anti"), table)
+        ids = tables[link.parent].selectExpr(f"{declarations[link.parent].id_column} AS missing_id")
+        return _once(join_skewed(uses, ids, "missing_id", "left_anti").select(*uses.columns), table)
 
     return union_all(
         dangling(table, link) for table in declarations.values() for link in table.links

@@ -14,6 +14,14 @@ from freightmart.model.operational import OPERATIONAL_TABLES, SOURCE_TABLES
 from freightmart.model.table import Computed, Field
 from freightmart.sources.tables import ParquetFolder
 
+# Makes Spark treat a few thousand rows as it would treat large, skewed tables.
+SKEW_AT_SMALL_SIZES = {
+    "spark.sql.shuffle.partitions": "64",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+}
+
 _ARROW_TYPES = {
     "bigint": pa.int64(),
     "int": pa.int32(),

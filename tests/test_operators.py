@@ -14,7 +14,7 @@ from freightmart.operators.keys import number_rows, with_surrogate_key
 from freightmart.operators.selection import latest_per, top
 from freightmart.session import overridden
 from freightmart.sources.literals import literal_table
-from tests.support import executed_plan, rows_of
+from tests.support import SKEW_AT_SMALL_SIZES, executed_plan, rows_of
 
 MANY_PARTITIONS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
@@ -99,13 +99,7 @@ def test_top_rows_are_picked_without_a_full_sort(spark):
 def test_a_hot_join_key_is_split_where_a_plain_join_leaves_it_whole(spark):
     rows = spark.range(30_000, numPartitions=8).selectExpr("IF(id % 3 = 0, 0, id) AS key", "id")
     lookup = spark.range(30_000).groupBy(F.expr("id % 20000 AS key")).count()
-    small_limits = {
-        "spark.sql.shuffle.partitions": "64",
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
-    }
-    with overridden(spark, small_limits):
+    with overridden(spark, SKEW_AT_SMALL_SIZES):
         plain, split = (
             joined.groupBy("key").sum("id", "count")
             for joined in (rows.join(lookup, "key", "left"), join_skewed(rows, lookup, "key"))

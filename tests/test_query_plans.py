@@ -3,11 +3,15 @@
 import inspect
 import re
 
+import pyarrow.parquet as pq
 import pytest
 
 from freightmart.cli import all_jobs
+from freightmart.operations import jobs as operations
+from freightmart.quality import jobs as quality
 from freightmart.reports import jobs as reports
 from freightmart.session import overridden
+from tests.support import SKEW_AT_SMALL_SIZES, arrow_table, executed_plan, write_source
 
 READ_ONLY_JOBS = [
     job
@@ -40,6 +44,29 @@ def test_no_job_pairs_all_rows_or_leaves_the_jvm(spark, source, job):
         assert "Exchange SinglePartition" not in plan
 
 
+@pytest.mark.parametrize(
+    "job", [quality.check_foreign_keys, operations.billing_audit, reports.overdue_clients]
+)
+def test_a_shipment_and_client_with_most_rows_are_spread_over_tasks(spark, tmp_path, job):
+    ids = range(1, 6_001)
+    tables = write_source(
+        spark,
+        tmp_path,
+        client_accounts=[{"city": "Almaty"} for _ in ids],
+        shipments=[{"client_id": n} for n in ids],
+    )
+    # Spark goes by compressed size, so the amounts vary as real ones do.
+    invoices = [
+        {"shipment_id": n, "client_id": n, "status": "overdue", "amount": number**2}
+        for number, n in enumerate([*ids, *[1] * 9_000])
+    ]
+    events = [{"shipment_id": invoice["shipment_id"]} for invoice in invoices]
+    for name, rows in (("invoices", invoices), ("delivery_events", events)):
+        pq.write_table(arrow_table(name, rows), tmp_path / f"{name}.parquet", row_group_size=1_000)
+    with overridden(spark, SKEW_AT_SMALL_SIZES | {"spark.sql.files.maxPartitionBytes": "20k"}):
+        assert "skew=true" in executed_plan(job(spark, tables.root))
+
+
 def test_reports_do_not_read_free_text(spark, source):
     for report in (reports.client_value, reports.employee_workload, reports.route_efficiency):
         columns_read = re.findall("ReadSchema: (.*)", plan_of(report(spark, source)))
