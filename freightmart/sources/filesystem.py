@@ -37,12 +37,15 @@ class FileSystem:
             stream.close()
 
     def create_text(self, path: str, content: str) -> None:
+        self.create_file(path, content.encode())
+
+    def create_file(self, path: str, content: bytes) -> None:
         """Make a new file appear with its whole content at once; never replace one."""
         folder, _, name = path.rpartition("/")
         pending = self._path(f"{folder}/.{name}.{uuid4().hex}")
         stream = self._client.create(pending, False)
         try:
-            stream.write(content.encode())
+            stream.write(content)
         finally:
             stream.close()
         if self.exists(path) or not self._client.rename(pending, self._path(path)):
@@ -55,3 +58,7 @@ class FileSystem:
         self._client.mkdirs(self._path(path))
         self._client.deleteOnExit(self._path(path))
         return path
+
+    def remove(self, path: str) -> None:
+        """Remove a folder that this run made."""
+        self._client.delete(self._path(path), True)

@@ -1,6 +1,8 @@
 """Intermediate results, kept in the cluster's shared folder so that they outlive any executor."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 from threading import Lock
 from uuid import uuid4
 
@@ -33,6 +35,16 @@ def materialize(rows: DataFrame) -> DataFrame:
     return write_scratch(rows).read()
 
 
+@contextmanager
+def temporary_table(rows: DataFrame) -> Iterator[DataFrame]:
+    """Like `materialize`, for large rows whose space is needed again after the block."""
+    part = write_scratch(rows)
+    try:
+        yield part.read()
+    finally:
+        FileSystem(part.spark, part.path).remove(part.path)
+
+
 def _checkpoint_folder(spark: SparkSession) -> str:
     """The session's checkpoint folder. Only a local session may fall back on a temporary one."""
     context = spark.sparkContext
