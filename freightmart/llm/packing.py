@@ -156,7 +156,8 @@ def pack_pool(lengths: Sequence[int], tiers: Sequence[int]) -> list[Window]:
         routed = [piece for piece in fitting if piece.length > next_tier]
         waiting = [piece for piece in fitting if piece.length <= next_tier]
         packed += _fill_gaps(_best_fit(routed, tier), waiting)
-    return packed
+    # What still waits is the rest of one window that was given up, and so fits into one.
+    return packed + _best_fit(waiting, descending[-1])
 
 
 def _cut_to(piece: Piece, tier: int) -> Iterator[Piece]:
