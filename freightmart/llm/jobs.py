@@ -125,7 +125,7 @@ def identify_languages(
 def quality_scores(documents: DataFrame, source: str) -> DataFrame:
     """Classify by the labels at `source`. Lacking URLs, source and language stand for the site."""
     labels = read_table(documents.sparkSession, source, "labels")
-    return classify_quality(documents, labels, host=F.col("source"), path=F.col("lang"))
+    return classify_quality(documents, labels, host="source", path="lang")
 
 
 def training_mix(documents: DataFrame) -> mixing.Mix:

@@ -56,6 +56,10 @@ class LogBilinear:
         matrices += np.eye(training.dimensions) / context
         return model
 
+    def scores(self, contexts: np.ndarray) -> np.ndarray:
+        """For each context and symbol, the logarithm of its unnormalised lift."""
+        return self._predict(self._symbols(contexts))[1]
+
     def log_lift(self, ngrams: np.ndarray) -> np.ndarray:
         """For each n-gram, ln P(symbol | context) - ln share(symbol), normalised exactly."""
         contexts, targets = np.divmod(ngrams, len(self.shares))
@@ -64,7 +68,7 @@ class LogBilinear:
         batch_of = rows // _SCORING_CONTEXTS
         lifts = np.empty(len(ngrams))
         for batch, first in enumerate(range(0, len(distinct), _SCORING_CONTEXTS)):
-            _, scores = self._predict(self._symbols(distinct[first : first + _SCORING_CONTEXTS]))
+            scores = self.scores(distinct[first : first + _SCORING_CONTEXTS])
             scores -= np.log(np.exp(scores) @ self.shares)[:, None]
             chosen = np.flatnonzero(batch_of == batch)
             lifts[chosen] = scores[rows[chosen] - first, targets[chosen]]

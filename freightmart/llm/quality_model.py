@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from freightmart.llm.batches import Words, list_column, map_texts, window_hashes
+from freightmart.llm.text import or_empty
 from freightmart.llm.urls import url_host, url_path
 from freightmart.operators.joins import join_skewed
 from freightmart.sources.scratch import materialize
@@ -48,8 +49,8 @@ class Classifier:
 
     @classmethod
     def fit(cls, features: np.ndarray, good: np.ndarray, ridge: float = 1.0) -> "Classifier":
-        """Newton's method on standardised features. Without rows, every document gets even odds."""
-        base_rate = (good.sum() + 1) / (len(good) + 2)
+        """Newton's method on standardised features. Without rows, documents are presumed good."""
+        base_rate = (good.sum() + 2) / (len(good) + 3)
         if len(np.unique(good)) < 2:
             return cls(np.zeros(_FEATURES), np.log(base_rate / (1 - base_rate)), base_rate)
         mean, spread = features.mean(axis=0), np.maximum(features.std(axis=0), 1e-3)
@@ -78,8 +79,8 @@ def site_of(url: Column | str) -> tuple[Column, Column]:
 def classify_quality(
     documents: DataFrame,
     labels: DataFrame,
-    host: Column,
-    path: Column,
+    host: Column | str,
+    path: Column | str,
     threshold: float = 0.5,
     max_training_rows: int = MAX_TRAINING_ROWS,
 ) -> DataFrame:
@@ -88,24 +89,24 @@ def classify_quality(
     `labels` gives some ids a `quality` of 0 or 1. `text_score` rests on the text alone,
     `host_prior` and `path_prior` on all other documents of the site, and `score` on both.
 
-    Null is a host or path like any other. A text without words scores 0 and is rejected, and a
+    A null host or path is the empty one. A text without words scores 0 and is rejected, and a
     long one is read whole. Every row has a result, repeated or without id alike, and a score at
     the threshold is kept. Null labels are ignored; without labels, every text with words is kept.
     An empty table gives no rows.
     """
-    sites = (F.coalesce(part.cast("string"), F.lit("")) for part in (host, path))
-    texts = documents.select(F.col("doc_id").cast("bigint"), *sites, "text")
+    texts = documents.select(F.col("doc_id").cast("bigint"), or_empty(host), or_empty(path), "text")
     described = materialize(_described(texts.toDF("doc_id", "host", "path", "text")))
     classifier = _train(described.where("has_words"), labels, max_training_rows)
     scored = described.withColumn("log_odds", classifier.log_odds(F.col("features")))
-    scored = scored.withColumn("text_score", _if_worded(_chance(F.col("log_odds"))))
+    scored = scored.withColumn("text_score", F.when(F.col("has_words"), _chance(F.col("log_odds"))))
 
     evidence = F.col("log_odds") - _log_odds(F.lit(float(classifier.base_rate)))
-    score = _if_worded(_chance(_log_odds(F.col("path_prior")) + evidence))
+    score = _chance(_log_odds(F.col("path_prior")) + evidence)
     return (
         with_site_priors(scored.drop("features"))
-        .withColumn("score", score)
-        .withColumn("kept", F.col("has_words") & (F.round("score", 12) >= threshold))
+        .fillna(0.0, "text_score")
+        .withColumn("score", F.when(F.col("has_words"), score).otherwise(0.0))
+        .withColumn("kept", F.col("has_words") & (F.col("score") >= threshold))
         .select("doc_id", "host", "path", "text_score", "host_prior", "path_prior", "score", "kept")
     )
 
@@ -113,11 +114,13 @@ def classify_quality(
 def with_site_priors(scored: DataFrame) -> DataFrame:
     """Add `host_prior` and `path_prior`: posterior means of the `text_score` of a row's site.
 
-    A row is left out of its own site's figures, so that its evidence does not count twice.
+    A row is left out of its own site's figures, so that its evidence does not count twice. A null
+    score is no evidence.
     """
     paths = materialize(
         scored.groupBy("host", "path").agg(
-            F.count("*").alias("path_size"), F.sum("text_score").alias("path_good")
+            F.count("text_score").alias("path_size"),
+            F.zeroifnull(F.sum("text_score")).alias("path_good"),
         )
     )
     hosts = paths.groupBy("host").agg(
@@ -139,7 +142,7 @@ def with_site_priors(scored: DataFrame) -> DataFrame:
 def _shrunk(level: str, prior: Column, strength: float, left_out: Column | None = None) -> Column:
     good, size = F.col(f"{level}_good"), F.col(f"{level}_size")
     if left_out is not None:
-        good, size = good - left_out, size - 1
+        good, size = good - F.zeroifnull(left_out), size - left_out.isNotNull().cast("int")
     return (good + strength * prior) / (size + strength)
 
 
@@ -199,10 +202,6 @@ def _repeated_runs(hashes: np.ndarray, bounds: np.ndarray, width: int) -> list[i
     return [np.count_nonzero(own[1:] == own[:-1]) for own in ordered]
 
 
-def _if_worded(score: Column) -> Column:
-    return F.when(F.col("has_words"), score).otherwise(0.0)
-
-
 def _chance(log_odds: Column) -> Column:
     return 1 / (1 + F.exp(-log_odds))
 

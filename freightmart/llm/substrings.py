@@ -2,7 +2,7 @@
 
 Every window of k words is an edge from its first k - 1 words to its last k - 1, so a document is
 a walk through the graph, and a repeated passage is a path that is walked again. The coordinates
-(`doc_id`, `start`) at which an edge is first walked are its origin.
+(`doc_id`, `start`) at which an edge or a segment is first walked are its origin.
 
 1. Walks are cut into segments of edges that share a minimizer, their least short run of words
    (Chikhi, Limasset and Medvedev, 2016). Equal edges have equal minimizers, so a segment whose
@@ -38,7 +38,7 @@ SPANS_PER_LOOKUP = 4096
 def repeated_paths(documents: DataFrame, window_words: int = WINDOW_WORDS) -> DataFrame:
     """Each passage of `n_words` from `start` of a `doc_id` that was there before.
 
-    It is first found at `origin_start` of `origin_id`, which is a lower id or the same one with a
+    It is also found at `origin_start` of `origin_id`, which is a lower id or the same one with a
     lower start. Starts count words from 0. Passages have at least `window_words` words and may
     overlap. Ids must be unique; rows without one are left out.
     """
@@ -49,7 +49,7 @@ def repeated_paths(documents: DataFrame, window_words: int = WINDOW_WORDS) -> Da
         recurring = segments.groupBy("minimizer").count().where("count > 1").drop("count")
         suspects = materialize(join_skewed(segments, recurring, "minimizer", "left_semi"))
     steps = materialize(_repeated_steps(texts, suspects, window_words))
-    return _verified(texts, materialize(_compacted(steps, window_words)))
+    return verified_paths(texts, materialize(_compacted(steps, window_words)))
 
 
 def remove_repeats(documents: DataFrame, window_words: int = WINDOW_WORDS) -> DataFrame:
@@ -168,7 +168,7 @@ def _compacted(steps: DataFrame, window_words: int) -> DataFrame:
     return ends.withColumn("n_words", n_words).where("departs").select(*node, "n_words")
 
 
-def _verified(texts: DataFrame, paths: DataFrame) -> DataFrame:
+def verified_paths(texts: DataFrame, paths: DataFrame) -> DataFrame:
     """The paths whose words have the same SHA-256 digest at both of their coordinates."""
     here, there = ["doc_id", "start", "n_words"], ["origin_id", "origin_start", "n_words"]
     spans = paths.select(*here).union(paths.select(*there)).distinct()

@@ -63,9 +63,9 @@ def judge_urls(
     )
     known = listed.select(_digest(host, path).alias("rule_digest"), choice.alias("choice"))
     parts = pages.select("page_id", url_host("url").alias("host"), url_path("url").alias("path"))
-    expanded = parts.select(
-        "*", F.posexplode_outer(_expressions(host, path, depths, lengths)).alias("place", "digest")
-    )
+    # Beside its expressions, each row has one entry that no rule can match, which counts it.
+    entries = F.array_append(_expressions(host, path, depths, lengths), F.lit(None).cast("string"))
+    expanded = parts.select("*", F.explode(entries).alias("digest"))
     matched = join_skewed(
         expanded.withColumn("prefix", prefix("digest")),
         known.withColumn("prefix", prefix("rule_digest")),
@@ -73,7 +73,7 @@ def judge_urls(
     )
     judged = matched.groupBy(*parts.columns).agg(
         F.expr("max(choice) FILTER (WHERE digest = rule_digest) AS best"),
-        F.expr("count_if(coalesce(place, 0) = 0) AS copies"),
+        F.expr("count_if(digest IS NULL) AS copies"),
     )
     return judged.select("*", F.expr("explode(sequence(1, copies))")).select(
         *parts.columns, "best.rule", F.coalesce("best.verdict", F.lit(default)).alias("verdict")
