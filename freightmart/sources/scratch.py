@@ -1,8 +1,8 @@
 """Intermediate results, kept in the cluster's shared folder so that they outlive any executor."""
 
 import tempfile
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
+from contextvars import ContextVar
 from threading import Lock
 from uuid import uuid4
 
@@ -13,6 +13,7 @@ from freightmart.sources.parquet import Part, write_part
 
 _lock = Lock()
 _application_folders: dict[str, str] = {}
+_passing_tables: ContextVar[list[Part]] = ContextVar("passing_tables")
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
@@ -27,7 +28,9 @@ def scratch_path(spark: SparkSession, label: str) -> str:
 
 def write_scratch(rows: DataFrame) -> Part:
     """Write `rows` to a scratch table."""
-    return write_part(rows, scratch_path(rows.sparkSession, "rows"))
+    part = write_part(rows, scratch_path(rows.sparkSession, "rows"))
+    _passing_tables.get([]).append(part)
+    return part
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -35,14 +38,19 @@ def materialize(rows: DataFrame) -> DataFrame:
     return write_scratch(rows).read()
 
 
-@contextmanager
-def temporary_table(rows: DataFrame) -> Iterator[DataFrame]:
-    """Like `materialize`, for large rows whose space is needed again after the block."""
-    part = write_scratch(rows)
+def keep_only(compute: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize what `compute` returns, then remove the scratch tables it wrote on the way."""
+    passing: list[Part] = []
+    outer = _passing_tables.set(passing)
     try:
-        yield part.read()
+        result = write_scratch(compute())
+        passing.pop()
     finally:
-        FileSystem(part.spark, part.path).remove(part.path)
+        _passing_tables.reset(outer)
+        for part in passing:
+            FileSystem(part.spark, part.path).remove(part.path)
+    _passing_tables.get([]).append(result)
+    return result.read()
 
 
 def _checkpoint_folder(spark: SparkSession) -> str:
