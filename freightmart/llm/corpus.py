@@ -27,6 +27,12 @@ def broadcast_if_small(rows: DataFrame, measured_bytes: int) -> DataFrame:
     return F.broadcast(rows) if measured_bytes <= MAX_BROADCAST_BYTES else rows
 
 
+def sized_for_join(numbers: DataFrame) -> DataFrame:
+    """Rows of a few numbers each, written down to count them, and broadcast if they are few."""
+    written = write_scratch(numbers)
+    return broadcast_if_small(written.read(), written.rows * ROW_BYTES)
+
+
 def only_ids(documents: DataFrame, ids: DataFrame) -> DataFrame:
     """The documents whose `doc_id` is among `ids`."""
     return _filtered(documents, ids, "left_semi")
@@ -53,7 +59,6 @@ def one_per_id(documents: DataFrame) -> DataFrame:
 
 
 def _filtered(documents: DataFrame, ids: DataFrame, how: str) -> DataFrame:
-    written = write_scratch(ids.select("doc_id"))
-    wanted = broadcast_if_small(written.read(), written.rows * ROW_BYTES)
+    wanted = sized_for_join(ids.select("doc_id"))
     wrapped = documents.select("doc_id", F.struct("*").alias("row"))
     return join_skewed(wrapped, wanted, "doc_id", how).select("row.*")

@@ -3,25 +3,18 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from freightmart.llm import fingerprints, languages, mixing, packing, quality_rules
+from freightmart.llm import fingerprints, languages, quality_rules, recipe
 from freightmart.llm.corpus import read_table
 from freightmart.llm.lm_scoring import score_documents
 from freightmart.llm.minhash import MinHash
 from freightmart.llm.near_duplicates import near_duplicate_groups
-from freightmart.llm.quality_model import classify_quality
 from freightmart.llm.segmentations import Pieces
 from freightmart.llm.substrings import remove_repeats
 from freightmart.llm.text import words_of
-from freightmart.llm.tokens import Encoder, tokenizer_file
+from freightmart.llm.tokens import tokenizer_file
 from freightmart.llm.urls import RULE_SCHEMA, judge_urls
 from freightmart.sources.literals import literal_table
 
-# The training mix: weights that sources get in turn, and its size against the corpus.
-SOURCE_WEIGHTS = (3, 1, 2)
-MIX_SCALE = 1.5
-MAX_EPOCHS = 2
-TRAINING_TOKENIZER = "word_bpe_49k.json"
-SEPARATOR_ID = 1
 LANGUAGE_PIECES = "piece_bpe_32k.model"
 # Host, path and verdict.
 URL_RULES = (
@@ -35,7 +28,7 @@ URL_RULES = (
 
 def pack_sequences(spark: SparkSession, source: str, tokenizers: str | None = None) -> DataFrame:
     """Pack all documents into sequences of up to 2048 tokens, and list the pieces of each."""
-    packed = training_sequences(read_table(spark, source, "documents"), tokenizers)
+    packed = recipe.training_sequences(read_table(spark, source, "documents"), tokenizers)
     pieces = packed.pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
     return pieces.join(packed.sequences, ["sequence_id", "tier"]).select(
         "doc_id",
@@ -53,7 +46,7 @@ def pack_sequences(spark: SparkSession, source: str, tokenizers: str | None = No
 
 def mix_sources(spark: SparkSession, source: str) -> DataFrame:
     """Mix the sources to their weights, and show how many words each document gives."""
-    return training_mix(read_table(spark, source, "documents")).documents
+    return recipe.training_mix(read_table(spark, source, "documents")).documents
 
 
 def find_near_duplicates(
@@ -79,7 +72,7 @@ def filter_urls(spark: SparkSession, source: str) -> DataFrame:
 
 def score_quality(spark: SparkSession, source: str) -> DataFrame:
     """Score every document's quality from its text and its site, and mark those to keep."""
-    return quality_scores(read_table(spark, source, "documents"), source)
+    return recipe.quality_scores(read_table(spark, source, "documents"), source)
 
 
 def remove_repeated_passages(spark: SparkSession, source: str, window_words: int = 20) -> DataFrame:
@@ -122,21 +115,5 @@ def identify_languages(
     return predicted.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
 
 
-def quality_scores(documents: DataFrame, source: str) -> DataFrame:
-    """Classify by the labels at `source`. Lacking URLs, source and language stand for the site."""
-    labels = read_table(documents.sparkSession, source, "labels")
-    return classify_quality(documents, labels, host="source", path="lang")
-
-
-def training_mix(documents: DataFrame) -> mixing.Mix:
-    weights = mixing.weights_in_turn(SOURCE_WEIGHTS)
-    return mixing.plan_mix(documents, weights, MIX_SCALE, MAX_EPOCHS)
-
-
-def training_sequences(documents: DataFrame, tokenizers: str | None = None) -> packing.Packing:
-    encoder = Encoder(tokenizer_file(TRAINING_TOKENIZER, tokenizers), by_word=True)
-    return packing.pack_documents(documents, encoder, SEPARATOR_ID)
-
-
 def _in_fold(fold: int, of: int) -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % of).eqNullSafe(fold)

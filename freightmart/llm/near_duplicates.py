@@ -23,7 +23,7 @@ from freightmart.llm.corpus import one_per_id, only_ids, without_ids
 from freightmart.llm.minhash import MinHash, set_digest
 from freightmart.operators.graph import connected_components
 from freightmart.operators.joins import join_skewed
-from freightmart.sources.scratch import materialize, write_scratch
+from freightmart.sources.scratch import keep_only, materialize, write_scratch
 
 # Members of one bucket that a task compares with that bucket's outsiders.
 BLOCK_MEMBERS = 256
@@ -39,6 +39,16 @@ def near_duplicate_groups(documents: DataFrame, minhash: MinHash = MinHash()) ->
     that share an id count once (see `one_per_id`), and an empty table gives no rows.
     """
     texts = one_per_id(documents.select(F.col("doc_id").cast("bigint"), "text"))
+    return keep_only(lambda: _groups(texts, minhash))
+
+
+def drop_near_duplicates(documents: DataFrame, minhash: MinHash = MinHash()) -> DataFrame:
+    """The rows of `documents` that `near_duplicate_groups` keeps: one of each group."""
+    distinct = one_per_id(documents)
+    return without_ids(distinct, near_duplicate_groups(distinct, minhash).where("NOT kept"))
+
+
+def _groups(texts: DataFrame, minhash: MinHash) -> DataFrame:
     signatures = materialize(_signatures(texts, minhash))
     classes = materialize(
         signatures.where("n_shingles > 0 AND doc_id IS NOT NULL")
@@ -57,12 +67,6 @@ def near_duplicate_groups(documents: DataFrame, minhash: MinHash = MinHash()) ->
     )
 
 
-def drop_near_duplicates(documents: DataFrame, minhash: MinHash = MinHash()) -> DataFrame:
-    """The rows of `documents` that `near_duplicate_groups` keeps: one of each group."""
-    distinct = one_per_id(documents)
-    return without_ids(distinct, near_duplicate_groups(distinct, minhash).where("NOT kept"))
-
-
 def _signatures(texts: DataFrame, minhash: MinHash) -> DataFrame:
     def sign(batch: pa.RecordBatch) -> dict:
         sets = minhash.shingle_sets(batch["text"])

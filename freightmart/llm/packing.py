@@ -25,7 +25,7 @@ from freightmart.sources.scratch import materialize
 
 TIERS = (512, 1024, 2048)
 # What a task packs at once. Each such pool leaves at most one sequence that needs padding.
-POOL_TOKENS = 8_000_000
+POOL_TOKENS = 4_000_000
 POOL_DOCUMENTS = 50_000
 # Each task numbers its rows and sequences in a range of its own, of this many bits.
 _TASK_BITS = 32

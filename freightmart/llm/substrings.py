@@ -26,7 +26,7 @@ from freightmart.llm.batches import Words, map_texts, run_indices, window_hashes
 from freightmart.llm.corpus import ROW_BYTES, broadcast_if_small, one_per_id
 from freightmart.llm.text import let, or_empty, word_count, words_of
 from freightmart.operators.joins import join_skewed
-from freightmart.sources.scratch import materialize, temporary_table
+from freightmart.sources.scratch import keep_only, materialize
 
 WINDOW_WORDS = 20
 # Shorter minimizers make fewer segments, but more of them recur by chance.
@@ -45,11 +45,15 @@ def repeated_paths(documents: DataFrame, window_words: int = WINDOW_WORDS) -> Da
     if window_words < 1:
         raise ValueError("A window has at least one word.")
     texts = documents.select(F.col("doc_id").cast("bigint"), "text").where("doc_id IS NOT NULL")
-    with temporary_table(_segments(texts, window_words)) as segments:
-        recurring = segments.groupBy("minimizer").count().where("count > 1").drop("count")
-        suspects = materialize(join_skewed(segments, recurring, "minimizer", "left_semi"))
-    steps = materialize(_repeated_steps(texts, suspects, window_words))
-    return verified_paths(texts, materialize(_compacted(steps, window_words)))
+
+    def steps() -> DataFrame:
+        suspects = keep_only(lambda: _with_recurring_minimizer(_segments(texts, window_words)))
+        return _repeated_steps(texts, suspects, window_words)
+
+    def paths() -> DataFrame:
+        return verified_paths(texts, keep_only(lambda: _compacted(keep_only(steps), window_words)))
+
+    return keep_only(paths)
 
 
 def remove_repeats(documents: DataFrame, window_words: int = WINDOW_WORDS) -> DataFrame:
@@ -108,6 +112,12 @@ def _leftmost_minima(hashes: np.ndarray, width: int) -> np.ndarray:
     return (least & lower_half).astype(np.int64)
 
 
+def _with_recurring_minimizer(segments: DataFrame) -> DataFrame:
+    segments = materialize(segments)
+    recurring = segments.groupBy("minimizer").count().where("count > 1").drop("count")
+    return join_skewed(segments, recurring, "minimizer", "left_semi")
+
+
 def _repeated_steps(texts: DataFrame, segments: DataFrame, window_words: int) -> DataFrame:
     """Runs of `n_edges` that were walked before, with their origin. No two of them overlap."""
     content = ["minimizer", "spelling", "n_edges"]

@@ -13,7 +13,9 @@ from freightmart.llm.batches import Words, offsets_of, run_indices
 
 TOKEN_ID = np.dtype("<u4")
 # Words whose ids a worker remembers; each takes about 170 bytes.
-MAX_REMEMBERED_WORDS = 1_000_000
+MAX_REMEMBERED_WORDS = 600_000
+# Texts given to the tokenizer at once. Its results are far larger than their ids.
+_BATCH_TEXTS = 1024
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -56,8 +58,12 @@ class Encoder:
         return Tokenizer.from_str(self._definition)
 
     def _encode(self, texts: list[str]) -> list[bytes]:
-        encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(encoding.ids, TOKEN_ID).tobytes() for encoding in encodings]
+        batches = (texts[n : n + _BATCH_TEXTS] for n in range(0, len(texts), _BATCH_TEXTS))
+        return [
+            np.array(encoding.ids, TOKEN_ID).tobytes()
+            for batch in batches
+            for encoding in self._tokenizer.encode_batch_fast(batch, add_special_tokens=False)
+        ]
 
     def _encode_words(self, words: list[str]) -> list[bytes]:
         known = list(map(self._remembered.get, words))

@@ -6,7 +6,7 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
-from freightmart.llm import jobs, mixing
+from freightmart.llm import jobs, mixing, recipe
 from freightmart.llm.mixing import mixed_documents, plan_mix, weights_by_name, weights_in_turn
 from tests.llm import support
 from tests.support import executed_plan, rows_of
@@ -43,7 +43,7 @@ def test_points_are_those_of_van_der_corput(spark):
 def test_every_source_gives_its_target_and_no_document_more_than_twice(spark):
     rows = corpus({"hot": 300, "B": 40, "a": 3, "é": 90, "\U0001f600": 70, "\uff5e": 50, None: 20})
     rows += [{"source": "blank", "text": ""}, *support.awkward_rows()]
-    mix = jobs.training_mix(support.with_clashing_columns(support.documents(spark, rows)))
+    mix = recipe.training_mix(support.with_clashing_columns(support.documents(spark, rows)))
     result = support.listed(mix.documents)
 
     sizes = Counter()
