@@ -7,8 +7,8 @@ corpus. All but the last return the columns of the documents.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from freightmart.llm import jobs
-from freightmart.llm.corpus import one_per_id, read_table, without_ids
+from freightmart.llm import recipe
+from freightmart.llm.corpus import one_per_id, read_table, sized_for_join, without_ids
 from freightmart.llm.mixing import mixed_documents
 from freightmart.llm.near_duplicates import drop_near_duplicates
 from freightmart.llm.substrings import remove_repeats
@@ -21,7 +21,7 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
     Rows that share an id count once. Rows without id cannot be traced, and go as well.
     """
     distinct = one_per_id(docs.where("doc_id IS NOT NULL"))
-    return without_ids(distinct, jobs.quality_scores(distinct, sf_dir).where("NOT kept"))
+    return without_ids(distinct, recipe.quality_scores(distinct, sf_dir).where("NOT kept"))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -50,7 +50,7 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
     Null is a source of its own, and texts without words go.
     """
-    return mixed_documents(docs, jobs.training_mix(docs))
+    return mixed_documents(docs, recipe.training_mix(docs))
 
 
 def pack_for_training(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -58,8 +58,8 @@ def pack_for_training(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
     Every row is packed, repeats included; a null or empty text is one separator.
     """
-    packed = jobs.training_sequences(docs)
-    steps = packed.sequences.select("sequence_id", "step_id", "device")
+    packed = recipe.training_sequences(docs)
+    steps = sized_for_join(packed.sequences.select("sequence_id", "step_id", "device"))
     placed = packed.pieces.join(steps, "sequence_id")
     return placed.select(*packed.pieces.columns, "step_id", "device")
 
