@@ -36,9 +36,9 @@ SPANS_PER_LOOKUP = 4096
 
 
 def repeated_paths(documents: DataFrame, window_words: int = WINDOW_WORDS) -> DataFrame:
-    """Each passage of `n_words` from `start` of a `doc_id` that was there before.
+    """Passages of `n_words` from `start` of a `doc_id`, which cover all that was there before.
 
-    It is also found at `origin_start` of `origin_id`, which is a lower id or the same one with a
+    Each is also found at `origin_start` of `origin_id`, which is a lower id or the same one with a
     lower start. Starts count words from 0. Passages have at least `window_words` words and may
     overlap. Ids must be unique; rows without one are left out.
     """
@@ -175,7 +175,19 @@ def _compacted(steps: DataFrame, window_words: int) -> DataFrame:
     ends = departures.join(arrivals, node, "full").where("departs IS NULL OR arrives IS NULL")
     along = Window.partitionBy("doc_id").orderBy("start", F.asc_nulls_first("departs"))
     n_words = F.lead("start").over(along) - F.col("start") + window_words - 1
-    return ends.withColumn("n_words", n_words).where("departs").select(*node, "n_words")
+    paths = ends.withColumn("n_words", n_words).where("departs").select(*node, "n_words")
+    return _thinned(paths, window_words)
+
+
+def _thinned(paths: DataFrame, window_words: int) -> DataFrame:
+    """Of the paths that start within one window's length, keep the first and the last.
+
+    Those two cover the words of all between them. A text that loops has a path for every word.
+    """
+    along = Window.partitionBy("doc_id").orderBy("start")
+    stretch = F.expr(f"start div {window_words}")
+    is_covered = F.lag(stretch).over(along) == F.lead(stretch).over(along)
+    return paths.withColumn("covered", is_covered).where("covered IS NOT TRUE").drop("covered")
 
 
 def verified_paths(texts: DataFrame, paths: DataFrame) -> DataFrame:
