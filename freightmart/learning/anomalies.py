@@ -1,6 +1,6 @@
 """Point the billing staff to invoices whose amounts do not fit their circumstances."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from freightmart.concurrency import concurrently
@@ -10,17 +10,17 @@ from freightmart.sources.scratch import materialize
 from freightmart.sources.tables import Tables
 
 REVIEW_THRESHOLD = 3.5
-# Fewer other invoices than this say nothing about what is usual.
-MIN_PEERS = 5
-# Keeps peers that happen to be nearly alike from making every difference look huge.
+# What is usual one level up counts as so many peers. Few peers thus say little on their own, and
+# peers that happen to be nearly alike do not make every difference look huge.
 _PRIOR_PEERS = 2
+# The variance that is presumed of a currency before any of its invoices is seen.
 _PRIOR_VARIANCE = 0.5
 
-# For each comparison, who the peers are and the logarithm that is compared with theirs.
+# For each comparison, who in the currency the peers are, and the logarithm that is compared.
 _COMPARISONS = {
-    "client": (("client_id", "currency"), "ln(amount)"),
-    "route": (("route_id", "currency"), "ln(amount) - ln(total_weight_kg)"),
-    "cargo": (("currency",), "ln(amount) - ln(total_value)"),
+    "client": (("client_id",), "ln(amount)"),
+    "route": (("route_id",), "ln(amount) - ln(total_weight_kg)"),
+    "cargo": ((), "ln(amount) - ln(total_value)"),
 }
 
 
@@ -30,17 +30,18 @@ def unusual_invoices(tables: Tables, threshold: float = REVIEW_THRESHOLD) -> Dat
     An invoice is compared with others of its currency in three ways: its amount with those of
     its client, its price per kilogram with those of its route, and its share of the declared
     value with all. `client_z`, `route_z` and `cargo_z` give the differences in standard
-    deviations of the logarithm, null where there is nothing to compare with. The score is the
-    largest in size. An amount that is not positive has no logarithm and always needs review.
+    deviations of the logarithm. The mean and variance of a client or route are shrunk towards the
+    currency's, so a difference is null only if the currency has nothing to compare with. The score
+    is the largest in size. An amount that is not positive has no logarithm and always needs review.
     """
     invoices = materialize(_with_measures(tables))
     # Written down first, the small peer tables are known to be small and cost no shuffle.
-    peer_sums = concurrently(
-        invoices.sparkSession, lambda name: materialize(_peer_sums(invoices, name)), _COMPARISONS
-    )
+    groups = [("currency", *peers) for peers, _ in _COMPARISONS.values()]
+    sums = concurrently(invoices.sparkSession, lambda by: materialize(_sums(invoices, by)), groups)
     scored = invoices
-    for name, sums in zip(_COMPARISONS, peer_sums):
-        scored = _with_deviation(scored, sums, name)
+    for keys, moments in zip(groups, sums):
+        scored = join_skewed(scored, moments, keys)
+    scored = scored.withColumns({f"{name}_z": _deviation(name) for name in _COMPARISONS})
 
     sizes = {name: f"abs({name}_z)" for name in _COMPARISONS}
     strongest = " ".join(f"WHEN {size} = score THEN '{name}'" for name, size in sizes.items())
@@ -78,24 +79,30 @@ def _with_measures(tables: Tables) -> DataFrame:
     )
 
 
-def _peer_sums(invoices: DataFrame, measure: str) -> DataFrame:
-    """The moments of `measure` in every group of peers that is large enough."""
-    peers, _ = _COMPARISONS[measure]
-    groups = invoices.groupBy(*peers).agg(
-        F.expr(f"count({measure}) - 1 AS others"),
-        F.expr(f"sum({measure}) AS sum"),
-        F.expr(f"sum({measure} * {measure}) AS squares"),
-    )
-    return groups.where(f"others >= {MIN_PEERS}")
-
-
-def _with_deviation(rows: DataFrame, peer_sums: DataFrame, measure: str) -> DataFrame:
-    """Add how far `measure` is from that of the peers, the invoice itself not among them."""
-    peers, _ = _COMPARISONS[measure]
-    mean = f"((sum - {measure}) / others)"
-    scatter = f"squares - {measure} * {measure} - others * {mean} * {mean}"
-    variance = f"({scatter} + {_PRIOR_PEERS * _PRIOR_VARIANCE}) / (others - 1 + {_PRIOR_PEERS})"
-    joined = join_skewed(rows, peer_sums, peers)
-    return joined.selectExpr(
-        *rows.columns, f"({measure} - {mean}) / sqrt({variance}) AS {measure}_z"
+def _sums(invoices: DataFrame, keys: tuple[str, ...]) -> DataFrame:
+    """For every group of peers, the count, sum and sum of squares of each measure."""
+    return invoices.groupBy(*keys).agg(
+        *(
+            F.expr(f"array(count({name}), sum({name}), sum({name} * {name})) AS {name}_{keys[-1]}")
+            for name, (peers, _) in _COMPARISONS.items()
+            if keys[-1] in ("currency", *peers)
+        )
     )
+
+
+def _deviation(measure: str) -> Column:
+    """How far `measure` is from that of the peers, the invoice itself not among them."""
+    own = F.col(measure)
+
+    def of_others(key: str) -> list[Column]:
+        return [F.zeroifnull(F.col(f"{measure}_{key}")[power] - own**power) for power in range(3)]
+
+    count, total, squares = of_others("currency")
+    mean = F.try_divide(total, count)
+    variance = (squares - total * mean + _PRIOR_PEERS * _PRIOR_VARIANCE) / (count - 1 + _PRIOR_PEERS)
+    for key in _COMPARISONS[measure][0]:
+        count, total, squares = of_others(key)
+        squares += _PRIOR_PEERS * (variance + mean * mean)
+        mean = (total + _PRIOR_PEERS * mean) / (count + _PRIOR_PEERS)
+        variance = squares / (count + _PRIOR_PEERS) - mean * mean
+    return (own - mean) / F.sqrt(variance)

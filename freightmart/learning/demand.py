@@ -1,16 +1,18 @@
 """Forecast how many shipments will leave each warehouse."""
 
+from collections import defaultdict
 from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from freightmart.sources.literals import literal_table
 from freightmart.sources.scratch import materialize
 
-# Each earlier year counts this much of the one after it in a warehouse's share of the traffic.
+# Each earlier year counts this much of the one after it, in the shares of sites and of months.
 _YEARLY_DECAY = 0.7
-# Years of history that the seasonal pattern is averaged over.
-_SEASON_YEARS = 3
+# Turns at fitting the years to the season and the season to the years. Whole years need only one.
+_FITTING_TURNS = 20
 
 
 def forecast_shipment_volume(
@@ -57,11 +59,34 @@ def _network_forecast(past: DataFrame) -> DataFrame:
 
     That total continues the change between the last two years, but falls by half at most.
     """
-    pattern = past.where(f"years_back < {_SEASON_YEARS}")
-    yearly = dict(pattern.groupBy("years_back").sum("departures").collect())
+    # One row for each month of the calendar that has departures.
+    monthly = past.groupBy("years_back", F.expr("pmod(month, 12)")).sum("departures").collect()
+    season, yearly = _season_and_years(monthly)
     last = yearly.get(0, 0)
     next_year = max(2 * last - yearly.get(1, last), last / 2)
-    scale = next_year / sum(yearly.values()) if yearly else 0.0
-    return pattern.groupBy(F.expr("pmod(month, 12) AS month")).agg(
-        (F.sum("departures") * scale).alias("network")
-    )
+    forecasts = [(month, part * next_year) for month, part in season.items()]
+    return literal_table(past.sparkSession, forecasts, "month int, network double")
+
+
+def _season_and_years(monthly: list) -> tuple[dict[int, float], dict[int, float]]:
+    """Each month's part of a year, and each year's total, from all years' months.
+
+    A year that has only some of its months is scaled up by their usual part, and says nothing
+    about the others.
+    """
+
+    def ratios(entries) -> dict[int, float]:
+        seen, expected = defaultdict(float), defaultdict(float)
+        for key, departures, exposure in entries:
+            seen[key] += departures
+            expected[key] += exposure
+        return {key: seen[key] / expected[key] if expected[key] else 0.0 for key in seen}
+
+    season, yearly = {month: 1 / 12 for _, month, _ in monthly}, {}
+    for _ in range(_FITTING_TURNS):
+        yearly = ratios((year, count, season[month]) for year, month, count in monthly)
+        season = ratios(
+            (month, _YEARLY_DECAY**year * count, _YEARLY_DECAY**year * yearly[year])
+            for year, month, count in monthly
+        )
+    return season, yearly

@@ -2,7 +2,6 @@
 
 from datetime import date, timedelta
 from math import log
-from operator import itemgetter
 from random import Random
 
 import numpy as np
@@ -10,7 +9,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from freightmart.learning import demand, jobs, payment, transit
-from freightmart.learning.anomalies import MIN_PEERS
 from freightmart.model.business import DEFAULT_AS_OF
 from freightmart.sources.tables import open_tables
 from tests import worked_example
@@ -146,24 +144,33 @@ def test_a_steady_trend_with_a_fixed_season_is_forecast_exactly(spark, tmp_path)
     assert forecast == pytest.approx(actual) and actual[0] == 8 and actual[-1] == 0
 
 
+def test_old_years_shape_the_season_and_a_partial_year_does_not_distort_it(spark, tmp_path):
+    def forecast(name: str, extra: list[date]) -> list[float]:
+        months = [date(2019 + n // 12, n % 12 + 1, 1) for n in range(3, 83)]
+        shipments = [{"origin_warehouse": 1, "scheduled_date": day} for day in months * 2 + extra]
+        tables = write_source(spark, tmp_path / name, warehouses=[{}], shipments=shipments)
+        return [row[-1] for row in rows_of(jobs.forecast_shipment_volume(spark, tables.root))]
+
+    assert forecast("even", []) == pytest.approx([2] * 6)
+    december, january, *_ = forecast("peaked", [date(2021, 1, 5)] * 20)
+    assert january > 1.5 * december
+
+
 def test_invoice_deviations_match_a_direct_computation(spark, tmp_path):
     tables = awkward_tables(seed=6)
     for invoice in tables["invoices"][:200]:
         invoice["client_id"] %= 4
     scored = jobs.unusual_invoices(spark, write_source(spark, tmp_path, **tables).root)
     positive = [invoice for invoice in tables["invoices"] if invoice["amount"] > 0]
-    peer_group = itemgetter("client_id", "currency")
     expected = {}
     for invoice in positive:
-        peers = [
-            log(other["amount"])
-            for other in positive
-            if other is not invoice and peer_group(other) == peer_group(invoice)
-        ]
-        if len(peers) >= MIN_PEERS:
-            variance = (np.var(peers) * len(peers) + 1) / (len(peers) + 1)
-            difference = log(invoice["amount"]) - np.mean(peers)
-            expected[invoice["invoice_id"]] = difference / variance**0.5
+        others = [o for o in positive if o is not invoice and o["currency"] == invoice["currency"]]
+        alike = np.log([float(other["amount"]) for other in others])
+        peers = alike[[other["client_id"] == invoice["client_id"] for other in others]]
+        spread = (alike.var() * len(alike) + 1) / (len(alike) + 1)
+        # The currency counts as two more peers, one deviation to either side of its mean.
+        pooled = np.append(peers, alike.mean() + spread**0.5 * np.array([-1, 1]))
+        expected[invoice["invoice_id"]] = (log(invoice["amount"]) - pooled.mean()) / pooled.std()
     actual = dict(rows_of(scored.where("client_z IS NOT NULL"), "invoice_id", "client_z"))
     assert expected and actual == pytest.approx(expected)
 
