@@ -1,20 +1,21 @@
 """Delete rows in bulk. Each declared reference blocks the delete, follows it or is cleared."""
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from datetime import datetime
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from freightmart.changes.feed import record_refusals, requested
 from freightmart.concurrency import concurrently
 from freightmart.functions.dates import timestamp_literal
 from freightmart.model.operational import OPERATIONAL_TABLES
 from freightmart.model.table import Field, OnDelete, Table, parents_first
 from freightmart.operators.joins import flag_known, join_skewed, union_all
-from freightmart.sources.parquet import Part, write_parts
-from freightmart.sources.scratch import materialize
-from freightmart.sources.store import TableStore
+from freightmart.sources.parquet import Part
+from freightmart.sources.scratch import materialize, write_scratch
+from freightmart.sources.store import FILE, TableStore
 from freightmart.sources.tables import Tables
 
 # The distinct ids to delete, as a single column, by table name.
@@ -48,11 +49,24 @@ class Deletion(NamedTuple):
     cleared: DataFrame
 
 
-def delete_requests(change_feed: DataFrame, table_names: Iterable[str]) -> Requests:
-    """The feed's requests to delete rows of the named tables."""
-    deletes = change_feed.where("change_kind = 'delete'")
+def delete_requests(tables: Tables, table_names: Iterable[str]) -> DataFrame:
+    """The feed's requests to delete rows of the named tables, with `table_name` and `row_id`.
+
+    A change that names rows of several tables is a request, of its own kind, for each of them.
+    """
+    ids = {name: OPERATIONAL_TABLES[name].id_column for name in table_names}
+    pairs = ", ".join(f"'{name}', {column}" for name, column in ids.items())
+    return (
+        requested(tables, "delete", *ids.values())
+        .selectExpr("change_id", "feed", f"stack({len(ids)}, {pairs}) AS (table_name, row_id)")
+        .where("row_id IS NOT NULL")
+        .withColumn("change_kind", F.expr("'delete from ' || table_name"))
+    )
+
+
+def ids_by_table(requests: DataFrame, table_names: Iterable[str]) -> Requests:
     return {
-        name: deletes.select(OPERATIONAL_TABLES[name].id_column).dropna().distinct()
+        name: requests.where(F.col("table_name") == name).select("row_id").distinct()
         for name in table_names
     }
 
@@ -89,77 +103,87 @@ def blockers(tables: Tables, requests: Requests) -> DataFrame:
     )
 
 
-def delete_rows(
-    store: TableStore, requests: Requests, clock: datetime, cascade: bool = True
+def carry_out(
+    store: TableStore, requests: DataFrame, table_names: Sequence[str], clock: datetime
 ) -> Deletion:
+    """`delete_rows` for `delete_requests`. Blocked and unknown ones go to `refused_changes`."""
+    judged = materialize(blockers(store, ids_by_table(requests, table_names)))
+    reasons = " ".join(f"WHEN blocking_{t} > 0 THEN 'blocked: {t}'" for t in _BLOCKING_TABLES)
+    refused = (
+        join_skewed(requests, judged, ["table_name", "row_id"])
+        .where("allowed IS NOT TRUE")
+        .withColumn("refusal", F.expr(f"CASE {reasons} ELSE 'unknown: row' END"))
+    )
+    with store.publishing():
+        record_refusals(store, refused)
+        return _delete(store, ids_by_table(judged.where("allowed"), table_names), clock)
+
+
+def delete_rows(store: TableStore, requests: Requests, clock: datetime) -> Deletion:
     """Delete the requested rows that nothing blocks, and publish all changed tables at once.
 
     Unknown ids do nothing, even if orphans refer to them. Clearing a reference is an update: it
-    raises the row's version and stamps it with `clock`. Each table is rewritten in one pass,
-    after its parents, whose removed rows are by then written down and of known size.
-
-    Without `cascade`, the rows that would go with a deleted row stay behind as orphans.
+    raises the row's version and stamps it with `clock`.
     """
-    followed = {OnDelete.SET_NULL, OnDelete.CASCADE} if cascade else {OnDelete.SET_NULL}
-    unblocked = concurrently(
-        store.spark, lambda name: _unblocked(store, name, requests[name]), requests
-    )
-    allowed = dict(zip(requests, unblocked))
-    rewritten: dict[str, dict[str, Part]] = {}
+    allowed = materialize(blockers(store, requests).where("allowed"))
+    with store.publishing():
+        return _delete(store, ids_by_table(allowed, requests), clock)
+
 
-    def removed_ids(name: str) -> DataFrame | None:
-        removed = rewritten.get(name, {}).get("removed")
-        return removed.read().select(removed.schema.names[0]) if removed and removed.rows else None
+def _delete(store: TableStore, allowed: Requests, clock: datetime) -> Deletion:
+    """Parents first, scan each table's keys for the rows hit, and rewrite only their files."""
+    hits: dict[str, Part] = {}
 
     def rewrite(table: Table) -> None:
         gone = {
-            link: ids
+            link: hits[link.parent].read().where("removed").select("row_id")
             for link in table.links
-            if link.on_delete in followed and (ids := removed_ids(link.parent)) is not None
+            if link.on_delete is not OnDelete.RESTRICT and link.parent in hits
         }
-        if gone or table.name in allowed:
-            rewritten[table.name] = write_parts(
-                _with_fate(store[table.name], table, allowed.get(table.name), gone, clock),
-                store.new_path(table.name),
-                F.expr("IF(removed, 'removed', IF(size(cleared) > 0, 'cleared', 'kept'))"),
-                ("kept", "cleared", "removed"),
-                table.id_column,
-            )
+        if not gone and table.name not in allowed:
+            return
+
+        def with_fate(rows: DataFrame) -> DataFrame:
+            return _with_fate(rows, table, allowed.get(table.name), gone, clock)
+
+        def survivors(rows: DataFrame) -> DataFrame:
+            return with_fate(rows).where("NOT removed").select(*table.columns)
+
+        hit = with_fate(store.located(table.name)).where("removed OR size(cleared) > 0")
+        version = "version" if table.is_versioned else "int(NULL)"
+        fate = (f"{version} AS new_version", "requested", "removed", "cleared", FILE)
+        hits[table.name] = write_scratch(hit.selectExpr(f"{table.id_column} AS row_id", *fate))
+        if hits[table.name].rows:
+            # Measured while the rows are still there, since the ids of deleted ones stay used.
+            store.last_id(table.name)
+            store.rewrite(table.name, hits[table.name].read(), survivors, table.id_column)
 
     for layer in parents_first(OPERATIONAL_TABLES.values()):
         concurrently(store.spark, rewrite, layer)
-    with store.publishing():
-        for name, parts in rewritten.items():
-            store.set_parts(name, parts["kept"], parts["cleared"])
-            store.record_last_id(name, parts["removed"].last_id)
-
-    tables = [(OPERATIONAL_TABLES[name], parts) for name, parts in rewritten.items()]
+    fates = union_all(_fates(OPERATIONAL_TABLES[name], part) for name, part in hits.items())
     return Deletion(
-        removed=union_all(_removed_rows(table, parts["removed"]) for table, parts in tables),
-        cleared=union_all(_cleared_references(table, parts["cleared"]) for table, parts in tables),
+        removed=fates.where("removed").select("table_name", "row_id", "requested"),
+        cleared=fates.where("NOT removed").selectExpr(
+            "table_name", "row_id", "inline(cleared)", "new_version"
+        ),
     )
 
 
-def _unblocked(tables: Tables, name: str, ids: DataFrame) -> DataFrame:
-    if any(link.parent == name for _, link in _RESTRICTIONS):
-        ids = blockers(tables, {name: ids}).where("allowed").select("row_id")
-    return materialize(ids)
-
-
 def _with_fate(
     rows: DataFrame,
     table: Table,
-    requested: DataFrame | None,
+    ids: DataFrame | None,
     gone: Mapping[Field, DataFrame],
     clock: datetime,
 ) -> DataFrame:
     """The rows with lost references `cleared`, and whether each is `requested` and `removed`."""
-    if requested is None:
+    columns = rows.columns
+    if ids is None:
         rows = rows.withColumn("requested", F.lit(False))
     else:
-        rows = flag_known(rows, table.id_column, requested, "requested")
-    for link, ids in gone.items():
-        rows = flag_known(rows, link.name, ids, f"{link.name}_gone")
+        rows = flag_known(rows, table.id_column, ids, "requested")
+    for link, parent_ids in gone.items():
+        rows = flag_known(rows, link.name, parent_ids, f"{link.name}_gone")
 
     cascades = [f"{link.name}_gone" for link in gone if link.on_delete is OnDelete.CASCADE]
     nullable = [link.name for link in gone if link.on_delete is OnDelete.SET_NULL]
@@ -170,7 +194,7 @@ def _with_fate(
     rows = rows.selectExpr(
         *(
             f"IF({name}_gone, NULL, {name}) AS {name}" if name in nullable else name
-            for name in table.columns
+            for name in columns
         ),
         "requested IS TRUE AS requested",
         f"({' OR '.join(['requested', *cascades])}) IS TRUE AS removed",
@@ -183,18 +207,6 @@ def _with_fate(
     return rows.withColumns({"updated_at": stamp, "version": F.col("version") + updates})
 
 
-def _removed_rows(table: Table, removed: Part) -> DataFrame:
-    rows = removed.read().selectExpr(
-        f"'{table.name}' AS table_name", f"{table.id_column} AS row_id", "requested"
-    )
-    return rows.distinct() if table.has_copies else rows
-
-
-def _cleared_references(table: Table, cleared: Part) -> DataFrame:
-    rows = cleared.read().selectExpr(
-        f"'{table.name}' AS table_name",
-        f"{table.id_column} AS row_id",
-        "inline(cleared)",
-        "version AS new_version" if table.is_versioned else "int(NULL) AS new_version",
-    )
+def _fates(table: Table, hits: Part) -> DataFrame:
+    rows = hits.read().drop(FILE).withColumn("table_name", F.lit(table.name))
     return rows.distinct() if table.has_copies else rows

@@ -1,16 +1,21 @@
-"""Requests from the change feed, and the record of those that were refused."""
+"""Requests from the feeds, the ledger of those taken, and the record of those refused."""
 
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from freightmart.model.operational import CHANGE_FEED
 from freightmart.operators.selection import without_copies
 from freightmart.sources.parquet import write_parts
+from freightmart.sources.scratch import scratch_path, write_scratch
 from freightmart.sources.store import TableStore
+from freightmart.sources.tables import Tables
 
+TAKEN_CHANGES = "taken_changes"
 REFUSED_CHANGES = "refused_changes"
-_REFUSED_SCHEMA = "change_id bigint, table_name string, refusal string"
+_LEDGER_KEY = ["change_id", "feed", "change_kind"]
+_REFUSED_SCHEMA = "change_id bigint, table_name string, refusal string, feed string"
 
 
 class Verdicts(NamedTuple):
@@ -20,29 +25,45 @@ class Verdicts(NamedTuple):
     refused: DataFrame
 
 
-def take_changes(store: TableStore, change_feed: DataFrame, kind: str, *columns: str) -> DataFrame:
-    """`change_id`, `changed_at` and `columns` of the changes of a kind that are new to the store.
+def requested(tables: Tables, kind: str, *columns: str, feed: str = CHANGE_FEED.name) -> DataFrame:
+    """The changes of a kind, each copy once: what identifies them, `changed_at` and `columns`."""
+    changes = tables[feed].where(F.col("change_kind") == kind).withColumn("feed", F.lit(feed))
+    return without_copies(changes, *_LEDGER_KEY, "changed_at", *columns)
 
-    Ids rise in order of arrival. The last one taken is published with whatever the caller makes
-    of the changes, so a rerun never applies one twice and a failed run loses none.
+
+def take_new(store: TableStore, changes: DataFrame) -> DataFrame:
+    """Those of the `requested` changes that the store has not taken yet, however late they come.
+
+    They enter a ledger that is published with whatever the caller makes of them, so a rerun never
+    applies one twice and a failed run loses none.
     """
-    bookmark = f"last_{kind}"
-    changes = change_feed.where(F.col("change_kind") == kind)
-    if bookmark in store.properties:
-        changes = changes.where(F.col("change_id") > store.properties[bookmark])
-    if (last_id := changes.agg(F.max("change_id")).first()[0]) is not None:
-        store.properties[bookmark] = last_id
-    return without_copies(changes, "change_id", "changed_at", *columns)
+    if TAKEN_CHANGES in store:
+        changes = changes.join(store[TAKEN_CHANGES], _LEDGER_KEY, "left_anti")
+    new = write_scratch(changes)
+    if new.rows:
+        store.append(TAKEN_CHANGES, new.read().select(*_LEDGER_KEY))
+    return new.read()
 
 
 def record_verdicts(store: TableStore, table_name: str, judged: DataFrame) -> Verdicts:
     """Split changes by whether they have a `refusal`, and add those to `refused_changes`."""
     parts = write_parts(
-        judged.withColumn("table_name", F.lit(table_name)),
-        store.new_path("verdicts"),
+        judged,
+        scratch_path(store.spark, "verdicts"),
         F.expr("IF(refusal IS NULL, 'accepted', 'refused')"),
         ("accepted", "refused"),
     )
     store.create(REFUSED_CHANGES, _REFUSED_SCHEMA)
-    store.add_parts(REFUSED_CHANGES, parts["refused"])
+    if parts["refused"].rows:
+        record_refusals(store, parts["refused"].read().withColumn("table_name", F.lit(table_name)))
     return Verdicts(parts["accepted"].read(), parts["refused"].read())
+
+
+def record_refusals(store: TableStore, refused: DataFrame) -> None:
+    """Add to `refused_changes` what it does not say yet. Changes need not come from a `feed`."""
+    store.create(REFUSED_CHANGES, _REFUSED_SCHEMA)
+    feed = "feed" if "feed" in refused.columns else "string(NULL) AS feed"
+    entries = refused.selectExpr("change_id", "table_name", "refusal", feed)
+    if store.paths(REFUSED_CHANGES):
+        entries = entries.subtract(store[REFUSED_CHANGES])
+    store.append(REFUSED_CHANGES, entries)

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from freightmart.changes.feed import record_verdicts
-from freightmart.changes.validation import refuse_invalid, with_declared_types
+from freightmart.changes.validation import refuse_invalid, refuse_unfit
 from freightmart.functions.dates import timestamp_literal
 from freightmart.model.table import Computed, Field, Table
 from freightmart.operators.keys import number_rows
@@ -21,15 +21,14 @@ def insert_rows(
     A candidate has a unique `change_id` and any of the table's columns but the id. Ids count on
     without gaps from the largest ever stored, in order of `change_id`. Returns the rows added.
     """
-    complete = with_declared_types(with_defaults(candidates, table, clock), table)
+    complete = refuse_unfit(with_defaults(candidates, table, clock), table)
     judged = refuse_invalid(complete, table, table.columns[1:], store)
     with store.publishing():
         accepted = record_verdicts(store, table.name, judged).accepted
         last_id = store.last_id(table.name) or 0
         numbered = number_rows(accepted, table.id_column, "change_id", after=last_id)
-        rows = numbered.select("change_id", *table.columns)
-        added = store.append(table.name, rows, table.id_column)
-    return added.read()
+        store.append(table.name, numbered.select(*table.columns), table.id_column)
+    return numbered.select("change_id", *table.columns)
 
 
 def with_defaults(rows: DataFrame, table: Table, clock: datetime) -> DataFrame:

@@ -1,7 +1,7 @@
-"""Jobs that apply the change feed at `source` to a copy of its tables in the store `target`.
+"""Jobs that apply the feeds at `source` to a copy of its tables in the store `target`.
 
 A later run on the same target carries on from its tables and takes only the changes that are new.
-Refused inserts and updates are added, with a reason, to its table `refused_changes`.
+Refused changes are added, with a reason, to its table `refused_changes`.
 """
 
 from datetime import datetime
@@ -10,10 +10,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from freightmart.changes import deletes, updates
-from freightmart.changes.feed import take_changes
+from freightmart.changes.feed import requested, take_new
 from freightmart.changes.inserts import insert_rows
+from freightmart.concurrency import concurrently
 from freightmart.model.business import CLIENT_DETAILS, DEFAULT_CLOCK
-from freightmart.model.operational import CLIENT_ACCOUNTS, INVOICES, SHIPMENTS
+from freightmart.model.operational import (
+    CHANGE_FEED,
+    CLIENT_ACCOUNTS,
+    EDIT_FEED,
+    EDITS,
+    INVOICES,
+    SHIPMENTS,
+)
+from freightmart.operations.billing import derive_invoices
+from freightmart.operators.joins import union_all
 from freightmart.sources.tables import open_tables, working_copy
 
 
@@ -23,10 +33,61 @@ def insert_new_clients(
     """Insert the signed-up clients, each with the next free id and the declared defaults."""
     tables = open_tables(spark, source)
     store = working_copy(tables, target)
-    signups = take_changes(store, tables["change_feed"], "client_signup", *CLIENT_DETAILS)
+    signups = take_new(store, requested(tables, "client_signup", *CLIENT_DETAILS))
     return insert_rows(store, CLIENT_ACCOUNTS, signups, clock)
 
 
+def insert_derived_invoices(
+    spark: SparkSession, source: str, target: str | None = None, clock: datetime = DEFAULT_CLOCK
+) -> DataFrame:
+    """Bill every shipment that has no invoice yet, and store the invoices under the next free ids.
+
+    A refused invoice is recorded under the feed `billing`, with its shipment's id.
+    """
+    store = working_copy(open_tables(spark, source), target)
+    billed = store[INVOICES.name].select("shipment_id").distinct()
+    unbilled = store[SHIPMENTS.name].join(billed, "shipment_id", "left_anti")
+    candidates = derive_invoices(unbilled, store["shipment_items"], clock.date()).selectExpr(
+        "*", "shipment_id AS change_id", "'billing' AS feed"
+    )
+    return insert_rows(store, INVOICES, candidates, clock).drop("change_id")
+
+
+def apply_client_updates(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+    """Apply the client updates of both feeds, refusing an email that another client has."""
+    tables = open_tables(spark, source)
+    store = working_copy(tables, target)
+    changes = union_all(
+        requested(tables, "client_update", "client_id", *CLIENT_DETAILS, feed=feed.name)
+        for feed in (CHANGE_FEED, EDIT_FEED)
+    )
+    verdicts = updates.update_rows(store, CLIENT_ACCOUNTS, take_new(store, changes), CLIENT_DETAILS)
+    shown = ("client_id", *CLIENT_DETAILS, "updated_at", "version")
+    return updates.count_verdicts(store[CLIENT_ACCOUNTS.name].select(*shown), "client_id", verdicts)
+
+
+def apply_table_updates(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+    """Apply the back office's edits to sites, staff, vehicles, routes, shipments and stock."""
+    tables = open_tables(spark, source)
+    store = working_copy(tables, target)
+
+    def apply(kind: str) -> DataFrame:
+        table, columns = EDITS[kind]
+        key = table.id_column
+        edits = take_new(store, requested(tables, kind, key, *columns, feed=EDIT_FEED.name))
+        verdicts = updates.update_rows(store, table, edits, columns)
+        rows = store[table.name].select(key, *columns, "updated_at", "version")
+        counted = updates.count_verdicts(rows, key, verdicts).withColumnRenamed(key, "row_id")
+        return counted.withColumn("table_name", F.lit(table.name))
+
+    with store.publishing():
+        edited = concurrently(spark, apply, EDITS)
+    values = dict.fromkeys(column for _, columns in EDITS.values() for column in columns)
+    return union_all(edited, fill_missing=True).select(
+        "table_name", "row_id", *values, "updated_at", "version", "applied", "refused"
+    )
+
+
 def apply_shipment_updates(
     spark: SparkSession, source: str, target: str | None = None
 ) -> DataFrame:
@@ -34,7 +95,7 @@ def apply_shipment_updates(
     tables = open_tables(spark, source)
     store = working_copy(tables, target)
     columns = ("status", "delivered_at")
-    changes = take_changes(store, tables["change_feed"], "shipment_update", "shipment_id", *columns)
+    changes = take_new(store, requested(tables, "shipment_update", "shipment_id", *columns))
     updates.update_rows(store, SHIPMENTS, changes, columns)
     return store[SHIPMENTS.name].select("shipment_id", *columns, "updated_at", "version")
 
@@ -46,10 +107,8 @@ def apply_invoice_updates_locked(
     tables = open_tables(spark, source)
     store = working_copy(tables, target)
     columns = ("status", "paid_at")
-    edits = take_changes(
-        store, tables["change_feed"], "invoice_update", "invoice_id", "base_version", *columns
-    )
-    verdicts = updates.update_rows(store, INVOICES, edits, columns, locked=True)
+    edits = requested(tables, "invoice_update", "invoice_id", "base_version", *columns)
+    verdicts = updates.update_rows(store, INVOICES, take_new(store, edits), columns, locked=True)
     invoices = store[INVOICES.name].select("invoice_id", *columns, "updated_at", "version")
     return updates.count_verdicts(invoices, "invoice_id", verdicts)
 
@@ -67,16 +126,17 @@ def mark_overdue_invoices(
 def delete_restrict(spark: SparkSession, source: str) -> DataFrame:
     """Decide which requested deletions of clients and shipments are allowed, and what blocks."""
     tables = open_tables(spark, source)
-    requests = deletes.delete_requests(tables["change_feed"], ["client_accounts", "shipments"])
-    return deletes.blockers(tables, requests)
+    names = ["client_accounts", "shipments"]
+    requests = deletes.delete_requests(tables, names)
+    return deletes.blockers(tables, deletes.ids_by_table(requests, names))
 
 
 def delete_cascade(
     spark: SparkSession, source: str, target: str | None = None, clock: datetime = DEFAULT_CLOCK
 ) -> DataFrame:
     """Delete shipments, items and warehouses with all that depends on them; list what went."""
-    requested = ["shipments", "shipment_items", "warehouses"]
-    return _delete(spark, source, target, clock, requested).removed
+    names = ["shipments", "shipment_items", "warehouses"]
+    return _delete(spark, source, target, clock, names).removed
 
 
 def delete_set_null(
@@ -84,10 +144,10 @@ def delete_set_null(
 ) -> DataFrame:
     """Delete employees, vehicles, routes and warehouses; list the references this cleared.
 
-    No other row is removed, not even a deleted warehouse's stock. `apply_deletes` does that too.
+    A deleted warehouse takes its stock with it.
     """
-    requested = ["employees", "vehicles", "routes", "warehouses"]
-    return _delete(spark, source, target, clock, requested, cascade=False).cleared
+    names = ["employees", "vehicles", "routes", "warehouses"]
+    return _delete(spark, source, target, clock, names).cleared
 
 
 def apply_deletes(
@@ -98,13 +158,9 @@ def apply_deletes(
 
 
 def _delete(
-    spark: SparkSession,
-    source: str,
-    target: str | None,
-    clock: datetime,
-    table_names: list[str],
-    cascade: bool = True,
+    spark: SparkSession, source: str, target: str | None, clock: datetime, table_names: list[str]
 ) -> deletes.Deletion:
     tables = open_tables(spark, source)
-    requests = deletes.delete_requests(tables["change_feed"], table_names)
-    return deletes.delete_rows(working_copy(tables, target), requests, clock, cascade)
+    store = working_copy(tables, target)
+    requests = take_new(store, deletes.delete_requests(tables, table_names))
+    return deletes.carry_out(store, requests, table_names, clock)

@@ -2,21 +2,27 @@
 
 from collections.abc import Mapping, Sequence
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from freightmart.changes.feed import Verdicts, record_verdicts
 from freightmart.changes.locking import edits_in_turn
-from freightmart.changes.validation import refuse, refuse_invalid, with_declared_types
+from freightmart.changes.validation import (
+    refuse,
+    refuse_invalid,
+    refuse_unfit,
+    turn_order,
+    with_declared_types,
+)
 from freightmart.functions.dates import timestamp_literal
 from freightmart.functions.rules import RowRule, first_fault, row_rules
-from freightmart.model.business import CHANGE_ORDER
 from freightmart.model.table import Table
-from freightmart.operators.joins import flag_known, join_skewed
+from freightmart.operators.joins import flag_known, join_skewed, narrowed_to
 from freightmart.operators.selection import latest_per
 from freightmart.sources.scratch import materialize
-from freightmart.sources.store import TableStore
+from freightmart.sources.store import FILE, TableStore
 
 
 def update_rows(
@@ -30,19 +36,22 @@ def update_rows(
 
     An update has the row's id and new values, nulls included, for all `columns`. It is refused if
     the row is unknown or a value breaks a rule. If `locked`, it is also refused unless its
-    `base_version` is the row's version when its turn comes.
+    `base_version` is the row's version when its turn comes. Only the files that hold an updated
+    row are written anew.
     """
     _require_updatable(table, columns, fixed={table.id_column})
-    rows, key = store[table.name], table.id_column
-    versions = rows.selectExpr(key, "version AS stored_version")
-    judged = join_skewed(with_declared_types(updates, table), versions, key)
+    key = table.id_column
+    versions = store.located(table.name).selectExpr(key, "version AS stored_version", FILE)
+    judged = join_skewed(updates, narrowed_to(updates, versions, key), key)
     judged = refuse(judged, RowRule("unknown", key, "stored_version IS NULL"))
-    judged = refuse_invalid(judged, table, columns, store)
+    judged = refuse_invalid(refuse_unfit(judged, table), table, columns, store)
     with store.publishing():
         if locked:
             judged = _refuse_outdated(materialize(judged), key)
-        verdicts = record_verdicts(store, table.name, judged.select(*updates.columns, "refusal"))
-        store.replace(table.name, with_updates(rows, table, verdicts.accepted, columns))
+        judged = judged.select(*updates.columns, FILE, "refusal")
+        verdicts = record_verdicts(store, table.name, judged)
+        updated = partial(with_updates, table=table, updates=verdicts.accepted, columns=columns)
+        store.rewrite(table.name, verdicts.accepted, updated, key)
     return verdicts
 
 
@@ -62,17 +71,21 @@ def update_where(
     _require_updatable(table, list(values), fixed=keys | {link.name for link in table.links})
     fault = first_fault([rule for rule in row_rules(table) if rule.column in values])
     values = {**values, "updated_at": timestamp_literal(clock), "version": F.col("version") + 1}
-    rows = store[table.name].withColumn("changed", condition.eqNullSafe(True))
-    updated = rows.withColumns(
-        {
-            name: F.when(F.col("changed"), value).otherwise(F.col(name))
-            for name, value in values.items()
-        }
-    )
-    checked = updated.where(f"assert_true(NOT changed OR {fault} IS NULL, {fault}) IS NULL")
+
+    def updated(rows: DataFrame) -> DataFrame:
+        rows = rows.withColumn("changed", condition.eqNullSafe(True)).withColumns(
+            {
+                name: F.when(F.col("changed"), value).otherwise(F.col(name))
+                for name, value in values.items()
+            }
+        )
+        checked = rows.where(f"assert_true(NOT changed OR {fault} IS NULL, {fault}) IS NULL")
+        return with_declared_types(checked, table)
+
+    before, touched = store[table.name], store.located(table.name).where(condition)
     with store.publishing():
-        written = store.replace(table.name, with_declared_types(checked, table))
-    return written.read()
+        store.rewrite(table.name, touched, lambda rows: updated(rows).drop("changed"), table.id_column)
+    return updated(before)
 
 
 def with_updates(
@@ -81,7 +94,7 @@ def with_updates(
     """The rows after all `updates`. Only their number and the last one matter for each row."""
     key = table.id_column
     last = latest_per(
-        updates, [key], CHANGE_ORDER, [*columns, "changed_at"], F.count("*").alias("updates")
+        updates, [key], turn_order(updates), [*columns, "changed_at"], F.count("*").alias("updates")
     )
     joined = rows.join(last.select(key, F.struct("*").alias("last")), key, "left")
     sources = {column: column for column in columns} | {"updated_at": "changed_at"}

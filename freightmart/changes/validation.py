@@ -5,18 +5,26 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from freightmart.changes.claims import refused_claims
 from freightmart.functions.rules import RowRule, first_fault, row_rules
+from freightmart.model.business import CHANGE_ORDER
 from freightmart.model.operational import OPERATIONAL_TABLES
-from freightmart.model.table import Table
+from freightmart.model.table import Field, Table
 from freightmart.operators.joins import flag_known, join_skewed
+from freightmart.sources.scratch import materialize
 from freightmart.sources.tables import Tables
 
 
 def with_declared_types(rows: DataFrame, table: Table) -> DataFrame:
     """Cast those of the table's columns that `rows` has in another type."""
-    given = dict(rows.dtypes)
-    differing = [field for field in table.fields if given.get(field.name, field.type) != field.type]
-    return rows.withColumns({field.name: F.col(field.name).cast(field.type) for field in differing})
+    return rows.withColumns({f.name: F.col(f.name).cast(f.type) for f in _mistyped(rows, table)})
+
+
+def refuse_unfit(changes: DataFrame, table: Table) -> DataFrame:
+    """Like `with_declared_types`, but a value that does not fit refuses only its own change."""
+    casts = {f.name: f"try_cast({f.name} AS {f.type})" for f in _mistyped(changes, table)}
+    rules = (RowRule("type", c, f"{c} IS NOT NULL AND {cast} IS NULL") for c, cast in casts.items())
+    return refuse(changes, *rules).withColumns({c: F.expr(cast) for c, cast in casts.items()})
 
 
 def refuse(changes: DataFrame, *rules: RowRule) -> DataFrame:
@@ -30,8 +38,8 @@ def refuse_invalid(
 ) -> DataFrame:
     """Refuse changes whose `columns` break a rule, refer to no stored row or repeat a key.
 
-    A unique value belongs to the stored row that has it, and otherwise to the row of the lowest
-    sound `change_id` that asks for it.
+    An update cannot take a unique value that another row has when its turn comes. An insert cannot
+    take one that is stored, or that a sound insert with a lower `change_id` asks for.
     """
     changes = refuse(changes, *(rule for rule in row_rules(table) if rule.column in columns))
     for link in table.links:
@@ -40,24 +48,40 @@ def refuse_invalid(
             dangles = RowRule("reference", link.name, f"{link.name} IS NOT NULL AND known IS NULL")
             flagged = flag_known(changes, link.name, parent_ids, "known")
             changes = refuse(flagged, dangles).drop("known")
+    refuse_taken = _refuse_taken_in_turn if table.id_column in changes.columns else _refuse_taken
     for key in table.unique:
         if any(column in columns for column in key):
-            changes = _refuse_taken(changes, table, key, stored[table.name])
+            changes = refuse_taken(changes, table, key, stored[table.name])
     return changes
 
 
+def turn_order(changes: DataFrame) -> list[str]:
+    """The columns in whose order changes take effect. Of two feeds, the first by name wins ties."""
+    return [column for column in (*CHANGE_ORDER, "feed") if column in changes.columns]
+
+
 def _refuse_taken(
-    changes: DataFrame, table: Table, key: tuple[str, ...], rows: DataFrame
+    inserts: DataFrame, table: Table, key: tuple[str, ...], rows: DataFrame
 ) -> DataFrame:
-    # A row that is still to be inserted has no id, and goes by that of its change.
-    is_update = table.id_column in changes.columns
-    claimant = table.id_column if is_update else "change_id"
-    holder = table.id_column if is_update else "NULL"
-    requests = changes.where("refusal IS NULL").selectExpr(
-        *key, f"{claimant} AS owner", "change_id"
-    )
     # A stored row's claim has no change id, and so sorts before every request.
-    claims = requests.union(rows.selectExpr(*key, holder, "NULL"))
-    owners = claims.groupBy(*key).agg(F.min(F.struct("change_id", "owner"))["owner"].alias("owner"))
-    taken = RowRule("duplicate", ",".join(key), f"owner IS DISTINCT FROM {claimant}")
-    return refuse(join_skewed(changes, owners.where("owner IS NOT NULL"), key), taken).drop("owner")
+    claims = inserts.where("refusal IS NULL").select(*key, "change_id")
+    claims = claims.union(rows.selectExpr(*key, "NULL"))
+    firsts = claims.groupBy(*key).agg(F.min(F.struct("change_id")).alias("first"))
+    lost = "first IS NOT NULL AND first.change_id IS DISTINCT FROM change_id"
+    taken = RowRule("duplicate", ",".join(key), lost)
+    return refuse(join_skewed(inserts, firsts, key), taken).drop("first")
+
+
+def _refuse_taken_in_turn(
+    updates: DataFrame, table: Table, key: tuple[str, ...], rows: DataFrame
+) -> DataFrame:
+    updates = materialize(updates.withColumn("turn", F.struct(*turn_order(updates))))
+    holding = (F.col(table.id_column).alias("owner"), F.struct(*key).alias("value"))
+    claims = updates.where("refusal IS NULL").select("turn", *holding)
+    flagged = flag_known(updates, "turn", refused_claims(claims, rows.select(*holding)), "taken")
+    return refuse(flagged, RowRule("duplicate", ",".join(key), "taken")).drop("turn", "taken")
+
+
+def _mistyped(rows: DataFrame, table: Table) -> list[Field]:
+    given = dict(rows.dtypes)
+    return [field for field in table.fields if given.get(field.name, field.type) != field.type]

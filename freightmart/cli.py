@@ -2,14 +2,17 @@
 
 import argparse
 import inspect
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date, datetime
 from importlib import import_module
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
 from freightmart.session import build_session
 
+Jobs = Mapping[str, Callable[..., DataFrame]]
+
 _PACKAGES = (
     "ingest",
     "quality",
@@ -29,12 +32,19 @@ _OPTION_HELP = {
     "as_of": "the reporting day as yyyy-mm-dd (default: today)",
     "clock": "the time that changed rows are stamped with (default: now)",
     "run_id": "the run's id; give that of a stopped run to finish it",
+    "tables": "where the operational tables are",
+    "warehouse": "where the warehouse is",
+    "export": "where the export goes",
 }
 
 
-def all_jobs() -> dict[str, Callable[..., DataFrame]]:
-    """The public functions of every package's `jobs` module, by name."""
-    modules = [import_module(f"freightmart.{package}.jobs") for package in _PACKAGES]
+def all_jobs() -> Jobs:
+    """The jobs of every package's `jobs` module."""
+    return jobs_in(*(import_module(f"freightmart.{package}.jobs") for package in _PACKAGES))
+
+
+def jobs_in(*modules: ModuleType) -> Jobs:
+    """The public functions that the modules define, by name."""
     return {
         name: job
         for module in modules
@@ -43,9 +53,9 @@ def all_jobs() -> dict[str, Callable[..., DataFrame]]:
     }
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, jobs: Jobs | None = None) -> None:
     """Run the job that the arguments name, and show or save its result."""
-    options = vars(_parser().parse_args(arguments))
+    options = vars(_parser(jobs or all_jobs()).parse_args(arguments))
     job, output, rows = (options.pop(name) for name in ("job", "output", "show"))
     result = job(build_session(), **options)
     if output:
@@ -54,10 +64,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
         result.show(rows, truncate=False)
 
 
-def _parser() -> argparse.ArgumentParser:
+def _parser(jobs: Jobs) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="freightmart")
     commands = parser.add_subparsers(title="jobs", metavar="JOB", required=True)
-    for name, job in all_jobs().items():
+    for name, job in jobs.items():
         description = inspect.getdoc(job)
         command = commands.add_parser(
             name, help=description.splitlines()[0], description=description
@@ -83,4 +93,6 @@ def _add_parameter(command: argparse.ArgumentParser, parameter: inspect.Paramete
         }
     elif parameter.annotation is bool:
         settings["action"] = argparse.BooleanOptionalAction
+    elif parameter.annotation in (int, float):
+        settings["type"] = parameter.annotation
     command.add_argument("--" + parameter.name.replace("_", "-"), **settings)

@@ -23,21 +23,21 @@ def dump_tables(spark: SparkSession, source: Tables, target: str) -> DataFrame:
         }
     )
     figures = union_all(
-        _figures(export.read(name, t.schema), t) for name, t in OPERATIONAL_TABLES.items()
+        row_figures(export.read(name, t.schema), t) for name, t in OPERATIONAL_TABLES.items()
     )
     profiles = dict.fromkeys(OPERATIONAL_TABLES, (0, 0, 0))
-    profiles |= {name: sums for name, *sums in figures.groupBy("name").sum().collect()}
+    profiles |= {name: sums for name, *sums in figures.groupBy("table_name").sum().collect()}
     export.publish({name: rows for name, (rows, _, _) in profiles.items()})
     schema = "table_name string, row_count bigint, null_fields bigint, text_chars bigint"
     return literal_table(spark, [(name, *sums) for name, sums in profiles.items()], schema)
 
 
-def _figures(rows: DataFrame, table: Table) -> DataFrame:
+def row_figures(rows: DataFrame, table: Table) -> DataFrame:
     """What each row adds to its table's profile."""
     texts = [field.name for field in table.fields if field.type == "string"]
     return rows.selectExpr(
-        f"'{table.name}' AS name",
-        "1 AS rows",
-        " + ".join(f"int({column} IS NULL)" for column in table.columns) + " AS nulls",
-        " + ".join(f"zeroifnull(length({column}))" for column in texts) + " AS characters",
+        f"'{table.name}' AS table_name",
+        "1 AS row_count",
+        " + ".join(f"int({column} IS NULL)" for column in table.columns) + " AS null_fields",
+        " + ".join(f"zeroifnull(length({column}))" for column in texts) + " AS text_chars",
     )

@@ -2,26 +2,32 @@
 
 Most take their records from the table `csv_lines` at `source`. Each of its folders is then a load
 of its own, into the store `<target>/folder=<name>`. `load_csv_files` takes real files instead.
+Appending to such a store again carries on from the tables that it holds by then.
 """
 
+from collections import defaultdict
+from collections.abc import Iterator
 from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from freightmart.ingest import checks
-from freightmart.ingest.dump import dump_tables
+from freightmart.ingest.dump import dump_tables, row_figures
 from freightmart.ingest.load import TABLE_LOAD_SCHEMA, load_whole_tables
-from freightmart.ingest.quarantine import load_good_lines
+from freightmart.ingest.quarantine import OUTCOME_SCHEMA, load_good_lines
 from freightmart.ingest.records import typed_records
 from freightmart.ingest.resend import insert_absent_lines
 from freightmart.model.operational import INVOICES, OPERATIONAL_TABLES, SHIPMENTS
-from freightmart.sources.csv_files import read_records
+from freightmart.operators.joins import union_all
+from freightmart.sources.csv_files import read_records, records_of_pieces
 from freightmart.sources.literals import literal_table
 from freightmart.sources.store import TableStore
 from freightmart.sources.tables import (
     ParquetFolder,
     open_tables,
     open_target,
+    operational_store,
     target_path,
     working_copy,
 )
@@ -31,7 +37,7 @@ def load_csv_files(
     spark: SparkSession, source: str, target: str | None = None, append: bool = False
 ) -> DataFrame:
     """Load a folder of CSV files, each table whole or not at all, replacing or appending."""
-    store = _operational_store(spark, target)
+    store = operational_store(spark, target)
     records = read_records(spark, source, OPERATIONAL_TABLES)
     loads = load_whole_tables(
         records, {source: store}, store.new_path("incoming"), store if append else None
@@ -43,7 +49,7 @@ def load_csv_files_with_quarantine(
     spark: SparkSession, source: str, target: str | None = None
 ) -> DataFrame:
     """Append the good lines of a folder of CSV files, and count each table's lines by outcome."""
-    store = _operational_store(spark, target)
+    store = operational_store(spark, target)
     records = read_records(spark, source, OPERATIONAL_TABLES)
     outcomes = load_good_lines(records, {source: store}, store.new_path("incoming"), store)
     return outcomes.groupBy("table_name", "outcome").count().orderBy("table_name", "outcome")
@@ -51,25 +57,46 @@ def load_csv_files_with_quarantine(
 
 def load_csv_tables(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Load each waiting folder into its own ten emptied tables, each table whole or not at all."""
-    tables = open_tables(spark, source)
-    stores, path = _folder_stores(tables, target)
-    loads = load_whole_tables(tables["csv_lines"], stores, path, stored=None)
+    records, root = open_tables(spark, source)["csv_lines"], open_target(spark, target)
+    loads = load_whole_tables(records, _folder_stores(records, root), root.new_path("incoming"), None)
     return literal_table(spark, loads, TABLE_LOAD_SCHEMA).drop("rows_added")
 
 
+def load_uncut_files(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+    """Load each folder of `csv_files` into its own ten emptied tables, and profile what loaded."""
+    pieces, root = open_tables(spark, source)["csv_files"], open_target(spark, target)
+    stores = _folder_stores(pieces, root)
+    loads = load_whole_tables(records_of_pieces(pieces), stores, root.new_path("incoming"), None)
+    keys, measures = ["folder", "table_name"], ["null_fields", "text_chars"]
+    verdicts = literal_table(spark, loads, TABLE_LOAD_SCHEMA)
+    figures = [verdicts.select(*keys, *(F.lit(0).alias(name) for name in measures))] + [
+        row_figures(stores[folder][name], OPERATIONAL_TABLES[name])
+        .withColumn("folder", F.lit(folder))
+        .select(*keys, *measures)
+        for folder, name, _, rows, *_ in loads
+        if rows
+    ]
+    profiles = union_all(figures).groupBy(*keys).agg(*(F.sum(m).alias(m) for m in measures))
+    shown = ("loaded", "rows_loaded", "max_id", *measures, "status")
+    return verdicts.join(profiles, keys).select(*keys, *shown)
+
+
 def append_csv_tables(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Append each waiting folder to its own copy of the stored tables, each whole or not at all."""
     tables = open_tables(spark, source)
-    stores, path = _folder_stores(tables, target)
-    loads = load_whole_tables(tables["csv_lines"], stores, path, stored=tables)
+    loads = [
+        load
+        for append in _appends(tables, target)
+        for load in load_whole_tables(tables["csv_lines"], *append)
+    ]
     return literal_table(spark, loads, TABLE_LOAD_SCHEMA).drop("max_id")
 
 
 def load_with_quarantine(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Append the good lines of each waiting folder, and set the bad ones aside with a reason."""
     tables = open_tables(spark, source)
-    stores, path = _folder_stores(tables, target)
-    return load_good_lines(tables["csv_lines"], stores, path, stored=tables)
+    outcomes = [load_good_lines(tables["csv_lines"], *append) for append in _appends(tables, target)]
+    return union_all(outcomes) if outcomes else literal_table(spark, [], OUTCOME_SCHEMA)
 
 
 def insert_absent_invoices(
@@ -110,21 +137,25 @@ def check_unique(spark: SparkSession, source: str) -> DataFrame:
     return checks.key_clashes(tables["csv_lines"], stored=tables)
 
 
-def _operational_store(spark: SparkSession, target: str | None) -> TableStore:
-    store = open_target(spark, target)
-    for table in OPERATIONAL_TABLES.values():
-        store.create(table.name, table.schema)
-    return store
+def _folder_stores(records: DataFrame, root: TableStore) -> dict[str, TableStore]:
+    """The store under `root` of each waiting folder."""
+    return {
+        folder: TableStore(root.spark, f"{root.root}/folder={quote(folder, safe='')}")
+        for (folder,) in sorted(records.select("folder").distinct().collect())
+    }
 
 
-def _folder_stores(
+def _appends(
     tables: ParquetFolder | TableStore, target: str | None
-) -> tuple[dict[str, TableStore], str]:
-    """A fresh copy of the stored tables for each waiting folder, and a path for all new rows."""
+) -> Iterator[tuple[dict[str, TableStore], str, TableStore]]:
+    """The stores of folders that hold the same tables, a path for their new rows, and those tables.
+
+    A store starts as a copy of `tables`, so all new ones are checked together.
+    """
     root = open_target(tables.spark, target)
-    stores = {}
-    for (folder,) in sorted(tables["csv_lines"].select("folder").distinct().collect()):
-        stores[folder] = TableStore(tables.spark, f"{root.root}/folder={quote(folder, safe='')}")
-        for name, table in OPERATIONAL_TABLES.items():
-            stores[folder].borrow(name, table.schema, tables.paths(name))
-    return stores, root.new_path("incoming")
+    alike = defaultdict(dict)
+    for folder, empty_or_used in _folder_stores(tables["csv_lines"], root).items():
+        store = working_copy(tables, empty_or_used.root)
+        alike[tuple(tuple(store.paths(name)) for name in OPERATIONAL_TABLES)][folder] = store
+    for stores in alike.values():
+        yield stores, root.new_path("incoming"), next(iter(stores.values()))

@@ -13,7 +13,6 @@ from freightmart.model.table import Table, parents_first
 from freightmart.operators.joins import union_all
 from freightmart.sources.parquet import Part
 from freightmart.sources.store import TableStore
-from freightmart.sources.tables import Tables
 
 OK = "OK"
 _EXPLANATIONS = {
@@ -44,7 +43,7 @@ TABLE_LOAD_SCHEMA = (
 
 
 def load_whole_tables(
-    records: DataFrame, stores: Mapping[str, TableStore], path: str, stored: Tables | None
+    records: DataFrame, stores: Mapping[str, TableStore], path: str, stored: TableStore | None
 ) -> list[TableLoad]:
     """Load each folder that `stores` names into its store, parents first, and publish it.
 
@@ -93,6 +92,7 @@ def load_whole_tables(
                 figures = (True, rows_before + part.rows, part.rows, store.last_id(name), OK)
             else:
                 figures = (False, 0, 0, None, failures[name][folder])
+            store.record_size(name, rows_before + (part.rows if part else 0))
             loads.append(TableLoad(folder, name, *figures))
         store.publish()
     return loads
@@ -105,19 +105,29 @@ def _sent_tables(records: DataFrame, folders: list[str]) -> set[tuple[str, str]]
     return {tuple(pair) for pair in pairs.collect()}
 
 
-def _sizes(stored: Tables) -> dict[str, tuple[int, int]]:
-    """The number of rows and the largest id of each table that is not empty."""
+def _sizes(stored: TableStore) -> dict[str, tuple[int, int | None]]:
+    """The number of rows and the largest id of each table; empty ones may be left out.
+
+    A load notes both, so a table is scanned only if something else has changed it since.
+    """
+    noted = {
+        name: (stored.size(name), stored.last_id(name))
+        for name in OPERATIONAL_TABLES
+        if stored.size(name) is not None
+    }
+    if len(noted) == len(OPERATIONAL_TABLES):
+        return noted
 
     def ids(table: Table) -> DataFrame:
         rows = stored[table.name].selectExpr(f"'{table.name}' AS name", f"{table.id_column} AS id")
         return rows.distinct() if table.has_copies else rows
 
     sizes = (
-        union_all(map(ids, OPERATIONAL_TABLES.values()))
+        union_all(ids(table) for name, table in OPERATIONAL_TABLES.items() if name not in noted)
         .groupBy("name")
         .agg(F.count("*"), F.max("id"))
     )
-    return {name: (rows, last_id) for name, rows, last_id in sizes.collect()}
+    return noted | {name: (rows, last_id) for name, rows, last_id in sizes.collect()}
 
 
 def _explain(problems: DataFrame) -> dict[str, str]:

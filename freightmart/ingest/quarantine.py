@@ -10,7 +10,7 @@ from freightmart.ingest.records import data_lines
 from freightmart.ingest.staging import Staging
 from freightmart.model.operational import OPERATIONAL_TABLES
 from freightmart.model.table import Table, parents_first
-from freightmart.sources.literals import literal_table
+from freightmart.operators.joins import narrowed_to, union_all
 from freightmart.sources.parquet import Part, read_parts, read_paths
 from freightmart.sources.scratch import scratch_path
 from freightmart.sources.store import TableStore
@@ -21,6 +21,8 @@ QUARANTINE_SCHEMA = (
     "line_id bigint, folder string, table_name string, file_id string, line_no bigint, "
     "line_text string, outcome string, column_name string"
 )
+OUTCOME_SCHEMA = "line_id bigint, folder string, table_name string, outcome string"
+_SAME_LINE = ["folder", "table_name", "file_id", "line_no", "line_text"]
 
 
 def load_good_lines(
@@ -31,13 +33,10 @@ def load_good_lines(
     Returns every data line with its `outcome`: `loaded`, or the first that applies of `format`,
     `missing`, `domain`, `duplicate` and `reference`. All lines that share a key are set aside, so
     the order of lines never matters, and a line that is set aside takes its children with it.
-    These lines go, with their raw text, to the store's `quarantine`. Rows are written to `path`.
+    These lines go, with their raw text, to the store's `quarantine`, unless an earlier run put the
+    same line of the same file there. Rows are written to `path`.
     """
     spark = records.sparkSession
-    if not stores:
-        return literal_table(
-            spark, [], "line_id bigint, folder string, table_name string, outcome string"
-        )
     staging = Staging(records, list(stores), stored, scratch_path(spark, "staging"))
     loaded: dict[str, dict[str, Part]] = {}
     set_aside: list[Part] = []
@@ -63,6 +62,9 @@ def load_good_lines(
     bad_lines = staging.records.join(reasons, "line_id").withColumns(
         {"file_id": F.col("file_id").cast("string"), "line_no": F.col("line_no").cast("bigint")}
     )
+    if earlier := [store[QUARANTINE] for store in stores.values() if QUARANTINE in store]:
+        again = narrowed_to(bad_lines, union_all(earlier).select(*_SAME_LINE), *_SAME_LINE)
+        bad_lines = bad_lines.join(again, _SAME_LINE, "left_anti").select(*bad_lines.columns)
     quarantined, _ = staging.write_by_folder(bad_lines, f"{path}/{QUARANTINE}")
 
     for folder, store in stores.items():

@@ -12,7 +12,7 @@ from freightmart.ingest.checks import key_clashes
 from freightmart.ingest.records import typed_records
 from freightmart.model.operational import OPERATIONAL_TABLES
 from freightmart.model.table import Field, Table
-from freightmart.operators.joins import join_skewed, union_all
+from freightmart.operators.joins import join_skewed, narrowed_to, union_all
 from freightmart.sources.parquet import Part, read_parts, write_parts
 from freightmart.sources.scratch import write_scratch
 from freightmart.sources.tables import Tables
@@ -86,7 +86,8 @@ class Staging:
             rows = join_skewed(rows, new_ids, ["folder", link.name], "left_anti")
         if self._stored is not None:
             stored_ids = self._stored[link.parent].selectExpr(parent_id)
-            rows = join_skewed(rows, stored_ids, link.name, "left_anti")
+            in_use = narrowed_to(rows, stored_ids, link.name)
+            rows = join_skewed(rows, in_use, link.name, "left_anti")
         return rows
 
 

@@ -132,7 +132,7 @@ FACT_SHIPMENTS = Table(
         Field("days_in_transit", "int", nullable=True),
     ),
     unique=(("shipment_id",),),
-    sorted_by="scheduled_date_key",
+    dated_by="scheduled_date_key",
 )
 
 FACT_INVOICES = Table(
@@ -151,7 +151,7 @@ FACT_INVOICES = Table(
         Field("days_overdue", "int"),
     ),
     unique=(("invoice_id",),),
-    sorted_by="issued_date_key",
+    dated_by="issued_date_key",
 )
 
 BRIDGE_SHIPMENT_EMPLOYEES = Table(

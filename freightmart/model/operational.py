@@ -1,4 +1,4 @@
-"""The ten operational tables, and the two inputs that change them."""
+"""The ten operational tables, and the inputs that change them."""
 
 from freightmart.model import business
 from freightmart.model.table import Computed, Field, OnDelete, Table, link, text
@@ -202,6 +202,41 @@ CHANGE_FEED = Table(
     has_copies=True,
 )
 
+# Edits made in the back office. `EDITS` says which columns each kind sets, besides client updates.
+EDIT_FEED = Table(
+    "edit_feed",
+    (
+        Field("change_id", "bigint"),
+        text("change_kind"),
+        Field("changed_at", "timestamp_ntz"),
+        Field("client_id", "bigint", nullable=True),
+        Field("warehouse_id", "bigint", nullable=True),
+        Field("employee_id", "bigint", nullable=True),
+        Field("vehicle_id", "bigint", nullable=True),
+        Field("route_id", "bigint", nullable=True),
+        Field("shipment_id", "bigint", nullable=True),
+        Field("inventory_id", "bigint", nullable=True),
+        Field("assigned_driver", "bigint", nullable=True),
+        *(text(name, nullable=True) for name in (*business.CLIENT_DETAILS, "role", "slot_label")),
+        Field("is_active", "boolean", nullable=True),
+        Field("is_available", "boolean", nullable=True),
+        Field("capacity_m3", "decimal(10,2)", nullable=True),
+        Field("distance_km", "decimal(10,2)", nullable=True),
+        Field("estimated_hours", "decimal(6,2)", nullable=True),
+        Field("removed_at", "timestamp_ntz", nullable=True),
+    ),
+    has_copies=True,
+)
+
+EDITS = {
+    "warehouse_update": (WAREHOUSES, ("capacity_m3", "is_active")),
+    "employee_update": (EMPLOYEES, ("role", "is_active")),
+    "vehicle_update": (VEHICLES, ("assigned_driver", "is_available")),
+    "route_update": (ROUTES, ("distance_km", "estimated_hours")),
+    "shipment_assign": (SHIPMENTS, ("vehicle_id", "route_id")),
+    "inventory_update": (WAREHOUSE_INVENTORY, ("removed_at", "slot_label")),
+}
+
 # CSV files waiting to be loaded, one row per record. Line 1 of a file is its header.
 CSV_LINES = Table(
     "csv_lines",
@@ -215,4 +250,11 @@ CSV_LINES = Table(
     ),
 )
 
-SOURCE_TABLES = OPERATIONAL_TABLES | {table.name: table for table in (CHANGE_FEED, CSV_LINES)}
+# CSV files that are not cut into records yet: their text in pieces, which may end anywhere.
+CSV_FILES = Table(
+    "csv_files", (Field("piece_id", "bigint"), text("folder"), text("table_name"), text("piece_text"))
+)
+
+SOURCE_TABLES = OPERATIONAL_TABLES | {
+    table.name: table for table in (CHANGE_FEED, EDIT_FEED, CSV_LINES, CSV_FILES)
+}

@@ -50,7 +50,7 @@ class Table:
     """A table whose first `key_width` columns identify a row.
 
     `has_copies` marks a feed that may deliver a row several times; the copies count once.
-    Each stored file is in order of `sorted_by`, so that scans for a range of it skip the rest.
+    Rows are stored by the year of the date key `dated_by`, so that scans can skip other years.
     """
 
     name: str
@@ -58,7 +58,7 @@ class Table:
     unique: tuple[tuple[str, ...], ...] = ()
     key_width: int = 1
     has_copies: bool = False
-    sorted_by: str | None = None
+    dated_by: str | None = None
 
     @property
     def columns(self) -> list[str]:

@@ -3,10 +3,11 @@
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _KEY_HASH = "_key_hash"
+_MAX_ID_RANGES = 32
 
 
 def join_skewed(
@@ -37,11 +38,26 @@ def narrowed_to(batch: DataFrame, table: DataFrame, *on: str) -> DataFrame:
     return join_skewed(table, batch.select(*on).distinct(), on, "left_semi")
 
 
+def near_ids(batch: DataFrame, column: str) -> Column:
+    """A condition of a few ranges that holds for every id in the batch's `column`.
+
+    Unlike a join, it reaches the scan, which then skips the row groups that hold no such id.
+    """
+    ids = batch.select(column).dropna()
+    lowest, highest = ids.agg(F.min(column), F.max(column)).first()
+    if lowest is None:
+        return F.lit(False)
+    width = (highest - lowest) // _MAX_ID_RANGES + 1
+    ranges = ids.groupBy(F.expr(f"{column} div {width}")).agg(F.min(column), F.max(column))
+    tests = (f"{column} >= {first} AND {column} <= {last}" for _, first, last in ranges.collect())
+    return F.expr(" OR ".join(sorted(tests)))
+
+
 def flag_known(rows: DataFrame, column: str, ids: DataFrame, flag: str) -> DataFrame:
     """Add `flag`: true if `column` is among `ids`, a single column of unique values, else null."""
     return join_skewed(rows, ids.toDF(column).withColumn(flag, F.lit(True)), column)
 
 
-def union_all(frames: Iterable[DataFrame]) -> DataFrame:
-    """The rows of one or more DataFrames with the same column names."""
-    return reduce(DataFrame.unionByName, frames)
+def union_all(frames: Iterable[DataFrame], fill_missing: bool = False) -> DataFrame:
+    """The rows of one or more DataFrames with the same column names, or with nulls filled in."""
+    return reduce(lambda one, other: one.unionByName(other, fill_missing), frames)

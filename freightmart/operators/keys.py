@@ -7,25 +7,29 @@ from freightmart.sources.scratch import materialize
 
 
 def with_surrogate_key(rows: DataFrame, name: str, after: int | None) -> DataFrame:
-    """Put a unique key above `after` (or 0) in front, with gaps but without a shuffle.
+    """Put a unique key above `after` (or 0) in front, without a shuffle of the rows.
+
+    The first rows of a table leave a gap between tasks, which saves counting them. Later ones are
+    numbered without gaps, so that keys grow with the rows and not with the number of appends.
 
     A recomputed task may hand out its keys in another order. Write the result, and let
     everything else read the keys from what was written.
     """
-    key = F.monotonically_increasing_id() + ((after or 0) + 1)
-    return rows.select(key.alias(name), "*")
+    if after is None:
+        return rows.select((F.monotonically_increasing_id() + 1).alias(name), "*")
+    return _numbered_by_task(rows, name, after).select(name, *rows.columns)
 
 
 def number_rows(rows: DataFrame, name: str, *order: Column | str, after: int = 0) -> DataFrame:
-    """Add consecutive numbers that continue from `after`, in an `order` that has no ties.
+    """Add consecutive numbers that continue from `after`, in an `order` that has no ties."""
+    ranges = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    return _numbered_by_task(ranges, name, after)
 
-    Every task numbers one sorted range. The sizes of the ranges, a row for each task, then give
-    their offsets.
-    """
+
+def _numbered_by_task(rows: DataFrame, name: str, after: int) -> DataFrame:
+    """Every task numbers its own rows. Their sizes, a row for each task, then give the offsets."""
     ranges = materialize(
-        rows.repartitionByRange(*order)
-        .sortWithinPartitions(*order)
-        .withColumns({"_range": F.spark_partition_id(), "_slot": F.monotonically_increasing_id()})
+        rows.withColumns({"_range": F.spark_partition_id(), "_slot": F.monotonically_increasing_id()})
     )
     offsets = block_offsets(ranges, [], "_range", "_slot")
     return (

@@ -66,8 +66,12 @@ class OrderedGroups:
 
     def with_count_before(self, name: str) -> "OrderedGroups":
         """Add the number of earlier rows in the group."""
-        counted = self._with_running(name, F.lit(1), F.sum, _add)
-        return replace(counted, frame=counted.frame.fillna(0, name))
+        return self.with_sum_before(name, F.lit(1))
+
+    def with_sum_before(self, name: str, value: Column) -> "OrderedGroups":
+        """Add the sum of `value` over the earlier rows of the group."""
+        summed = self._with_running(name, value, F.sum, _add)
+        return replace(summed, frame=summed.frame.fillna(0, name))
 
     def _with_running(
         self,

@@ -1,7 +1,7 @@
 """Load the warehouse from the operational tables."""
 
 import logging
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Collection, Iterable
 from datetime import date
 from uuid import uuid4
 
@@ -19,6 +19,7 @@ from freightmart.model.dimensional import (
 from freightmart.sources.store import TableStore
 from freightmart.sources.tables import Tables
 from freightmart.warehouse import dimensions, facts, writer
+from freightmart.warehouse.lookups import seed_new_lookups
 from freightmart.warehouse.rejects import Candidates
 from freightmart.warehouse.star import StoredStar
 from freightmart.warehouse.writer import Counts
@@ -48,6 +49,7 @@ def load_warehouse(
     *,
     full_reload: bool = True,
     tables: Iterable[str] = tuple(DERIVED_TABLES),
+    version_clients: bool = True,
     run_id: str | None = None,
     on_written: Callable[[str, Counts], None] = log_progress,
 ) -> dict[str, Counts]:
@@ -55,7 +57,8 @@ def load_warehouse(
 
     A full reload replaces the tables and starts their keys afresh. Otherwise rows are only added:
     those whose natural key is new, and a version from `as_of` for each client that changed. Such
-    a refresh can be limited to some `tables` and those that they refer to.
+    a refresh can be limited to some `tables` and those that they refer to. Without
+    `version_clients`, it adds only absent clients and leaves the history of the others alone.
 
     Progress is saved after every wave. Calling again with the `run_id` of a run that stopped,
     and the same input, finishes it without redoing written tables; `on_written` hears of each.
@@ -80,7 +83,11 @@ def load_warehouse(
     counts = warehouse.properties[_LAST_BUILD]["counts"]
 
     def load(name: str) -> None:
-        counts[name] = _load_table(name, source, warehouse, star, as_of)
+        candidates = candidates_for(name, source, star, as_of)
+        if name == "dim_client" and version_clients:
+            counts[name] = writer.merge_clients(warehouse, candidates, as_of)
+        else:
+            counts[name] = writer.insert_absent(warehouse, DERIVED_TABLES[name], candidates)
 
     with warehouse.publishing():
         for wave in _WAVES:
@@ -93,6 +100,14 @@ def load_warehouse(
     return {name: Counts(*counts[name]) for name in DERIVED_TABLES if name in counts}
 
 
+def add_absent(source: Tables, warehouse: TableStore, as_of: date, tables: Collection[str]) -> None:
+    """Add the absent rows to `tables` and those that they refer to, and change no stored row."""
+    seed_new_lookups(warehouse, with_prerequisites(*tables).intersection(LOOKUP_TABLES))
+    load_warehouse(
+        source, warehouse, as_of, full_reload=False, tables=tables, version_clients=False
+    )
+
+
 def last_rejects(warehouse: TableStore) -> DataFrame:
     """The entries that the last build or refresh added to the reject log."""
     run_id = warehouse.properties[_LAST_BUILD]["run_id"]
@@ -114,16 +129,8 @@ def merge_client_snapshot(warehouse: TableStore, snapshot: DataFrame, effective:
     return counts
 
 
-def _load_table(
-    name: str, source: Tables, warehouse: TableStore, star: StoredStar, as_of: date
-) -> Counts:
-    candidates = _candidates(name, source, star, as_of)
-    if name == "dim_client":
-        return writer.merge_clients(warehouse, candidates, as_of)
-    return writer.insert_absent(warehouse, DERIVED_TABLES[name], candidates)
-
-
-def _candidates(name: str, source: Tables, star: StoredStar, as_of: date) -> Candidates:
+def candidates_for(name: str, source: Tables, star: StoredStar, as_of: date) -> Candidates:
+    """The rows that `source` offers to the derived table `name`."""
     match name:
         case "dim_geography":
             return Candidates(dimensions.places(source))

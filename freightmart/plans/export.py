@@ -11,8 +11,8 @@ def export_tables(
 ) -> dict[str, int]:
     """Write each of the thirteen tables, not the reject log, as a Parquet or CSV data set.
 
-    Returns the rows read back from each. They go into the manifest that makes this the current
-    export at `target`.
+    Each replaces the one at `<target>/<table>`. Returns the rows read back from each, which also
+    go into the export's manifest.
     """
     export = Export(warehouse.spark, target, file_format)
     export.write({name: warehouse[name] for name in WAREHOUSE_TABLES})

@@ -9,23 +9,22 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from freightmart.model.business import DEFAULT_AS_OF
-from freightmart.model.dimensional import (
-    DERIVED_TABLES,
-    LOOKUP_TABLES,
-    qualified,
-    with_prerequisites,
-)
+from freightmart.model.dimensional import DERIVED_TABLES, qualified
 from freightmart.model.operational import OPERATIONAL_TABLES
 from freightmart.operators.joins import join_skewed
+from freightmart.plans import audit
 from freightmart.plans.bootstrap import bootstrap_from_records
-from freightmart.plans.build import last_rejects, load_warehouse, merge_client_snapshot
+from freightmart.plans.build import add_absent, last_rejects, load_warehouse, merge_client_snapshot
+from freightmart.plans.daily import run_day
 from freightmart.plans.export import export_tables
-from freightmart.plans.reconcile import monthly_balance, require_intact
+from freightmart.plans.merge import fact_changes, merge_facts
+from freightmart.plans.reconcile import monthly_balance, require_complete, require_intact
 from freightmart.sources.csv_files import read_records
+from freightmart.sources.leftovers import unused_files
 from freightmart.sources.literals import literal_table
 from freightmart.sources.scratch import materialize
 from freightmart.sources.store import TableStore
-from freightmart.sources.tables import open_tables, open_target, target_path
+from freightmart.sources.tables import open_tables, open_target, operational_store, target_path
 from freightmart.warehouse import dimensions, history, lookups
 from freightmart.warehouse.star import StoredStar, stored_warehouse
 
@@ -50,7 +49,7 @@ def build_warehouse(
 ) -> DataFrame:
     """Rebuild or refresh the whole warehouse, and report what each table took and rejected."""
     warehouse = open_target(spark, target)
-    lookups.seed_lookups(warehouse)
+    lookups.seed_new_lookups(warehouse)
     tables = open_tables(spark, source)
     built = load_warehouse(tables, warehouse, as_of, full_reload=full_reload, run_id=run_id)
     summary = [(step, qualified(name), *built[name]) for step, name in enumerate(built, start=1)]
@@ -61,20 +60,71 @@ def build_warehouse(
 def migration_errors(
     spark: SparkSession, source: str, target: str | None = None, as_of: date = DEFAULT_AS_OF
 ) -> DataFrame:
-    """Rebuild the warehouse and list the rows that this run rejected, with what a repair needs."""
-    warehouse = _rebuild(spark, source, target, as_of)
+    """List the rows that the last build or refresh rejected, with what a repair needs.
+
+    A warehouse is built first only if there is none at `target`, or without one at `source`.
+    """
+    warehouse = stored_warehouse(spark, target or source) or _rebuild(spark, source, target, as_of)
     return last_rejects(warehouse).drop("error_id", "run_id", "migrated_at")
 
 
 def reconcile_warehouse(
     spark: SparkSession, source: str, target: str | None = None, as_of: date = DEFAULT_AS_OF
 ) -> DataFrame:
-    """Rebuild the warehouse and prove that each shipment and invoice is either loaded or logged."""
-    warehouse = _rebuild(spark, source, target, as_of)
+    """Prove month by month that each shipment and invoice is either loaded or logged.
+
+    A warehouse is built first only if there is none at `target`, or without one at `source`.
+    """
+    warehouse = stored_warehouse(spark, target or source) or _rebuild(spark, source, target, as_of)
     require_intact(warehouse)
     return monthly_balance(open_tables(spark, source), warehouse)
 
 
+def audit_warehouse(spark: SparkSession, warehouse: str, tables: str | None = None) -> DataFrame:
+    """Show what each run rejected from each table, and how much of that is still missing.
+
+    Given the operational `tables`, fail if a shipment or invoice is neither loaded nor logged.
+    """
+    store = TableStore(spark, warehouse)
+    if tables:
+        require_complete(open_tables(spark, tables), store)
+    return audit.rejects_by_run(store)
+
+
+def list_rejects(
+    spark: SparkSession, warehouse: str, run: str | None = None, table: str | None = None
+) -> DataFrame:
+    """List the reject log of a warehouse, or its entries of one run id or for one table."""
+    return audit.log_entries(TableStore(spark, warehouse), run, table)
+
+
+def list_unused_files(spark: SparkSession, store: str) -> DataFrame:
+    """List the files of a store that none of its tables uses any more, and their sizes."""
+    return unused_files(TableStore(spark, store))
+
+
+def merge_fact_changes(
+    spark: SparkSession, source: str, warehouse: str, as_of: date = DEFAULT_AS_OF
+) -> DataFrame:
+    """Carry updates, payments, deletions and ageing into the stored facts; list what changed."""
+    before, after = TableStore(spark, warehouse), TableStore(spark, warehouse)
+    merge_facts(open_tables(spark, source), after, as_of)
+    return fact_changes(before, after)
+
+
+def daily_warehouse_run(
+    spark: SparkSession,
+    source: str,
+    tables: str,
+    warehouse: str,
+    export: str,
+    as_of: date = DEFAULT_AS_OF,
+) -> DataFrame:
+    """Append the day's CSV files to the stored tables, refresh the warehouse and export it."""
+    records = read_records(spark, source, OPERATIONAL_TABLES)
+    return run_day(records, source, operational_store(spark, tables), warehouse, export, as_of)
+
+
 def export_warehouse(
     spark: SparkSession,
     source: str,
@@ -227,10 +277,9 @@ def _rebuild(spark: SparkSession, source: str, target: str | None, as_of: date)
 def _load(
     spark: SparkSession, source: str, target: str | None, as_of: date, *tables: str
 ) -> TableStore:
-    """The warehouse at `target`, with `tables` and all that they need brought up to date."""
+    """The warehouse at `target`, with what is absent added to `tables` and all that they need."""
     warehouse = open_target(spark, target)
-    lookups.seed_lookups(warehouse, with_prerequisites(*tables).intersection(LOOKUP_TABLES))
-    load_warehouse(open_tables(spark, source), warehouse, as_of, full_reload=False, tables=tables)
+    add_absent(open_tables(spark, source), warehouse, as_of, tables)
     return warehouse
 
 

@@ -1,4 +1,4 @@
-"""Prove that a build lost nothing: every source row is either loaded or logged."""
+"""Prove that the loads lost nothing: every source row is either loaded or logged."""
 
 from typing import NamedTuple
 
@@ -7,16 +7,16 @@ from pyspark.sql import functions as F
 
 from freightmart.functions.arithmetic import total
 from freightmart.functions.dates import key_date
-from freightmart.model.dimensional import WAREHOUSE_TABLES, qualified
+from freightmart.model.dimensional import WAREHOUSE_TABLES
 from freightmart.operators.joins import union_all
-from freightmart.plans.build import last_rejects
+from freightmart.plans.audit import open_rejects
 from freightmart.quality.stored import dangling_references
 from freightmart.sources.store import TableStore
 from freightmart.sources.tables import Tables
 
 
 class BrokenWarehouseError(RuntimeError):
-    """Rows of the warehouse refer to rows that it does not hold."""
+    """The warehouse lacks rows that its own rows refer to, or source rows that it never logged."""
 
 
 class _Ledger(NamedTuple):
@@ -58,10 +58,23 @@ def require_intact(warehouse: TableStore) -> None:
         raise BrokenWarehouseError(f"References without a parent: {found}")
 
 
+def require_complete(source: Tables, warehouse: TableStore) -> None:
+    """Fail unless every shipment and invoice is either a stored fact or a logged reject."""
+
+    def unaccounted(ledger: _Ledger) -> DataFrame:
+        loaded = warehouse[ledger.fact_table].select(ledger.id_column)
+        known = loaded.union(_rejected_ids(ledger, warehouse))
+        rows = source[ledger.source_table].join(known, ledger.id_column, "left_anti")
+        return rows.select(F.lit(ledger.source_table).alias("name"))
+
+    if lost := union_all(map(unaccounted, _LEDGERS)).groupBy("name").count().collect():
+        found = ", ".join(f"{name} ({rows})" for name, rows in sorted(lost))
+        raise BrokenWarehouseError(f"Rows that are neither loaded nor logged: {found}")
+
+
 def monthly_balance(source: Tables, warehouse: TableStore) -> DataFrame:
-    """Rows and totals per month in the source, in the stored facts and in the last build's log."""
-    log = last_rejects(warehouse)
-    entries = union_all(_entries(ledger, source, warehouse, log) for ledger in _LEDGERS)
+    """Rows and totals per month in the source, in the stored facts and among the open rejects."""
+    entries = union_all(_entries(ledger, source, warehouse) for ledger in _LEDGERS)
     on_side = {side: F.col("side") == side for side in _SIDES}
     return entries.groupBy("source_table", "month_start").agg(
         *(F.count_if(on_side[side]).alias(f"{side}_rows") for side in _SIDES),
@@ -69,7 +82,7 @@ def monthly_balance(source: Tables, warehouse: TableStore) -> DataFrame:
     )
 
 
-def _entries(ledger: _Ledger, source: Tables, warehouse: TableStore, log: DataFrame) -> DataFrame:
+def _entries(ledger: _Ledger, source: Tables, warehouse: TableStore) -> DataFrame:
     def side(name: str, rows: DataFrame, day: Column | str) -> DataFrame:
         return rows.withColumn("month_start", F.trunc(day, "month")).selectExpr(
             f"'{ledger.source_table}' AS source_table",
@@ -79,8 +92,7 @@ def _entries(ledger: _Ledger, source: Tables, warehouse: TableStore, log: DataFr
         )
 
     rows = source[ledger.source_table]
-    logged = log.where(F.col("target_table") == qualified(ledger.fact_table))
-    rejected_ids = logged.selectExpr(f"try_cast(source_id AS bigint) AS {ledger.id_column}")
+    rejected_ids = _rejected_ids(ledger, warehouse)
     return union_all(
         [
             side("source", rows, ledger.day),
@@ -88,3 +100,8 @@ def _entries(ledger: _Ledger, source: Tables, warehouse: TableStore, log: DataFr
             side("rejected", rows.join(rejected_ids, ledger.id_column, "left_semi"), ledger.day),
         ]
     )
+
+
+def _rejected_ids(ledger: _Ledger, warehouse: TableStore) -> DataFrame:
+    rejects = open_rejects(warehouse, WAREHOUSE_TABLES[ledger.fact_table])
+    return rejects.selectExpr(f"try_cast(source_id AS bigint) AS {ledger.id_column}")

@@ -50,22 +50,21 @@ def dangling_references(tables: Tables, declarations: Declarations) -> DataFrame
 def repeated_keys(tables: Tables, declarations: Declarations) -> DataFrame:
     """A row for each row and unique key whose value other rows have too, with `rows_sharing`."""
 
+    def shared(rows: DataFrame, key: tuple[str, ...]) -> DataFrame:
+        return rows.groupBy(*key).agg(F.count("*").alias("rows_sharing")).where("rows_sharing > 1")
+
     def sharers(table: Table, key: tuple[str, ...]) -> DataFrame:
-        rows = tables[table.name].selectExpr(*_row(table), *key)
-        shared = (
-            rows.groupBy(*key)
-            .agg(F.count("*").alias("rows_sharing"))
-            .where("rows_sharing > 1")
-        )
-        return join_skewed(rows, shared, key, "inner").selectExpr(
+        rows = tables[table.name]
+        if table.has_copies:
+            # Only rows whose key repeats are compared in full, to tell copies from conflicts.
+            rows = join_skewed(rows, shared(rows, key), key, "left_semi").distinct()
+        rows = rows.selectExpr(*_row(table), *key)
+        return join_skewed(rows, shared(rows, key), key, "inner").selectExpr(
             "table_name", "row_id", f"'{','.join(key)}' AS key_name", "rows_sharing"
         )
 
     return union_all(
-        sharers(table, key)
-        for table in declarations.values()
-        if not table.has_copies
-        for key in table.unique_keys
+        sharers(table, key) for table in declarations.values() for key in table.unique_keys
     )
 
 

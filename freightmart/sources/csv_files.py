@@ -7,14 +7,13 @@ put together afterwards.
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from freightmart.functions.csv_fields import CLOSES_RECORD, CONTINUES_RECORD, OPENS_RECORD
 from freightmart.operators.joins import union_all
 from freightmart.operators.keys import block_offsets
 from freightmart.operators.ordered import OrderedGroups
-from freightmart.sources.exports import current_export
 from freightmart.sources.filesystem import FileSystem
 from freightmart.sources.literals import literal_table
 from freightmart.sources.scratch import materialize
@@ -35,21 +34,57 @@ def read_records(spark: SparkSession, folder: str, tables: Iterable[str]) -> Dat
     """The records of the named tables' files in `folder`, in the columns of `csv_lines`.
 
     A table is the file or subfolder `<table>.csv` or `<table>`; one that is missing gives no
-    rows. `file_id` is the file's path, and `line_no` the line on which the record starts. If
-    `folder` is the target of an export, its current files are read.
+    rows. `file_id` is the file's path, and `line_no` the line on which the record starts.
     """
-    paths = _table_paths(spark, current_export(spark, folder) or folder, tables)
+    paths = _table_paths(spark, folder, tables)
     if not paths:
         return literal_table(spark, [], _SCHEMA)
-    lines = _numbered_lines(spark, paths)
+    return _records(_numbered_lines(spark, paths).withColumn("folder", F.lit(folder)))
+
+
+def records_of_pieces(pieces: DataFrame) -> DataFrame:
+    """Like `read_records`, for the files of all folders in the table `csv_files`.
+
+    A running count of line feeds tells each piece on which line it starts, so that pieces are cut
+    on their own and only the parts of one line are ever brought together.
+    """
+    pieces = pieces.selectExpr(
+        "*", "to_json(array(folder, table_name)) AS file_id", r"split(piece_text, '\n') AS parts"
+    )
+    feeds = materialize(pieces.selectExpr("file_id", "piece_id", "size(parts) - 1 AS feeds"))
+    counted = OrderedGroups.of(feeds, ["file_id"], ["piece_id"])
+    starts = counted.with_sum_before("lines_before", F.col("feeds")).rows
+    parts = (
+        pieces.join(starts.drop("file_id"), "piece_id")
+        .select("*", F.posexplode("parts").alias("place", "part"))
+        .where("place < feeds OR part != ''")
+        .withColumn("line_no", F.expr("lines_before + place + 1"))
+    )
+    text = F.array_join(F.sort_array(F.collect_list(F.struct("piece_id", "part")))["part"], "")
+    lines = parts.groupBy("folder", "table_name", *_LINE_KEY).agg(text.alias("line_text"))
+    unmarked = F.when(F.col("line_no") == 1, F.regexp_replace("line_text", r"\A\uFEFF", ""))
+    numbered = lines.withColumns(
+        {"line_id": F.monotonically_increasing_id(), "line_text": F.coalesce(unmarked, "line_text")}
+    )
+    return materialize(_records(materialize(numbered)).hint("rebalance", "table_name"))
+
+
+def _records(lines: DataFrame) -> DataFrame:
     fragments = _fragments(lines)
     single = lines.join(fragments, _LINE_KEY, "left_anti")
     records = single.unionByName(materialize(_rejoin(fragments)))
     # Lines were cut at the line feed, so a record that ended in CR LF still has its CR.
     text = F.col("line_text")
     trimmed = F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
-    completed = records.withColumns({"folder": F.lit(folder), "line_text": trimmed})
-    return completed.select(*_COLUMNS)
+    # A header whose quote is never closed is not passed over, but reported like any bad line.
+    is_damaged = (F.col("line_no") == 1) & _has_odd_quotes()
+    line_no = F.when(is_damaged, 0).otherwise(F.col("line_no"))
+    return records.withColumns({"line_no": line_no, "line_text": trimmed}).select(*_COLUMNS)
+
+
+def _has_odd_quotes() -> Column:
+    quotes = F.octet_length("line_text") - F.expr("""octet_length(replace(line_text, '"', ''))""")
+    return quotes % 2 == 1
 
 
 def _table_paths(spark: SparkSession, folder: str, tables: Iterable[str]) -> dict[str, list[str]]:
@@ -100,8 +135,7 @@ def _spans(lines: DataFrame) -> DataFrame:
     enclose one if the first can open a record and the second can close it. A quote that nothing
     closes therefore spoils its own line, not the rest of the file.
     """
-    quotes = F.octet_length("line_text") - F.expr("""octet_length(replace(line_text, '"', ''))""")
-    edges = lines.where(quotes % 2 == 1).select(
+    edges = lines.where(_has_odd_quotes()).select(
         "file_id",
         "line_no",
         F.col("line_text").rlike(OPENS_RECORD).alias("opens"),
@@ -128,7 +162,7 @@ def _spans(lines: DataFrame) -> DataFrame:
 def _rejoin(lines: DataFrame) -> DataFrame:
     """One row for each record that spans several lines."""
     in_order = F.sort_array(F.collect_list(F.struct("line_no", "line_text")))
-    records = lines.groupBy("table_name", *_RECORD_KEY).agg(
+    records = lines.groupBy("folder", "table_name", *_RECORD_KEY).agg(
         F.min("line_id").alias("line_id"),
         F.array_join(in_order["line_text"], "\n").alias("line_text"),
     )

@@ -22,50 +22,55 @@ _CSV_DIALECT = {
 }
 _WRITE_OPTIONS = {"parquet": {}, "csv": _CSV_DIALECT | {"nullValue": "", "emptyValue": '""'}}
 
+# Tells the folders of an export from anything else that may lie at the target.
+_MARK = "_export"
+
 
 class Export:
-    """A new set of data sets at `target`, each in `<folder>/<table>`.
+    """A set of data sets that replaces the one before it, each at `<target>/<table>`.
 
-    Once published, it replaces the earlier export: the newest file in `<target>/_exports` names
-    the current folder and its tables. Earlier folders stay for tools that are still reading them.
+    Tables are written aside and renamed into place once all are complete. Those that they replace
+    are kept under `<target>/_replaced`. The newest file in `<target>/_exports` lists the tables.
     """
 
     def __init__(self, spark: SparkSession, target: str, file_format: str):
         if file_format not in _WRITE_OPTIONS:
             raise ValueError(f"file_format must be one of {sorted(_WRITE_OPTIONS)}")
         self._spark = spark
+        self._target = target
         self._file_format = file_format
-        self._manifests = _manifests(spark, target)
-        self._name = f"export-{self._manifests.version + 1}-{uuid4().hex[:8]}"
-        self.folder = f"{target}/{self._name}"
+        self._files = FileSystem(spark, target)
+        self._manifests = Manifests(self._files, f"{target}/_exports")
+        self._name = f"{self._manifests.version + 1}-{uuid4().hex[:8]}"
+        self._folder = f"{target}/_staged/{self._name}"
 
     def write(self, tables: Mapping[str, DataFrame]) -> None:
         def write_table(name: str) -> None:
             options = _WRITE_OPTIONS[self._file_format]
-            tables[name].write.save(f"{self.folder}/{name}", self._file_format, **options)
+            tables[name].write.save(f"{self._folder}/{name}", self._file_format, **options)
+            self._files.create_text(f"{self._folder}/{name}/{_MARK}", self._name)
 
         concurrently(self._spark, write_table, tables)
 
     def read(self, name: str, schema: str) -> DataFrame:
-        """Read a written table back. Each file is one task's output, so it needs no splitting."""
+        """Read a table back before it is published. A file is one task's, so needs no splitting."""
         reader = self._spark.read.format(self._file_format).schema(schema)
         if self._file_format == "csv":
             # Spark takes `""` for null unless it is told of another, here unused, null marker.
             reader = reader.options(
                 **_CSV_DIALECT, multiLine=True, nullValue=uuid4().hex, mode="FAILFAST"
             )
-        return reader.load(f"{self.folder}/{name}")
+        return reader.load(f"{self._folder}/{name}")
 
     def publish(self, row_counts: Mapping[str, int]) -> None:
-        manifest = {"folder": self._name, "format": self._file_format, "tables": dict(row_counts)}
-        self._manifests.write(manifest)
-
-
-def current_export(spark: SparkSession, target: str) -> str | None:
-    """The folder of the last export published at `target`, if there is one."""
-    manifest = _manifests(spark, target).read()
-    return manifest and f"{target}/{manifest['folder']}"
-
-
-def _manifests(spark: SparkSession, target: str) -> Manifests:
-    return Manifests(FileSystem(spark, target), f"{target}/_exports")
+        """Move the tables into place. What no export wrote is never touched, and stops this one."""
+        places = {name: f"{self._target}/{name}" for name in row_counts}
+        taken = [name for name, place in places.items() if self._files.exists(place)]
+        for name in taken:
+            if not self._files.exists(f"{places[name]}/{_MARK}"):
+                raise FileExistsError(f"{places[name]} is not part of an earlier export")
+        for name, place in places.items():
+            if name in taken:
+                self._files.rename(place, f"{self._target}/_replaced/by-{self._name}/{name}")
+            self._files.rename(f"{self._folder}/{name}", place)
+        self._manifests.write({"format": self._file_format, "tables": dict(row_counts)})

@@ -29,6 +29,24 @@ class FileSystem:
         entries = self._client.listStatus(self._path(folder))
         return sorted(entry.getPath().getName() for entry in entries)
 
+    def data_files(self, path: str) -> dict[str, str]:
+        """The file `path`, or the files in that folder, each with a stamp of its size and time."""
+        entries = {e.getPath().toString(): e for e in self._client.listStatus(self._path(path))}
+        return {
+            file: f"{entry.getLen()}@{entry.getModificationTime()}"
+            for file, entry in entries.items()
+            if not file.rpartition("/")[2].startswith(("_", "."))
+        }
+
+    def bytes_at(self, path: str) -> int:
+        return self._client.getContentSummary(self._path(path)).getLength()
+
+    def rename(self, path: str, new_path: str) -> None:
+        """Move a file or folder to a path that is not taken."""
+        self._client.mkdirs(self._path(new_path).getParent())
+        if self.exists(new_path) or not self._client.rename(self._path(path), self._path(new_path)):
+            raise FileExistsError(new_path)
+
     def read_text(self, path: str) -> str:
         stream = self._client.open(self._path(path))
         try:

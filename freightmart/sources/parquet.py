@@ -1,13 +1,16 @@
 """Write rows to new Parquet folders, measuring them on the way instead of in a second pass."""
 
 from collections.abc import Iterable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from freightmart.sources.filesystem import FileSystem
+
 _LABEL = "part"
+_YEAR = "of_year"
 
 
 @dataclass(frozen=True)
@@ -19,6 +22,12 @@ class Part:
     schema: StructType
     rows: int
     last_id: int | None
+    subfolders: tuple[str, ...] = ()
+
+    @property
+    def paths(self) -> list[str]:
+        """The folders that hold rows."""
+        return list(self.subfolders or [self.path]) if self.rows else []
 
     def read(self) -> DataFrame:
         return read_parts([self])
@@ -31,7 +40,7 @@ def read_paths(spark: SparkSession, paths: list[str], schema: StructType | str)
 
 def read_parts(parts: list[Part]) -> DataFrame:
     """The rows of one or more parts of the same schema."""
-    return read_paths(parts[0].spark, [part.path for part in parts if part.rows], parts[0].schema)
+    return read_paths(parts[0].spark, [p for part in parts for p in part.paths], parts[0].schema)
 
 
 def write_part(rows: DataFrame, path: str, id_column: str | None = None) -> Part:
@@ -41,13 +50,35 @@ def write_part(rows: DataFrame, path: str, id_column: str | None = None) -> Part
     return _part(rows, path, observation.get, "all")
 
 
+def write_by_year(rows: DataFrame, path: str, id_column: str | None, date_key: str) -> Part:
+    """Write a subfolder of `path` for each year of the yyyyMMdd `date_key`, in order of date.
+
+    Rows are gathered by month. Adaptive execution splits a large month over many tasks.
+    """
+    observation = Observation()
+    dated = (
+        rows.withColumn("_month", F.expr(f"{date_key} div 100"))
+        .hint("rebalance", "_month")
+        .select(*rows.columns, F.expr(f"{date_key} div 10000 AS {_YEAR}"))
+        .observe(observation, *_measures("all", "true", id_column))
+    )
+    dated.sortWithinPartitions(_YEAR, date_key).write.partitionBy(_YEAR).parquet(path)
+    years = tuple(sorted(FileSystem(rows.sparkSession, path).data_files(path)))
+    return replace(_part(rows, path, observation.get, "all"), subfolders=years)
+
+
+def year_of(path: str) -> int | None:
+    """The year of all rows at `path`, if `write_by_year` wrote them."""
+    _, found, rest = path.rpartition(f"/{_YEAR}=")
+    return int(rest.partition("/")[0]) if found else None
+
+
 def write_parts(
     rows: DataFrame,
     path: str,
     label: Column,
     labels: Iterable[str],
     id_column: str | None = None,
-    sorted_by: str | None = None,
 ) -> dict[str, Part]:
     """Split `rows` by `label` into one subfolder of `path` for each of `labels`, in one pass.
 
@@ -57,9 +88,6 @@ def write_parts(
     measures = [m for name in labels for m in _measures(name, f"{_LABEL} = '{name}'", id_column)]
     observation = Observation()
     labelled = rows.withColumn(_LABEL, label).observe(observation, *measures)
-    if sorted_by:
-        # The writer sorts each task's rows by label anyway, so this adds no second sort.
-        labelled = labelled.sortWithinPartitions(_LABEL, sorted_by)
     labelled.write.partitionBy(_LABEL).parquet(path)
     measured = observation.get
     return {name: _part(rows, f"{path}/{_LABEL}={name}", measured, name) for name in labels}

@@ -1,34 +1,40 @@
 """A set of Parquet tables that change together."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
-from dataclasses import asdict, dataclass, field
-from urllib.parse import quote
+from dataclasses import asdict, dataclass, field, replace
+from urllib.parse import quote, unquote
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from freightmart.sources.filesystem import FileSystem
 from freightmart.sources.manifests import Manifests
-from freightmart.sources.parquet import Part, read_paths, write_part
+from freightmart.sources.parquet import Part, read_paths, write_by_year, write_part, year_of
+
+# The column in which `TableStore.located` gives the file of each row.
+FILE = "_file"
 
 
 @dataclass
 class _Entry:
     schema: str
-    # Each folder with the largest id in it, where that was measured.
+    # Each folder or file with the largest id in it, where that was measured.
     paths: dict[str, int | None] = field(default_factory=dict)
     last_id: int | None = None
     last_id_known: bool = True
+    # The number of rows, copies counted once, if it was recorded since the last change.
+    size: int | None = None
 
 
 class TableStore:
     """The tables at `root`, as they were published when this object was made.
 
-    A table is a list of Parquet folders that never change. Changes are private to this object
-    until `publish` shows them to new readers, all at once. A job that stops before then leaves
-    the last published state intact. `properties` are published along with the tables.
+    A table is a list of Parquet folders or files that never change. Changes are private to this
+    object until `publish` shows them to new readers, all at once. A job that stops before then
+    leaves the last published state intact. `properties` are published along with the tables.
     """
 
     def __init__(self, spark: SparkSession, root: str):
@@ -36,6 +42,7 @@ class TableStore:
         self._files = FileSystem(spark, root)
         self.root = self._files.qualify(root)
         self._published = Manifests(self._files, f"{self.root}/_manifests")
+        self._is_publishing = False
         self._restore(self._published.read())
 
     @property
@@ -65,6 +72,22 @@ class TableStore:
         rows = read_paths(self.spark, [self._absolute(path) for path in recent], entry.schema)
         return rows.where(rows[0] >= lowest)
 
+    def from_year(self, name: str, first: int) -> DataFrame:
+        """The table without its folders of years before `first`, which are not even listed."""
+        recent = [path for path in self.paths(name) if (year_of(path) or first) >= first]
+        return read_paths(self.spark, recent, self._tables[name].schema)
+
+    def located(self, name: str) -> DataFrame:
+        """The table with the file of each row, for telling `rewrite` where a change falls."""
+        return self[name].select("*", F.col("_metadata.file_path").alias(FILE))
+
+    def size(self, name: str) -> int | None:
+        """What `record_size` noted, unless the table has changed since."""
+        return self._tables[name].size
+
+    def record_size(self, name: str, size: int) -> None:
+        self._tables[name].size = size
+
     def last_id(self, name: str) -> int | None:
         """The largest value that the table's first column has held since it was last emptied."""
         entry = self._tables[name]
@@ -96,7 +119,7 @@ class TableStore:
 
     def borrow(self, name: str, schema: str, paths: list[str]) -> None:
         """Start a table from files that lie elsewhere, without copying or ever changing them."""
-        unmeasured = dict.fromkeys(map(self._relative, paths))
+        unmeasured = dict.fromkeys(self._relative(self._qualified(path)) for path in paths)
         self._tables[name] = _Entry(schema, unmeasured, last_id_known=False)
 
     def new_path(self, name: str) -> str:
@@ -105,25 +128,22 @@ class TableStore:
 
     def add_parts(self, name: str, *parts: Part) -> None:
         """Add written rows to a table. Columns that the table does not have stay hidden."""
-        entry = self._tables[name]
-        for part in parts:
-            if lacking := _columns(StructType.fromDDL(entry.schema)) - _columns(part.schema):
-                raise TypeError(f"Rows for {name} lack the columns {', '.join(sorted(lacking))}")
-        entry.paths.update({self._relative(part.path): part.last_id for part in parts if part.rows})
-        entry.last_id = _largest(entry.last_id, *(part.last_id for part in parts))
-        entry.last_id_known &= all(part.last_id is not None for part in parts if part.rows)
+        self._add(name, self._tables[name], parts)
 
     def set_parts(self, name: str, *parts: Part) -> None:
         """Let written rows take the place of the table's present rows."""
         self._tables[name].paths = {}
         self.add_parts(name, *parts)
 
-    def append(self, name: str, rows: DataFrame, id_column: str | None = None) -> Part:
+    def append(
+        self, name: str, rows: DataFrame, id_column: str | None = None, dated_by: str | None = None
+    ) -> Part:
         """Write `rows` and add them to the table, which is created if need be.
 
         Naming its first column as `id_column` saves `last_id` a scan and lets `from_id` skip it.
+        Naming a date key as `dated_by` lets `from_year` skip earlier years.
         """
-        part = self._write(name, rows, id_column)
+        part = self._write(name, rows, id_column, dated_by)
         self.add_parts(name, part)
         return part
 
@@ -133,6 +153,47 @@ class TableStore:
         self.set_parts(name, part)
         return part
 
+    def rewrite(
+        self,
+        name: str,
+        touched: DataFrame,
+        change: Callable[[DataFrame], DataFrame],
+        id_column: str | None = None,
+        dated_by: str | None = None,
+    ) -> None:
+        """Replace the files that hold `touched` rows by what `change` makes of all their rows.
+
+        `touched` is any selection from `located`. The other files stay listed as they are, so a
+        change costs the files that it falls in, and nothing if there are none.
+        """
+        uris = touched.select(FILE).dropna().distinct().collect()
+        files = {self._qualified(unquote(uri)) for (uri,) in uris}
+        if not files:
+            return
+        entry, folders = self._tables[name], {file.rpartition("/")[0] for file in files}
+        rows = change(read_paths(self.spark, sorted(files), entry.schema))
+        listed = {self._absolute(path): last_id for path, last_id in entry.paths.items()}
+        untouched = {
+            self._relative(path): last_id
+            for holder, last_id in listed.items()
+            for path in (self._data_files(holder) if holder in folders else [holder])
+            if path not in files
+        }
+        if strays := {f for f in files if f not in listed and f.rpartition("/")[0] not in listed}:
+            raise ValueError(f"{min(strays)} is not a file of {name}")
+        self._swap(name, untouched, self._write(name, rows, id_column, dated_by))
+
+    def merge_small_parts(self, name: str, dated_by: str | None = None) -> None:
+        """Rewrite the smaller half of a table's folders as one, in order of its first column."""
+        entry = self._tables[name]
+        by_size = sorted(entry.paths, key=lambda path: self._bytes_at(self._absolute(path)))
+        small = by_size[: len(by_size) // 2 + 1]
+        rows = read_paths(self.spark, [self._absolute(path) for path in small], entry.schema)
+        is_measured = all(entry.paths[path] is not None for path in small)
+        ordered = rows.hint("rebalance").sortWithinPartitions(rows.columns[0])
+        merged = self._write(name, ordered, rows.columns[0] if is_measured else None, dated_by)
+        self._swap(name, {p: last for p, last in entry.paths.items() if p not in small}, merged)
+
     def save_draft(self, name: str) -> None:
         """Keep the changes made so far for `resume_draft`, without showing them to readers."""
         self._drafts(name).write(self._manifest())
@@ -150,13 +211,22 @@ class TableStore:
 
     @contextmanager
     def publishing(self) -> Iterator[None]:
-        """Publish at the end of a block. If the block fails, forget all unpublished changes."""
+        """Publish at the end of a block. If the block fails, forget all unpublished changes.
+
+        A block within another leaves both to the outer one.
+        """
+        if self._is_publishing:
+            yield
+            return
+        self._is_publishing = True
         try:
             yield
             self.publish()
         except BaseException:
             self._restore(self._published.read())
             raise
+        finally:
+            self._is_publishing = False
 
     def reopen(self) -> "TableStore":
         """The store as a new reader finds it."""
@@ -170,10 +240,39 @@ class TableStore:
         self._tables = {name: _Entry(**entry) for name, entry in manifest["tables"].items()}
         self.properties: dict = manifest["properties"]
 
-    def _write(self, name: str, rows: DataFrame, id_column: str | None) -> Part:
+    def _write(
+        self, name: str, rows: DataFrame, id_column: str | None, dated_by: str | None = None
+    ) -> Part:
         self.create_like(name, rows)
+        if dated_by:
+            return write_by_year(rows, self.new_path(name), id_column, dated_by)
         return write_part(rows, self.new_path(name), id_column)
 
+    def _swap(self, name: str, kept: dict[str, int | None], part: Part) -> None:
+        # In one assignment, so that a thread that reads the table meanwhile finds every row once.
+        entry = replace(self._tables[name], paths=kept)
+        self._add(name, entry, [part])
+        self._tables[name] = entry
+
+    def _add(self, name: str, entry: _Entry, parts: Sequence[Part]) -> None:
+        for part in parts:
+            if lacking := _columns(StructType.fromDDL(entry.schema)) - _columns(part.schema):
+                raise TypeError(f"Rows for {name} lack the columns {', '.join(sorted(lacking))}")
+        entry.paths.update({self._relative(p): part.last_id for part in parts for p in part.paths})
+        entry.size = None
+        entry.last_id = _largest(entry.last_id, *(part.last_id for part in parts))
+        entry.last_id_known &= all(part.last_id is not None for part in parts if part.rows)
+
+    # A borrowed path may lie on another file system than the store.
+    def _qualified(self, path: str) -> str:
+        return FileSystem(self.spark, path).qualify(path)
+
+    def _data_files(self, path: str) -> dict[str, str]:
+        return FileSystem(self.spark, path).data_files(path)
+
+    def _bytes_at(self, path: str) -> int:
+        return FileSystem(self.spark, path).bytes_at(path)
+
     def _relative(self, path: str) -> str:
         return "." + path.removeprefix(self.root) if path.startswith(f"{self.root}/") else path
 

@@ -58,6 +58,14 @@ def open_target(spark: SparkSession, target: str | None) -> TableStore:
     return TableStore(spark, target_path(spark, target))
 
 
+def operational_store(spark: SparkSession, target: str | None) -> TableStore:
+    """The store at `target`, in which the operational tables that it lacks start out empty."""
+    store = open_target(spark, target)
+    for table in OPERATIONAL_TABLES.values():
+        store.create(table.name, table.schema)
+    return store
+
+
 def working_copy(source: ParquetFolder | TableStore, target: str | None) -> TableStore:
     """The store at `target`, with the operational tables that it lacks taken from `source`.
 

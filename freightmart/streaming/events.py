@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from freightmart.model.business import EVENT_TYPES
 from freightmart.model.operational import DELIVERY_EVENTS
-from freightmart.operators.joins import flag_known, join_skewed, narrowed_to
+from freightmart.operators.joins import flag_known, join_skewed, narrowed_to, near_ids
 from freightmart.sources.parquet import write_parts
 from freightmart.sources.store import TableStore
 from freightmart.sources.tables import Tables
@@ -26,7 +26,8 @@ def start_ingest(
     def write_batch(into: TableStore, batch: DataFrame) -> None:
         new = first_arrivals(batch, into, table.name, EVENT_QUARANTINE)
         for link in table.links:
-            in_use = narrowed_to(batch, static[link.parent].select(link.name), link.name)
+            nearby = static[link.parent].select(link.name).where(near_ids(batch, link.name))
+            in_use = narrowed_to(batch, nearby, link.name)
             new = flag_known(new, link.name, in_use, f"{link.name}_known")
         outcome = (
             F.when(~F.col("event_type").isin(*EVENT_TYPES), "bad_type")

@@ -5,6 +5,9 @@ from math import ceil
 from pyspark.sql import DataFrame, SparkSession
 
 from freightmart.model.table import Table
+from freightmart.sources.filesystem import FileSystem
+from freightmart.sources.manifests import Manifests
+from freightmart.sources.parquet import read_paths
 from freightmart.sources.store import TableStore
 from freightmart.sources.tables import ParquetFolder
 
@@ -12,6 +15,10 @@ from freightmart.sources.tables import ParquetFolder
 BACKLOG_BATCHES = 3
 
 
+class SourceChangedError(RuntimeError):
+    """Rows that a stream has already taken were changed or deleted at the source."""
+
+
 def read_feed(
     spark: SparkSession, folder: str, table: Table, files_per_batch: int | None = None
 ) -> DataFrame:
@@ -26,7 +33,7 @@ def table_feed(source: ParquetFolder | TableStore, table: Table, target: TableSt
     """A table of `source` as a stream.
 
     A table that is a plain folder is followed where it lies, and later runs see its new files.
-    Any other is replayed: its present rows are cut into files in `target`, once for all runs.
+    Any other is replayed from a folder in `target`, to which each run adds the rows that are new.
     """
     spark, name = source.spark, table.name
     if isinstance(source, ParquetFolder) and source.is_folder(name):
@@ -34,9 +41,40 @@ def table_feed(source: ParquetFolder | TableStore, table: Table, target: TableSt
     else:
         holder, name = target, f"replayed_{table.name}"
         if name not in target:
-            rows, path = source[table.name], target.new_path(name)
-            batch_rows = ceil(rows.count() / BACKLOG_BATCHES)
-            rows.write.option("maxRecordsPerFile", batch_rows).parquet(path)
-            target.borrow(name, table.schema, [path])
+            target.borrow(name, table.schema, [target.new_path(name)])
+        _replay_new_rows(source, table, *target.paths(name))
     files_per_batch = ceil(len(holder[name].inputFiles()) / BACKLOG_BATCHES)
     return read_feed(spark, holder.paths(name)[0], table, files_per_batch)
+
+
+def _replay_new_rows(source: ParquetFolder | TableStore, table: Table, folder: str) -> None:
+    """Add to `folder` the rows of the table that it lacks.
+
+    A note there says which files of the source it stands for, so normally only the new files are
+    read. If one of those has been replaced, or a run stopped before its note, rows are compared.
+    """
+    spark, files = source.spark, FileSystem(source.spark, folder)
+    notes = Manifests(files, f"{folder}/_fed")
+    note = notes.read() or {"originals": {}, "copies": []}
+    originals = {
+        file: stamp
+        for path in source.paths(table.name)
+        for file, stamp in FileSystem(spark, path).data_files(path).items()
+    }
+
+    def copies() -> list[str]:
+        found = files.data_files(folder) if files.exists(folder) else ()
+        return sorted(file.rpartition("/")[2] for file in found)
+
+    if notes.version and note == {"originals": originals, "copies": copies()}:
+        return
+    if note["copies"] == copies() and note["originals"].items() <= originals.items():
+        rows = read_paths(spark, sorted(originals.keys() - note["originals"]), table.schema)
+    else:
+        fed = read_paths(spark, [folder], table.schema)
+        if not fed.exceptAll(source[table.name]).isEmpty():
+            raise SourceChangedError(f"Streamed rows of {table.name} have changed; use a new target.")
+        rows = source[table.name].exceptAll(fed)
+    batch_rows = ceil(rows.count() / BACKLOG_BATCHES)
+    rows.write.option("maxRecordsPerFile", batch_rows).mode("append").parquet(folder)
+    notes.write({"originals": originals, "copies": copies()})

@@ -6,17 +6,16 @@ Results and checkpoints are kept in the store `target`, where a later run carrie
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from freightmart.model.business import DEFAULT_AS_OF
-from freightmart.model.dimensional import FACT_SHIPMENTS, MIGRATION_ERRORS, qualified
+from freightmart.model.dimensional import FACT_SHIPMENTS
 from freightmart.model.operational import CHANGE_FEED, DELIVERY_EVENTS, INVOICES, SHIPMENTS
-from freightmart.plans.build import load_warehouse
+from freightmart.plans.audit import open_rejects
+from freightmart.plans.build import add_absent
 from freightmart.sources.tables import open_tables, open_target
 from freightmart.streaming import events, journeys, warehouse
 from freightmart.streaming.feeds import table_feed
 from freightmart.warehouse.history import client_versions
-from freightmart.warehouse.lookups import seed_lookups
 from freightmart.warehouse.virtual import VirtualStar
 
 
@@ -78,9 +77,7 @@ def stream_fact_shipments(
 ) -> DataFrame:
     """Load arriving shipments into the fact table; list each with its measures or reject code."""
     tables, store = open_tables(spark, source), open_target(spark, target)
-    seed_lookups(store)
-    dimensions = {link.parent for link in FACT_SHIPMENTS.links}
-    load_warehouse(tables, store, as_of, full_reload=False, tables=dimensions)
+    add_absent(tables, store, as_of, {link.parent for link in FACT_SHIPMENTS.links})
     feed = table_feed(tables, SHIPMENTS, store)
     warehouse.start_shipment_facts(feed, tables["shipment_items"], store).awaitTermination()
 
@@ -94,9 +91,7 @@ def stream_fact_shipments(
         "declared_value_total",
         "days_in_transit",
     )
-    rejected = (
-        store[MIGRATION_ERRORS.name]
-        .where(F.col("target_table") == qualified(FACT_SHIPMENTS.name))
-        .selectExpr("try_cast(source_id AS bigint) AS shipment_id", "error_code")
+    rejected = open_rejects(store, FACT_SHIPMENTS).selectExpr(
+        "try_cast(source_id AS bigint) AS shipment_id", "error_code"
     )
     return loaded.unionByName(rejected, allowMissingColumns=True)

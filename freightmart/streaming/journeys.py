@@ -5,12 +5,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from freightmart.functions.dates import whole_seconds_between
-from freightmart.operators.joins import narrowed_to
+from freightmart.operators.joins import join_skewed, narrowed_to
+from freightmart.sources.scratch import materialize, write_scratch
 from freightmart.sources.store import TableStore
 from freightmart.streaming.sinks import remember_new, start
 
 JOURNEYS = "pickup_to_delivery"
 MAX_JOURNEY_DAYS = 14
+# A shipment with more pickups or deliveries than this in a period is matched by several tasks.
+MAX_SCANS_PER_TASK = 500
+_GROUP = ["shipment_id", "period"]
 _SCANS = "pickups_and_deliveries"
 
 
@@ -29,7 +33,7 @@ def start_journeys(
         f"floor(unix_date(date(occurred_at)) / {MAX_JOURNEY_DAYS}) AS period",
     )
     store.create_like(_SCANS, scans)
-    store.create_like(JOURNEYS, _journeys(store[_SCANS], store[_SCANS]))
+    store.create_like(JOURNEYS, _pairs(store[_SCANS].withColumn("is_new", F.lit(True)), _GROUP))
 
     def write_batch(into: TableStore, batch: DataFrame) -> None:
         stored = into[_SCANS]
@@ -37,29 +41,57 @@ def start_journeys(
         first_period = new.agg(F.min("period")).first()[0]
         if first_period is not None:
             old = narrowed_to(new, stored.where(F.col("period") >= first_period - 1), "shipment_id")
-            into.append(JOURNEYS, _journeys(new, new.unionByName(old)).union(_journeys(old, new)))
+            into.append(JOURNEYS, new_journeys(new, old))
 
     return start(JOURNEYS, scans, store, write_batch, every)
 
 
-def _journeys(with_pickups: DataFrame, with_deliveries: DataFrame) -> DataFrame:
-    """The pickups among the first scans, each with its deliveries among the second.
+def new_journeys(new: DataFrame, old: DataFrame) -> DataFrame:
+    """The pairs of a pickup and a delivery among all these scans of which at least one is `new`.
 
     Periods are as long as the longest journey, so a delivery lies in its pickup's or the next.
-    Joining on the period spreads a busy shipment over many tasks and skips hopeless pairs.
+    The scans of a busy shipment and period are dealt over a grid: each pickup to one row of cells
+    and each delivery to one column, so that every pair meets in exactly one cell.
     """
-    pickups = with_pickups.where("event_type = 'picked_up'").selectExpr(
-        "shipment_id",
-        "event_id AS pickup_event_id",
-        "occurred_at AS picked_up_at",
-        "explode(array(period, period + 1)) AS period",
+    periods = "IF(event_type = 'picked_up', array(period, period + 1), array(period))"
+    scans = materialize(
+        new.withColumn("is_new", F.lit(True))
+        .unionByName(old.withColumn("is_new", F.lit(False)))
+        .withColumn("period", F.explode(F.expr(periods)))
+    )
+    sides = scans.groupBy(*_GROUP).agg(
+        F.expr(f"ceil(count_if(event_type = 'picked_up') / {MAX_SCANS_PER_TASK}) AS height"),
+        F.expr(f"ceil(count_if(event_type = 'delivered') / {MAX_SCANS_PER_TASK}) AS width"),
+    )
+    busy = write_scratch(sides.where("height * width > 1"))
+    if not busy.rows:
+        return _pairs(scans, _GROUP)
+    cells = """
+        IF(event_type = 'picked_up',
+           transform(sequence(0, width - 1), x -> pmod(xxhash64(event_id), height) * width + x),
+           transform(sequence(0, height - 1), y -> y * width + pmod(xxhash64(event_id), width)))"""
+    # A stated number of tasks, since adaptive execution would merge these few bytes into one.
+    tasks = int(scans.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    dealt = (
+        join_skewed(scans, busy.read(), _GROUP, "inner")
+        .withColumn("cell", F.explode(F.expr(cells)))
+        .repartition(tasks, *_GROUP, "cell")
+    )
+    quiet = join_skewed(scans, busy.read(), _GROUP, "left_anti")
+    return _pairs(quiet, _GROUP).union(_pairs(dealt, [*_GROUP, "cell"]))
+
+
+def _pairs(scans: DataFrame, keys: list[str]) -> DataFrame:
+    pickups = scans.where("event_type = 'picked_up'").selectExpr(
+        *keys, "event_id AS pickup_event_id", "occurred_at AS picked_up_at", "is_new AS new_pickup"
     )
-    deliveries = with_deliveries.where("event_type = 'delivered'").selectExpr(
-        "shipment_id", "event_id AS delivery_event_id", "occurred_at AS delivered_at", "period"
+    deliveries = scans.where("event_type = 'delivered'").selectExpr(
+        *keys, "event_id AS delivery_event_id", "occurred_at AS delivered_at", "is_new"
     )
     ends = ("picked_up_at", "delivered_at")
     return (
-        pickups.join(deliveries, ["shipment_id", "period"])
+        pickups.join(deliveries, keys)
+        .where("new_pickup OR is_new")
         .where(
             f"delivered_at BETWEEN picked_up_at AND picked_up_at + INTERVAL {MAX_JOURNEY_DAYS} DAYS"
         )

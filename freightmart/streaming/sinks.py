@@ -7,10 +7,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from freightmart.model.dimensional import DERIVED_TABLES
 from freightmart.operators.joins import narrowed_to, union_all
 from freightmart.sources.store import TableStore
 
 BatchWriter = Callable[[TableStore, DataFrame], None]
+# A table to which batches keep adding folders merges its smaller ones when it has more than this.
+MAX_PARTS = 128
 
 
 def start(
@@ -35,7 +38,12 @@ def start(
             # Spark only rebuilds a replayed batch's state if all its rows are consumed.
             batch.write.format("noop").mode("append").save()
             return
+        before = {table: len(current.paths(table)) for table in current.names()}
         write_batch(current, batch)
+        for table, parts in before.items():
+            if len(current.paths(table)) > max(parts, MAX_PARTS):
+                declared = DERIVED_TABLES.get(table)
+                current.merge_small_parts(table, declared and declared.dated_by)
         current.properties[progress] = batch_id
         current.publish()
 

@@ -9,12 +9,13 @@ from pyspark.sql.streaming import StreamingQuery
 from freightmart.functions.arithmetic import total
 from freightmart.model.business import CLIENT_DETAILS
 from freightmart.model.dimensional import FACT_SHIPMENTS, MIGRATION_ERRORS
-from freightmart.operators.joins import narrowed_to
+from freightmart.operators.joins import narrowed_to, near_ids
 from freightmart.session import overridden
 from freightmart.sources.store import TableStore
 from freightmart.streaming.sinks import RunningTable, start
 from freightmart.warehouse import facts, history, writer
 from freightmart.warehouse.lookups import Lookups
+from freightmart.warehouse.rejects import Candidates
 from freightmart.warehouse.star import StoredStar
 
 REVENUE = "monthly_revenue"
@@ -28,26 +29,35 @@ def start_shipment_facts(
     """Load arriving shipments into the fact table of a warehouse whose dimensions are loaded.
 
     The checks and measures are those of a build. A shipment that is already a fact is passed
-    over, and each batch logs its rejects as one run.
+    over. The rejects of all batches until the query stops are logged as one run.
     """
     for table in (FACT_SHIPMENTS, MIGRATION_ERRORS):
         warehouse.create(table.name, table.schema)
-    lookups = Lookups.stored(warehouse)
+    lookups, run_id = Lookups.stored(warehouse), str(uuid4())
 
     def write_batch(into: TableStore, batch: DataFrame) -> None:
-        dimensions = {name: into[name] for name in ("dim_vehicle", "dim_route", "dim_warehouse")}
-        dimensions["dim_client"] = narrowed_to(batch, into["dim_client"], "client_id")
-        totals = narrowed_to(batch, facts.item_totals(items), "shipment_id")
-        candidates = facts.shipment_facts(batch, totals, StoredStar(dimensions, lookups))
-        if into.paths(FACT_SHIPMENTS.name):
-            loaded = into[FACT_SHIPMENTS.name].select("shipment_id")
-            candidates = candidates.without(narrowed_to(batch, loaded, "shipment_id"))
-        writer.insert(into, FACT_SHIPMENTS, candidates)
-        writer.log_rejects(into, str(uuid4()))
+        writer.insert(into, FACT_SHIPMENTS, new_shipment_facts(batch, items, into, lookups))
+        writer.log_rejects(into, run_id)
 
     return start(FACT_SHIPMENTS.name, shipments, warehouse, write_batch, every)
 
 
+def new_shipment_facts(
+    batch: DataFrame, items: DataFrame, warehouse: TableStore, lookups: Lookups
+) -> Candidates:
+    """The batch's shipments that are no facts yet. Only their own items and facts are read."""
+    nearby = near_ids(batch, "shipment_id")
+
+    def of_batch(rows: DataFrame) -> DataFrame:
+        return narrowed_to(batch, rows.where(nearby), "shipment_id")
+
+    dimensions = {name: warehouse[name] for name in ("dim_vehicle", "dim_route", "dim_warehouse")}
+    dimensions["dim_client"] = narrowed_to(batch, warehouse["dim_client"], "client_id")
+    totals = facts.item_totals(of_batch(items))
+    candidates = facts.shipment_facts(batch, totals, StoredStar(dimensions, lookups))
+    return candidates.without(of_batch(warehouse[FACT_SHIPMENTS.name].select("shipment_id")))
+
+
 def start_revenue(
     invoices: DataFrame, store: TableStore, every: str | None = None
 ) -> StreamingQuery:
@@ -86,22 +96,31 @@ def start_client_history(
 
     A late update can split, drop or renumber versions, and can make an update count that changed
     nothing at first. So all updates are kept, and each batch replays the clients that it touches
-    and stores their versions as a new revision.
+    and stores their versions as a new revision. Files are in order of client, so that a batch
+    reads little of them. Clients that are new since the last start catch up on their updates.
     """
 
     def revise(into: TableStore, versions: DataFrame) -> None:
-        _HISTORY.add(into, versions.withColumn("revision", F.lit(into.version)))
+        revision = versions.withColumn("revision", F.lit(into.version))
+        _HISTORY.add(into, revision.sortWithinPartitions("client_id"))
 
     def write_batch(into: TableStore, batch: DataFrame) -> None:
-        new = into.append(_CLIENT_UPDATES, batch).read()
-        touched = narrowed_to(new, into[_HISTORY.name].where("scd_version = 1"), "client_id")
-        firsts = touched.select("client_id", "valid_from", *CLIENT_DETAILS).distinct()
-        updates = narrowed_to(new, into[_CLIENT_UPDATES], "client_id")
-        revise(into, history.replay_history(firsts, updates))
-
+        new = into.append(_CLIENT_UPDATES, batch.sortWithinPartitions("client_id")).read()
+        nearby = near_ids(new, "client_id")
+        touched = narrowed_to(new, into[_HISTORY.name].where(nearby), "client_id")
+        firsts = touched.where("scd_version = 1").select("client_id", "valid_from", *CLIENT_DETAILS)
+        updates = narrowed_to(new, into[_CLIENT_UPDATES].where(nearby), "client_id")
+        revise(into, history.replay_history(firsts.distinct(), updates))
+
+    arriving = history.client_updates(change_feed)
+    store.create_like(_CLIENT_UPDATES, arriving)
     if _HISTORY.name not in store:
         revise(store, first_versions)
-    return start(_HISTORY.name, history.client_updates(change_feed), store, write_batch, every)
+    else:
+        newcomers = first_versions.join(store[_HISTORY.name], "client_id", "left_anti")
+        waiting = narrowed_to(newcomers, store[_CLIENT_UPDATES], "client_id")
+        revise(store, history.replay_history(newcomers, waiting))
+    return start(_HISTORY.name, arriving, store, write_batch, every)
 
 
 def live_client_history(store: TableStore) -> DataFrame:

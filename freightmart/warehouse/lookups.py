@@ -169,6 +169,12 @@ def seed_lookups(
         store.publish()
 
 
+def seed_new_lookups(store: TableStore, tables: Iterable[str] = tuple(LOOKUP_TABLES)) -> None:
+    """Seed the lookups that the store has never had. One that was emptied is left to fail a load."""
+    if new := [name for name in tables if name not in store]:
+        seed_lookups(store, new)
+
+
 def lookup_coverage(store: TableStore, source: Tables) -> DataFrame:
     """Every entry of the three small lookups, with the number of source rows that use it."""
     entries = union_all(_entries(store, name) for name in LOOKUP_TABLES if name != DIM_DATE.name)

@@ -41,6 +41,10 @@ class RejectRules:
     def passes(self) -> str:
         return " AND ".join(f"({check.failed}) IS NOT TRUE" for check in self.checks)
 
+    def row_id(self) -> Column:
+        """The `source_id` under which a row would be logged."""
+        return F.expr(_fill(self.source_id))
+
     def rejection(self, target_table: str) -> Column:
         """The log entry for the first check that a row fails; null if it passes all."""
         codes = " ".join(f"WHEN {check.failed} THEN '{check.code}'" for check in self.checks)

@@ -55,7 +55,8 @@ class StoredStar(Star):
         return self._store[name]
 
     def invoices_since(self, day: date) -> DataFrame:
-        return self["fact_invoices"].where(f"issued_date_key >= {day:%Y%m%d}")
+        recent = self._store.from_year("fact_invoices", day.year)
+        return recent.where(f"issued_date_key >= {day:%Y%m%d}")
 
     def current_clients(self) -> DataFrame:
         # One row per client, so that a damaged dimension rejects facts instead of doubling them.

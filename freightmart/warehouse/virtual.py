@@ -7,12 +7,15 @@ from pyspark.sql import functions as F
 
 from freightmart.model.business import FALLBACK_CITY, HOME_COUNTRY
 from freightmart.model.dimensional import DERIVED_TABLES, FACT_INVOICES
-from freightmart.operators.joins import join_skewed
+from freightmart.operators.joins import flag_known
 from freightmart.sources.tables import Tables, open_tables
 from freightmart.warehouse import dimensions, facts
 from freightmart.warehouse.lookups import Lookups
 from freightmart.warehouse.star import Star, StoredStar, stored_warehouse
 
+# Up to so many countries are written into a filter; more than that are joined.
+_MAX_LISTED_COUNTRIES = 1000
+
 
 def open_star(spark: SparkSession, source: str, as_of: date) -> Star:
     """The warehouse stored at `source`, or else the one that its operational tables would give."""
@@ -95,9 +98,13 @@ class VirtualStar(Star):
             .where(f"city = '{FALLBACK_CITY}'")
             .select("country")
         )
-        placed = clients.where("city IS NOT NULL").unionByName(
-            join_skewed(clients.where("city IS NULL"), fallbacks, "country", "left_semi")
-        )
+        # Looked up once here, however often a report goes through the clients.
+        countries = [country for (country,) in fallbacks.take(_MAX_LISTED_COUNTRIES + 1)]
+        if len(countries) <= _MAX_LISTED_COUNTRIES:
+            clients = clients.withColumn("has_fallback", F.col("country").isin(countries))
+        else:
+            clients = flag_known(clients, "country", fallbacks, "has_fallback")
+        placed = clients.where("city IS NOT NULL OR has_fallback")
         keyed = placed.withColumn("city", dimensions.client_city()).selectExpr(
             "*", "client_id AS client_key", _place_key("city", "country")
         )

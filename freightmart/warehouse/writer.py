@@ -1,21 +1,26 @@
 """Write candidate rows to a stored warehouse, and those that fail to its reject log."""
 
 from datetime import date, datetime, timezone
+from functools import partial
 from typing import NamedTuple
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from freightmart.functions.dates import timestamp_literal
 from freightmart.model.dimensional import DIM_CLIENT, MIGRATION_ERRORS, qualified
 from freightmart.model.table import Table
+from freightmart.operators.joins import narrowed_to
 from freightmart.operators.keys import with_surrogate_key
-from freightmart.sources.parquet import Part, write_part, write_parts
+from freightmart.sources.filesystem import FileSystem
+from freightmart.sources.parquet import Part, write_by_year, write_part, write_parts
 from freightmart.sources.store import TableStore
 from freightmart.warehouse import dimensions
 from freightmart.warehouse.rejects import REJECTION_SCHEMA, Candidates
 
 # Rejects wait here, outside any published state, until `log_rejects` numbers them all at once.
 _PENDING = "pending_rejects"
+_RUNS = "runs"
 
 
 class Counts(NamedTuple):
@@ -45,8 +50,9 @@ def merge_clients(store: TableStore, first_versions: Candidates, effective: date
     changes = dimensions.changed_client_versions(first_versions, store[name], effective)
     added, rejected = _write(store, DIM_CLIENT, changes)
     if added.rows:
-        closed = dimensions.close_client_versions(store[name], added.read())
-        store.replace(name, closed, DIM_CLIENT.id_column)
+        succeeded = narrowed_to(added.read(), store.located(name).where("is_current"), "client_id")
+        close = partial(dimensions.close_client_versions, added=added.read())
+        store.rewrite(name, succeeded, close, DIM_CLIENT.id_column)
         store.add_parts(name, added)
     return Counts(added.rows, rejected)
 
@@ -55,6 +61,8 @@ def log_rejects(store: TableStore, run_id: str) -> None:
     """Append all rows rejected since the last call to the log, under `run_id` and the time."""
     log = MIGRATION_ERRORS
     store.create(log.name, log.schema)
+    if run_id not in logged_runs(store):
+        store.properties[_RUNS] = [*logged_runs(store), run_id]
     if _PENDING not in store:
         return
     entries = store[_PENDING].select(
@@ -67,24 +75,39 @@ def log_rejects(store: TableStore, run_id: str) -> None:
     store.drop(_PENDING)
 
 
+def logged_runs(store: TableStore) -> list[str]:
+    """The ids of all runs that loaded the warehouse, oldest first, with or without rejects."""
+    return store.properties.get(_RUNS, [])
+
+
 def _write(store: TableStore, table: Table, candidates: Candidates) -> tuple[Part, int]:
-    """Write good and rejected rows in one pass; return the former and the number of the latter."""
-    rows, path = candidates.rows, store.new_path(table.name)
+    """Judge the candidates once; return the good rows and the number of rejected ones."""
+    rows = candidates.rows
     if table.id_column not in rows.columns:
         rows = with_surrogate_key(rows, table.id_column, store.last_id(table.name))
     if not candidates.rules:
-        return write_part(rows.selectExpr(*table.columns), path, table.id_column), 0
+        return _write_declared(store, table, rows), 0
 
     judged = rows.withColumn("rejection", candidates.rules.rejection(qualified(table.name)))
     parts = write_parts(
         judged.selectExpr(*table.columns, "rejection"),
-        path,
+        store.new_path(_PENDING),
         F.expr("IF(rejection IS NULL, 'loaded', 'rejected')"),
         ("loaded", "rejected"),
-        table.id_column,
-        table.sorted_by,
     )
     if parts["rejected"].rows:
         store.create(_PENDING, REJECTION_SCHEMA)
         store.add_parts(_PENDING, parts["rejected"])
-    return parts["loaded"], parts["rejected"].rows
+    loaded = staged = parts["loaded"]
+    if staged.rows:
+        loaded = _write_declared(store, table, staged.read())
+        FileSystem(store.spark, staged.path).remove(staged.path)
+    return loaded, parts["rejected"].rows
+
+
+def _write_declared(store: TableStore, table: Table, rows: DataFrame) -> Part:
+    """Write exactly the table's columns, in the layout that it declares."""
+    rows, path = rows.selectExpr(*table.columns), store.new_path(table.name)
+    if table.dated_by:
+        return write_by_year(rows, path, table.id_column, table.dated_by)
+    return write_part(rows, path, table.id_column)

@@ -8,7 +8,7 @@ from decimal import Decimal
 from random import Random
 
 from freightmart.model import business
-from freightmart.model.operational import CHANGE_FEED, OPERATIONAL_TABLES
+from freightmart.model.operational import CHANGE_FEED, EDIT_FEED, EDITS, OPERATIONAL_TABLES
 from freightmart.model.table import Field, Table
 
 _SIZES = {
@@ -99,7 +99,11 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
     ]
     for rows in tables.values():
         random.shuffle(rows)
-    return tables
+    edits = _rows(random, EDIT_FEED, 700)
+    for edit in edits:
+        edit["change_kind"] = random.choice([*EDITS, "client_update", "client_update"])
+        edit["role"] = random.choice([*business.EMPLOYEE_ROLES, edit["role"]])
+    return tables | {"edit_feed": edits + random.choices(edits, k=50)}
 
 
 def _rows(random: Random, table: Table, count: int) -> list[dict]:

@@ -8,14 +8,17 @@ from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from freightmart.changes import jobs, locking
+from freightmart.changes.claims import refused_claims
 from freightmart.changes.deletes import delete_rows
 from freightmart.changes.inserts import insert_rows
 from freightmart.changes.updates import update_rows, update_where
 from freightmart.functions.dates import timestamp_literal
 from freightmart.model.operational import OPERATIONAL_TABLES, SHIPMENT_ITEMS, SHIPMENTS, VEHICLES
 from freightmart.operators import ordered
+from freightmart.quality.jobs import check_stored_keys
 from freightmart.quality.stored import dangling_references
 from freightmart.session import overridden
+from freightmart.sources.leftovers import unused_files
 from freightmart.sources.literals import literal_table
 from freightmart.sources.tables import working_copy
 from tests.support import records, rows_of, shown, write_source
@@ -69,9 +72,9 @@ def test_updates_touch_only_their_columns_and_refusals_are_recorded(spark, tmp_p
         source["shipments"].drop(*changed)
     )
     assert rows_of(stored["refused_changes"]) == [
-        (3, "shipments", "domain: status"),
-        (4, "shipments", "missing: status"),
-        (5, "shipments", "unknown: shipment_id"),
+        (3, "shipments", "domain: status", "change_feed"),
+        (4, "shipments", "missing: status", "change_feed"),
+        (5, "shipments", "unknown: shipment_id", "change_feed"),
     ]
 
 
@@ -206,3 +209,163 @@ def test_deletes_block_cascade_and_clear_in_one_step(spark, tmp_path):
     assert dangling_references(stored, OPERATIONAL_TABLES).isEmpty()
     assert stored.paths("invoices") == source.paths("invoices")
     assert stored.last_id("shipments") == 2
+
+
+def test_a_change_that_arrives_after_a_later_one_is_applied_once(spark, tmp_path, store):
+    for run, (ids, version) in enumerate([([5], 2), ([5, 4], 3), ([4, 5, 4], 3)]):
+        feed = [
+            {"change_id": n, "change_kind": "shipment_update", "shipment_id": 1, "status": "pending"}
+            for n in ids
+        ]
+        source = write_source(spark, tmp_path / str(run), shipments=[{}], change_feed=feed)
+        shipments = jobs.apply_shipment_updates(spark, source.root, store.root)
+        assert rows_of(shipments, "version") == [(version,)]
+
+
+def test_a_delete_request_is_tried_once_and_its_refusal_recorded(spark, tmp_path, store):
+    # The firm and its address are made up for the test.
+    signup = {"company_name": "New", "email": "desk@firm.example", "country": "Kazakhstan"}
+    feed = records("change_kind client_id shipment_id", ("delete", 2, None), ("delete", 1, 1))
+    feed.append({"change_kind": "client_signup", **signup})
+    source = write_source(spark, tmp_path / "in", client_accounts=[{}], shipments=[{}], change_feed=feed)
+
+    assert rows_of(jobs.apply_deletes(spark, source.root, store.root)) == [("shipments", 1, True)]
+    jobs.insert_new_clients(spark, source.root, store.root)
+    assert jobs.apply_deletes(spark, source.root, store.root).isEmpty()
+    assert rows_of(store.reopen()["client_accounts"], "client_id") == [(1,), (2,)]
+    assert rows_of(store.reopen()["refused_changes"], "change_id", "refusal") == [
+        (1, "unknown: row"),
+        (2, "blocked: shipments"),
+    ]
+
+
+def test_a_deleted_warehouse_takes_its_stock_when_references_are_cleared(spark, tmp_path, store):
+    source = write_source(
+        spark,
+        tmp_path / "in",
+        warehouses=[{}, {}],
+        warehouse_inventory=records("warehouse_id", (1,), (2,)),
+        change_feed=[{"change_kind": "delete", "warehouse_id": 1}],
+    )
+    assert jobs.delete_set_null(spark, source.root, store.root).isEmpty()
+    assert rows_of(store.reopen()["warehouse_inventory"], "warehouse_id") == [(2,)]
+
+
+def test_a_change_rewrites_only_the_files_that_it_falls_in(spark, tmp_path):
+    source = write_source(spark, tmp_path / "source", shipments=[{}] * 40)
+    store = working_copy(source, str(tmp_path / "a store, 100%"))
+    store.replace("shipments", source["shipments"].repartitionByRange(4, "shipment_id"))
+    store.publish()
+
+    def changed_files(change) -> tuple[int, int]:
+        before = set(store["shipments"].inputFiles())
+        change()
+        after = set(store.reopen()["shipments"].inputFiles())
+        return len(before - after), len(after - before)
+
+    def annotate(shipment_id: int) -> None:
+        update_where(store, SHIPMENTS, F.col("shipment_id") == shipment_id, {"notes": F.lit("x")}, NOON)
+
+    update = spark.sql("SELECT 1L change_id, 15L shipment_id, 'y' notes")
+    update = update.withColumn("changed_at", timestamp_literal(NOON))
+    assert changed_files(lambda: annotate(99)) == (0, 0)
+    assert changed_files(lambda: annotate(5)) == (1, 1)
+    assert changed_files(lambda: update_rows(store, SHIPMENTS, update, ["notes"])) == (1, 1)
+    assert changed_files(lambda: delete_rows(store, {"shipments": spark.range(40, 41)}, NOON)) == (1, 1)
+
+    notes = {n: None for n in range(1, 40)} | {5: "x", 15: "y"}
+    assert rows_of(store["shipments"], "shipment_id", "notes") == list(notes.items())
+    assert store.last_id("shipments") == 40
+    on_disk = spark.read.option("mergeSchema", True).parquet(*store.paths("shipments"))
+    assert on_disk.columns == SHIPMENTS.columns
+    assert unused_files(store).count() == 3
+
+
+@pytest.mark.parametrize("max_rows", [50_000, 20], ids=["whole", "in blocks"])
+def test_unique_values_go_to_the_claims_that_trying_them_in_turn_grants(spark, monkeypatch, max_rows):
+    monkeypatch.setattr(ordered, "MAX_GROUP_ROWS", max_rows)
+    random = Random(2)
+    held = {owner: max(owner, 1) for owner in range(40)}
+    claims = [
+        (turn, random.choice([0, random.randrange(40)]), random.choice([7, random.randrange(120)]))
+        for turn in range(120)
+    ]
+    holdings = literal_table(spark, held.items(), "owner int, value int")
+    expected = []
+    for turn, owner, value in claims:
+        if value == held[owner] or value not in held.values():
+            held[owner] = value
+        else:
+            expected.append((turn,))
+    asked = literal_table(spark, claims, "turn int, owner int, value int")
+    assert rows_of(refused_claims(asked, holdings)) == expected
+
+
+def test_emails_are_handed_on_in_turn_but_never_swapped(spark, tmp_path, store):
+    def updates(*rows: tuple) -> list[dict]:
+        fixed = {"change_kind": "client_update", "company_name": "Firm", "country": "Kazakhstan"}
+        return [fixed | row for row in records("change_id client_id email", *rows)]
+
+    source = write_source(
+        spark,
+        tmp_path / "in",
+        client_accounts=records("email address", ("a", "kept"), ("b", None), ("c", None)),
+        change_feed=updates((1, 1, "b"), (2, 2, "a"), (3, 3, "free"), (4, 9, "x"), (5, 1, None)),
+        edit_feed=updates((3, 2, "c"), (4, 1, "b"), (4, 1, "b"), (6, 3, "c")),
+    )
+    columns = ("client_id", "email", "version", "applied", "refused")
+    first, again = (jobs.apply_client_updates(spark, source.root, store.root) for _ in range(2))
+    assert rows_of(first, *columns) == [(1, "b", 2, 1, 2), (2, "c", 2, 1, 1), (3, "free", 2, 1, 1)]
+    assert rows_of(again, *columns) == [(1, "b", 2, 0, 0), (2, "c", 2, 0, 0), (3, "free", 2, 0, 0)]
+    assert rows_of(store.reopen()["client_accounts"], "address")[-1] == ("kept",)
+    assert rows_of(store.reopen()["refused_changes"], "feed", "change_id", "refusal") == [
+        ("change_feed", 1, "duplicate: email"),
+        ("change_feed", 2, "duplicate: email"),
+        ("change_feed", 4, "unknown: client_id"),
+        ("change_feed", 5, "missing: email"),
+        ("edit_feed", 6, "duplicate: email"),
+    ]
+
+
+def test_edits_of_several_tables_are_published_together_and_once(spark, tmp_path, store):
+    edits = records(
+        "change_kind shipment_id route_id",
+        ("route_update", None, 1),
+        ("shipment_assign", 1, 1),
+        ("shipment_assign", 1, 2),
+    )
+    source = write_source(spark, tmp_path / "in", routes=[{}], shipments=[{}], edit_feed=edits)
+    for run in (1, 2):
+        edited = jobs.apply_table_updates(spark, source.root, store.root)
+        assert rows_of(edited, "table_name", "route_id", "version") == [
+            ("routes", None, 2),
+            ("shipments", 1, 2),
+        ]
+        assert store.reopen().version == run
+    assert rows_of(store.reopen()["refused_changes"], "refusal") == [("reference: route_id",)]
+
+
+def test_billing_again_inserts_nothing_and_repeats_no_refusal(spark, tmp_path, store):
+    values = [(1, 100), (2, 100), (4, 100), *[(3, "9999999999.99")] * 13]
+    source = write_source(
+        spark,
+        tmp_path / "in",
+        client_accounts=[{}],
+        shipments=records("client_id", (1,), (9,), (1,), (1,)),
+        shipment_items=records("shipment_id declared_value", *values),
+        invoices=[{"invoice_id": 70, "status": "cancelled"}],
+    )
+    for expected in ([(71, 4, 8, 1)], []):
+        added = jobs.insert_derived_invoices(spark, source.root, store.root)
+        assert rows_of(added, "invoice_id", "shipment_id", "amount", "version") == expected
+    assert store.reopen().last_id("invoices") == 71
+    assert rows_of(store.reopen()["refused_changes"], "change_id", "refusal") == [
+        (2, "reference: client_id"),
+        (3, "type: amount"),
+    ]
+
+
+def test_events_that_share_an_id_are_reported_unless_they_are_copies(spark, tmp_path):
+    events = records("event_id notes", (1, "a"), (1, "a"), (2, "a"), (2, "a"), (2, "b"))
+    found = check_stored_keys(spark, write_source(spark, tmp_path, delivery_events=events).root)
+    assert rows_of(found) == [("delivery_events", 2, "event_id", 2)] * 2

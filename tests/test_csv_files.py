@@ -2,21 +2,26 @@
 
 import csv
 import gzip
+import re
+from collections import defaultdict
 from itertools import product
 from random import Random
 
+import pyarrow.parquet as pq
 import pytest
 
 from freightmart.ingest import jobs
 from freightmart.ingest.records import typed_records
-from freightmart.model.operational import DELIVERY_EVENTS, OPERATIONAL_TABLES, ROUTES
+from freightmart.model.operational import CSV_FILES, DELIVERY_EVENTS, OPERATIONAL_TABLES, ROUTES
 from freightmart.operators import ordered
-from freightmart.plans.jobs import bootstrap_from_files
+from freightmart.plans.jobs import bootstrap_from_files, daily_warehouse_run
 from freightmart.session import overridden
-from freightmart.sources.csv_files import read_records
+from freightmart.sources.csv_files import read_records, records_of_pieces
+from freightmart.sources.literals import literal_table
 from freightmart.sources.store import TableStore
+from freightmart.specifications import load_specifications
 from tests.awkward import awkward_tables
-from tests.support import csv_lines, rows_of, shown, write_source
+from tests.support import assert_same_rows, csv_lines, rows_of, run_sql, shown, write_source
 
 CLIENT = "{0},Firm {0},,desk{0}@firm.example,,,Almaty,Kazakhstan,2024-01-01 10:00:00,,1"
 SHIPMENT = "{},{},,,,,pending,,,2024-02-01,,,2024-01-31 09:00:00,,1"
@@ -222,3 +227,66 @@ def test_bootstrap_can_start_over_on_a_used_location(spark, tmp_path, store):
         ("build", "fact_invoices", 1, 1),
     } < set(first)
     assert store.reopen()["fact_shipments"].count() == 1
+
+
+@pytest.mark.parametrize("job", [jobs.append_csv_tables, jobs.load_with_quarantine])
+def test_a_second_append_keeps_the_rows_of_the_first(spark, tmp_path, job):
+    for route in (10, 11):
+        lines = csv_lines(warehouses=["not a warehouse"], routes=[ROUTE.format(route)])
+        source = write_source(spark, tmp_path / str(route), routes=[{}], csv_lines=lines)
+        result = job(spark, source.root, str(tmp_path / "target"))
+    stored = TableStore(spark, str(tmp_path / "target/folder=inbox"))
+    assert rows_of(stored["routes"], "route_id") == [(1,), (10,), (11,)]
+    if job is jobs.load_with_quarantine:
+        assert rows_of(stored["quarantine"], "line_text") == [("not a warehouse",)]
+    else:
+        assert by_table(result)["routes"].rows_loaded == stored.size("routes") == 3
+
+
+def test_pieces_give_the_same_records_wherever_they_end(spark):
+    records = ['"a\nb",c', '1,"x\r\n\n""\n2,y"', "", '"\n","\n"', "3,ж🚚"]
+    text = "\ufeff" + "\r\n".join(records)
+    pieces = [
+        (size * 1000 + start, str(size), "routes", (text + "\n" * (size % 2))[start : start + size])
+        for size in (1, 2, 3, 7, 100)
+        for start in range(0, len(text) + 2, size)
+    ]
+    cut = records_of_pieces(literal_table(spark, pieces, CSV_FILES.schema))
+    assert [(folder, text) for folder, _, text in rows_of(cut, "folder", "line_no", "line_text")] == [
+        (folder, record) for folder in ("1", "100", "2", "3", "7") for record in records
+    ]
+
+
+def test_uncut_files_load_as_their_records_would(spark, sample_data, tmp_path):
+    pieces = pq.read_table(sample_data / "sf0.001/csv_files.parquet").sort_by("piece_id").to_pylist()
+    pieces.append({"piece_id": -1, "folder": "open", "table_name": "routes", "piece_text": '"id\n'})
+    files = defaultdict(str)
+    for piece in pieces:
+        files[piece["folder"], piece["table_name"]] += piece["piece_text"]
+    lines = [
+        {"folder": folder, "table_name": table, "line_no": number, "line_text": record[1]}
+        for (folder, table), text in files.items()
+        for number, record in enumerate(
+            re.finditer(r'(?!\Z)((?:"[^"]*+"?+|[^"])*?)(?:\r?\n|\Z)', text), start=1 + text.count('"') % 2
+        )
+    ]
+    source = write_source(spark, tmp_path, csv_files=pieces, csv_lines=lines).root
+    statements = load_specifications()
+    expected = f"""
+        SELECT v.*, count(position) - count(value) AS null_fields,
+               coalesce(sum(length(value)) FILTER (type LIKE 'str%'), 0)::BIGINT AS text_chars
+        FROM ({statements["load_verdicts"]}) v LEFT JOIN ({statements["line_cells"]}) c
+          ON loaded AND (v.folder, v.table_name) = (c.folder, c.table_name)
+        GROUP BY ALL"""
+    assert_same_rows(jobs.load_uncut_files(spark, source), run_sql(source, expected), ("status",))
+
+
+def test_a_day_goes_from_files_to_the_export(spark, tmp_path, store):
+    files = write_files(tmp_path / "day", routes=[ROUTE.format(1), "not a route"])
+    summary = daily_warehouse_run(spark, files, store.root, store.root, str(tmp_path / "export"))
+    assert rows_of(summary.where("table_name LIKE '%route%'")) == [
+        ("append", "routes", 1, 1),
+        ("export", "dim_route", 1, 0),
+        ("refresh", "dim_route", 1, 0),
+    ]
+    assert pq.read_table(tmp_path / "export/dim_route")["name"].to_pylist() == ["North"]

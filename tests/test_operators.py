@@ -61,7 +61,7 @@ def test_numbers_are_consecutive_across_partitions(spark):
 
 def test_surrogate_keys_are_unique_and_follow_the_stored_ones(spark):
     keys = rows_of(with_surrogate_key(spark.range(100, numPartitions=7), "key", after=41), "key")
-    assert len(set(keys)) == 100 and min(keys) == (42,)
+    assert keys == [(n,) for n in range(42, 142)]
 
 
 def test_distribution_has_the_exact_lower_median(spark):

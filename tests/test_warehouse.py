@@ -17,9 +17,10 @@ from freightmart.plans.build import EmptyLookupError, last_rejects, load_warehou
 from freightmart.plans.reconcile import BrokenWarehouseError, require_intact
 from freightmart.quality.stored import repeated_keys
 from freightmart.reports.clients import client_value
-from freightmart.sources.exports import current_export
+from freightmart.reports.jobs import monthly_revenue
 from freightmart.sources.literals import literal_table
 from freightmart.sources.store import TableStore
+from freightmart.streaming.jobs import stream_fact_shipments
 from freightmart.warehouse import facts
 from freightmart.warehouse.history import client_versions
 from freightmart.warehouse.lookups import seed_lookups
@@ -251,7 +252,7 @@ def test_a_missing_parent_row_fails_the_reconciliation(warehouse):
 def test_an_export_keeps_every_value_and_replaces_the_one_before(spark, warehouse, tmp_path):
     target = tmp_path / "export"
     as_csv = jobs.export_warehouse(spark, warehouse.root, str(target), file_format="csv")
-    statuses = spark.read.csv(f"{current_export(spark, str(target))}/dim_status", header=True)
+    statuses = spark.read.csv(str(target / "dim_status"), header=True)
     assert rows_of(statuses, "status_key", "domain", "status_name")[-1] == (
         "9",
         "invoice",
@@ -263,5 +264,103 @@ def test_an_export_keeps_every_value_and_replaces_the_one_before(spark, warehous
     manifest = json.loads(max((target / "_exports").glob("*.json")).read_text())
     assert manifest["tables"] == dict(rows_of(as_parquet, "table_name", "row_count"))
     for name, table in WAREHOUSE_TABLES.items():
-        exported = spark.read.parquet(str(target / manifest["folder"] / name))
+        exported = spark.read.parquet(str(target / name))
         assert exported.columns == table.columns and rows_of(exported) == rows_of(warehouse[name])
+
+
+def test_an_export_does_not_displace_what_no_export_wrote(spark, warehouse, tmp_path):
+    (tmp_path / "export/dim_date").mkdir(parents=True)
+    with pytest.raises(FileExistsError, match="dim_date"):
+        jobs.export_warehouse(spark, warehouse.root, str(tmp_path / "export"))
+    assert not (tmp_path / "export/dim_status").exists()
+
+
+def test_the_build_job_does_not_refill_an_emptied_lookup(spark, example, warehouse):
+    warehouse.reset("dim_status", WAREHOUSE_TABLES["dim_status"].schema)
+    warehouse.publish()
+    with pytest.raises(EmptyLookupError, match="dim_status"):
+        jobs.build_warehouse(spark, example.root, warehouse.root)
+    assert warehouse.reopen().version == warehouse.version
+
+
+def test_loading_facts_after_a_merge_keeps_the_history_and_the_books(spark, warehouse, tmp_path):
+    # The firm and its address are made up for the test.
+    renamed = {"client_id": 1, "company_name": "Renamed", "email": "desk@firm.example"}
+    feed = [renamed | {"change_kind": "client_update", "country": "Kazakhstan"}]
+    source = write_source(spark, tmp_path / "in", **worked_example.TABLES, change_feed=feed).root
+    jobs.scd2_merge_clients(spark, source, warehouse.root)
+    merged = content(warehouse.reopen())
+
+    jobs.fact_invoices(spark, source, warehouse.root)
+    streamed = stream_fact_shipments(spark, source, warehouse.root)
+    assert rows_of(streamed, "shipment_id") == [(n,) for n in range(1, 6)]
+    version = warehouse.reopen().version
+    balance = jobs.reconcile_warehouse(spark, source, warehouse.root)
+    assert balance.where("source_rows != loaded_rows + rejected_rows").isEmpty()
+    assert warehouse.reopen().version == version and content(warehouse.reopen()) == merged
+
+
+def test_an_audit_tells_repeated_rejects_from_repaired_ones(spark, example, warehouse, tmp_path):
+    seed_lookups(warehouse, calendar=(date(2031, 1, 1), date(2031, 1, 31)))
+    load_warehouse(example, warehouse, DEFAULT_AS_OF, full_reload=False)
+    audit = jobs.audit_warehouse(spark, warehouse.root, example.root)
+    assert rows_of(audit.where("target_table LIKE 'dwh.fact%'").drop("run_id")) == [
+        (1, "dwh.fact_invoices", 1, 0, 0, 4),
+        (1, "dwh.fact_shipments", 2, 0, 2, 3),
+        (2, "dwh.fact_invoices", 0, 0, 0, 4),
+        (2, "dwh.fact_shipments", 2, 2, 2, 3),
+    ]
+    second = audit.where("run_no = 2").first().run_id
+    entries = jobs.list_rejects(spark, warehouse.root, second, "fact_shipments")
+    assert rows_of(entries, "source_id") == [("4",), ("5",)]
+    balance = jobs.reconcile_warehouse(spark, example.root, warehouse.root)
+    assert balance.where("source_rows != loaded_rows + rejected_rows").isEmpty()
+    assert warehouse.reopen().version == warehouse.version
+
+    grown = write_source(spark, tmp_path / "grown", shipments=[{"shipment_id": 77}])
+    with pytest.raises(BrokenWarehouseError, match=r"shipments \(1\)"):
+        jobs.audit_warehouse(spark, warehouse.root, grown.root)
+
+
+def test_merging_changes_keeps_keys_and_carries_the_bridge_along(spark, warehouse, tmp_path):
+    tables = deepcopy(worked_example.TABLES)
+    tables["shipments"][0] |= {"status": "lost"}
+    tables["shipments"][1] |= {"status": "returned"}
+    tables["shipments"][4] |= {"scheduled_date": "2020-01-01"}
+    tables["invoices"][2] |= {"invoice_id": 30}
+    source, before = write_source(spark, tmp_path / "later", **tables).root, content(warehouse)
+
+    changes = jobs.merge_fact_changes(spark, source, warehouse.root, date(2026, 6, 2))
+    assert rows_of(changes, "fact_table", "source_id", "action", "days_overdue") == [
+        ("fact_invoices", 1, "unchanged", 0),
+        ("fact_invoices", 2, "updated", 93),
+        ("fact_invoices", 3, "deleted", None),
+        ("fact_invoices", 30, "inserted", 0),
+        ("fact_shipments", 1, "deleted", None),
+        ("fact_shipments", 2, "updated", None),
+        ("fact_shipments", 3, "unchanged", None),
+        ("fact_shipments", 5, "inserted", None),
+    ]
+    assert changes.where("fact_id != fact_id_before").isEmpty()
+    merged = warehouse.reopen()
+    after = content(merged)
+    assert merged.version == warehouse.version + 1
+    assert all(after[name] == before[name] for name in before if name.startswith("dim_"))
+    handled = merged["bridge_shipment_employees"].join(merged["fact_shipments"], "shipment_fact_id", "left")
+    assert rows_of(handled, "shipment_id", "employee_key") == [(5, 2)]
+    assert merged["migration_errors"].where("error_msg LIKE '%lost%'").count() == 1
+
+    jobs.merge_fact_changes(spark, source, warehouse.root, date(2026, 6, 2))
+    assert all(warehouse.reopen().paths(name) == merged.paths(name) for name in DERIVED_TABLES)
+
+
+def test_facts_lie_by_year_and_files_hold_only_declared_columns(spark, warehouse, tmp_path):
+    old = {"invoice_id": 9, "issued_at": "2021-03-01"}
+    source = write_source(spark, tmp_path / "in", invoices=[old])
+    load_warehouse(source, warehouse, DEFAULT_AS_OF, full_reload=False, tables=["fact_invoices"])
+    assert any("year=2021" in file for file in warehouse["fact_invoices"].inputFiles())
+    opened = monthly_revenue(spark, warehouse.root).inputFiles()
+    assert any("year=2026" in file for file in opened)
+    assert not any("year=2021" in file for file in opened)
+    for name, table in DERIVED_TABLES.items():
+        assert spark.read.parquet(warehouse.paths(name)[-1]).columns == table.columns
