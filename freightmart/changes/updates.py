@@ -84,7 +84,9 @@ def update_where(
 
     before, touched = store[table.name], store.located(table.name).where(condition)
     with store.publishing():
-        store.rewrite(table.name, touched, lambda rows: updated(rows).drop("changed"), table.id_column)
+        store.rewrite(
+            table.name, touched, lambda rows: updated(rows).drop("changed"), table.id_column
+        )
     return updated(before)
 
 

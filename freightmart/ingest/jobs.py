@@ -58,7 +58,8 @@ def load_csv_files_with_quarantine(
 def load_csv_tables(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Load each waiting folder into its own ten emptied tables, each table whole or not at all."""
     records, root = open_tables(spark, source)["csv_lines"], open_target(spark, target)
-    loads = load_whole_tables(records, _folder_stores(records, root), root.new_path("incoming"), None)
+    stores = _folder_stores(records, root)
+    loads = load_whole_tables(records, stores, root.new_path("incoming"), stored=None)
     return literal_table(spark, loads, TABLE_LOAD_SCHEMA).drop("rows_added")
 
 
@@ -95,7 +96,8 @@ def append_csv_tables(spark: SparkSession, source: str, target: str | None = Non
 def load_with_quarantine(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Append the good lines of each waiting folder, and set the bad ones aside with a reason."""
     tables = open_tables(spark, source)
-    outcomes = [load_good_lines(tables["csv_lines"], *append) for append in _appends(tables, target)]
+    records = tables["csv_lines"]
+    outcomes = [load_good_lines(records, *append) for append in _appends(tables, target)]
     return union_all(outcomes) if outcomes else literal_table(spark, [], OUTCOME_SCHEMA)
 
 

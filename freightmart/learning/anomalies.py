@@ -99,7 +99,8 @@ def _deviation(measure: str) -> Column:
 
     count, total, squares = of_others("currency")
     mean = F.try_divide(total, count)
-    variance = (squares - total * mean + _PRIOR_PEERS * _PRIOR_VARIANCE) / (count - 1 + _PRIOR_PEERS)
+    scatter = squares - total * mean
+    variance = (scatter + _PRIOR_PEERS * _PRIOR_VARIANCE) / (count - 1 + _PRIOR_PEERS)
     for key in _COMPARISONS[measure][0]:
         count, total, squares = of_others(key)
         squares += _PRIOR_PEERS * (variance + mean * mean)

@@ -252,7 +252,8 @@ CSV_LINES = Table(
 
 # CSV files that are not cut into records yet: their text in pieces, which may end anywhere.
 CSV_FILES = Table(
-    "csv_files", (Field("piece_id", "bigint"), text("folder"), text("table_name"), text("piece_text"))
+    "csv_files",
+    (Field("piece_id", "bigint"), text("folder"), text("table_name"), text("piece_text")),
 )
 
 SOURCE_TABLES = OPERATIONAL_TABLES | {

@@ -28,9 +28,8 @@ def number_rows(rows: DataFrame, name: str, *order: Column | str, after: int = 0
 
 def _numbered_by_task(rows: DataFrame, name: str, after: int) -> DataFrame:
     """Every task numbers its own rows. Their sizes, a row for each task, then give the offsets."""
-    ranges = materialize(
-        rows.withColumns({"_range": F.spark_partition_id(), "_slot": F.monotonically_increasing_id()})
-    )
+    places = {"_range": F.spark_partition_id(), "_slot": F.monotonically_increasing_id()}
+    ranges = materialize(rows.withColumns(places))
     offsets = block_offsets(ranges, [], "_range", "_slot")
     return (
         ranges.join(F.broadcast(offsets), "_range")

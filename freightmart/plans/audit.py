@@ -22,7 +22,9 @@ from freightmart.warehouse.writer import logged_runs
 _ROW = ["target_table", "source_id"]
 
 
-def log_entries(warehouse: TableStore, run_id: str | None = None, table: str | None = None) -> DataFrame:
+def log_entries(
+    warehouse: TableStore, run_id: str | None = None, table: str | None = None
+) -> DataFrame:
     """The log, or only its entries of one run or for one table, named with or without prefix."""
     log = warehouse[MIGRATION_ERRORS.name]
     if run_id:
@@ -39,7 +41,7 @@ def open_rejects(warehouse: TableStore, table: Table) -> DataFrame:
 
 
 def rejects_by_run(warehouse: TableStore) -> DataFrame:
-    """For every run and table: the rows rejected, how many again, and how many are still missing."""
+    """Per run and table: the rows rejected, how many of them again, and how many still lack."""
     spark, log = warehouse.spark, log_entries(warehouse)
     tables = [table for name, table in DERIVED_TABLES.items() if name in warehouse]
     runs = list(enumerate(logged_runs(warehouse), start=1))
@@ -73,5 +75,6 @@ def _loaded_rows(warehouse: TableStore, table: Table) -> DataFrame:
     if table is BRIDGE_SHIPMENT_EMPLOYEES:
         shipments = warehouse[FACT_SHIPMENTS.name].select("shipment_fact_id", "shipment_id")
         rows = join_skewed(rows, shipments, "shipment_fact_id", "inner")
-        rows, source_id = rows.withColumnRenamed("employee_key", "employee_id"), BRIDGE_RULES.row_id()
+        rows = rows.withColumnRenamed("employee_key", "employee_id")
+        source_id = BRIDGE_RULES.row_id()
     return rows.select(F.lit(qualified(table.name)), source_id).toDF(*_ROW)

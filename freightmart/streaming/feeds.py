@@ -73,7 +73,7 @@ def _replay_new_rows(source: ParquetFolder | TableStore, table: Table, folder: s
     else:
         fed = read_paths(spark, [folder], table.schema)
         if not fed.exceptAll(source[table.name]).isEmpty():
-            raise SourceChangedError(f"Streamed rows of {table.name} have changed; use a new target.")
+            raise SourceChangedError(f"Streamed {table.name} have changed; use a new target.")
         rows = source[table.name].exceptAll(fed)
     batch_rows = ceil(rows.count() / BACKLOG_BATCHES)
     rows.write.option("maxRecordsPerFile", batch_rows).mode("append").parquet(folder)

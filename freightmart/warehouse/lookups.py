@@ -170,7 +170,7 @@ def seed_lookups(
 
 
 def seed_new_lookups(store: TableStore, tables: Iterable[str] = tuple(LOOKUP_TABLES)) -> None:
-    """Seed the lookups that the store has never had. One that was emptied is left to fail a load."""
+    """Seed the lookups that the store has never had. An emptied one is left to fail a load."""
     if new := [name for name in tables if name not in store]:
         seed_lookups(store, new)
 

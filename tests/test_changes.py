@@ -212,11 +212,9 @@ def test_deletes_block_cascade_and_clear_in_one_step(spark, tmp_path):
 
 
 def test_a_change_that_arrives_after_a_later_one_is_applied_once(spark, tmp_path, store):
+    update = {"change_kind": "shipment_update", "shipment_id": 1, "status": "pending"}
     for run, (ids, version) in enumerate([([5], 2), ([5, 4], 3), ([4, 5, 4], 3)]):
-        feed = [
-            {"change_id": n, "change_kind": "shipment_update", "shipment_id": 1, "status": "pending"}
-            for n in ids
-        ]
+        feed = [update | {"change_id": n} for n in ids]
         source = write_source(spark, tmp_path / str(run), shipments=[{}], change_feed=feed)
         shipments = jobs.apply_shipment_updates(spark, source.root, store.root)
         assert rows_of(shipments, "version") == [(version,)]
@@ -227,7 +225,9 @@ def test_a_delete_request_is_tried_once_and_its_refusal_recorded(spark, tmp_path
     signup = {"company_name": "New", "email": "desk@firm.example", "country": "Kazakhstan"}
     feed = records("change_kind client_id shipment_id", ("delete", 2, None), ("delete", 1, 1))
     feed.append({"change_kind": "client_signup", **signup})
-    source = write_source(spark, tmp_path / "in", client_accounts=[{}], shipments=[{}], change_feed=feed)
+    source = write_source(
+        spark, tmp_path / "in", client_accounts=[{}], shipments=[{}], change_feed=feed
+    )
 
     assert rows_of(jobs.apply_deletes(spark, source.root, store.root)) == [("shipments", 1, True)]
     jobs.insert_new_clients(spark, source.root, store.root)
@@ -264,14 +264,16 @@ def test_a_change_rewrites_only_the_files_that_it_falls_in(spark, tmp_path):
         return len(before - after), len(after - before)
 
     def annotate(shipment_id: int) -> None:
-        update_where(store, SHIPMENTS, F.col("shipment_id") == shipment_id, {"notes": F.lit("x")}, NOON)
+        chosen = F.col("shipment_id") == shipment_id
+        update_where(store, SHIPMENTS, chosen, {"notes": F.lit("x")}, NOON)
 
     update = spark.sql("SELECT 1L change_id, 15L shipment_id, 'y' notes")
     update = update.withColumn("changed_at", timestamp_literal(NOON))
     assert changed_files(lambda: annotate(99)) == (0, 0)
     assert changed_files(lambda: annotate(5)) == (1, 1)
     assert changed_files(lambda: update_rows(store, SHIPMENTS, update, ["notes"])) == (1, 1)
-    assert changed_files(lambda: delete_rows(store, {"shipments": spark.range(40, 41)}, NOON)) == (1, 1)
+    last = {"shipments": spark.range(40, 41)}
+    assert changed_files(lambda: delete_rows(store, last, NOON)) == (1, 1)
 
     notes = {n: None for n in range(1, 40)} | {5: "x", 15: "y"}
     assert rows_of(store["shipments"], "shipment_id", "notes") == list(notes.items())
@@ -282,7 +284,7 @@ def test_a_change_rewrites_only_the_files_that_it_falls_in(spark, tmp_path):
 
 
 @pytest.mark.parametrize("max_rows", [50_000, 20], ids=["whole", "in blocks"])
-def test_unique_values_go_to_the_claims_that_trying_them_in_turn_grants(spark, monkeypatch, max_rows):
+def test_claims_are_refused_as_trying_them_in_turn_would(spark, monkeypatch, max_rows):
     monkeypatch.setattr(ordered, "MAX_GROUP_ROWS", max_rows)
     random = Random(2)
     held = {owner: max(owner, 1) for owner in range(40)}

@@ -252,23 +252,25 @@ def test_pieces_give_the_same_records_wherever_they_end(spark):
         for start in range(0, len(text) + 2, size)
     ]
     cut = records_of_pieces(literal_table(spark, pieces, CSV_FILES.schema))
-    assert [(folder, text) for folder, _, text in rows_of(cut, "folder", "line_no", "line_text")] == [
+    found = rows_of(cut, "folder", "line_no", "line_text")
+    assert [(folder, text) for folder, _, text in found] == [
         (folder, record) for folder in ("1", "100", "2", "3", "7") for record in records
     ]
 
 
 def test_uncut_files_load_as_their_records_would(spark, sample_data, tmp_path):
-    pieces = pq.read_table(sample_data / "sf0.001/csv_files.parquet").sort_by("piece_id").to_pylist()
+    sample = pq.read_table(sample_data / "sf0.001/csv_files.parquet")
+    pieces = sample.sort_by("piece_id").to_pylist()
     pieces.append({"piece_id": -1, "folder": "open", "table_name": "routes", "piece_text": '"id\n'})
     files = defaultdict(str)
     for piece in pieces:
         files[piece["folder"], piece["table_name"]] += piece["piece_text"]
+    # In a file with an unclosed quote, not even the header is passed over.
+    whole_record = re.compile(r'(?!\Z)((?:"[^"]*+"?+|[^"])*?)(?:\r?\n|\Z)')
     lines = [
         {"folder": folder, "table_name": table, "line_no": number, "line_text": record[1]}
         for (folder, table), text in files.items()
-        for number, record in enumerate(
-            re.finditer(r'(?!\Z)((?:"[^"]*+"?+|[^"])*?)(?:\r?\n|\Z)', text), start=1 + text.count('"') % 2
-        )
+        for number, record in enumerate(whole_record.finditer(text), 1 + text.count('"') % 2)
     ]
     source = write_source(spark, tmp_path, csv_files=pieces, csv_lines=lines).root
     statements = load_specifications()

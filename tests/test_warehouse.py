@@ -346,7 +346,8 @@ def test_merging_changes_keeps_keys_and_carries_the_bridge_along(spark, warehous
     after = content(merged)
     assert merged.version == warehouse.version + 1
     assert all(after[name] == before[name] for name in before if name.startswith("dim_"))
-    handled = merged["bridge_shipment_employees"].join(merged["fact_shipments"], "shipment_fact_id", "left")
+    bridge = merged["bridge_shipment_employees"]
+    handled = bridge.join(merged["fact_shipments"], "shipment_fact_id", "left")
     assert rows_of(handled, "shipment_id", "employee_key") == [(5, 2)]
     assert merged["migration_errors"].where("error_msg LIKE '%lost%'").count() == 1
 
