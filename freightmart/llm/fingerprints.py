@@ -95,6 +95,6 @@ def fingerprint_groups(parts: DataFrame, key: str, method: BottomK = BottomK())
     rank = F.row_number().over(Window.partitionBy("key").orderBy(F.asc_nulls_last("col")))
     lowest = hashes.distinct().withColumn("rank", rank).where(F.col("rank") <= method.size)
     merged = lowest.groupBy("key").agg(F.sort_array(F.collect_list("col")).alias("sketch"))
-    return merged.select(
-        F.col("key").alias(key), "sketch", method.distinct_count(F.col("sketch")).alias("n_shingles")
+    return merged.select("*", method.distinct_count(F.col("sketch"))).toDF(
+        key, "sketch", "n_shingles"
     )

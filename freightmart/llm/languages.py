@@ -116,7 +116,8 @@ def _reestimated(models: LanguageModels, counts: DataFrame) -> LanguageModels:
         uses = np.zeros_like(shared.value)
         for batch in slices:
             for name in pc.unique(batch["lang"]):
-                own, row = batch.filter(pc.equal(batch["lang"], name)), languages.index(name.as_py())
+                own = batch.filter(pc.equal(batch["lang"], name))
+                row = languages.index(name.as_py())
                 lattice = Lattice(own["text"], pieces.value)
                 uses[row] += lattice.expected_counts(shared.value[row], own["count"].to_numpy())
         cells = np.flatnonzero(uses)

@@ -11,6 +11,7 @@ over a vocabulary of any size then takes one matrix product with a column per sy
 
 import math
 from dataclasses import dataclass
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +26,7 @@ from freightmart.sources.scratch import materialize
 
 # Added to the count of every token, and of one more that stands for all unknown ones.
 SMOOTHING = 0.1
-# The counts of so many frequent tokens go to every task. Rarer ones are joined with theirs.
+# The counts of at most so many frequent tokens go to every task. Rarer ones are joined with theirs.
 BROADCAST_TOKENS = 2**19
 _BROADCAST_TOKEN_BYTES = 48
 _ENDING_LETTERS = 2
@@ -89,19 +90,12 @@ def score_documents(
     learned = texts.where("NOT held_out").select("text")
     vocabulary = materialize(_token_counts(learned))
     total, distinct = vocabulary.agg(F.zeroifnull(F.sum("count")), F.count("*")).first()
-    frequent = (
-        vocabulary.where(F.octet_length("token") <= _BROADCAST_TOKEN_BYTES)
-        .orderBy(F.desc("count"), "token")
-        .limit(max(BROADCAST_TOKENS, own_vectors))
-        .toArrow()
-    )
-    symbols, shares = _symbols(vocabulary, frequent, own_vectors, shared_vectors)
+    symbols, shares = _symbols(vocabulary, own_vectors, shared_vectors)
     untrained = LogBilinear.untrained(shares, context, training)
     model = train(untrained, _ngram_counts(learned, symbols, context), total, training)
 
-    scanned = materialize(
-        _scanned(texts, frequent, symbols, model).withColumn("row", F.monotonically_increasing_id())
-    )
+    scanned = _scanned(texts, _frequent(vocabulary), symbols, model)
+    scanned = materialize(scanned.withColumn("row", F.monotonically_increasing_id()))
     rare = scanned.select("row", F.explode("rare_tokens").alias("token"))
     known_rare = join_skewed(rare, vocabulary, "token", "inner").groupBy("row").agg(
         F.count("*").alias("rare_known"),
@@ -149,12 +143,22 @@ def _ngram_counts(texts: DataFrame, symbols: Symbols, context: int) -> DataFrame
     return counted.groupBy("ngram").agg(F.sum("count").alias("count"))
 
 
+def _frequent(vocabulary: DataFrame) -> pa.Table:
+    """The counts of the most frequent short tokens. A histogram finds the cut without a sort."""
+    short = vocabulary.where(F.octet_length("token") <= _BROADCAST_TOKEN_BYTES)
+    level = F.floor(4 * F.log2("count"))
+    levels = sorted(short.groupBy(level).count().collect(), reverse=True)
+    sizes = accumulate(tokens for _, tokens in levels)
+    fitting = [number for (number, _), size in zip(levels, sizes) if size <= BROADCAST_TOKENS]
+    return short.where(level.isin(fitting)).toArrow()
+
+
 def _symbols(
-    vocabulary: DataFrame, frequent: pa.Table, own_vectors: int, shared_vectors: int
+    vocabulary: DataFrame, own_vectors: int, shared_vectors: int
 ) -> tuple[Symbols, np.ndarray]:
     """The symbols, and each one's share of the smoothed counts."""
-    leading = [token for token in frequent["token"][:own_vectors].to_pylist() if token != _END]
-    tokens = [_END, *leading[: own_vectors - 1]]
+    words = vocabulary.where(F.col("token") != _END).orderBy(F.desc("count"), "token")
+    tokens = [_END, *(row.token for row in words.take(own_vectors - 1))]
     is_own = F.col("token").isin(tokens)
     spelling = F.when(is_own, F.col("token")).otherwise(F.right("token", F.lit(_ENDING_LETTERS)))
     masses = materialize(

@@ -33,7 +33,7 @@ class Training(NamedTuple):
     rounds: int = 3
     steps: int = 200
     learning_rate: float = 0.02
-    # The precision of a Gaussian prior on the parameters, which keeps small corpora from overfitting.
+    # The precision of a Gaussian prior on the parameters, against overfitting a small corpus.
     weight_decay: float = 10.0
     seed: int = 0
 
@@ -123,9 +123,10 @@ def train(model: LogBilinear, counts: DataFrame, tokens: int, training: Training
         return replace(model, parameters=np.zeros_like(model.parameters))
     shards = -(-written.rows // SHARD_NGRAMS)
     context = F.expr(f"ngram div {len(model.shares)}")
-    sharded = written.read().withColumn("shard", F.pmod(F.xxhash64(context), F.lit(shards)))
+    shard = F.pmod(F.xxhash64(context), F.lit(shards))
+    sharded = written.read().withColumn("shard", shard).repartition(shards, "shard")
     for number in range(training.rounds):
-        model = _averaged_round(model, sharded.repartition(shards, "shard"), tokens, training, number)
+        model = _averaged_round(model, sharded, tokens, training, number)
     return model
 
 
@@ -177,7 +178,8 @@ def _descend(
     for step, batch in enumerate(batches, 1):
         entries = run_indices(starts[batch], sizes[batch])
         seen = np.zeros((len(batch), symbols))
-        seen[np.repeat(np.arange(len(batch)), sizes[batch]), ngrams[entries] % symbols] = counts[entries]
+        rows = np.repeat(np.arange(len(batch)), sizes[batch])
+        seen[rows, ngrams[entries] % symbols] = counts[entries]
         noise = random.multinomial(training.noise_samples, model.shares)
         gradient = model.gradient(contexts[batch], seen, noise) / batch_tokens
         gradient -= training.weight_decay / tokens * parameters

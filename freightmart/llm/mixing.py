@@ -199,7 +199,8 @@ def _blocks(rows: DataFrame, row_count: int, block_words: int, seed: int) -> Dat
             "*", f"explode(sequence(begin div {block_words}, (end - 1) div {block_words})) AS block"
         )
         .withColumn("first_word", F.expr(f"greatest(block * {block_words} - begin, 0)"))
-        .withColumn("n_words", F.expr(f"least((block + 1) * {block_words}, end) - begin - first_word"))
+        .withColumn("end_word", F.expr(f"least((block + 1) * {block_words}, end) - begin"))
+        .withColumn("n_words", F.expr("end_word - first_word"))
     )
 
 

@@ -160,7 +160,10 @@ def _prior_strength(groups: DataFrame, level: str, mean: Column) -> float:
 
 
 def _train(described: DataFrame, labels: DataFrame, max_rows: int) -> Classifier:
-    known = labels.where("quality IS NOT NULL").groupBy("doc_id").agg(F.avg("quality").alias("good"))
+    labels = labels.where("quality IS NOT NULL")
+    # Thinned out first, so that the task that picks the sample gets little more than it keeps.
+    is_drawn = F.pmod(F.xxhash64("doc_id"), F.lit(labels.count() or 1)) < 2 * max_rows
+    known = labels.where(is_drawn).groupBy("doc_id").agg(F.avg("quality").alias("good"))
     sample = (
         join_skewed(described, known, "doc_id", "inner")
         .orderBy(F.xxhash64("doc_id"), "features")

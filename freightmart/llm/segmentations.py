@@ -47,7 +47,7 @@ class Pieces:
     @cached_property
     def trie(self) -> tuple[np.ndarray, np.ndarray]:
         """The next node by node and byte, or 0; and the piece that each node spells, or -1."""
-        prefixes = sorted({piece[:end] for piece in self.spellings for end in range(len(piece) + 1)})
+        prefixes = sorted({piece[:n] for piece in self.spellings for n in range(len(piece) + 1)})
         nodes = {prefix: node for node, prefix in enumerate(prefixes)}
         children = np.zeros((len(nodes), 256), np.min_scalar_type(len(nodes)))
         for prefix in prefixes[1:]:
@@ -103,7 +103,8 @@ class Lattice:
         forward = np.zeros(self._states)
         forward[self._firsts] = 1
         for states, length, pieces in self._edges:
-            forward[states + length] += probabilities[pieces] * _BYTE_SCALE**length * forward[states]
+            scaled = probabilities[pieces] * _BYTE_SCALE**length
+            forward[states + length] += scaled * forward[states]
         return forward
 
 

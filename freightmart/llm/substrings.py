@@ -250,7 +250,8 @@ def _looked_up(texts: DataFrame, spans: DataFrame, value: Callable[[Column], Col
             ),
         )
 
-    return texts.join(spans, "doc_id").select("doc_id", F.inline(let(words_of("text"), in_document)))
+    each_span = F.inline(let(words_of("text"), in_document))
+    return texts.join(spans, "doc_id").select("doc_id", each_span)
 
 
 def _without(text: Column, starts: Column, lengths: Column) -> Column:

@@ -58,13 +58,14 @@ def test_the_gradient_is_that_of_telling_data_from_noise():
     contexts, seen = np.array([0, 8, 9, 48]), random.integers(4, size=(4, 7))
     noise = random.multinomial(20, model.shares)
 
-    def likelihood(parameters: np.ndarray) -> float:
-        odds = np.exp(replace(model, parameters=parameters).scores(contexts)) / noise.sum()
+    def likelihood(nudge: np.ndarray) -> float:
+        nudged = replace(model, parameters=model.parameters + nudge)
+        odds = np.exp(nudged.scores(contexts)) / noise.sum()
         of_noise = np.outer(seen.sum(axis=1), noise) * np.log(1 / (1 + odds))
         return (seen * np.log(odds / (1 + odds)) + of_noise).sum()
 
     nudges = 1e-6 * np.eye(len(model.parameters))
-    slopes = [(likelihood(model.parameters + n) - likelihood(model.parameters - n)) / 2e-6 for n in nudges]
+    slopes = [(likelihood(nudge) - likelihood(-nudge)) / 2e-6 for nudge in nudges]
     assert model.gradient(contexts, seen, noise) == pytest.approx(slopes, abs=1e-5)
 
 
@@ -76,8 +77,8 @@ def test_the_sample_has_exact_counts_and_a_better_held_out_score(spark, sample_d
         support.sample_rows(folder), lambda doc_id: zlib.crc32(str(doc_id).encode()) % 10 == 0
     )
     assert rows_of(scored, *BASE_COLUMNS) == expected
-    gain = scored.where("held_out").agg(F.expr("sum(score - base_score) / sum(n_tokens)")).first()[0]
-    assert gain > 0.1
+    gain = F.expr("sum(score - base_score) / sum(n_tokens)")
+    assert scored.where("held_out").agg(gain).first()[0] > 0.1
 
 
 def test_shards_together_learn_the_order_of_words(spark, monkeypatch):
@@ -87,7 +88,8 @@ def test_shards_together_learn_the_order_of_words(spark, monkeypatch):
     texts = [[random.choice(kinds[place % 3]) for place in range(60)] for _ in range(200)]
     table = support.documents(spark, [" ".join(words) for words in [texts[0][::-1], *texts]])
     scored = score_documents(table, F.col("doc_id") <= 2).where("held_out")
-    (_, base, backwards), (_, same_base, forwards) = rows_of(scored, "doc_id", "base_score", "score")
+    scores = rows_of(scored, "doc_id", "base_score", "score")
+    (_, base, backwards), (_, same_base, forwards) = scores
     assert base == pytest.approx(same_base)
     assert backwards < base < forwards < 60 * math.log10(1 / 4)
     assert forwards > 1.15 * 60 * math.log10(1 / 4)
@@ -97,7 +99,7 @@ def test_every_awkward_row_counts_and_is_scored(spark):
     rows = support.awkward_rows()
     table = support.with_clashing_columns(support.documents(spark, rows))
     scored = score_documents(table, F.col("doc_id").isin(2, 5, 7), training=QUICK)
-    assert rows_of(scored, *BASE_COLUMNS) == score_by_counts(rows, lambda doc_id: doc_id in (2, 5, 7))
+    assert rows_of(scored, *BASE_COLUMNS) == score_by_counts(rows, lambda n: n in (2, 5, 7))
     assert all(-math.inf < score < 0 for (score,) in rows_of(scored, "score"))
 
 

@@ -53,24 +53,28 @@ def test_sparse_sites_shrink_towards_the_level_above(spark):
 def test_the_site_decides_a_text_that_says_nothing(spark):
     random = Random(1)
     # Deliberately garbled text, made up to stand for spam.
-    rows = [{"source": "spam", "text": "$$$ ".join(support.invented_words(random, 40))} for _ in range(60)]
+    garbled = ("$$$ ".join(support.invented_words(random, 40)) for _ in range(60))
+    rows = [{"source": "spam", "text": text} for text in garbled]
     rows += [{"source": "press", "text": support.prose(random, 40)} for _ in range(60)]
     rows += [{"source": source, "text": "page 7"} for source in ("spam", "press") * 5]
     labels = [(number, int(row["source"] == "press")) for number, row in enumerate(rows, start=1)]
-    table = support.documents(spark, rows).withColumn("url", F.expr("'http://' || source || '/a/b'"))
-    judged = classify_quality(table, literal_table(spark, labels, LABEL_SCHEMA), *site_of("url"))
+    table, url = support.documents(spark, rows), F.expr("'http://' || source || '/a/b'")
+    judged = classify_quality(table, literal_table(spark, labels, LABEL_SCHEMA), *site_of(url))
     doubtful = judged.where("doc_id > 120")
     assert len(set(rows_of(doubtful, "text_score"))) == 1
-    assert set(rows_of(doubtful, "host", "path", "kept")) == {("press", "a", True), ("spam", "a", False)}
+    verdicts = set(rows_of(doubtful, "host", "path", "kept"))
+    assert verdicts == {("press", "a", True), ("spam", "a", False)}
 
 
 @pytest.mark.parametrize("labels", [[], [(4, None), (None, 0), (100, 1), (100, 1), (999, 0)]])
 def test_without_bad_examples_only_texts_without_words_go(spark, labels):
     rows = support.awkward_rows() + support.document_table([None] * 40).to_pylist()
     table = support.with_clashing_columns(support.documents(spark, rows))
-    judged = support.listed(classify_quality(table, literal_table(spark, labels, LABEL_SCHEMA), *SITE))
+    known = literal_table(spark, labels, LABEL_SCHEMA)
+    judged = support.listed(classify_quality(table, known, *SITE))
     assert len(judged) == len(rows) and all(0 <= row["score"] <= 1 for row in judged)
-    assert sum(row["kept"] for row in judged) == sum(bool(support.words_of(r["text"])) for r in rows)
+    worded = [row for row in rows if support.words_of(row["text"])]
+    assert sum(row["kept"] for row in judged) == len(worded)
 
 
 def test_an_empty_corpus_has_no_scores(spark, tmp_path):

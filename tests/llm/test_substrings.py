@@ -29,7 +29,7 @@ def remember_every_window(rows: list[dict], width: int) -> list[tuple]:
 
 
 def tangled_texts() -> list[str | None]:
-    """Overlapping quotations, loops, and texts of so few words that their graph branches everywhere."""
+    """Overlapping quotations, loops, and texts of two words, whose graph branches everywhere."""
     random = Random(13)
     passages = [support.invented_words(random, 80) for _ in range(4)]
 

@@ -17,7 +17,7 @@ def judged(spark, pages: list[tuple], rules: list[tuple], **options) -> list[tup
 
 def test_urls_worked_out_by_hand(spark):
     cases = {
-        "https://WWW.Example.ORG/es/x?a=/b": ("www.example.org", "/es/x", "example.org/es/", "block"),
+        "https://M.Example.ORG/es/x?a=/b": ("m.example.org", "/es/x", "example.org/es/", "block"),
         "http://example.org/en/17#top": ("example.org", "/en/17", "example.org/en/1", "block"),
         "http://example.org/ES/": ("example.org", "/ES/", "org/", "allow"),
         "http://badexample.org/es/": ("badexample.org", "/es/", "org/", "allow"),
