@@ -8,13 +8,13 @@ the bits left count the samples that differ, and most precisely when those are f
 import math
 from dataclasses import dataclass
 from fractions import Fraction
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+from numpy.typing import ArrayLike
 
 from freightmart.llm.batches import Words, offsets_of, scrambled, window_hashes
 
@@ -45,22 +45,22 @@ class MinHash:
         if self._bands_needed(1) > self.samples:
             raise ValueError(f"{self.samples} samples are too few for this threshold.")
 
-    @property
+    @cached_property
     def band_rows(self) -> int:
         rows = 1
         while (rows + 1) * self._bands_needed(rows + 1) <= self.samples:
             rows += 1
         return rows
 
-    @property
+    @cached_property
     def bands(self) -> int:
         return self._bands_needed(self.band_rows)
 
-    @property
+    @cached_property
     def exact_threshold(self) -> Fraction:
         return Fraction(str(self.threshold))
 
-    @property
+    @cached_property
     def max_differing_bits(self) -> int:
         """The most bits in which the sketches of a pair at the threshold can credibly differ."""
         bits, flips = self.sketch_bits, 2 * self.samples * (1 - self.threshold)
@@ -70,15 +70,20 @@ class MinHash:
         spread = math.sqrt(from_folding + from_sampling)
         return math.ceil(bits / 2 * (1 - uncancelled) + _DEVIATIONS * spread)
 
-    def differing_bits(self, one: Column, other: Column) -> Column:
-        """The population count of the XOR of two sketches."""
-        words = range(self.sketch_bits // 64)
-        return sum((F.bit_count(one[word].bitwiseXOR(other[word])) for word in words), F.lit(0))
+    def look_alike(self, sketch: ArrayLike, others: ArrayLike) -> np.ndarray:
+        """Whether sketches leave room for their sets to reach the threshold."""
+        return differing_bits(sketch, others) <= self.max_differing_bits
 
-    def estimated_similarity(self, one: Column, other: Column) -> Column:
-        """The Jaccard similarity that two sketches suggest; 0 if they have nothing in common."""
-        agreement = F.log(1 - 2 * self.differing_bits(one, other) / self.sketch_bits)
-        return F.greatest(F.lit(0.0), 1 + agreement * self.sketch_bits / (4 * self.samples))
+    def estimated_similarity(self, sketch: ArrayLike, others: ArrayLike) -> np.ndarray:
+        """The Jaccard similarities that sketches suggest; 0 if they have nothing in common."""
+        agreement = np.maximum(1 - 2 * differing_bits(sketch, others) / self.sketch_bits, 1e-300)
+        return np.maximum(1 + np.log(agreement) * self.sketch_bits / (4 * self.samples), 0)
+
+    def are_similar(self, one: np.ndarray, other: np.ndarray) -> bool:
+        """Whether two sorted sets reach the threshold, exactly."""
+        merged = np.sort(np.concatenate([one, other]), kind="stable")
+        common, needed = int(np.count_nonzero(merged[1:] == merged[:-1])), self.exact_threshold
+        return common * needed.denominator >= (len(merged) - common) * needed.numerator
 
     def shingle_sets(self, texts: pa.Array) -> list[np.ndarray]:
         """For each text, with A to Z in lower case, the sorted hashes of its distinct shingles.
@@ -130,6 +135,11 @@ class MinHash:
         return math.ceil(math.log(self.miss_rate) / math.log1p(-(self.threshold**rows)))
 
 
+def differing_bits(sketch: ArrayLike, others: ArrayLike) -> np.ndarray:
+    """The population counts of the XOR of sketches."""
+    return np.bitwise_count(np.bitwise_xor(sketch, others).view(np.uint64)).sum(axis=-1)
+
+
 def set_digest(shingles: np.ndarray) -> bytes:
     """128 bits that equal sets share."""
     return xxhash.xxh3_128_digest(shingles.tobytes())

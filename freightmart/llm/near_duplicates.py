@@ -1,34 +1,35 @@
 """Group documents that are near copies of one another, directly or through others.
 
 Pairs that share a MinHash band are screened by their odd sketches and confirmed on their full
-sets. The pairs of a bucket are never listed, and no bucket is capped:
+sets. Pairs are never listed, and no bucket is capped:
 
 1. Documents with equal sets are represented by one of them.
-2. Each member of a bucket is tried against the bucket's lowest. That joins a group of near copies
-   of any size with a number of comparisons in proportion to it.
-3. Where a bucket still spans several groups, the members outside its largest group are tried
-   against the members of other groups. No pair that could join two groups is left out.
+2. Each member of a bucket is tried against the bucket's lowest, its pivot. That joins a group of
+   near copies of any size with a number of comparisons in proportion to it.
+3. Where the documents around a pivot still span several groups, those outside the largest are
+   tried against those of all other groups. No pair that could join two groups is left out.
+
+Both rounds work on tiles of bounded size, from which only the links that join groups come out.
 """
 
-import math
 from collections.abc import Iterable, Iterator
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from freightmart.llm.batches import list_column, map_texts
-from freightmart.llm.corpus import one_per_id, only_ids, without_ids
+from freightmart.llm.corpus import one_per_id, only_ids, sized_for_join, without_ids
 from freightmart.llm.minhash import MinHash, set_digest
 from freightmart.operators.graph import connected_components
 from freightmart.operators.joins import join_skewed
 from freightmart.sources.scratch import keep_only, materialize, write_scratch
 
-# Members of one bucket that a task compares with that bucket's outsiders.
-BLOCK_MEMBERS = 256
-# Shingles that are compared in one cell of the grid of pairs.
-CELL_SHINGLES = 4_000_000
+# A tile holds about so many documents in memory, and streams about as many past them.
+TILE_DOCUMENTS = 256
 
 
 def near_duplicate_groups(documents: DataFrame, minhash: MinHash = MinHash()) -> DataFrame:
@@ -83,136 +84,97 @@ def _signatures(texts: DataFrame, minhash: MinHash) -> DataFrame:
     return map_texts(texts, sign, f"doc_id bigint, {columns}")
 
 
-def _shingle_sets(texts: DataFrame, minhash: MinHash) -> DataFrame:
-    def shingle(batch: pa.RecordBatch) -> dict:
-        sets = [shingles.tobytes() for shingles in minhash.shingle_sets(batch["text"])]
-        return {"doc_id": batch["doc_id"], "shingles": pa.array(sets, pa.binary())}
+def _profiles(texts: DataFrame, minhash: MinHash) -> DataFrame:
+    """Full sets are about as large as the texts, so they are made only for the candidates."""
+
+    def profile(batch: pa.RecordBatch) -> dict:
+        sets = minhash.shingle_sets(batch["text"])
+        _, sketches = minhash.fold(minhash.sample(sets))
+        return {
+            "doc_id": batch["doc_id"],
+            "sketch": list_column(sketches),
+            "shingles": pa.array([shingles.tobytes() for shingles in sets], pa.binary()),
+        }
 
-    return map_texts(texts, shingle, "doc_id bigint, shingles binary")
+    return map_texts(texts, profile, "doc_id bigint, sketch array<bigint>, shingles binary")
 
 
 def _components(texts: DataFrame, signatures: DataFrame, minhash: MinHash) -> DataFrame:
     """The `root` of each `node`, among documents of distinct sets, that is linked to a lower."""
     entries = signatures.select("doc_id", F.explode("bands").alias("bucket"))
     buckets = entries.groupBy("bucket").agg(F.min("doc_id").alias("pivot"), F.count("*").alias("n"))
-    shared = buckets.where("n > 1").drop("n")
-    members = materialize(join_skewed(entries, shared, "bucket", "inner"))
-
-    candidates = materialize(members.select("doc_id").distinct())
-    sets = materialize(_shingle_sets(only_ids(texts, candidates), minhash))
-    sketches = only_ids(signatures, candidates).select("doc_id", "n_shingles", "sketch")
-
-    with_pivot = members.where("doc_id != pivot").selectExpr("doc_id AS one", "pivot AS other")
-    stars = _with_sketch(_with_sketch(with_pivot.distinct(), sketches, "one"), sketches, "other")
-    roots = connected_components(_confirmed(stars.where(_plausible(minhash)), sets, minhash))
-
-    remaining = _pairs_across_groups(members, roots, sketches, minhash)
-    links = write_scratch(_confirmed(remaining, sets, minhash))
-    return connected_components(roots.unionByName(links.read())) if links.rows else roots
-
+    shared = sized_for_join(buckets.where("n > 1").drop("n"))
+    around = materialize(join_skewed(entries, shared, "bucket", "inner").drop("bucket").distinct())
+    profiles = materialize(_profiles(only_ids(texts, around.select("doc_id").distinct()), minhash))
 
-def _pairs_across_groups(
-    members: DataFrame, roots: DataFrame, sketches: DataFrame, minhash: MinHash
-) -> DataFrame:
-    """The plausible pairs that share a bucket but no group, and that have not been tried."""
-    grouped = materialize(
-        members.where("doc_id != pivot")
-        .join(roots, F.expr("doc_id = node"), "left")
-        .selectExpr("bucket", "doc_id", "coalesce(root, doc_id) AS root")
+    alone = around.selectExpr(
+        "*", "doc_id AS root", "doc_id = pivot AS held", "doc_id != pivot AS streamed"
     )
-    mixed = (
-        grouped.groupBy("bucket", "root")
-        .count()
-        .groupBy("bucket")
-        .agg(
-            F.count("*").alias("groups"),
-            F.max(F.struct("count", "root"))["root"].alias("largest"),
-            F.ceil(F.sum("count") / BLOCK_MEMBERS).alias("blocks"),
-        )
-        .where("groups > 1")
-    )
-    unsettled = materialize(join_skewed(grouped, mixed, "bucket", "inner"))
-    everyone = unsettled.selectExpr(
-        "bucket",
-        "pmod(xxhash64(doc_id), blocks) AS block",
-        "doc_id AS one",
-        "root AS one_root",
-        "root = largest AS inside",
-    )
-    outsiders = unsettled.where("root != largest").selectExpr(
-        "bucket", "blocks", "doc_id AS other", "root AS other_root"
-    )
-    repeated = _with_sketch(outsiders, sketches, "other").withColumn(
-        "block", F.expr("explode(sequence(0, blocks - 1))")
-    )
-    return (
-        _with_sketch(everyone, sketches, "one")
-        .join(repeated, ["bucket", "block"])
-        .where(F.expr("one_root != other_root AND (inside OR one > other)") & _plausible(minhash))
-        .select("one", "other", "one_size", "other_size")
-        .distinct()
+    roots = connected_components(_links(_tiled(alone), profiles, minhash))
+
+    grouped = around.where("doc_id != pivot").join(roots, F.expr("doc_id = node"), "left")
+    grouped = grouped.selectExpr("pivot", "doc_id", "coalesce(root, doc_id) AS root")
+    sizes = grouped.groupBy("pivot", "root").count()
+    largest = F.max(F.struct("count", "root"))["root"].alias("largest")
+    mixed = sizes.groupBy("pivot").agg(largest, F.count("*").alias("groups")).where("groups > 1")
+    unsettled = join_skewed(grouped, mixed, "pivot", "inner").selectExpr(
+        *grouped.columns, "root != largest AS held", "true AS streamed"
     )
+    links = write_scratch(_links(_tiled(materialize(unsettled)), profiles, minhash))
+    return connected_components(roots.unionByName(links.read())) if links.rows else roots
 
 
-def _with_sketch(rows: DataFrame, sketches: DataFrame, side: str) -> DataFrame:
-    return join_skewed(rows, sketches.toDF(side, f"{side}_size", f"{side}_sketch"), side, "inner")
+def _tiled(members: DataFrame) -> DataFrame:
+    """Deal a pivot's members over a grid in which every `streamed` one meets every `held` one."""
+    grids = members.groupBy("pivot").agg(
+        F.ceil(F.count_if("held") / TILE_DOCUMENTS).alias("height"),
+        F.ceil(F.count_if("streamed") / TILE_DOCUMENTS).alias("width"),
+    )
+    sized = join_skewed(members, grids, "pivot", "inner")
 
+    def dealt(role: str, row: str, column: str) -> DataFrame:
+        placed = sized.where(role).selectExpr("*", f"{row} AS y", f"{column} AS x")
+        return placed.selectExpr(
+            "doc_id", "root", "pivot", "y * width + x AS cell", f"{role == 'held'} AS is_held"
+        )
 
-def _plausible(minhash: MinHash) -> Column:
-    """Whether the sizes and sketches of a pair leave room for it to reach the threshold."""
-    needed = minhash.exact_threshold
-    smaller, larger = F.least("one_size", "other_size"), F.greatest("one_size", "other_size")
-    differing = minhash.differing_bits(F.col("one_sketch"), F.col("other_sketch"))
-    sizes_fit = smaller * needed.denominator >= larger * needed.numerator
-    return sizes_fit & (differing <= minhash.max_differing_bits)
+    held = dealt("held", "pmod(xxhash64(doc_id), height)", "explode(sequence(0, width - 1))")
+    return held.union(
+        dealt("streamed", "explode(sequence(0, height - 1))", "pmod(xxhash64(doc_id), width)")
+    )
 
 
-def _confirmed(pairs: DataFrame, sets: DataFrame, minhash: MinHash) -> DataFrame:
-    """The pairs whose full sets reach the threshold, as `node` and its lower `root`.
+def _links(tiles: DataFrame, profiles: DataFrame, minhash: MinHash) -> DataFrame:
+    """Links, as `node` and its lower `root`, that join groups with similar documents in a tile."""
 
-    Pairs are dealt over a grid by the hashes of their two ends, and a set is sent once to each
-    cell that needs it rather than once per pair. A cell holds the sets of its `other` ends while
-    those of the `one` ends stream past.
-    """
-    observation = Observation()
-    volume = F.expr("coalesce(sum(one_size + other_size), 0) AS shingles")
-    pairs = materialize(pairs.observe(observation, volume).select("one", "other"))
-    side = math.isqrt(observation.get["shingles"] // CELL_SHINGLES) + 1
-    rows = max(side, int(pairs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    cell = F.expr(f"pmod(xxhash64(one), {rows}) * {side} + pmod(xxhash64(other), {side}) AS cell")
-    held = pairs.select(cell, F.col("other").alias("doc_id")).distinct()
-    streamed = pairs.groupBy(cell, F.col("one").alias("doc_id")).agg(
-        F.collect_list("other").alias("partners")
-    )
-    needed = minhash.exact_threshold
-
-    def confirm(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        current, others = None, {}
-        for batch in batches:
-            links = []
-            for row in batch.to_pylist():
-                if row["cell"] != current:
-                    current, others = row["cell"], {}
-                shingles = np.frombuffer(row["shingles"], np.uint64)
-                if row["partners"] is None:
-                    others[row["doc_id"]] = shingles
-                for partner in row["partners"] or ():
-                    common, united = _overlap(shingles, others[partner])
-                    if common * needed.denominator >= united * needed.numerator:
-                        links.append(sorted((row["doc_id"], partner)))
-            roots, nodes = np.array(links, np.int64).reshape(-1, 2).T
-            yield pa.RecordBatch.from_pydict({"node": nodes, "root": roots})
+    def link_tiles(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for batch in batches for row in batch.to_pylist())
+        by_tile = groupby(rows, itemgetter("pivot", "cell"))
+        links = [link for _, tile in by_tile for link in _spanning_links(tile, minhash)]
+        roots, nodes = np.array(links, np.int64).reshape(-1, 2).T
+        yield pa.RecordBatch.from_pydict({"node": nodes, "root": roots})
 
     return (
-        join_skewed(streamed.unionByName(held, allowMissingColumns=True), sets, "doc_id", "inner")
-        .repartition("cell")
-        .sortWithinPartitions("cell", F.col("partners").isNotNull())
-        .mapInArrow(confirm, "node bigint, root bigint")
+        join_skewed(profiles, sized_for_join(tiles), "doc_id", "inner")
+        .repartition("pivot", "cell")
+        .sortWithinPartitions("pivot", "cell", F.desc("is_held"))
+        .mapInArrow(link_tiles, "node bigint, root bigint")
     )
 
 
-def _overlap(one: np.ndarray, other: np.ndarray) -> tuple[int, int]:
-    """The sizes of the intersection and the union of two sorted sets."""
-    merged = np.sort(np.concatenate([one, other]), kind="stable")
-    common = int(np.count_nonzero(merged[1:] == merged[:-1]))
-    return common, len(merged) - common
+def _spanning_links(tile: Iterable[dict], minhash: MinHash) -> Iterator[tuple[int, int]]:
+    """Compare each streamed row with the held ones that are not in its group by then."""
+    by_role = groupby(tile, itemgetter("is_held"))
+    is_held, rows = next(by_role)
+    if not is_held:
+        return
+    held = list(rows)
+    sets = [np.frombuffer(row["shingles"], np.uint64) for row in held]
+    sketches = np.array([row["sketch"] for row in held])
+    groups = np.array([row["root"] for row in held])
+    for row in next(by_role, (False, ()))[1]:
+        own, shingles = row["root"], np.frombuffer(row["shingles"], np.uint64)
+        for other in np.flatnonzero((groups != own) & minhash.look_alike(row["sketch"], sketches)):
+            if groups[other] != own and minhash.are_similar(shingles, sets[other]):
+                yield min(own, groups[other]), max(own, groups[other])
+                groups[groups == groups[other]] = own

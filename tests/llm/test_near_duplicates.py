@@ -5,9 +5,7 @@ from itertools import combinations
 from random import Random
 
 import numpy as np
-import pyarrow as pa
 import pytest
-from pyspark.sql import functions as F
 
 from freightmart.llm import batches, corpus, jobs, near_duplicates
 from freightmart.llm.minhash import MinHash
@@ -28,13 +26,13 @@ def compare_all_pairs(rows: list[dict], width: int, threshold: str) -> list[tupl
         if common and common >= Fraction(threshold) * (len(first) + len(second) - common):
             lower, higher = sorted((group[one], group[other]))
             group = {doc_id: lower if root == higher else root for doc_id, root in group.items()}
-    return sorted((doc_id, len(sets[doc_id]), root, root == doc_id) for doc_id, root in group.items())
+    return sorted((own, len(sets[own]), root, root == own) for own, root in group.items())
 
 
 def edited(random: Random, words: list[str], edits: int) -> list[str]:
     words = list(words)
-    for place, word in zip(random.sample(range(len(words)), edits), support.invented_words(random, edits)):
-        words[place] = word
+    for place in random.sample(range(len(words)), edits):
+        words[place] = support.prose(random, 1)
     return words
 
 
@@ -46,7 +44,7 @@ def families() -> list[dict]:
     for _ in range(25):
         link = edited(random, link, 1)
         texts.append(link)
-    texts += [boilerplate + support.invented_words(random, random.randint(2, 20)) for _ in range(60)]
+    texts += [boilerplate + support.invented_words(random, 2 + n % 19) for n in range(60)]
     random.shuffle(texts)
     return support.document_table([" ".join(words) for words in texts]).to_pylist()
 
@@ -54,8 +52,7 @@ def families() -> list[dict]:
 @pytest.mark.parametrize(("width", "threshold", "is_large"), [(3, "0.85", False), (5, "0.8", True)])
 def test_groups_match_a_comparison_of_all_pairs(spark, monkeypatch, width, threshold, is_large):
     if is_large:
-        monkeypatch.setattr(near_duplicates, "BLOCK_MEMBERS", 7)
-        monkeypatch.setattr(near_duplicates, "CELL_SHINGLES", 20_000)
+        monkeypatch.setattr(near_duplicates, "TILE_DOCUMENTS", 7)
         monkeypatch.setattr(corpus, "MAX_BROADCAST_BYTES", -1)
         monkeypatch.setattr(batches, "SLICE_BYTES", 5_000)
     rows = families()
@@ -79,20 +76,18 @@ def test_a_pair_exactly_at_the_threshold_is_linked(spark):
 
 
 @pytest.mark.parametrize("similarity", [0.8, 0.9, 0.98])
-def test_odd_sketches_estimate_high_similarities_and_lose_no_pair(spark, similarity):
+def test_odd_sketches_estimate_high_similarities_and_lose_no_pair(similarity):
     minhash, apart = MinHash(), round(500 * (1 - similarity))
     unions = np.random.default_rng(1).integers(2**64, size=(500, 1000), dtype=np.uint64)
     (bands, sketches), (other_bands, other_sketches) = (
         minhash.fold(minhash.sample(list(sets))) for sets in (unions[:, apart:], unions[:, :-apart])
     )
     assert (bands == other_bands).any(axis=1).all()
-    pairs = spark.createDataFrame(pa.table({"a": sketches.tolist(), "b": other_sketches.tolist()}))
-    estimate = minhash.estimated_similarity(F.col("a"), F.col("b"))
-    differing = minhash.differing_bits(F.col("a"), F.col("b"))
-    mean, spread, most = pairs.agg(F.avg(estimate), F.stddev(estimate), F.max(differing)).first()
-    assert mean == pytest.approx(similarity, abs=0.005)
-    assert spread < 0.07 * (1 - similarity) ** 0.5
-    assert most <= minhash.max_differing_bits
+    assert minhash.look_alike(sketches, other_sketches).all()
+    estimates = minhash.estimated_similarity(sketches, other_sketches)
+    assert estimates.mean() == pytest.approx(similarity, abs=0.005)
+    assert estimates.std() < 0.07 * (1 - similarity) ** 0.5
+    assert not minhash.look_alike(sketches[0], other_sketches[1:]).any()
 
 
 def test_awkward_rows_keep_their_columns_and_only_copies_go(spark):
