@@ -9,7 +9,7 @@ sets. Pairs are never listed, and no bucket is capped:
 3. Where the documents around a pivot still span several groups, those outside the largest are
    tried against those of all other groups. No pair that could join two groups is left out.
 
-Both rounds work on tiles of bounded size, from which only the links that join groups come out.
+Steps 2 and 3 work on tiles of bounded size, from which only the links that join groups come out.
 """
 
 from collections.abc import Iterable, Iterator
@@ -176,5 +176,6 @@ def _spanning_links(tile: Iterable[dict], minhash: MinHash) -> Iterator[tuple[in
         own, shingles = row["root"], np.frombuffer(row["shingles"], np.uint64)
         for other in np.flatnonzero((groups != own) & minhash.look_alike(row["sketch"], sketches)):
             if groups[other] != own and minhash.are_similar(shingles, sets[other]):
-                yield min(own, groups[other]), max(own, groups[other])
-                groups[groups == groups[other]] = own
+                own, higher = sorted((own, groups[other]))
+                groups[groups == higher] = own
+                yield own, higher
