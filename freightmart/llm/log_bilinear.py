@@ -26,11 +26,11 @@ _SCORING_CONTEXTS = 4096
 
 
 class Training(NamedTuple):
-    """How a model is trained. In a round, each shard takes at least `steps` steps and one pass."""
+    """How a model is trained. In a sweep, each shard takes at least `steps` steps and one pass."""
 
     dimensions: int = 24
     noise_samples: int = 128
-    rounds: int = 3
+    sweeps: int = 3
     steps: int = 200
     learning_rate: float = 0.02
     # The precision of a Gaussian prior on the parameters, against overfitting a small corpus.
@@ -115,7 +115,7 @@ class LogBilinear:
 def train(model: LogBilinear, counts: DataFrame, tokens: int, training: Training) -> LogBilinear:
     """Fit `model` to all `tokens` of a corpus, given as the `count` of each distinct `ngram`.
 
-    The counts are dealt into shards by context. In each round, every shard trains a copy of the
+    The counts are dealt into shards by context. In each sweep, every shard trains a copy of the
     model, and the copies are averaged by the tokens that they saw.
     """
     written = write_scratch(counts)
@@ -125,12 +125,12 @@ def train(model: LogBilinear, counts: DataFrame, tokens: int, training: Training
     context = F.expr(f"ngram div {len(model.shares)}")
     shard = F.pmod(F.xxhash64(context), F.lit(shards))
     sharded = written.read().withColumn("shard", shard).repartition(shards, "shard")
-    for number in range(training.rounds):
-        model = _averaged_round(model, sharded, tokens, training, number)
+    for number in range(training.sweeps):
+        model = _averaged_sweep(model, sharded, tokens, training, number)
     return model
 
 
-def _averaged_round(
+def _averaged_sweep(
     model: LogBilinear, sharded: DataFrame, tokens: int, training: Training, number: int
 ) -> LogBilinear:
     def train_shard(shard: pa.Table) -> pa.Table:

@@ -17,7 +17,7 @@ from tests.llm import support
 from tests.support import rows_of
 
 BASE_COLUMNS = ("doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score")
-QUICK = Training(rounds=1, steps=20)
+QUICK = Training(sweeps=1, steps=20)
 
 
 def score_by_counts(rows: list[dict], is_held_out) -> list[tuple]:
