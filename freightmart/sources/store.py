@@ -63,7 +63,7 @@ class TableStore:
         """The folders that hold the table's rows; none if it is empty."""
         if name not in self:
             raise KeyError(f"{self.root} has no table {name}")
-        return [self._absolute(path) for path in self._tables[name].paths]
+        return [self._absolute(path) for path in list(self._tables[name].paths)]
 
     def from_id(self, name: str, lowest: int) -> DataFrame:
         """The rows whose first column is at least `lowest`. Older folders are not even listed."""
