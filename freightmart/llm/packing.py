@@ -108,11 +108,13 @@ def pack_documents(
     def pack_task(slices: Iterable[pa.RecordBatch]) -> Iterator[dict]:
         first_id = TaskContext.get().partitionId() << _TASK_BITS
         row_ids, sequence_ids = count(first_id), count(first_id)
-        separator = np.array([separator_id], TOKEN_ID)
         encoded = (
-            _Document(doc_id, next(row_ids), np.concatenate([ids, separator]))
+            _Document(doc_id, next(row_ids), ids)
             for batch in slices
-            for doc_id, ids in zip(batch["doc_id"].to_pylist(), shared.value.encode(batch["text"]))
+            for doc_id, ids in zip(
+                batch["doc_id"].to_pylist(),
+                _separated(shared.value.encode(batch["text"]), separator_id),
+            )
         )
         for pool in _pools(encoded, pool_tokens):
             windows = pack_pool([len(document.ids) for document in pool], tiers)
@@ -218,6 +220,12 @@ class _Document(NamedTuple):
     ids: np.ndarray
 
 
+def _separated(ids: pa.ListArray, separator_id: int) -> list[np.ndarray]:
+    ends = ids.offsets.to_numpy()[1:]
+    joined = np.insert(ids.values.to_numpy().astype(TOKEN_ID), ends, separator_id)
+    return np.split(joined, ends[:-1] + np.arange(1, len(ends)))
+
+
 def _pools(documents: Iterable[_Document], pool_tokens: int) -> Iterator[list[_Document]]:
     pool, tokens = [], 0
     for document in documents:

@@ -6,7 +6,7 @@ from freightmart.llm.corpus import read_table
 from freightmart.llm.mixing import Mix, plan_mix, weights_in_turn
 from freightmart.llm.packing import Packing, pack_documents
 from freightmart.llm.quality_model import classify_quality
-from freightmart.llm.tokens import Encoder, tokenizer_file
+from freightmart.llm.tokens import WordEncoder, tokenizer_file
 
 # The weights that sources get in turn, and the size of the mix against that of the corpus.
 SOURCE_WEIGHTS = (3, 1, 2)
@@ -27,5 +27,5 @@ def training_mix(documents: DataFrame) -> Mix:
 
 
 def training_sequences(documents: DataFrame, tokenizers: str | None = None) -> Packing:
-    encoder = Encoder(tokenizer_file(TOKENIZER, tokenizers), by_word=True)
+    encoder = WordEncoder(tokenizer_file(TOKENIZER, tokenizers))
     return pack_documents(documents, encoder, SEPARATOR_ID)

@@ -1,21 +1,28 @@
 """Turn texts into token ids with a published tokenizer."""
 
 import os
-from functools import cached_property
-from itertools import islice
+from collections.abc import Iterator
+from functools import cached_property, partial
+from itertools import repeat
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import WhitespaceSplit
 
-from freightmart.llm.batches import Words, offsets_of, run_indices
+from freightmart.llm.batches import Words, offsets_of
 
 TOKEN_ID = np.dtype("<u4")
-# Words whose ids a worker remembers; each takes about 170 bytes.
-MAX_REMEMBERED_WORDS = 600_000
+_ID_LISTS = pa.list_(pa.uint32())
+# Words whose ids a worker remembers; each takes about 130 bytes.
+MAX_REMEMBERED_WORDS = 500_000
 # Texts given to the tokenizer at once. Its results are far larger than their ids.
-_BATCH_TEXTS = 1024
+_BATCH_TEXTS = 256
+# Marks that may trail a word, and the Latin letters that stay letters in lower case.
+_PUNCTUATION = '.,;:!?")*#$%&'
+_LETTERS = "".join(letter for letter in map(chr, range(0x250)) if letter.lower().isalpha())
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -27,29 +34,15 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
 
 
 class Encoder:
-    """A `tokenizers` file, read where the job starts and sent to the workers.
+    """Any `tokenizers` file. It is read where the job starts, and sent to the workers."""
 
-    `by_word` may be set for a tokenizer that drops white space and never joins across it. The
-    ids of a text are then those of its words, so a worker encodes a recurring word only once.
-    """
-
-    def __init__(self, path: str, by_word: bool = False):
+    def __init__(self, path: str):
         self._definition = Path(path).read_text(encoding="utf-8")
-        self._by_word = by_word
-        self._remembered: dict[str, bytes] = {}
 
-    def encode(self, texts: pa.Array) -> list[np.ndarray]:
+    def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text, with no special token added."""
-        if not self._by_word:
-            encoded = self._encode(texts.fill_null("").to_pylist())
-            return [np.frombuffer(ids, TOKEN_ID) for ids in encoded]
-        words = Words.of(texts)
-        known = self._encode_words(words.vocabulary.to_numpy(zero_copy_only=False).tolist())
-        sizes = np.fromiter(map(len, known), np.int64, len(known)) // TOKEN_ID.itemsize
-        lengths = sizes[words.codes]
-        places = run_indices(offsets_of(sizes)[words.codes], lengths)
-        ids = np.frombuffer(b"".join(known), TOKEN_ID)[places]
-        return np.split(ids, offsets_of(lengths)[words.bounds[1:-1]])
+        encode = partial(self._tokenizer.encode_batch_fast, add_special_tokens=False)
+        return pa.array((one.ids for batch in _batches(texts) for one in encode(batch)), _ID_LISTS)
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
@@ -57,19 +50,76 @@ class Encoder:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         return Tokenizer.from_str(self._definition)
 
-    def _encode(self, texts: list[str]) -> list[bytes]:
-        batches = (texts[n : n + _BATCH_TEXTS] for n in range(0, len(texts), _BATCH_TEXTS))
-        return [
-            np.array(encoding.ids, TOKEN_ID).tobytes()
-            for batch in batches
-            for encoding in self._tokenizer.encode_batch_fast(batch, add_special_tokens=False)
-        ]
-
-    def _encode_words(self, words: list[str]) -> list[bytes]:
-        known = list(map(self._remembered.get, words))
-        missing = [word for word, ids in zip(words, known) if ids is None]
-        fresh = dict(zip(missing, self._encode(missing)))
+
+class WordEncoder(Encoder):
+    """The same ids several times faster, for a BPE that marks the ends of words.
+
+    The tokenizer must drop white space and treat each run of letters as a word. The ids of a text
+    are then those of its words and their trailing marks, so a recurring word is encoded once.
+    """
+
+    def __init__(self, path: str):
+        super().__init__(path)
+        self._places: dict[bytes, int] = {}
+        self._remembered = pa.array([], _ID_LISTS)
+
+    def encode(self, texts: pa.Array) -> pa.ListArray:
+        words = Words.of(texts)
+        halves = _stems_and_marks(words.vocabulary).dictionary_encode()
+        of_halves = self._encode_remembering(halves.dictionary).take(halves.indices)
+        of_words = pa.ListArray.from_arrays(of_halves.offsets[::2], of_halves.values)
+        in_order = of_words.take(words.codes)
+        return pa.ListArray.from_arrays(in_order.offsets.take(words.bounds), in_order.values)
+
+    def _encode_remembering(self, words: pa.Array) -> pa.ListArray:
+        keys = words.cast(pa.binary()).to_numpy(zero_copy_only=False)
+        places = np.fromiter(map(self._places.get, keys, repeat(-1)), np.int64, len(keys))
+        new, known = np.flatnonzero(places < 0), len(self._places)
+        places[new] = known + np.arange(len(new))
+        ids = pa.concat_arrays([self._remembered, self._encode_words(words.take(new))])
         # Frequent words turn up early, so those seen first are the ones worth remembering.
-        room = MAX_REMEMBERED_WORDS - len(self._remembered)
-        self._remembered.update(islice(fresh.items(), room))
-        return [fresh[word] if ids is None else ids for word, ids in zip(words, known)]
+        self._places.update(zip(keys[new], range(known, MAX_REMEMBERED_WORDS)))
+        self._remembered = ids[:MAX_REMEMBERED_WORDS]
+        return ids.take(places)
+
+    def _encode_words(self, words: pa.Array) -> pa.ListArray:
+        """Words of Latin letters alone go straight to the model, at a third of the cost."""
+        is_plain = pc.and_(pc.not_equal(words, ""), pc.equal(pc.utf8_rtrim(words, _LETTERS), ""))
+        model, spellings, ends_word = self._bare_model
+        lines = [" ".join(batch).translate(spellings) for batch in _batches(words.filter(is_plain))]
+        encoded = (model.encode_batch_fast([line])[0].ids for line in lines)
+        ids = pa.array(encoded, _ID_LISTS).values
+        ends = np.flatnonzero(ends_word[ids.to_numpy()]) + 1
+        plain = pa.ListArray.from_arrays(np.concatenate([[0], ends]), ids)
+        others = super().encode(words.filter(pc.invert(is_plain)))
+        return pa.concat_arrays([others, plain]).take(pc.sort_indices(pc.sort_indices(is_plain)))
+
+    @cached_property
+    def _bare_model(self) -> tuple[Tokenizer, dict[int, str], np.ndarray]:
+        """The model alone, what the steps before it make of each letter, and its word ends."""
+        full = self._tokenizer
+        if not (suffix := getattr(full.model, "end_of_word_suffix", None)):
+            raise ValueError("This tokenizer does not mark the ends of words; use Encoder.")
+        bare = Tokenizer(full.model)
+        bare.pre_tokenizer = WhitespaceSplit()
+        normalize = full.normalizer.normalize_str if full.normalizer else str
+        prepare = full.pre_tokenizer.pre_tokenize_str
+        spellings = {ord(letter): prepare(normalize(letter))[0][0] for letter in _LETTERS}
+        tokens = map(full.id_to_token, range(full.get_vocab_size()))
+        return bare, spellings, np.array([token.endswith(suffix) for token in tokens])
+
+
+def _batches(texts: pa.Array) -> Iterator[list[str]]:
+    listed = texts.fill_null("").to_numpy(zero_copy_only=False).tolist()
+    return (listed[first : first + _BATCH_TEXTS] for first in range(0, len(listed), _BATCH_TEXTS))
+
+
+def _stems_and_marks(words: pa.Array) -> pa.Array:
+    """Each word as two: cut before the marks that trail its last Latin letter, or at its end."""
+    # A copy starts at the first byte of its buffer, which the halves then share.
+    words = pa.concat_arrays([words.cast(pa.string())])
+    stems = pc.utf8_rtrim(words, _PUNCTUATION)
+    ends_in_letter = pc.is_in(pc.utf8_slice_codeunits(stems, -1), pa.array(list(_LETTERS)))
+    offsets = np.repeat(offsets_of(pc.binary_length(words).to_numpy()), 2)[:-1].astype(np.int32)
+    offsets[1::2] += pc.binary_length(pc.if_else(ends_in_letter, stems, words)).to_numpy()
+    return pa.StringArray.from_buffers(2 * len(words), pa.py_buffer(offsets), words.buffers()[2])

@@ -13,7 +13,7 @@ from tokenizers import Tokenizer
 
 from freightmart.llm import jobs, tokens
 from freightmart.llm.packing import pack_documents, pack_pool
-from freightmart.llm.tokens import Encoder, tokenizer_file
+from freightmart.llm.tokens import Encoder, WordEncoder, tokenizer_file
 from tests.llm import support
 
 WORD_TOKENIZER = "word_bpe_49k.json"
@@ -57,21 +57,22 @@ def test_long_windows_take_their_filling_from_shorter_tiers():
     assert layout == [(16, [13, 3]), (4, [4]), (4, [4]), (4, [2, 2])]
 
 
-@pytest.mark.parametrize(("name", "by_word"), [(WORD_TOKENIZER, True), ("byte_bpe_50k.json", False)])
-def test_an_encoder_gives_the_ids_of_its_tokenizer(monkeypatch, name, by_word):
+@pytest.mark.parametrize("name", [WORD_TOKENIZER, "byte_bpe_50k.json"])
+def test_an_encoder_gives_the_ids_of_its_tokenizer(monkeypatch, name):
     monkeypatch.setattr(tokens, "MAX_REMEMBERED_WORDS", 50)
     random = Random(1)
-    letters = "aB'sll 1.\n\t\u0301\u00a0\u2028Σİé漢<|>"
+    letters = "aB'sll 1.\n\t\u0301\u00a0\u2028Σİé漢<|>~!,"
     texts = support.ODD_TEXTS + ["".join(random.choices(letters, k=30)) for _ in range(300)]
-    encoder = Encoder(tokenizer_file(name), by_word)
-    for _ in range(2):
-        assert [ids.tolist() for ids in encoder.encode(pa.array(texts))] == plain_ids(texts, name)
+    encoder = (WordEncoder if name == WORD_TOKENIZER else Encoder)(tokenizer_file(name))
+    latin = [f"a{chr(point)}b {chr(point)}, b{chr(point)}!" for point in range(0x260)]
+    for batch in ([""], latin, texts, texts):
+        assert encoder.encode(pa.array(batch)).to_pylist() == plain_ids(batch, name)
 
 
 def test_awkward_rows_can_be_put_together_again_from_their_pieces(spark):
     rows = support.awkward_rows()
     table = support.with_clashing_columns(support.documents(spark, rows))
-    encoder = Encoder(tokenizer_file(WORD_TOKENIZER), by_word=True)
+    encoder = WordEncoder(tokenizer_file(WORD_TOKENIZER))
     packed = pack_documents(table, encoder, 1, tiers=(16, 64, 256), devices=4, pool_tokens=500)
     pieces = support.listed(packed.pieces)
 
