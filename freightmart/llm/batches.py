@@ -24,9 +24,7 @@ _lock = Lock()
 _supplied_applications: set[str] = set()
 
 
-def map_texts(
-    rows: DataFrame, work: Callable[[pa.RecordBatch], dict], schema: str
-) -> DataFrame:
+def map_texts(rows: DataFrame, work: Callable[[pa.RecordBatch], dict], schema: str) -> DataFrame:
     """Turn each slice of `rows`, which have a `text`, into the columns that `work` returns."""
 
     def each_slice(slices: Iterable[pa.RecordBatch]) -> Iterator[dict]:
@@ -36,11 +34,14 @@ def map_texts(
 
 
 def map_text_partitions(
-    rows: DataFrame, work: Callable[[Iterable[pa.RecordBatch]], Iterable[dict]], schema: str
+    rows: DataFrame,
+    work: Callable[[Iterable[pa.RecordBatch]], Iterable[dict]],
+    schema: str,
+    slice_bytes: int | None = None,
 ) -> DataFrame:
     """Like `map_texts`, for work that carries something over from slice to slice."""
     supply_workers(rows.sparkSession)
-    max_bytes = SLICE_BYTES
+    max_bytes = slice_bytes or SLICE_BYTES
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         slices = (piece for batch in batches for piece in _slices(batch, max_bytes))

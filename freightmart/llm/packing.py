@@ -25,8 +25,10 @@ from freightmart.sources.scratch import materialize
 
 TIERS = (512, 1024, 2048)
 # What a task packs at once. Each such pool leaves at most one sequence that needs padding.
-POOL_TOKENS = 4_000_000
+POOL_TOKENS = 2_000_000
 POOL_DOCUMENTS = 50_000
+# Text that is encoded at once. Its ids and their copies take many times the space.
+_SLICE_BYTES = 2**20
 # Each task numbers its rows and sequences in a range of its own, of this many bits.
 _TASK_BITS = 32
 _NUMBERS = (
@@ -123,7 +125,7 @@ def pack_documents(
     schema = ", ".join(f"`{name}` bigint" for name in _NUMBERS) + ", ids binary"
     texts = documents.select(F.col("doc_id").cast("bigint"), "text")
     # Written down, since a task that is run again may meet its rows in another order.
-    pieces = materialize(map_text_partitions(texts, pack_task, schema))
+    pieces = materialize(map_text_partitions(texts, pack_task, schema, _SLICE_BYTES))
     return Packing(pieces, balance_steps(pieces, devices))
 
 
