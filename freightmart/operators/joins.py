@@ -48,7 +48,7 @@ def near_ids(batch: DataFrame, column: str) -> Column:
     if lowest is None:
         return F.lit(False)
     width = (highest - lowest) // _MAX_ID_RANGES + 1
-    ranges = ids.groupBy(F.expr(f"{column} div {width}")).agg(F.min(column), F.max(column))
+    ranges = ids.groupBy(F.floor(F.col(column) / width)).agg(F.min(column), F.max(column))
     tests = (f"{column} >= {first} AND {column} <= {last}" for _, first, last in ranges.collect())
     return F.expr(" OR ".join(sorted(tests)))
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from freightmart.operators import ordered
 from freightmart.operators.counting import distribution
-from freightmart.operators.joins import join_skewed
+from freightmart.operators.joins import join_skewed, near_ids
 from freightmart.operators.keys import number_rows, with_surrogate_key
 from freightmart.operators.selection import latest_per, top
 from freightmart.session import overridden
@@ -107,3 +107,10 @@ def test_a_hot_join_key_is_split_where_a_plain_join_leaves_it_whole(spark):
         assert "skew=true" not in executed_plan(plain)
         assert "skew=true" in executed_plan(split)
         assert rows_of(split) == rows_of(plain)
+
+
+def test_id_ranges_cover_a_batch_and_skip_what_lies_between(spark):
+    batch = literal_table(spark, [(-5,), (None,), (10,), (12,), (9_000,)], "id bigint")
+    table = spark.range(-100, 10_000)
+    assert rows_of(table.where(near_ids(batch, "id"))) == [(-5,), (10,), (11,), (12,), (9_000,)]
+    assert table.where(near_ids(batch.where("id IS NULL"), "id")).isEmpty()

@@ -7,7 +7,7 @@ from unittest.mock import Mock
 import pytest
 
 from freightmart.sources.manifests import ConcurrentWriteError
-from freightmart.sources.scratch import materialize, scratch_path
+from freightmart.sources.scratch import keep_only, materialize, scratch_path, write_scratch
 from freightmart.sources.store import TableStore
 from freightmart.sources.tables import open_tables, working_copy
 from tests.support import rows_of, write_source
@@ -112,6 +112,25 @@ def test_intermediate_results_lie_in_the_checkpoint_folder(spark):
     assert files and all(spark.conf.get("spark.checkpoint.dir") in path for path in files)
 
 
+def test_only_the_result_of_a_computation_is_kept(spark):
+    earlier, passing = write_scratch(spark.range(3)), []
+
+    def compute():
+        passing.append(write_scratch(keep_only(earlier.read)))
+        return passing[0].read()
+
+    assert rows_of(keep_only(compute)) == rows_of(earlier.read()) == [(0,), (1,), (2,)]
+    assert not Path(passing[0].path.removeprefix("file:")).exists()
+
+
+def test_a_block_within_another_publishes_with_it_or_not_at_all(spark, store):
+    with pytest.raises(OSError), store.publishing():
+        with store.publishing():
+            store.append("a", spark.range(1))
+        raise OSError("disk full")
+    assert store.reopen().version == 0 and "a" not in store
+
+
 def test_a_cluster_without_a_checkpoint_folder_is_an_error():
     cluster = Mock()
     cluster.sparkContext.master = "yarn"
