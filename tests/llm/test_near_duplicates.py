@@ -7,6 +7,7 @@ from random import Random
 import numpy as np
 import pytest
 
+from freightmart import cli
 from freightmart.llm import batches, corpus, jobs, near_duplicates
 from freightmart.llm.minhash import MinHash
 from freightmart.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
@@ -101,3 +102,11 @@ def test_awkward_rows_keep_their_columns_and_only_copies_go(spark):
 
 def test_an_empty_corpus_has_no_groups(spark, tmp_path):
     assert jobs.find_near_duplicates(spark, support.write_corpus(tmp_path, [])).count() == 0
+
+
+def test_the_command_line_takes_the_shingle_size_and_threshold(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(cli, "build_session", lambda: spark)
+    source, output = support.write_corpus(tmp_path, ["a b c d", "d c b e"]), str(tmp_path / "out")
+    options = ["--shingle-words", "1", "--threshold", "0.6", "--output", output]
+    cli.main(["find_near_duplicates", source, *options], cli.jobs_in(jobs))
+    assert rows_of(spark.read.parquet(output), "doc_id", "kept") == [(1, True), (2, False)]
