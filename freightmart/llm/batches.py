@@ -1,6 +1,8 @@
 """Run NumPy code on a task's texts, a few megabytes at a time."""
 
+import ctypes
 import io
+import sys
 import zipfile
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
@@ -45,7 +47,8 @@ def map_text_partitions(
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         slices = (piece for batch in batches for piece in _slices(batch, max_bytes))
-        return map(pa.RecordBatch.from_pydict, work(slices))
+        yield from map(pa.RecordBatch.from_pydict, work(slices))
+        _return_free_memory()
 
     return rows.mapInArrow(run, schema)
 
@@ -69,6 +72,13 @@ def supply_workers(spark: SparkSession) -> None:
         _supplied_applications.add(context.applicationId)
 
 
+def _return_free_memory() -> None:
+    """A worker outlives its task, and would keep its peak while the JVM needs the room."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
+
+
 def _slices(batch: pa.RecordBatch, max_bytes: int) -> Iterator[pa.RecordBatch]:
     sizes = pc.binary_length(batch["text"]).fill_null(0).to_numpy()
     slice_of_row = offsets_of(sizes)[:-1] // max_bytes
