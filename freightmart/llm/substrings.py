@@ -7,12 +7,14 @@ a walk through the graph, and a repeated passage is a path that is walked again.
 1. Walks are cut into segments of edges that share a minimizer, their least short run of words
    (Chikhi, Limasset and Medvedev, 2016). Equal edges have equal minimizers, so a segment whose
    minimizer occurs only once holds no repeated edge. That is most of a corpus.
-2. Equal segments collapse onto the first of them. Where different segments share a minimizer the
-   graph may branch, and only those are taken apart into single edges.
-3. Joins glue these steps into the longest paths that do not branch off from their origin.
-4. The words at both coordinates of each path are compared, so no hash collision removes a word.
-
-No step gathers the occurrences of a passage: each is only joined with the first.
+2. Equal segments collapse onto the first of them, and a join glues the repeated ones into unitigs:
+   paths that no walk enters or leaves midway. Each later walk of a unitig is then a single step.
+3. Where different segments share a minimizer the graph may branch within them, and only those are
+   taken apart into single edges.
+4. Another join glues a document's steps for as long as they follow one origin.
+5. The words at both coordinates of each path are compared, so no hash collision removes a word.
+
+Nothing gathers the occurrences of a passage: each is only joined with the first.
 """
 
 from collections.abc import Callable
@@ -121,10 +123,15 @@ def _with_recurring_minimizer(segments: DataFrame) -> DataFrame:
 def _repeated_steps(texts: DataFrame, segments: DataFrame, window_words: int) -> DataFrame:
     """Runs of `n_edges` that were walked before, with their origin. No two of them overlap."""
     content = ["minimizer", "spelling", "n_edges"]
-    distinct = materialize(_origins(segments, content))
+    # Two segments are always walked in a row if one ends exactly wherever the other starts.
+    all_starts = F.expr("bit_xor(xxhash64(doc_id, start)) AS all_starts")
+    all_ends = F.expr("bit_xor(xxhash64(doc_id, start + n_edges)) AS all_ends")
+    distinct = materialize(_first_walks(segments, content, all_starts, all_ends))
+    unitigs = _glued(distinct.where("walks > 1"), F.col("all_starts"), F.col("all_ends"))
+
     branching = distinct.groupBy("minimizer").count().where("count > 1").drop("count")
     variants = join_skewed(distinct, branching, "minimizer", "left_semi").selectExpr(
-        "origin_id AS doc_id", "origin_start AS start", f"n_edges + {window_words - 1} AS n_words"
+        "doc_id", "start", f"n_edges + {window_words - 1} AS n_words"
     )
 
     def edges_of(words: Column) -> Column:
@@ -134,48 +141,55 @@ def _repeated_steps(texts: DataFrame, segments: DataFrame, window_words: int) ->
     edges = materialize(
         _looked_up(texts, _spans_by_document(variants, "doc_id"), edges_of)
         .select("doc_id", "start", F.posexplode("found").alias("shift", "edge"))
-        .selectExpr("edge", "doc_id", "start + shift AS start", "1 AS n_edges")
+        .selectExpr("edge", "doc_id", "start + shift AS start")
     )
-    whole = _walked_again(segments, distinct, content)
-    return whole.unionByName(_walked_again(edges, _origins(edges, ["edge"]), ["edge"]))
+    repeated_edges = _first_walks(edges, ["edge"]).where("walks > 1").withColumn("length", F.lit(1))
+    whole = _walked_again(segments, unitigs, content)
+    return whole.unionByName(_walked_again(edges, repeated_edges, ["edge"]))
 
 
-def _origins(occurrences: DataFrame, content: list[str]) -> DataFrame:
+def _first_walks(occurrences: DataFrame, content: list[str], *summaries: Column) -> DataFrame:
+    """Each distinct `content` with its first `doc_id` and `start`, and its number of `walks`."""
     first = F.min(F.struct("doc_id", "start")).alias("first")
-    return (
-        occurrences.groupBy(*content)
-        .agg(first, F.count("*").alias("walks"))
-        .selectExpr(*content, "walks", "first.doc_id AS origin_id", "first.start AS origin_start")
-    )
+    distinct = occurrences.groupBy(*content).agg(first, F.count("*").alias("walks"), *summaries)
+    return distinct.select("*", "first.*").drop("first")
 
 
-def _walked_again(occurrences: DataFrame, origins: DataFrame, content: list[str]) -> DataFrame:
+def _walked_again(occurrences: DataFrame, paths: DataFrame, content: list[str]) -> DataFrame:
+    """The later walks of `paths`, each of which begins with some `content` and has a `length`."""
+    origins = paths.selectExpr(*content, "length", "doc_id AS origin_id", "start AS origin_start")
     return (
-        join_skewed(occurrences, origins.where("walks > 1"), content, "inner")
+        join_skewed(occurrences, origins, content, "inner")
         .where("doc_id != origin_id OR start != origin_start")
-        .select("doc_id", "start", "n_edges", "origin_id", "origin_start")
+        .selectExpr("doc_id", "start", "length AS n_edges", "origin_id", "origin_start")
     )
 
 
-def _compacted(steps: DataFrame, window_words: int) -> DataFrame:
-    """Glue each step to the one that leaves the node where it arrives, here and at the origin.
+def _glued(steps: DataFrame, leaves: Column, reaches: Column) -> DataFrame:
+    """Glue each step to the one that `leaves` the node that it `reaches`, at the same coordinates.
 
-    Joining arrivals with departures leaves only the two ends of each path unmatched. Coordinates
-    already put those in order, so one join does what would otherwise take log n of them.
+    Returns the first step of each path with the path's `length` in edges. Joining arrivals with
+    departures leaves only the two ends of a path unmatched. Coordinates already put those in
+    order, so one join does what would otherwise take log n of them.
     """
-    node = ["doc_id", "start", "origin_id", "origin_start"]
-    departures = steps.select(*node, F.lit(True).alias("departs"))
-    arrivals = steps.selectExpr(
-        "doc_id",
-        "start + n_edges AS start",
-        "origin_id",
-        "origin_start + n_edges AS origin_start",
-        "true AS arrives",
+    node = ["doc_id", "start", "node"]
+    arrivals = steps.select("doc_id", F.expr("start + n_edges"), reaches, F.lit(True))
+    ends = (
+        steps.withColumn("node", leaves)
+        .join(arrivals.toDF(*node, "arrives"), node, "full")
+        .where("n_edges IS NULL OR arrives IS NULL")
+    )
+    along = Window.partitionBy("doc_id").orderBy("start", F.asc_nulls_first("n_edges"))
+    measured = ends.withColumn("length", F.lead("start").over(along) - F.col("start"))
+    return measured.where("n_edges IS NOT NULL").select(*steps.columns, "length")
+
+
+def _compacted(steps: DataFrame, window_words: int) -> DataFrame:
+    """The paths along which a document's steps keep the same distance from the same origin."""
+    diagonal = F.xxhash64("origin_id", F.col("origin_start") - F.col("start"))
+    paths = _glued(steps, diagonal, diagonal).selectExpr(
+        "doc_id", "start", "origin_id", "origin_start", f"length + {window_words - 1} AS n_words"
     )
-    ends = departures.join(arrivals, node, "full").where("departs IS NULL OR arrives IS NULL")
-    along = Window.partitionBy("doc_id").orderBy("start", F.asc_nulls_first("departs"))
-    n_words = F.lead("start").over(along) - F.col("start") + window_words - 1
-    paths = ends.withColumn("n_words", n_words).where("departs").select(*node, "n_words")
     return _thinned(paths, window_words)
 
 
