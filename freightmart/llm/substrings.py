@@ -6,7 +6,8 @@ a walk through the graph, and a repeated passage is a path that is walked again.
 
 1. Walks are cut into segments of edges that share a minimizer, their least short run of words
    (Chikhi, Limasset and Medvedev, 2016). Equal edges have equal minimizers, so a segment whose
-   minimizer occurs only once holds no repeated edge. That is most of a corpus.
+   minimizer occurs only once holds no repeated edge. That is most of a corpus. A walk that comes
+   back to its own segments is in a cycle: all its further laps are one step, found while reading.
 2. Equal segments collapse onto the first of them, and a join glues the repeated ones into unitigs:
    paths that no walk enters or leaves midway. Each later walk of a unitig is then a single step.
 3. Where different segments share a minimizer the graph may branch within them, and only those are
@@ -24,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
-from freightmart.llm.batches import Words, map_texts, run_indices, window_hashes
+from freightmart.llm.batches import Words, map_texts, run_indices, scrambled, window_hashes
 from freightmart.llm.corpus import ROW_BYTES, broadcast_if_small, one_per_id
 from freightmart.llm.text import let, or_empty, word_count, words_of
 from freightmart.operators.joins import join_skewed
@@ -49,8 +50,11 @@ def repeated_paths(documents: DataFrame, window_words: int = WINDOW_WORDS) -> Da
     texts = documents.select(F.col("doc_id").cast("bigint"), "text").where("doc_id IS NOT NULL")
 
     def steps() -> DataFrame:
-        suspects = keep_only(lambda: _with_recurring_minimizer(_segments(texts, window_words)))
-        return _repeated_steps(texts, suspects, window_words)
+        suspects = keep_only(lambda: _suspects(_segments(texts, window_words)))
+        laps = suspects.where("period > 0").selectExpr(
+            "doc_id", "start", "n_edges", "doc_id AS origin_id", "start - period AS origin_start"
+        )
+        return laps.unionByName(_repeated_steps(texts, suspects.where("period = 0"), window_words))
 
     def paths() -> DataFrame:
         return verified_paths(texts, keep_only(lambda: _compacted(keep_only(steps), window_words)))
@@ -80,6 +84,8 @@ def remove_repeats(documents: DataFrame, window_words: int = WINDOW_WORDS) -> Da
 
 
 def _segments(texts: DataFrame, window_words: int) -> DataFrame:
+    """Each walk in segments. A stretch walked `period` edges before is one row; the rest have 0."""
+
     def cut(batch: pa.RecordBatch) -> dict:
         words = Words.of(batch["text"])
         hashes = words.hashes()
@@ -90,18 +96,31 @@ def _segments(texts: DataFrame, window_words: int) -> DataFrame:
         firsts = np.flatnonzero(np.diff(least, prepend=-1))
         owners = np.searchsorted(words.bounds, edges[firsts], side="right") - 1
         spellings = np.add.reduceat(window_hashes(hashes, window_words)[edges], firsts)
+        periods = _distances_back(spellings + scrambled(owners.astype(np.uint64)), firsts)
+        opens = (periods == 0) | (np.diff(periods, prepend=0) != 0)
+        firsts, owners = firsts[opens], owners[opens]
         return {
             "minimizer": runs[least[firsts]].view(np.int64),
-            "spelling": spellings.view(np.int64),
+            "spelling": spellings[opens].view(np.int64),
             "doc_id": batch["doc_id"].take(owners),
             "start": (edges[firsts] - words.bounds[owners]).astype(np.int32),
             "n_edges": np.diff(firsts, append=len(edges)).astype(np.int32),
+            "period": periods[opens].astype(np.int32),
         }
 
-    schema = "minimizer bigint, spelling bigint, doc_id bigint, start int, n_edges int"
+    schema = "minimizer bigint, spelling bigint, doc_id bigint, start int, n_edges int, period int"
     return map_texts(texts, cut, schema)
 
 
+def _distances_back(keys: np.ndarray, positions: np.ndarray) -> np.ndarray:
+    """For keys at ascending positions, how far back the same key last stood; 0 if it is new."""
+    order = np.argsort(keys, kind="stable")
+    is_again = np.diff(keys[order]) == 0
+    distances = np.zeros_like(positions)
+    distances[order[1:][is_again]] = np.diff(positions[order])[is_again]
+    return distances
+
+
 def _leftmost_minima(hashes: np.ndarray, width: int) -> np.ndarray:
     """For every `width` consecutive hashes, the position of the first whose upper half is least."""
     lower_half = np.uint64(2**32 - 1)
@@ -114,10 +133,12 @@ def _leftmost_minima(hashes: np.ndarray, width: int) -> np.ndarray:
     return (least & lower_half).astype(np.int64)
 
 
-def _with_recurring_minimizer(segments: DataFrame) -> DataFrame:
+def _suspects(segments: DataFrame) -> DataFrame:
+    """The laps of cycles, and those other segments whose minimizer recurs."""
     segments = materialize(segments)
-    recurring = segments.groupBy("minimizer").count().where("count > 1").drop("count")
-    return join_skewed(segments, recurring, "minimizer", "left_semi")
+    laps, others = segments.where("period > 0"), segments.where("period = 0")
+    recurring = others.groupBy("minimizer").count().where("count > 1").drop("count")
+    return laps.unionByName(join_skewed(others, recurring, "minimizer", "left_semi"))
 
 
 def _repeated_steps(texts: DataFrame, segments: DataFrame, window_words: int) -> DataFrame:

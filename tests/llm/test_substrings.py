@@ -75,6 +75,15 @@ def test_a_long_repeat_is_one_path_and_a_branch_starts_another(spark):
     assert (before, after) == ((3, 7, fork + 19, 1, 0), (3, 7 + fork, 530 - fork, 2, fork))
 
 
+@pytest.mark.parametrize("period", [1, 2, 7, 45])
+def test_further_laps_of_a_cycle_add_no_rows(spark, period):
+    lap = support.invented_words(Random(period), period)
+    texts = support.documents(spark, [" ".join(lap * laps) for laps in (60, 3000)])
+    segments = substrings._segments(texts.select("doc_id", "text"), 20)
+    (_, few_laps), (_, many_laps) = rows_of(segments.groupBy("doc_id").count())
+    assert few_laps == many_laps < 20
+
+
 def test_a_path_whose_words_differ_from_its_origin_is_refused(spark):
     texts = support.documents(spark, ["a b c d", "a b c x"]).select("doc_id", "text")
     schema = "doc_id bigint, start int, n_words int, origin_id bigint, origin_start int"
