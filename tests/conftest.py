@@ -14,7 +14,7 @@ def spark(tmp_path_factory):
     settings = {
         "spark.driver.memory": "6g",
         "spark.sql.shuffle.partitions": "8",
-        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
+        "spark.checkpoint.dir": str(tmp_path_factory.getbasetemp() / "checkpoints"),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         # A zone with daylight saving, which no result may depend on.
         "spark.sql.session.timeZone": "America/New_York",

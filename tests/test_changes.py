@@ -207,7 +207,7 @@ def test_deletes_block_cascade_and_clear_in_one_step(spark, tmp_path):
     ) == [(None, None, NOON, 3)]
     assert rows_of(stored["vehicles"], "assigned_driver", *audit) == [(None, NOON, 2)]
     assert dangling_references(stored, OPERATIONAL_TABLES).isEmpty()
-    assert stored.paths("invoices") == source.paths("invoices")
+    assert stored["invoices"].inputFiles() == source["invoices"].inputFiles()
     assert stored.last_id("shipments") == 2
 
 
