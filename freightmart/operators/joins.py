@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 _KEY_HASH = "_key_hash"
 _MAX_ID_RANGES = 32
+_MAX_BROADCAST_ROWS = 1_000_000
 
 
 def join_skewed(
@@ -29,6 +30,27 @@ def join_skewed(
     )
 
 
+def join_counted(rows: DataFrame, keys: DataFrame, on: str, how: str = "left") -> DataFrame:
+    """Like `join_skewed`, but count the narrow table `keys` first and broadcast it if it fits.
+
+    Spark goes by the files that the keys come from, and so shuffles `rows` long before it must.
+    """
+    may_broadcast = rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold") != "-1"
+    if may_broadcast and keys.count() <= _MAX_BROADCAST_ROWS:
+        return rows.join(F.broadcast(keys), on, how)
+    return join_skewed(rows, keys, on, how)
+
+
+def without_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows that match no row of `keys` in all of its columns.
+
+    Hot keys can be split as in `join_skewed`, but the hash does not travel with the rows.
+    """
+    names, others = keys.columns, [f"_other_{name}" for name in keys.columns]
+    equal = [F.col(name) == F.col(other) for name, other in zip(names, others)]
+    return rows.join(keys.toDF(*others), [*equal, F.hash(*names) == F.hash(*others)], "left_anti")
+
+
 def narrowed_to(batch: DataFrame, table: DataFrame, *on: str) -> DataFrame:
     """The rows of `table` whose key occurs in `batch`.
 

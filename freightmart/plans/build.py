@@ -16,6 +16,8 @@ from freightmart.model.dimensional import (
     MIGRATION_ERRORS,
     with_prerequisites,
 )
+from freightmart.operators.id_sets import id_set, without_ids
+from freightmart.operators.joins import without_keys
 from freightmart.sources.store import TableStore
 from freightmart.sources.tables import Tables
 from freightmart.warehouse import dimensions, facts, writer
@@ -83,8 +85,11 @@ def load_warehouse(
     counts = warehouse.properties[_LAST_BUILD]["counts"]
 
     def load(name: str) -> None:
-        candidates = candidates_for(name, source, star, as_of)
-        if name == "dim_client" and version_clients:
+        unloaded = _unloaded(name, source, star) if warehouse.paths(name) else None
+        candidates = candidates_for(name, unloaded or source, star, as_of)
+        if unloaded:
+            counts[name] = writer.insert(warehouse, DERIVED_TABLES[name], candidates)
+        elif name == "dim_client" and version_clients:
             counts[name] = writer.merge_clients(warehouse, candidates, as_of)
         else:
             counts[name] = writer.insert_absent(warehouse, DERIVED_TABLES[name], candidates)
@@ -153,3 +158,24 @@ def candidates_for(name: str, source: Tables, star: StoredStar, as_of: date) ->
         case "bridge_shipment_employees":
             return facts.bridge_rows(source["delivery_events"], source["employees"], star)
     raise KeyError(name)
+
+
+def _unloaded(name: str, source: Tables, star: StoredStar) -> Tables | None:
+    """The sources of a fact table or the bridge, less what it holds; None for a dimension.
+
+    Stored rows leave before they are summed or joined. Earlier rejects stay, and are tried again.
+    """
+    match name:
+        case "fact_shipments":
+            stored = id_set(star[name], "shipment_id")
+            return {
+                table: without_ids(source[table], "shipment_id", stored)
+                for table in ("shipments", "shipment_items")
+            }
+        case "fact_invoices":
+            stored = id_set(star[name], "invoice_id")
+            return {"invoices": without_ids(source["invoices"], "invoice_id", stored)}
+        case "bridge_shipment_employees":
+            events = without_keys(source["delivery_events"], facts.bridged_pairs(star))
+            return {"delivery_events": events, "employees": source["employees"]}
+    return None

@@ -97,11 +97,13 @@ def shipment_facts(shipments: DataFrame, totals: DataFrame, star: Star) -> Candi
     routes = star["dim_route"].selectExpr(
         "route_key AS route_id", "distance_km", "true AS route_id_known"
     )
-    vehicles = star["dim_vehicle"].select("vehicle_key")
+    vehicles = star["dim_vehicle"].selectExpr(
+        "vehicle_key AS vehicle_id", "true AS vehicle_id_known"
+    )
 
     rows = shipments.join(totals, "shipment_id", "left")
-    rows = join_skewed(rows, star.current_clients(), "client_id")
-    rows = flag_known(rows, "vehicle_id", vehicles, "vehicle_id_known")
+    rows = star.join_keys(rows, star.current_clients(), "client_id")
+    rows = star.join_keys(rows, vehicles, "vehicle_id")
     # Routes and warehouses do not grow with the business, so they come last and are broadcast
     # for as long as Spark finds them small.
     rows = rows.join(routes, "route_id", "left")
@@ -132,7 +134,7 @@ def invoice_facts(invoices: DataFrame, star: Star, as_of: date) -> Candidates:
     """One row per invoice, whether or not its shipment is loaded. Amounts are not converted."""
     is_open = F.col("status").isin(*OPEN_INVOICE_STATUSES)
     days_past_due = F.expr(f"greatest(datediff(DATE'{as_of}', due_at), 0)")
-    rows = join_skewed(invoices, star.current_clients(), "client_id").withColumns(
+    rows = star.join_keys(invoices, star.current_clients(), "client_id").withColumns(
         {
             "status_key": star.lookups.key_of(INVOICE_STATUS),
             "issued_date_key": star.lookups.date_key("issued_at"),
@@ -159,5 +161,12 @@ def bridge_rows(events: DataFrame, employees: DataFrame, star: Star) -> Candidat
     staff = flag_known(roles, "employee_id", in_dimension, "employee_known")
     loaded = star["fact_shipments"].select("shipment_id", "shipment_fact_id")
 
-    rows = join_skewed(join_skewed(pairs, staff, "employee_id", "inner"), loaded, "shipment_id")
+    rows = join_skewed(star.join_keys(pairs, staff, "employee_id", "inner"), loaded, "shipment_id")
     return Candidates(rows.selectExpr("*", "employee_id AS employee_key"), BRIDGE_RULES)
+
+
+def bridged_pairs(star: Star) -> DataFrame:
+    """The `shipment_id` and `employee_id` of every row of the bridge."""
+    shipments = star["fact_shipments"].select("shipment_fact_id", "shipment_id")
+    bridge = star["bridge_shipment_employees"].join(shipments, "shipment_fact_id")
+    return bridge.selectExpr("shipment_id", "employee_key AS employee_id")

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from freightmart.model.dimensional import WAREHOUSE_TABLES
-from freightmart.operators.joins import join_skewed
+from freightmart.operators.joins import join_counted, join_skewed
 from freightmart.sources.store import TableStore
 from freightmart.sources.tables import Tables
 from freightmart.warehouse.lookups import Lookups
@@ -39,6 +39,10 @@ class Star(ABC):
     def with_place(self, rows: DataFrame, prefix: str = "") -> DataFrame:
         """Add the `city` and `country` that `geography_key` stands for, all under `prefix`."""
 
+    def join_keys(self, rows: DataFrame, keys: DataFrame, on: str, how: str = "left") -> DataFrame:
+        """Join `rows` to `keys`, a few narrow columns of a dimension."""
+        return join_skewed(rows, keys, on, how)
+
 
 class StoredStar(Star):
     """The warehouse in a store. If its `lookups` are given, any tables can stand for the store."""
@@ -73,6 +77,11 @@ class StoredStar(Star):
         named = geography.toDF(*(prefix + column for column in geography.columns))
         return join_skewed(rows, named, f"{prefix}geography_key")
 
+    def join_keys(self, rows: DataFrame, keys: DataFrame, on: str, how: str = "left") -> DataFrame:
+        # Only written tables are cheap to count.
+        join = join_counted if isinstance(self._store, TableStore) else join_skewed
+        return join(rows, keys, on, how)
+
 
 def stored_warehouse(spark: SparkSession, location: str) -> TableStore | None:
     """The store at `location`, if it holds a whole warehouse."""

@@ -82,15 +82,17 @@ def logged_runs(store: TableStore) -> list[str]:
 
 def _write(store: TableStore, table: Table, candidates: Candidates) -> tuple[Part, int]:
     """Judge the candidates once; return the good rows and the number of rejected ones."""
-    rows = candidates.rows
+    columns = [name for name in table.columns if name in candidates.rows.columns]
+    if candidates.rules:
+        columns.append(candidates.rules.rejection(qualified(table.name)).alias("rejection"))
+    rows = candidates.rows.select(*columns)
     if table.id_column not in rows.columns:
         rows = with_surrogate_key(rows, table.id_column, store.last_id(table.name))
     if not candidates.rules:
         return _write_declared(store, table, rows), 0
 
-    judged = rows.withColumn("rejection", candidates.rules.rejection(qualified(table.name)))
     parts = write_parts(
-        judged.selectExpr(*table.columns, "rejection"),
+        rows.selectExpr(*table.columns, "rejection"),
         store.new_path(_PENDING),
         F.expr("IF(rejection IS NULL, 'loaded', 'rejected')"),
         ("loaded", "rejected"),
