@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from freightmart.functions.csv_fields import convert
 from freightmart.ingest.records import field_value, split_records
 from freightmart.model.operational import OPERATIONAL_TABLES
+from freightmart.operators.id_sets import id_set, with_ids
 from freightmart.operators.joins import join_skewed, narrowed_to, union_all
 from freightmart.sources.literals import literal_table
 from freightmart.sources.scratch import materialize
@@ -55,7 +56,7 @@ def key_clashes(records: DataFrame, stored: Tables | None) -> DataFrame:
     if stored is None:
         values = values.withColumn("stored", F.lit(False))
     else:
-        taken = narrowed_to(line_keys, _stored_keys(stored), *key).distinct()
+        taken = _stored_keys(stored, line_keys).distinct()
         flagged = values.join(taken.withColumn("stored", F.lit(True)), key, "left")
         values = flagged.fillna(False, "stored")
     clashes = values.where("lines_sharing > 1 OR stored")
@@ -97,11 +98,23 @@ def _line_keys(records: DataFrame) -> DataFrame:
     return keys.where("value IS NOT NULL")
 
 
-def _stored_keys(stored: Tables) -> DataFrame:
-    return union_all(
-        stored[table.name].selectExpr(f"{number} AS key_no", f"{_as_text(columns)} AS value")
-        for number, (table, columns) in enumerate(_KEYS)
-    )
+def _stored_keys(stored: Tables, line_keys: DataFrame) -> DataFrame:
+    """The stored keys that a line has too. Ids are matched as numbers before any text is made."""
+    last_id = "try_cast(substring_index(value, ',', -1) AS bigint) AS id"
+    ids = id_set(line_keys.selectExpr("key_no", last_id), "id", "key_no")
+
+    def taken(number: int) -> DataFrame:
+        table, columns = _KEYS[number]
+        rows, of_key = stored[table.name], F.col("key_no") == number
+        ends_in_id = (columns[-1], "bigint") in rows.dtypes
+        if ends_in_id:
+            rows = with_ids(rows, columns[-1], ids.where(of_key))
+        values = rows.selectExpr(f"{_as_text(columns)} AS value")
+        if len(columns) > 1 or not ends_in_id:
+            values = narrowed_to(line_keys.where(of_key), values, "value")
+        return values.selectExpr(f"{number} AS key_no", "value")
+
+    return union_all(map(taken, range(len(_KEYS))))
 
 
 def _as_text(values: Iterable[str]) -> str:

@@ -4,9 +4,12 @@ Ids that lie close together, as serial ones do, give a set that is small enough
 a table is filtered where it is read. Scattered ids cost a row each and an ordinary shuffled join.
 """
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from freightmart.operators.joins import union_all
 from freightmart.sources.scratch import materialize
 
 
@@ -25,6 +28,16 @@ def without_ids(rows: DataFrame, column: str, ids: DataFrame) -> DataFrame:
     return rows.join(ids, _is_member(column), "left_anti")
 
 
+def id_counts(tables: Mapping[str, DataFrame]) -> dict[str, int]:
+    """The number of different ids in the first column of each table. Null counts as one."""
+    blocks = union_all(
+        _blocks(rows, rows.columns[0]).select(F.lit(name).alias("name"), "_bits")
+        for name, rows in tables.items()
+    )
+    sizes = blocks.groupBy("name").agg(F.expr("sum(coalesce(bit_count(_bits), 1))"))
+    return dict.fromkeys(tables, 0) | dict(sizes.collect())
+
+
 def _blocks(rows: DataFrame, column: str, *groups: str) -> DataFrame:
     return rows.groupBy(*groups, F.shiftright(column, 6).alias("_block")).agg(
         F.expr(f"bit_or(shiftleft(1L, int({column} & 63))) AS _bits")

@@ -5,14 +5,15 @@ from uuid import uuid4
 
 import pytest
 
+from freightmart.ingest.checks import key_clashes
 from freightmart.model.business import DEFAULT_AS_OF
 from freightmart.operators import joins
-from freightmart.operators.id_sets import id_set, with_ids, without_ids
+from freightmart.operators.id_sets import id_counts, id_set, with_ids, without_ids
 from freightmart.plans.build import add_absent
 from freightmart.session import overridden
 from freightmart.sources.literals import literal_table
 from freightmart.sources.store import TableStore
-from tests.support import SKEW_AT_SMALL_SIZES, executed_plan, rows_of, write_source
+from tests.support import SKEW_AT_SMALL_SIZES, csv_lines, executed_plan, rows_of, write_source
 
 ROWS = 10_000
 FACTS = ("fact_shipments", "fact_invoices")
@@ -64,6 +65,33 @@ def test_a_refresh_does_not_shuffle_stored_facts(spark, source, warehouse):
     assert rows_of(warehouse["migration_errors"], "source_id") == [(str(ROWS),)] * 4
 
 
+def test_checking_new_lines_does_not_shuffle_stored_ids(spark, tmp_path):
+    last = 20 * ROWS
+    lines = [f"{n},1,,created,,,2026-01-01 00:00:00" for n in range(last, last + 2_000)]
+    tables = write_source(spark, tmp_path, csv_lines=csv_lines(delivery_events=lines))
+    stored = {name: tables[name] for name in tables.names()}
+    stored["delivery_events"] = spark.range(1, last + 1).toDF("event_id")
+
+    def check() -> None:
+        clashes = key_clashes(tables["csv_lines"], stored)
+        assert rows_of(clashes, "key_name", "lines_sharing", "stored") == [("event_id", 1, True)]
+
+    assert shuffled_rows(spark, check) < last / 10
+
+
+def test_ids_are_counted_once_without_shuffling_each(spark):
+    tables = {
+        "serial": spark.range(ROWS),
+        "odd": literal_table(spark, [(n,) for n in [None, *EDGE_IDS] * 2], "id bigint"),
+        "empty": spark.range(0),
+    }
+
+    def check() -> None:
+        assert id_counts(tables) == {"serial": ROWS, "odd": len(EDGE_IDS) + 1, "empty": 0}
+
+    assert shuffled_rows(spark, check) < ROWS / 10
+
+
 @pytest.mark.parametrize("threshold", ["10m", "-1"])
 def test_id_sets_are_exact_for_any_id(spark, threshold):
     rows = literal_table(spark, [(n,) for n in [None, *EDGE_IDS] * 2], "id bigint")
