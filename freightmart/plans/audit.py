@@ -12,9 +12,11 @@ from freightmart.model.dimensional import (
 )
 from freightmart.model.table import Table
 from freightmart.operators.counting import row_counts
+from freightmart.operators.id_sets import id_set, with_ids
 from freightmart.operators.joins import join_skewed, narrowed_to, union_all
 from freightmart.operators.selection import latest_per
 from freightmart.sources.literals import literal_table
+from freightmart.sources.scratch import materialize
 from freightmart.sources.store import TableStore
 from freightmart.warehouse.facts import BRIDGE_RULES
 from freightmart.warehouse.writer import logged_runs
@@ -36,7 +38,7 @@ def open_rejects(warehouse: TableStore, table: Table) -> DataFrame:
     """The latest entry of each row that was rejected from `table` and is still not in it."""
     log = log_entries(warehouse, table=table.name)
     details = [column for column in log.columns if column not in _ROW]
-    loaded = narrowed_to(log, _loaded_rows(warehouse, table), *_ROW)
+    loaded = narrowed_to(log, _loaded_rows(warehouse, table, _logged_ids(log)), *_ROW)
     return latest_per(log, _ROW, ["error_id"], details).join(loaded, _ROW, "left_anti")
 
 
@@ -46,7 +48,8 @@ def rejects_by_run(warehouse: TableStore) -> DataFrame:
     tables = [table for name, table in DERIVED_TABLES.items() if name in warehouse]
     runs = list(enumerate(logged_runs(warehouse), start=1))
     numbered = log.join(literal_table(spark, runs, "run_no int, run_id string"), "run_id")
-    stored = union_all(_loaded_rows(warehouse, table) for table in tables)
+    logged = _logged_ids(log)
+    stored = materialize(union_all(_loaded_rows(warehouse, table, logged) for table in tables))
     loaded = narrowed_to(log, stored, *_ROW).distinct().withColumn("is_loaded", F.lit(True))
     first_runs = numbered.groupBy(*_ROW).agg(F.min("run_no").alias("first_run"))
     figures = (
@@ -69,12 +72,22 @@ def rejects_by_run(warehouse: TableStore) -> DataFrame:
     return complete.select(*figures.columns, "rows_stored", "run_id")
 
 
-def _loaded_rows(warehouse: TableStore, table: Table) -> DataFrame:
-    """The stored rows of a table, named as the log would name them."""
+def _logged_ids(log: DataFrame) -> DataFrame:
+    """Per table, the set of the first ids that its entries name: for the bridge, the shipments."""
+    first_id = "try_cast(regexp_substr(source_id, '-?[0-9]+') AS bigint) AS id"
+    return id_set(log.selectExpr("target_table", first_id), "id", "target_table")
+
+
+def _loaded_rows(warehouse: TableStore, table: Table, logged: DataFrame) -> DataFrame:
+    """The stored rows of a table that the `logged` ids may mean, named as the log names them."""
+    ids = logged.where(F.col("target_table") == qualified(table.name))
     rows, source_id = warehouse[table.name], F.col(table.natural_key[0]).cast("string")
     if table is BRIDGE_SHIPMENT_EMPLOYEES:
         shipments = warehouse[FACT_SHIPMENTS.name].select("shipment_fact_id", "shipment_id")
+        shipments = materialize(with_ids(shipments, "shipment_id", ids))
         rows = join_skewed(rows, shipments, "shipment_fact_id", "inner")
         rows = rows.withColumnRenamed("employee_key", "employee_id")
         source_id = BRIDGE_RULES.row_id()
+    elif (table.natural_key[0], "bigint") in rows.dtypes:
+        rows = with_ids(rows, table.natural_key[0], ids)
     return rows.select(F.lit(qualified(table.name)), source_id).toDF(*_ROW)

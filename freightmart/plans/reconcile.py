@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from freightmart.functions.arithmetic import total
 from freightmart.functions.dates import key_date
 from freightmart.model.dimensional import WAREHOUSE_TABLES
+from freightmart.operators.id_sets import id_set, without_ids
 from freightmart.operators.joins import union_all
 from freightmart.plans.audit import open_rejects
 from freightmart.quality.stored import dangling_references
@@ -63,8 +64,8 @@ def require_complete(source: Tables, warehouse: TableStore) -> None:
 
     def unaccounted(ledger: _Ledger) -> DataFrame:
         loaded = warehouse[ledger.fact_table].select(ledger.id_column)
-        known = loaded.union(_rejected_ids(ledger, warehouse))
-        rows = source[ledger.source_table].join(known, ledger.id_column, "left_anti")
+        known = id_set(loaded.union(_rejected_ids(ledger, warehouse)), ledger.id_column)
+        rows = without_ids(source[ledger.source_table], ledger.id_column, known)
         return rows.select(F.lit(ledger.source_table).alias("name"))
 
     if lost := union_all(map(unaccounted, _LEDGERS)).groupBy("name").count().collect():

@@ -10,6 +10,7 @@ from freightmart.model.business import DEFAULT_AS_OF
 from freightmart.operators import joins
 from freightmart.operators.id_sets import id_counts, id_set, with_ids, without_ids
 from freightmart.plans.build import add_absent
+from freightmart.plans.jobs import audit_warehouse
 from freightmart.session import overridden
 from freightmart.sources.literals import literal_table
 from freightmart.sources.store import TableStore
@@ -33,6 +34,8 @@ def shuffled_rows(spark, work: Callable[[], object]) -> int:
     jvm_context.listenerBus().waitUntilEmpty()
     jobs = jvm_context.statusTracker().getJobIdsForTag(tag)
     stages = {stage for job in jobs for stage in tracker.getJobInfo(job).stageIds}
+    # A long session forgets skipped stages first. They wrote nothing.
+    stages = [stage for stage in stages if tracker.getStageInfo(stage)]
     assert stages
     return sum(jvm_context.statusStore().lastStageAttempt(s).shuffleWriteRecords() for s in stages)
 
@@ -65,6 +68,15 @@ def test_a_refresh_does_not_shuffle_stored_facts(spark, source, warehouse):
     assert rows_of(warehouse["migration_errors"], "source_id") == [(str(ROWS),)] * 4
 
 
+def test_an_audit_does_not_shuffle_rows_that_were_never_rejected(spark, source, warehouse):
+    def check() -> None:
+        audit = audit_warehouse(spark, warehouse.root, source.root)
+        rejects = audit.where("run_no = 1 AND errors_logged > 0").drop("run_no", "run_id")
+        assert rows_of(rejects) == [(f"dwh.{name}", 1, 0, 1, ROWS - 1) for name in sorted(FACTS)]
+
+    assert shuffled_rows(spark, check) < ROWS / 10
+
+
 def test_checking_new_lines_does_not_shuffle_stored_ids(spark, tmp_path):
     last = 20 * ROWS
     lines = [f"{n},1,,created,,,2026-01-01 00:00:00" for n in range(last, last + 2_000)]
